@@ -1,0 +1,294 @@
+"""The command line. Cluster settings come from ``spark-submit``; only the job's own are here.
+
+The exit status is 0 for success, 1 if the job failed, was refused or left something undone, and
+2 if an argument is malformed, in which case nothing has been written.
+"""
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daymend.errors import DaymendError, InvalidArgument
+from daymend.functions.counters import DEFAULT_LIMIT, parse_limit
+from daymend.functions.days import checked_days
+from daymend.operators import partitions
+from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
+from daymend.plans import bulk, cluster_load, index_load, publish, repair
+from daymend.plans.dedup import dedup_partitions
+from daymend.plans.swap import ROLLED_BACK, swap_partitions
+from daymend.queries import find_query
+from daymend.schemas import COUNTERS, DAY, READINGS
+from daymend.sources.journal import Journal
+from daymend.sources.keyed import KeyedTable
+from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable
+from daymend.sources.search_cluster import cluster_from_environment
+from daymend.streaming import cleaning, feeds
+
+log = logging.getLogger(__name__)
+
+SUCCESS, FAILURE, MALFORMED = 0, 1, 2
+
+Command = Callable[[SparkSession, Namespace], int]
+
+_ALL_DAYS = "all"
+_SHOWN_ROWS = 1000
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("daymend").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"daymend {args.name}")
+    try:
+        return args.command((builder.enableHiveSupport() if args.hive else builder).getOrCreate(), args)
+    except DaymendError as error:
+        log.error("%s", error)
+        return MALFORMED if isinstance(error, InvalidArgument) else FAILURE
+
+
+def _repair(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite live days into staging without the rows whose counters reach the limit."""
+    live, staged = _tables(spark, args, "staged")
+    days = _days(args, live)
+    if args.journal:
+        journal = Journal(spark, args.journal)
+        return _show(repair.repair_resumably(live, staged, days, journal, args.counters, args.limit))
+    return _show(repair.repair_partitions(live, staged, days, args.counters, args.limit))
+
+
+def _repair_requests(spark: SparkSession, args: Namespace) -> int:
+    """Work through a table of repair requests, each with its own day and limit."""
+    requests = spark.read.parquet(args.requests)
+    return _show(repair.run_repair_requests(requests, *_tables(spark, args, "staged"), args.counters))
+
+
+def _dedup(spark: SparkSession, args: Namespace) -> int:
+    """Write a clone of each live day with its repeated rows kept once."""
+    live, clones = _tables(spark, args, "staged")
+    return _show(dedup_partitions(live, clones, _days(args, live), args.keys, probe_second=args.probe_second))
+
+
+def _swap(spark: SparkSession, args: Namespace) -> int:
+    """Back up live days and replace them with their staged copies."""
+    live, staged, backup = _tables(spark, args, "staged", "backup")
+    days = _days(args, live)
+    return _show_swap(swap_partitions(live, staged, backup, days, args.allow_empty, args.resume, args.days_per_step))
+
+
+def _repair_and_swap(spark: SparkSession, args: Namespace) -> int:
+    """Repair days and, if that succeeds, swap them."""
+    live, staged, backup = _tables(spark, args, "staged", "backup")
+    return _show_swap(publish.repair_and_swap(live, staged, backup, _days(args, live), args.counters, args.limit))
+
+
+def _dedup_and_swap(spark: SparkSession, args: Namespace) -> int:
+    """Remove the duplicates of days and, if that succeeds, swap them."""
+    live, clones, backup = _tables(spark, args, "staged", "backup")
+    return _show_swap(publish.dedup_and_swap(live, clones, backup, _days(args, live), args.keys))
+
+
+def _backup(spark: SparkSession, args: Namespace) -> int:
+    """Copy live days to the backup and verify the copies."""
+    live, backup = _tables(spark, args, "backup")
+    return _list_days("backed up", partitions.backup_partitions(live, backup, _days(args, live)))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> int:
+    """Put backed-up days back into the live table."""
+    live, backup = _tables(spark, args, "backup")
+    return _list_days("restored", partitions.restore_partitions(backup, live, _days(args, backup)))
+
+
+def _drop(spark: SparkSession, args: Namespace) -> int:
+    """Remove days from a catalog table and from its storage."""
+    return _list_days("dropped", partitions.drop_partitions(CatalogTable(spark, args.table), args.days))
+
+
+def _recover(spark: SparkSession, args: Namespace) -> int:
+    """Register day folders that were written behind a catalog table's back."""
+    return _list_days("registered", partitions.recover_partitions(CatalogTable(spark, args.table)))
+
+
+def _load_index(spark: SparkSession, args: Namespace) -> int:
+    """Load documents into an index that is kept as a stored table."""
+    index, batch = KeyedTable(spark, f"{args.root}/{args.index}"), spark.read.parquet(args.batch)
+    rejects = index.folder.path(f"_rejects/{args.mode}")
+    if args.mode == "series":
+        reports = index_load.load_batch_series(index, batch, rejects, series=args.series).values()
+    else:
+        load = {
+            "replace": index_load.load_by_replacement,
+            "upsert": index_load.load_by_upsert,
+            "patch": index_load.load_patches,
+        }[args.mode]
+        reports = [load(index, batch.drop("batch_no"), rejects, incremental=args.incremental)]
+    return FAILURE if any(report.error_occurred for report in reports) else SUCCESS
+
+
+def _compact_index(spark: SparkSession, args: Namespace) -> int:
+    """Fold an index's incremental loads into one snapshot and print the folders now unused."""
+    index = KeyedTable(spark, f"{args.root}/{args.index}")
+    index.compact()
+    print(*index.unused_folders(), sep="\n")
+    return SUCCESS
+
+
+def _export_bulk(spark: SparkSession, args: Namespace) -> int:
+    """Write documents as newline-delimited JSON bulk files."""
+    batch = spark.read.parquet(args.batch).drop("batch_no")
+    bulk.export_documents(batch, args.out, f"{args.out}/_rejects", args.index, args.op)
+    return SUCCESS
+
+
+def _load_cluster(spark: SparkSession, args: Namespace) -> int:
+    """Send documents to the search cluster that the ELASTIC_* variables describe."""
+    cluster = cluster_from_environment({**spark.sparkContext.environment, **os.environ})
+    batch = spark.read.parquet(args.batch).drop("batch_no")
+    if args.mode == "upsert":
+        _, report = cluster_load.upsert_in_cluster(cluster, batch, args.outcomes, args.doc_type)
+    else:
+        _, report = cluster_load.replace_in_cluster(cluster, batch, args.outcomes, args.retry_as_update)
+    log.info("%d actions succeeded, %d failed", report.succeeded, report.failed)
+    return FAILURE if report.error_occurred else SUCCESS
+
+
+def _stream(spark: SparkSession, args: Namespace) -> int:
+    """Repair or deduplicate the readings that arrive in a folder."""
+    readings = feeds.read_feed(spark, args.inbox, READINGS)
+    if args.job == "repair":
+        writer = cleaning.repair_stream(readings, args.out, args.checkpoint, args.limit)
+    else:
+        writer = cleaning.dedup_stream(readings, ParquetFolder(spark, args.out, READINGS), args.checkpoint)
+    if args.once:
+        cleaning.repair_counts(feeds.drain(spark, writer))
+    else:
+        feeds.start(spark, writer).awaitTermination()
+    return SUCCESS
+
+
+def _query(spark: SparkSession, args: Namespace) -> int:
+    """Run a ready-made query on a folder of exported tables."""
+    result = find_query(args.query)(spark, args.data_dir)
+    if args.out is None:
+        return _show(result)
+    result.write.parquet(args.out)
+    return SUCCESS
+
+
+def _tables(spark: SparkSession, args: Namespace, *others: str) -> list[PartitionedTable]:
+    """The live table and then the others. A name with a slash is a folder, any other a table."""
+    tables: list[PartitionedTable] = []
+    for name in (getattr(args, role) for role in ("live", *others)):
+        if "/" not in name:
+            tables.append(CatalogTable(spark, name))
+        elif tables:
+            tables.append(ParquetFolder(spark, name, tables[0].schema, tables[0].day_column))
+        else:
+            tables.append(ParquetFolder(spark, name, day_column=args.day_column))
+    return tables
+
+
+def _days(args: Namespace, table: PartitionedTable) -> list[str]:
+    return table.days() if args.days == _ALL_DAYS else checked_days(args.days)
+
+
+def _show(report: DataFrame) -> int:
+    report.show(_SHOWN_ROWS, truncate=False)
+    return SUCCESS
+
+
+def _show_swap(report: DataFrame) -> int:
+    _show(report)
+    return SUCCESS if report.where(F.col("status") == ROLLED_BACK).isEmpty() else FAILURE
+
+
+def _list_days(verb: str, days: Sequence[str]) -> int:
+    print(f"{verb}: {' '.join(sorted(days)) or 'nothing'}")
+    return SUCCESS
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="daymend", description=__doc__)
+    parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+    commands = parser.add_subparsers(dest="name", required=True)
+
+    def add(command: Command, *tables: str, days: str | None = None) -> ArgumentParser:
+        name = command.__name__.strip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        sub.set_defaults(command=command)
+        for role in tables:
+            sub.add_argument(f"--{role}", required=True, help="a catalog table, or a folder if it has a slash")
+        if tables:
+            sub.add_argument("--day-column", default=DAY, help="the partition column of a live folder")
+        if days is not None:
+            optional = {"nargs": "?", "default": days} if days else {}
+            sub.add_argument("days", help=f"yyyyMMdd days separated by blanks, or {_ALL_DAYS!r}", **optional)
+        return sub
+
+    repair_only = add(_repair, "live", "staged", days=repair.DEFAULT_DAY)
+    repair_only.add_argument("--journal", help="a folder for the progress of a backfill, to resume it")
+    requests = add(_repair_requests, "live", "staged")
+    requests.add_argument("requests", help="Parquet with request_id, day_arg and limit_arg")
+    repair_whole = add(_repair_and_swap, "live", "staged", "backup", days=repair.DEFAULT_DAY)
+    for sub in (repair_only, repair_whole):
+        sub.add_argument("limit", nargs="?", type=parse_limit, default=DEFAULT_LIMIT)
+    for sub in (repair_only, repair_whole, requests):
+        sub.add_argument("--counters", type=_names, default=COUNTERS, help="comma-separated columns to test")
+
+    dedup_only = add(_dedup, "live", "staged", days="")
+    dedup_only.add_argument("--probe-second", type=int, help="log this second's first 50 rows before and after")
+    for sub in (dedup_only, add(_dedup_and_swap, "live", "staged", "backup", days="")):
+        sub.add_argument("--keys", type=_names, help="comma-separated columns that identify a row; default all")
+
+    sub = add(_swap, "live", "staged", "backup", days=repair.DEFAULT_DAY)
+    sub.add_argument("--allow-empty", action="store_true", help="let an empty staged day empty the live one")
+    sub.add_argument("--resume", action="store_true", help="finish a swap that was stopped")
+    sub.add_argument("--days-per-step", type=int)
+    add(_backup, "live", "backup", days="")
+    add(_restore, "live", "backup", days="")
+    sub = add(_drop)
+    sub.add_argument("table")
+    sub.add_argument("days", help="yyyyMMdd days separated by blanks")
+    add(_recover).add_argument("table")
+
+    load, compact, export = add(_load_index), add(_compact_index), add(_export_bulk)
+    load.add_argument("mode", choices=["replace", "upsert", "patch", "series"])
+    load.add_argument("batch", help="Parquet with seq and id, or with seq and doc for patches")
+    load.add_argument("--incremental", action="store_true", help="store only the touched documents")
+    load.add_argument("--series", default="batches", help="the name under which a series is resumed")
+    export.add_argument("batch")
+    export.add_argument("out", help="a folder that does not exist yet")
+    export.add_argument("--op", choices=[INDEX, UPDATE], default=INDEX)
+    for sub in (load, compact):
+        sub.add_argument("--root", required=True, help="the folder that holds the indexes")
+    for sub in (load, compact, export):
+        sub.add_argument("--index", default=DEFAULT_INDEX)
+
+    sub = add(_load_cluster)
+    sub.add_argument("mode", choices=["replace", "upsert"])
+    sub.add_argument("batch")
+    sub.add_argument("outcomes", help="a new folder for the cluster's answers")
+    sub.add_argument("--retry-as-update", action="store_true")
+    sub.add_argument("--doc-type")
+
+    sub = add(_stream)
+    sub.add_argument("job", choices=["repair", "dedup"])
+    for name in ("inbox", "out", "checkpoint"):
+        sub.add_argument(name)
+    sub.add_argument("--limit", type=parse_limit, default=DEFAULT_LIMIT)
+    sub.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+
+    sub = add(_query)
+    sub.add_argument("query")
+    sub.add_argument("data_dir")
+    sub.add_argument("--out", help=f"a new folder for the result; by default {_SHOWN_ROWS} rows are shown")
+    return parser
+
+
+def _names(text: str) -> list[str]:
+    return text.split(",")

@@ -16,7 +16,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, VariantType
+from pyspark.sql.types import AtomicType, StructField
 
-from daymend.functions.columns import column, comparable
+from daymend.functions.columns import column, comparable, is_comparable, quoted
 
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -22,13 +22,15 @@ def row_hash(fields: Iterable[StructField], seed: int = 0) -> Column:
     Spark's hashes skip nulls, so that ``(null, 1)`` and ``(1, null)`` would collide. Here each
     value is followed by whether it is null, and nested values are hashed as JSON text.
     """
-    parts = [F.lit(seed)]
+    flat, nested = [str(seed)], []
     for field in fields:
-        value, kind = column(field.name), field.dataType
-        if not isinstance(kind, AtomicType) or isinstance(kind, VariantType):
-            value = F.to_json(F.struct(comparable(value, kind).alias("value")), _LOSSLESS_JSON)
-        parts += [value, value.isNull()]
-    return F.xxhash64(*parts)
+        name, kind = field.name, field.dataType
+        if isinstance(kind, AtomicType) and is_comparable(kind):
+            flat += [quoted(name), f"isnull({quoted(name)})"]
+        else:
+            nested.append(comparable(column(name), kind).alias(name))
+    hashed = F.expr(f"xxhash64({', '.join(flat)})")
+    return F.xxhash64(hashed, F.to_json(F.struct(*nested), _LOSSLESS_JSON)) if nested else hashed
 
 
 def hashed_id(keys: Iterable[str]) -> Column:

@@ -6,14 +6,13 @@ The batch is first reduced to one row per key by an aggregation, so a key that f
 it is folded inside each task and the join that follows is one to one.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Container, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from daymend.functions.columns import any_of, column
+from daymend.functions.columns import any_of, column, quoted
 
 Path = tuple[str, ...]
 
@@ -104,34 +103,52 @@ def _merge(
     documents = batch.drop(seq, *([fields] if fields else []))
     # A union with no rows gives the target any field or member that only the batch has.
     target = target.unionByName(documents.limit(0), allowMissingColumns=True)
-    carried = {path for path, _ in _walk(documents.drop(key).schema)}
-
-    # Every field and member that a row can write gets a slot. A row that writes it puts its
-    # value in a box, so that writing null differs from not writing.
-    slots, boxes = {}, {}
-    for path, field in _walk(target.drop(key).schema):
-        if path[:1] in carried:
-            slots[path] = f"_slot_{len(slots)}"
-            boxes[slots[path]] = _box(path, field, carried, fields)
-    boxed = _keyed(batch, key).select(column(key), column(seq), *(box.alias(n) for n, box in boxes.items()))
-    writes = boxed.groupBy(column(key)).agg(
-        F.count("*").alias("_rows"),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), column(seq))).alias(name) for name in boxes),
-        *([F.min_by(F.struct(*boxes), column(seq)).alias("_first")] if create and boxes else []),
+    carried = {path: field.dataType.simpleString() for path, field in _walk(documents.drop(key).schema)}
+
+    # Fields that every row writes whole travel together in one box. Any other field or member
+    # has a box of its own, which is null in the rows that do not write it.
+    whole, partial = [], {}
+    for field in target.schema:
+        if (field.name,) not in carried:
+            continue
+        if fields is None and carried[(field.name,)] == field.dataType.simpleString():
+            whole.append(field.name)
+        else:
+            partial |= dict(_walk(StructType([field])))
+    box_of = {path: f"_box_{position}" for position, path in enumerate(partial)}
+    boxes = {box_of[path]: _box(path, field, carried, fields) for path, field in partial.items()}
+    boxes["_whole"] = F.struct(column(seq), *map(quoted, whole))
+
+    last = (F.max_by(box, F.when(F.isnotnull(box), column(seq))).alias(box) for box in boxes)
+    writes = (
+        _keyed(batch, key)
+        .withColumns(boxes)
+        .groupBy(column(key))
+        .agg(
+            F.struct(*last).alias("_last"),
+            F.min_by(F.struct(*boxes), column(seq)).alias("_first"),
+            F.count("*").alias("_rows"),
+        )
     )
-    joined = target.withColumn("_stored", F.lit(True)).join(writes, key, "full" if create else "left")
+    written = F.when(F.col("_stored"), F.col("_last")).otherwise(F.col("_first")) if create else F.col("_last")
+    joined = (
+        target.withColumn("_stored", F.lit(True))
+        .join(writes, key, "full" if create else "left")
+        .withColumn("_written", written)
+    )
+    untouched = F.isnull("_written")
 
     def merged(path: Path, field: StructField) -> Column:
         stored = _value_at(path)
-        if path not in slots:
+        if path[0] in whole:
+            return F.when(untouched, stored).otherwise(_value_at(("_written", "_whole", *path)))
+        if path not in box_of:
             return stored
-        box = F.col(slots[path])
-        if create:
-            box = F.when(F.col("_stored"), box).otherwise(F.col("_first")[slots[path]])
+        box = _value_at(("_written", box_of[path]))
         if not isinstance(field.dataType, StructType):
-            return F.when(box.isNull(), stored).otherwise(box["value"])
+            return F.when(F.isnull(box), stored).otherwise(box["value"])
         members = (merged((*path, member.name), member).alias(member.name) for member in field.dataType)
-        return F.when(F.coalesce(box["value"], stored.isNotNull()), F.struct(*members))
+        return F.when(F.coalesce(box["value"], F.isnotnull(stored)), F.struct(*members))
 
     return joined.select(
         *(merged((field.name,), field).alias(field.name) for field in target.schema),
@@ -148,10 +165,10 @@ def _walk(schema: StructType, parent: Path = ()) -> Iterator[tuple[Path, StructF
 
 
 def _value_at(path: Path) -> Column:
-    return reduce(Column.getField, path[1:], column(path[0]))
+    return F.expr(".".join(map(quoted, path)))
 
 
-def _box(path: Path, field: StructField, carried: set[Path], fields: str | None) -> Column:
+def _box(path: Path, field: StructField, carried: Container[Path], fields: str | None) -> Column:
     """What a batch row writes at ``path``: a value, or for a struct whether it is there at all."""
 
     def supplied_whole(part: Path) -> Column:
@@ -162,11 +179,12 @@ def _box(path: Path, field: StructField, carried: set[Path], fields: str | None)
 
     is_struct = isinstance(field.dataType, StructType)
     ancestors = [path[:length] for length in range(1, len(path)) if path[:length] in carried]
-    written = [supplied_whole(ancestor) & _value_at(ancestor).isNull() for ancestor in ancestors]
-    value = F.lit(None).cast(field.dataType)
+    written = [supplied_whole(ancestor) & F.isnull(_value_at(ancestor)) for ancestor in ancestors]
     if path in carried:
         value = _value_at(path)
         written.append(supplied_whole(path))
         if is_struct and fields is not None:
             written.append(F.exists(column(fields), lambda name: name.startswith(".".join(path) + ".")))
-    return F.when(any_of(written), F.struct((value.isNotNull() if is_struct else value).alias("value")))
+    else:
+        value = F.lit(None).cast(field.dataType)
+    return F.when(any_of(written), F.struct((F.isnotnull(value) if is_struct else value).alias("value")))

@@ -8,13 +8,37 @@ Where plain SQL can state a query's result, ``NAME.sql`` beside it does, in Duck
 """
 
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymend.errors import InvalidArgument
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the subpackages."""
+    packages = (import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__) if found.ispkg)
+    return {
+        name: function
+        for package in packages
+        for name, function in getmembers(package, isfunction)
+        if function.__module__ == package.__name__ and not name.startswith("_")
+    }
+
+
+def find_query(name: str) -> Query:
+    """The query of that name."""
+    queries = all_queries()
+    if name not in queries:
+        raise InvalidArgument(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+    return queries[name]
+
+
 def expected_sql(query: Query) -> str | None:
     """The SQL that states what a query returns, if there is any."""
     statement = files(query.__module__) / f"{query.__name__}.sql"

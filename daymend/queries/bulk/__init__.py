@@ -7,10 +7,9 @@ from daymend.audits import batches, loads
 from daymend.operators import actions, outcomes
 from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
 from daymend.plans import bulk
-from daymend.queries.documents import whole_batch
 from daymend.queries.workspace import Workspace
 from daymend.sources.bulk_files import read_bulk_files
-from daymend.sources.exports import read_export
+from daymend.sources.exports import read_export, whole_batch
 
 
 def to_bulk_actions(spark: SparkSession, data_dir: str) -> DataFrame:

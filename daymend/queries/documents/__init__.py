@@ -8,17 +8,12 @@ from daymend.operators import documents
 from daymend.operators.actions import DEFAULT_INDEX
 from daymend.plans import index_load
 from daymend.queries.workspace import Workspace
-from daymend.sources.exports import read_export
+from daymend.sources.exports import read_export, whole_batch
 from daymend.sources.keyed import KeyedTable
 
 _FULL_READING_KEY = ("device_id", "acct_session_id", "session_key", "timestamp_s")
 
 
-def whole_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of the invoice batch as one load, whatever run each row belongs to."""
-    return read_export(spark, data_dir, "invoice_batch").drop("batch_no")
-
-
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, data_dir, "invoice_index")
 

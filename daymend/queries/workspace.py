@@ -10,11 +10,12 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from daymend.schemas import READINGS
-from daymend.session import scoped_settings
+from daymend.session import scoped_settings, shuffle_width
 from daymend.sources.exports import read_export
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import CatalogTable, ParquetFolder, clustered_by_day
 from daymend.sources.scratch import scratch_folder
+from daymend.sources.storage import Folder
 from daymend.streaming.feeds import drain, read_feed
 
 DELIVERIES = 3
@@ -72,14 +73,24 @@ class Workspace(ExitStack):
         ``job`` gets one stream per table and a checkpoint. It is started for each delivery and
         stopped when that is processed, so it goes on from its checkpoint every time.
         """
+        folder, streams, files = Folder(self.spark, self.root), [], 0
+        for table, arrives_in in feeds.items():
+            rows = self.export(table)
+            rows.withColumn("delivery", arrives_in).write.parquet(self.path(f"outbox/{table}"), partitionBy="delivery")
+            # A first file without rows lets the job start, and store a result, even on an empty table.
+            rows.limit(0).write.parquet(self.path(f"inbox/{table}"))
+            streams.append(read_feed(self.spark, self.path(f"inbox/{table}"), rows.schema))
+            files += len(rows.inputFiles())
+
+        # Adaptive execution cannot merge the partitions of a stream's state, so a small export gets few.
+        width = min(shuffle_width(self.spark), max(files, self.spark.sparkContext.defaultParallelism))
         progress = []
-        for delivery in range(DELIVERIES):
-            streams = []
-            for table, arrives_in in feeds.items():
-                rows, inbox = self.export(table), self.path(f"inbox/{table}")
-                rows.where(arrives_in == delivery).write.parquet(inbox, mode="append")
-                streams.append(read_feed(self.spark, inbox, rows.schema))
-            progress += drain(self.spark, job(*streams, self.path("checkpoint")))
+        with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": str(width)}):
+            for delivery in range(DELIVERIES):
+                for table in feeds:
+                    if folder.exists(waiting := f"outbox/{table}/delivery={delivery}"):
+                        folder.move(waiting, f"inbox/{table}/{delivery}")
+                progress += drain(self.spark, job(*streams, self.path("checkpoint")))
         return progress
 
 

@@ -33,9 +33,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the given columns and no rows."""
-    return spark.range(1).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    ).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

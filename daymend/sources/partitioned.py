@@ -88,7 +88,11 @@ class PartitionedTable(ABC):
                 f"missing {sorted(set(wanted) - set(given))}, "
                 f"unexpected {sorted(set(given) - set(wanted))}"
             )
-        return rows.select(*(column(name).alias(name) for name in self.schema.names))
+        return self._in_order(rows)
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        names = self.schema.names
+        return rows if rows.columns == names else rows.select(*map(quoted, names))
 
     def _no_rows(self) -> DataFrame:
         return empty_frame(self.spark, self.schema).drop(self.day_column)
@@ -212,7 +216,7 @@ class ParquetFolder(PartitionedTable):
             rows = reader.parquet(self.folder.location).where(column(self.day_column).isin(wanted))
         else:
             rows = reader.option("basePath", self.folder.location).parquet(*map(self.day_path, wanted))
-        return rows.select(*map(column, self.schema.names))
+        return self._in_order(rows)
 
     def replace(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(

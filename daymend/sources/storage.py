@@ -11,7 +11,6 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -47,14 +46,20 @@ class Folder:
 
     def write_new_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise ConcurrentWrite(f"{self.path(name)} was written by someone else")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a new name, which must be free, inside the folder."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise ConcurrentWrite(f"{self.path(new_name)} was written by someone else")
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a folder of a fresh name inside this one, to last until the application ends."""

@@ -20,11 +20,12 @@ _STATE_ON_DISK = {
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that arrive in a folder, in micro-batches of a bounded size.
+    """The Parquet files that arrive in a folder or below it, in micro-batches of a bounded size.
 
     By default Spark would skip files that are a week older than the newest; here none is too old.
     """
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d").parquet(folder)
+    options = {"maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def for_each_batch(
