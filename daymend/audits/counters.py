@@ -16,10 +16,9 @@ from daymend.functions.counters import (
     peak_counter,
     volume_bytes,
 )
-from daymend.functions.days import SECONDS_PER_DAY, period_number
 from daymend.functions.hashing import row_hash
 from daymend.operators.dedup import dedup_rows
-from daymend.operators.ordered import BLOCK, LEAST, fold_preceding
+from daymend.operators.joins import join_on
 from daymend.schemas import COUNTERS, DAY, SESSION_KEY
 
 CANDIDATE_LIMITS = (0, 100, 300, 500, 899, 900, 901, 2**16, 2**32)
@@ -114,26 +113,33 @@ def usage_impact(readings: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
 def spikes_below_limit(readings: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Counter values that pass the limit but must be wrong, as the session later shows less.
 
-    A session is walked backwards, a day at a time. Within one second the greater values come
-    first, so readings of the same time never expose one another.
+    A session's counter is first reduced to when each of its values was first and last seen,
+    which takes at most ``limit`` rows however long the session is. Only the values that a
+    smaller one outlasts are then looked up in the readings.
     """
+    series, value = [*SESSION_KEY, "counter_name"], F.col("counter_value")
     values = (
         readings.where(passes(limit) & all_present([*SESSION_KEY, "timestamp_s"]))
         .select(*SESSION_KEY, "timestamp_s", named_counters())
-        .where(F.col("counter_value") >= 0)
-        .distinct()
-        .withColumn(BLOCK, -period_number(F.col("timestamp_s"), SECONDS_PER_DAY))
+        .where(value >= 0)
     )
-    walked = fold_preceding(
-        values,
-        [*SESSION_KEY, "counter_name"],
-        [F.desc("timestamp_s"), F.desc("counter_value")],
-        F.col("counter_value"),
-        LEAST,
-        "later_minimum",
+    smaller = Window.partitionBy(*series).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # Only a value that outlasts all smaller ones is ever the least of what is still to come.
+    is_minimum = F.col("smaller_until_s").isNull() | (F.col("last_s") > F.col("smaller_until_s"))
+    suspects = (
+        values.groupBy(*series, value)
+        .agg(F.min("timestamp_s").alias("first_s"), F.max("timestamp_s").alias("last_s"))
+        .withColumn("smaller_until_s", F.max("last_s").over(smaller))
+        .withColumn("minima", F.collect_list(F.when(is_minimum, F.struct(value, "last_s"))).over(smaller))
+        .where(F.col("first_s") < F.col("smaller_until_s"))
+        .select(*series, value, "smaller_until_s", "minima")
     )
-    return walked.where(F.col("later_minimum") < F.col("counter_value")).select(
-        *SESSION_KEY, "timestamp_s", "counter_name", "counter_value", "later_minimum"
+    later = F.filter("minima", lambda minimum: minimum["last_s"] > F.col("timestamp_s"))
+    return (
+        join_on(values.where(value > 0), suspects, [*series, "counter_value"])
+        .where(F.col("timestamp_s") < F.col("smaller_until_s"))
+        .select(*values.columns, F.array_min(later)["counter_value"].alias("later_minimum"))
+        .distinct()
     )
 
 

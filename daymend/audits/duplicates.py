@@ -93,7 +93,11 @@ def check_candidate_keys(
 
 
 def key_conflicts(readings: DataFrame, keys: Sequence[str] = (DAY, *READING_KEY)) -> DataFrame:
-    """The keys whose rows are not all the same, with the columns in which they disagree."""
+    """The keys whose rows are not all the same, with the columns in which they disagree.
+
+    Comparing every column is costly, so it is done only for the keys that occur more than once.
+    """
+    repeated = readings.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
     disagree = {
         name: differs(F.min(column(name)), F.max(column(name)))
         | F.count(column(name)).between(1, F.count("*") - 1)
@@ -101,7 +105,7 @@ def key_conflicts(readings: DataFrame, keys: Sequence[str] = (DAY, *READING_KEY)
         if name not in keys
     }
     return (
-        count_copies(readings)
+        count_copies(join_on(readings, repeated, keys, "left_semi"))
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("row_count"),

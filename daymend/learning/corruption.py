@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymend.functions.counters import DEFAULT_LIMIT, OCTETS_PER_WRAP, fails, peak_counter
-from daymend.session import report_frame
+from daymend.session import cached, report_frame
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +35,10 @@ def train_corruption_model(reviews: DataFrame, location: str) -> None:
         .count()
     )
     prior = report_frame(reviews.sparkSession, _PRIOR, ", ".join(f"{name} int" for name in cells.columns))
-    training = _assembled(cells.union(prior)).persist()
     # The mean of a 0/1 label in a leaf is the chance of corruption.
     tree = DecisionTreeRegressor(weightCol="count", maxDepth=6, maxBins=256, minWeightFractionPerNode=0.002, seed=0)
-    try:
+    with cached(_assembled(cells.union(prior))) as training:
         tree.fit(training).save(location)
-    finally:
-        training.unpersist()
 
 
 def score_readings(readings: DataFrame, location: str) -> DataFrame:

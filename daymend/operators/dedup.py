@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daymend.functions.attributes import attribute_entries
 from daymend.functions.columns import all_present, column, comparable, is_comparable
 from daymend.functions.days import period_number
+from daymend.operators.joins import join_on
 from daymend.operators.ordered import merge_intervals
 from daymend.schemas import COUNTERS, DAY, READING_KEY
 
@@ -47,6 +48,13 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
     return count_copies(rows, "_copies").drop("_copies")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each row that ``seen`` lacks, from a single shuffle of the two."""
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    grouped = both.groupBy(*map(column, rows.columns)).agg(F.bool_or("_seen").alias("_seen"))
+    return grouped.where(~F.col("_seen")).drop("_seen")
+
+
 def dedup_by_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -103,30 +111,25 @@ def dedup_unordered_attributes(readings: DataFrame, text_column: str = "vendor_a
     return count_copies(parsed, "row_count")
 
 
-def collapse_restamped(
-    readings: DataFrame, max_gap_s: int = 10, alike: Sequence[str] = RESENT_COLUMNS
-) -> DataFrame:
+def collapse_restamped(readings: DataFrame, max_gap_s: int = 10, alike: Sequence[str] = RESENT_COLUMNS) -> DataFrame:
     """One row per chain of alike readings, each at most ``max_gap_s`` after the one before.
 
-    Readings without a device, session key or time cannot be chained and are left out.
+    Readings without a device, session key or time cannot be chained and are left out. Most sets
+    of alike readings span no more than the gap and so are one chain; only the others are sorted.
     """
+    first, last = "first_timestamp_s", "last_timestamp_s"
+    span = [F.min("timestamp_s").alias(first), F.max("timestamp_s").alias(last), F.count("*").alias("row_count")]
+    timed = readings.where(all_present(READING_KEY)).select(*alike, "timestamp_s")
+    sets = timed.groupBy(*alike).agg(*span)
+    is_short = F.try_subtract(last, first) <= max_gap_s
+    is_one_chain = (F.col("row_count") == 1) | F.coalesce(is_short, F.lit(False))
+
     # Readings in one stretch of max_gap_s + 1 seconds always belong to the same chain.
-    stretch = period_number(F.col("timestamp_s"), max_gap_s + 1)
     stretches = (
-        readings.where(all_present(READING_KEY))
-        .groupBy(*alike, stretch.alias("_stretch"))
-        .agg(
-            F.min("timestamp_s").alias("first_timestamp_s"),
-            F.max("timestamp_s").alias("last_timestamp_s"),
-            F.count("*").alias("row_count"),
-        )
+        join_on(timed, sets.where(~is_one_chain).select(*alike), alike, "left_semi")
+        .groupBy(*alike, period_number(F.col("timestamp_s"), max_gap_s + 1).alias("_stretch"))
+        .agg(*span)
         .drop("_stretch")
     )
-    return merge_intervals(
-        stretches,
-        alike,
-        "first_timestamp_s",
-        "last_timestamp_s",
-        max_gap_s,
-        {"row_count": F.sum("row_count")},
-    )
+    chains = merge_intervals(stretches, alike, first, last, max_gap_s, {"row_count": F.sum("row_count")})
+    return sets.where(is_one_chain).unionByName(chains)

@@ -120,19 +120,18 @@ def load_batch_series(
     reports of the batches that this run loaded.
     """
     index.require()
-    batches = with_document_id(batches, "id")
-    sizes = batches.groupBy("batch_no").agg(F.count("id"), F.count_if(F.col("id").isNull()))
-    reports = {
-        number: LoadReport(usable, unusable)
-        for number, usable, unusable in sorted(sizes.collect())
-        if not index.has_taken((series, number))
-    }
-    if spoiled := [number for number, report in reports.items() if report.error_occurred]:
-        unusable = batches.where(F.col("id").isNull() & F.col("batch_no").isin(spoiled))
-        set_aside(unusable, rejects, F.concat(F.lit(f"{series}-"), F.col("batch_no").cast("string")))
-    for number, report in reports.items():
-        batch = batches.where(F.col("batch_no") == number).withColumnRenamed("batch_no", "last_batch_no")
-        _upsert(index, batch, None, incremental, (series, number))
+    number = F.col("batch_no")
+    last_taken = index.last_step(series)
+    pending = batches if last_taken is None else batches.where(number > last_taken)
+    pending = materialize(with_document_id(pending, "id"), "batches", partition_by="batch_no")
+
+    sizes = pending.groupBy(number).agg(F.count("id"), F.count_if(F.col("id").isNull()))
+    reports = {batch_no: LoadReport(usable, unusable) for batch_no, usable, unusable in sorted(sizes.collect())}
+    if any(report.error_occurred for report in reports.values()):
+        set_aside(pending.where(F.col("id").isNull()), rejects, F.concat(F.lit(f"{series}-"), number.cast("string")))
+    for batch_no, report in reports.items():
+        batch = pending.where(number == batch_no).withColumnRenamed("batch_no", "last_batch_no")
+        _upsert(index, batch, None, incremental, (series, batch_no))
         _logged(index, report)
     return reports
 
@@ -158,18 +157,15 @@ def load_readings(
     return report
 
 
-def screen_patches(
-    patches: DataFrame, accepted: str, quarantine: str, known: StructType = PATCH_FIELDS
-) -> DataFrame:
-    """Write valid patches to one new folder and the rest, with text and verdict, to another.
+def screen_patches(patches: DataFrame, location: str, known: StructType = PATCH_FIELDS) -> DataFrame:
+    """Sort patches, with their text and verdict, into ``place=valid`` and ``place=quarantine``.
 
-    Returns every patch's verdict as read back from the two.
+    ``location`` must not exist yet. Returns every patch's verdict as read back from there.
     """
-    judged = judge_patches(patches, known).drop("members")
-    valid = F.col("verdict") == VALID
-    judged.where(valid).write.parquet(accepted)
-    judged.where(~valid).write.parquet(quarantine)
-    stored = patches.sparkSession.read.schema(judged.schema).parquet(accepted, quarantine)
+    place = F.when(F.col("verdict") == VALID, "valid").otherwise("quarantine")
+    judged = judge_patches(patches, known).drop("members").withColumn("place", place)
+    judged.write.parquet(location, partitionBy="place")
+    stored = patches.sparkSession.read.schema(judged.schema).parquet(location)
     return stored.select("seq", "verdict", "id", "bad_fields", "unknown_fields")
 
 

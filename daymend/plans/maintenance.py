@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daymend.errors import CopyMismatch
 from daymend.functions.counters import DEFAULT_LIMIT
-from daymend.operators.cleaning import filter_counters, own_day, rejected_rows
+from daymend.operators.cleaning import audit_counts, counter_test, own_day, rejected_rows
 from daymend.operators.dedup import dedup_rows
 from daymend.operators.joins import join_on
 from daymend.operators.partitions import Days, overwrite_partitions
@@ -28,9 +28,10 @@ log = logging.getLogger(__name__)
 
 def clean_history(readings: DataFrame, target: PartitionedTable, limit: int = DEFAULT_LIMIT) -> None:
     """Write every day of ``readings`` to ``target`` without over-limit rows and exact copies."""
-    passing = filter_counters(readings, limit=limit)
-    cleaned = clustered_by_day(dedup_rows(passing))
-    overwrite_partitions(cleaned, target, rows_per_day(readings), filled=rows_per_day(passing))
+    keep = counter_test(readings, limit=limit)
+    passing = {day: rows for day, _, rows in audit_counts(readings, keep).collect()}
+    cleaned = clustered_by_day(dedup_rows(readings.where(keep)))
+    overwrite_partitions(cleaned, target, passing, filled=(day for day, rows in passing.items() if rows))
 
 
 def repair_with_quarantine(

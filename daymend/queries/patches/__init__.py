@@ -12,7 +12,7 @@ from daymend.sources.exports import read_export
 def validate_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patch's verdict, after the valid ones and the quarantined ones were stored apart."""
     with Workspace(spark, data_dir) as space:
-        return index_load.screen_patches(space.export("invoice_patches"), space.path("valid"), space.path("quarantine"))
+        return index_load.screen_patches(space.export("invoice_patches"), space.path("screened"))
 
 
 def patch_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,17 +73,17 @@ class Workspace(ExitStack):
         ``job`` gets one stream per table and a checkpoint. It is started for each delivery and
         stopped when that is processed, so it goes on from its checkpoint every time.
         """
-        folder, streams, files = Folder(self.spark, self.root), [], 0
+        folder, streams, splits = Folder(self.spark, self.root), [], 0
         for table, arrives_in in feeds.items():
             rows = self.export(table)
             rows.withColumn("delivery", arrives_in).write.parquet(self.path(f"outbox/{table}"), partitionBy="delivery")
             # A first file without rows lets the job start, and store a result, even on an empty table.
             rows.limit(0).write.parquet(self.path(f"inbox/{table}"))
             streams.append(read_feed(self.spark, self.path(f"inbox/{table}"), rows.schema))
-            files += len(rows.inputFiles())
+            splits += rows.rdd.getNumPartitions()
 
         # Adaptive execution cannot merge the partitions of a stream's state, so a small export gets few.
-        width = min(shuffle_width(self.spark), max(files, self.spark.sparkContext.defaultParallelism))
+        width = min(shuffle_width(self.spark), max(splits, self.spark.sparkContext.defaultParallelism))
         progress = []
         with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": str(width)}):
             for delivery in range(DELIVERIES):

@@ -26,6 +26,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the deployment spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

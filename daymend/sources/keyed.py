@@ -60,10 +60,14 @@ class KeyedTable:
         """Raise :class:`MissingTable` unless the table exists."""
         self._stored_state()
 
+    def last_step(self, source: str) -> int | None:
+        """The number of the last load from a source that has taken effect."""
+        return self._state().progress.get(source)
+
     def has_taken(self, step: Step) -> bool:
         """Whether this load, or a later one from the same source, has taken effect."""
         source, number = step
-        last = self._state().progress.get(source)
+        last = self.last_step(source)
         return last is not None and number <= last
 
     def read(self) -> DataFrame:
@@ -72,7 +76,10 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which holds some or all key columns."""
-        return join_on(self.read(), wanted.distinct(), wanted.columns, "left_semi")
+        state = self._stored_state()
+        stored = self._versions(state, [state.snapshot, *state.changes])
+        found = join_on(stored, wanted.distinct(), wanted.columns, "left_semi")
+        return self._newest(found) if state.changes else found.drop(_VERSION)
 
     def publish(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows``, one per key, the whole table."""
@@ -116,20 +123,22 @@ class KeyedTable:
         return state
 
     def _current(self, state: _State) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        snapshot = self.spark.read.schema(schema).parquet(self.folder.path(state.snapshot))
+        snapshot = self._versions(state, [state.snapshot]).drop(_VERSION)
         if not state.changes:
             return snapshot
-        changes = self.spark.read.schema(StructType(list(schema)).add(_VERSION, "long")).parquet(
-            *map(self.folder.path, state.changes)
-        )
+        changes = self._versions(state, state.changes)
         untouched = join_on(snapshot, changes.select(*map(column, self.keys)), self.keys, "left_anti")
-        if len(state.changes) == 1:
-            return untouched.unionByName(changes.drop(_VERSION))
-        newest = F.max_by(F.struct(*map(column, schema.names)), _VERSION).alias("row")
-        return untouched.unionByName(
-            changes.groupBy(*map(column, self.keys)).agg(newest).select("row.*")
-        )
+        return untouched.unionByName(self._newest(changes) if len(state.changes) > 1 else changes.drop(_VERSION))
+
+    def _versions(self, state: _State, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's folders. Those of a snapshot have a null version."""
+        schema = StructType.fromJson(state.schema).add(_VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        row = F.struct(*(column(name) for name in versions.columns if name != _VERSION))
+        newest = F.max_by(row, F.coalesce(_VERSION, F.lit(-1)))
+        return versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*")
 
     def _with_snapshot(self, state: _State, rows: DataFrame) -> _State:
         name = self._write("snapshot", state, rows)

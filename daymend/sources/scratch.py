@@ -28,9 +28,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).new_temporary_folder(f"daymend-{purpose}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and return them as read from a scratch table, cutting their lineage."""
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once and return them as read from a scratch table, cutting their lineage.
+
+    With ``partition_by``, a later filter on that column reads only the files that it needs.
+    """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)

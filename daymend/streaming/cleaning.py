@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import SECONDS_PER_DAY, day_number
 from daymend.operators.cleaning import counter_test
-from daymend.operators.dedup import dedup_by_key, dedup_rows
+from daymend.operators.dedup import dedup_by_key, unseen_rows
 from daymend.operators.joins import join_on
 from daymend.schemas import DAY, READING_KEY
 from daymend.session import empty_frame
@@ -62,8 +62,7 @@ def dedup_stream(readings: DataFrame, target: PartitionedTable, checkpoint: str)
 
     def append_new(batch: DataFrame, _: int) -> None:
         seen = target.read(rows_per_day(batch, target.day_column))
-        new = dedup_rows(join_on(batch, seen, batch.columns, "left_anti"))
-        target.append(clustered_by_day(new, target.day_column))
+        target.append(clustered_by_day(unseen_rows(batch, seen), target.day_column))
 
     return for_each_batch(readings, checkpoint, append_new)
 

@@ -18,6 +18,7 @@ from daymend.operators.documents import latest_documents
 from daymend.operators.joins import join_on
 from daymend.operators.patches import read_patches
 from daymend.schemas import COUNTERS, SESSION_KEY
+from daymend.session import cached
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.rejects import set_aside
 from daymend.streaming.feeds import for_each_batch, into_table
@@ -73,16 +74,15 @@ def patch_stream(
         return F.when(supplied, F.struct("seq", value.try_cast(kind).alias("value"))).alias(name)
 
     def merge(batch: DataFrame, number: int) -> None:
-        parsed = read_patches(batch).select("seq", "doc", "id", F.struct(*map(write, fields.names)).alias("_writes"))
-        parsed.persist()
-        try:
-            stored = index.lookup(parsed.select("id"))
-            reason = F.when(F.col("id").isNull(), "no_usable_id").otherwise("unknown_id").alias("reason")
+        writes = F.struct(*map(write, fields.names)).alias("_writes")
+        reason = F.when(F.col("id").isNull(), "no_usable_id").otherwise("unknown_id").alias("reason")
+        with (
+            cached(read_patches(batch).select("seq", "doc", "id", writes)) as parsed,
+            cached(index.lookup(parsed.select("id"))) as stored,
+        ):
             unusable = join_on(parsed, stored.select("id"), ["id"], "left_anti").select("seq", "doc", reason)
             set_aside(unusable, rejects, _load_name(checkpoint, number))
             index.put(_apply_newer_writes(stored, parsed, fields.names))
-        finally:
-            parsed.unpersist()
 
     return for_each_batch(patches, checkpoint, merge)
 
