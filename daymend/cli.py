@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymend.errors import DaymendError, InvalidArgument
+from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT, parse_limit
 from daymend.functions.days import checked_days
 from daymend.operators import partitions
@@ -70,7 +71,8 @@ def _repair_requests(spark: SparkSession, args: Namespace) -> int:
 def _dedup(spark: SparkSession, args: Namespace) -> int:
     """Write a clone of each live day with its repeated rows kept once."""
     live, clones = _tables(spark, args, "staged")
-    return _show(dedup_partitions(live, clones, _days(args, live), args.keys, probe_second=args.probe_second))
+    probe = column(args.probe[0]) == args.probe[1] if args.probe else None
+    return _show(dedup_partitions(live, clones, _days(args, live), args.keys, probe=probe))
 
 
 def _swap(spark: SparkSession, args: Namespace) -> int:
@@ -241,7 +243,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--counters", type=_names, default=COUNTERS, help="comma-separated columns to test")
 
     dedup_only = add(_dedup, "live", "staged", days="")
-    dedup_only.add_argument("--probe-second", type=int, help="log this second's first 50 rows before and after")
+    dedup_only.add_argument("--probe", nargs=2, metavar=("COLUMN", "VALUE"), help="log 50 such rows before and after")
     for sub in (dedup_only, add(_dedup_and_swap, "live", "staged", "backup", days="")):
         sub.add_argument("--keys", type=_names, help="comma-separated columns that identify a row; default all")
 

@@ -40,6 +40,6 @@ class BackupExists(DaysError):
 
 
 class CopyMismatch(DaysError):
-    """What was read back after a write is not what should have been written."""
+    """A copy, as read back, is not known to hold the rows that it should."""
 
-    problem = "the written rows differ from their source on"
+    problem = "the copy does not match its source for"

@@ -6,6 +6,7 @@ counts come back from the executors.
 
 import logging
 from collections.abc import Iterable, Mapping
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,18 @@ log = logging.getLogger(__name__)
 Days = Iterable[str] | str
 
 
+class Stage(StrEnum):
+    """How far a day has come, as a backup's journal records it."""
+
+    # A plain backup: begun, and verified with the recorded fingerprint.
+    COPYING = "copying"
+    COPIED = "copied"
+    # A swap: the same two stages, and then its result.
+    PLANNED = "planned"
+    BACKED_UP = "backed_up"
+    FINISHED = "finished"
+
+
 def overwrite_partitions(
     rows: DataFrame, table: PartitionedTable, days: Days, filled: Iterable[str] | None = None
 ) -> None:
@@ -94,16 +107,25 @@ def backup_journal(backup: PartitionedTable) -> Journal:
     return Journal(backup.spark, backup.folder.path("_journal"))
 
 
+def record_stage(journal: Journal, stage: Stage, days: Mapping[str, object]) -> None:
+    """Note in a backup's journal that days have reached a stage, and what is known of each."""
+    if days:
+        journal.append({"stage": stage, "days": days})
+
+
 def backup_partitions(live: PartitionedTable, backup: PartitionedTable, days: Days) -> dict[str, Fingerprint]:
     """Copy the listed live days to the backup, verify them and store their fingerprints.
 
     Nothing is written if any listed day has a backup already. Days without rows get none.
     """
     days = checked_days(days)
+    require_separate(live, backup)
     require_no_backup(backup, days)
+    journal = backup_journal(backup)
     (originals,) = fingerprints((live, days))
+    record_stage(journal, Stage.COPYING, dict.fromkeys(originals))
     copy_verified(live, backup, originals)
-    backup_journal(backup).append({"stage": "copied", "days": originals})
+    record_stage(journal, Stage.COPIED, originals)
     return originals
 
 
@@ -112,20 +134,32 @@ def promote_partitions(staged: PartitionedTable, live: PartitionedTable, days: D
 
     The staged copies are kept. A day with no staged rows is left as it is.
     """
-    return _publish(staged, live, checked_days(days))
+    return _publish(staged, live, checked_days(days), recorded={})
 
 
 def restore_partitions(backup: PartitionedTable, live: PartitionedTable, days: Days) -> list[str]:
     """Put the backed-up rows of the listed days back, and return those days.
 
-    The backup is kept. A day without one is left as it is, never emptied.
+    The backup is kept. A day without one is left as it is, never emptied. If the journal shows
+    that a day's backup was never verified or has changed since, :class:`CopyMismatch` is raised
+    before anything is written. A backup made by other means has no record and is trusted.
     """
-    return _publish(backup, live, checked_days(days))
-
-
-def _publish(source: PartitionedTable, live: PartitionedTable, days: list[str]) -> list[str]:
+    recorded = {
+        day: facts and Fingerprint(*facts)
+        for entry in backup_journal(backup).entries()
+        if entry["stage"] != Stage.FINISHED
+        for day, facts in entry["days"].items()
+    }
+    return _publish(backup, live, checked_days(days), recorded)
+
+
+def _publish(
+    source: PartitionedTable, live: PartitionedTable, days: list[str], recorded: Mapping[str, Fingerprint | None]
+) -> list[str]:
     source.refresh()
     (available,) = fingerprints((source, days))
+    if doubtful := [day for day, found in available.items() if recorded.get(day, found) != found]:
+        raise CopyMismatch(doubtful)
     copy_verified(source, live, available)
     live.refresh()
     if lacking := [day for day in days if day not in available]:

@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from daymend.functions.days import checked_days
 from daymend.operators.cleaning import probe_rows
@@ -16,6 +16,9 @@ from daymend.sources.partitioned import PartitionedTable, clustered_by_day, requ
 
 log = logging.getLogger(__name__)
 
+# From this many rows on, a day is large enough for a shuffle of its own.
+LARGE_DAY_ROWS = 10_000_000
+
 
 def dedup_partitions(
     source: PartitionedTable,
@@ -23,29 +26,38 @@ def dedup_partitions(
     days: Days,
     keys: Sequence[str] | None = None,
     order_by: Sequence[Column | str] = (),
-    probe_second: int | None = None,
+    probe: Column | None = None,
+    large_day_rows: int = LARGE_DAY_ROWS,
 ) -> DataFrame:
     """Replace each listed day of ``clones`` by the source's rows without their repeats.
 
     Without ``keys``, rows are repeats if they are equal in every column; with them, if they
     agree in the keys and the day, and ``order_by`` picks the one that stays. A day without
-    rows ends present but empty. With ``probe_second``, the first 50 readings of that second are
+    rows ends present but empty. The first 50 readings that meet the condition ``probe`` are
     logged from the source and from the clones, for a check by eye. The report has each day's
     ``path``, ``rows_before`` and ``rows_after``.
+
+    A large day is shuffled once, on its own, and the tasks that find its repeats write its
+    files. Small days share a shuffle and are then regrouped, or each would end in many tiny files.
     """
     days = checked_days(days)
     require_separate(source, clones)
-    rows = clones.conform(source.read(days))
-    if keys is None:
-        unique = dedup_rows(rows)
-    else:
-        unique = dedup_by_key(rows, list(dict.fromkeys([source.day_column, *keys])), order_by)
+
+    def unique(some_days: list[str]) -> DataFrame:
+        rows = clones.conform(source.read(some_days))
+        if keys is None:
+            return dedup_rows(rows)
+        return dedup_by_key(rows, list(dict.fromkeys([source.day_column, *keys])), order_by)
 
     before = source.row_counts(days)
-    _log_probe("before", rows, probe_second)
-    overwrite_partitions(clustered_by_day(unique, source.day_column), clones, days, filled=before)
+    large = sorted(day for day, rows in before.items() if rows >= large_day_rows)
+    small = clustered_by_day(unique([day for day in before if day not in large]), source.day_column)
+    cloned = reduce(DataFrame.union, (unique([day]) for day in large), small)
+
+    _log_probe("before", source, days, probe)
+    overwrite_partitions(cloned, clones, days, filled=before)
     clones.refresh()
-    _log_probe("after", clones.read(days), probe_second)
+    _log_probe("after", clones, days, probe)
     after = clones.row_counts(days)
 
     report = [(day, clones.day_path(day), before.get(day, 0), after.get(day, 0)) for day in days]
@@ -54,13 +66,13 @@ def dedup_partitions(
     return report_frame(source.spark, report, f"{DAY} string, path string, rows_before long, rows_after long")
 
 
-def probe_second_rows(readings: DataFrame, second: int) -> DataFrame:
-    """The first 50 readings of one second, by accounting session."""
-    return probe_rows(readings, F.col("timestamp_s") == second, ["acct_session_id"])
+def probe_readings(readings: DataFrame, condition: Column) -> DataFrame:
+    """The first 50 readings that meet a condition, by accounting session."""
+    return probe_rows(readings, condition, ["acct_session_id"])
 
 
-def _log_probe(stage: str, readings: DataFrame, second: int | None) -> None:
-    if second is not None:
-        probe = probe_second_rows(readings, second)
-        lines = (" | ".join(map(str, row)) for row in [probe.columns, *probe.collect()])
-        log.info("readings at %d %s duplicate removal:\n%s", second, stage, "\n".join(lines))
+def _log_probe(stage: str, table: PartitionedTable, days: list[str], condition: Column | None) -> None:
+    if condition is not None:
+        probed = probe_readings(table.read(days), condition)
+        lines = (" | ".join(map(str, row)) for row in [probed.columns, *probed.collect()])
+        log.info("probed readings %s duplicate removal:\n%s", stage, "\n".join(lines))

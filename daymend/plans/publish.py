@@ -54,4 +54,6 @@ def _swappable(
     days = checked_days(days)
     require_separate(live, staged, backup)
     require_no_backup(backup, days)
+    # The swap will see every live day in storage, so the cleaning must not miss an unregistered one.
+    live.refresh()
     return days

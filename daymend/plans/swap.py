@@ -6,7 +6,7 @@ back to it, and a resumed swap never copies the live day over it again.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from daymend.errors import BackupExists, CopyMismatch, InvalidArgument
 from daymend.functions.days import checked_days
 from daymend.operators.fingerprints import Fingerprint, fingerprints
-from daymend.operators.partitions import Days, backup_journal, copy_verified
+from daymend.operators.partitions import Days, Stage, backup_journal, copy_verified, record_stage
 from daymend.plans.repair import DEFAULT_DAY
 from daymend.schemas import DAY
 from daymend.session import report_frame
@@ -29,8 +29,7 @@ REFUSED_EMPTY = "refused_empty"
 MISSING_LIVE = "missing_live"
 ROLLED_BACK = "rolled_back"
 
-# How far a day has come, as the journal records it.
-_PLANNED, _BACKED_UP, _FINISHED = "planned", "backed_up", "finished"
+_SWAP_STAGES = (Stage.PLANNED, Stage.BACKED_UP, Stage.FINISHED)
 
 _NO_ROWS = Fingerprint(0, "")
 
@@ -88,6 +87,7 @@ class _Swap:
         self.results: dict[str, tuple[str, int, int]] = {}
 
     def plan(self, days: list[str], allow_empty: bool, resume: bool) -> None:
+        """Refuse the run or sort its days into those that are settled and those to swap."""
         self.backup.refresh()
         ours = self._recall(days) if resume else set()
         if blocking := set(days).intersection(self.backup.days()) - ours:
@@ -107,14 +107,16 @@ class _Swap:
             else:
                 self.originals[day] = in_live[day]
         self.replacements = in_staging | (dict.fromkeys(empty, _NO_ROWS) if allow_empty else {})
-        self._record(_PLANNED, {day: None for day in fresh if day in self.originals})
+        record_stage(self.journal, Stage.PLANNED, {day: None for day in fresh if day in self.originals})
 
-    def back_up(self, days: Iterable[str]) -> None:
+    def back_up(self, days: Sequence[str]) -> None:
+        """Copy, verify and record the days that have no verified backup yet."""
         originals = {day: self.originals[day] for day in days if day not in self.backed_up}
         copy_verified(self.live, self.backup, originals)
-        self._record(_BACKED_UP, originals)
+        record_stage(self.journal, Stage.BACKED_UP, originals)
 
-    def promote(self, days: Iterable[str]) -> None:
+    def promote(self, days: Sequence[str]) -> None:
+        """Replace backed-up days by their staged copies, restoring those for which that fails."""
         wanted = {day: self.replacements[day] for day in days if day in self.replacements}
         failed = self._try_to_replace(wanted)
         # A resumed day whose staged copy has gone may be half replaced, and is restored too.
@@ -131,7 +133,7 @@ class _Swap:
                 results[day] = (PROMOTED, before, wanted[day].rows)
             else:
                 results[day] = (KEPT_ORIGINAL, before, before)
-        self._record(_FINISHED, results)
+        record_stage(self.journal, Stage.FINISHED, results)
         self.results |= results
 
     def _recall(self, days: list[str]) -> set[str]:
@@ -143,15 +145,15 @@ class _Swap:
             if day in days
         }
         for day, (stage, facts) in latest.items():
-            if stage == _FINISHED:
+            if stage == Stage.FINISHED:
                 self.results[day] = tuple(facts)
-            elif stage == _BACKED_UP:
+            elif stage == Stage.BACKED_UP:
                 self.originals[day] = Fingerprint(*facts)
                 self.backed_up.add(day)
         (saved,) = fingerprints((self.backup, self.backed_up))
         if damaged := [day for day in self.backed_up if saved.get(day) != self.originals[day]]:
             raise CopyMismatch(damaged)
-        return {day for day, (stage, _) in latest.items() if stage in (_PLANNED, _BACKED_UP, _FINISHED)}
+        return {day for day, (stage, _) in latest.items() if stage in _SWAP_STAGES}
 
     def _try_to_replace(self, wanted: Mapping[str, Fingerprint]) -> list[str]:
         """Promote days together, and return those that fail even when tried on their own."""
@@ -176,7 +178,3 @@ class _Swap:
             log.warning("the live days cannot be read back: %s", error)
             return list(wanted)
         return [day for day in wanted if found.get(day, _NO_ROWS) != wanted[day]]
-
-    def _record(self, stage: str, days: Mapping[str, object]) -> None:
-        if days:
-            self.journal.append({"stage": stage, "days": days})

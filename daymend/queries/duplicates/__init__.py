@@ -1,6 +1,6 @@
 """Removing repeated readings, and reports on which repeats there are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymend.audits import duplicates
@@ -26,14 +26,14 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 readings of the probed second, under whichever day they were filed."""
-    return dedup_job.probe_second_rows(read_export(spark, data_dir, "readings"), PROBE_SECOND)
+    return dedup_job.probe_readings(read_export(spark, data_dir, "readings"), _at_probed_second())
 
 
 def probe_timestamp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 readings of one day's probed second, ``before`` and ``after`` duplicate removal."""
     day = cleaning.scan_partition(read_export(spark, data_dir, "readings"), PROBE_DAY)
     before, after = (
-        dedup_job.probe_second_rows(rows, PROBE_SECOND).select(F.lit(stage).alias("stage"), "*")
+        dedup_job.probe_readings(rows, _at_probed_second()).select(F.lit(stage).alias("stage"), "*")
         for stage, rows in (("before", day), ("after", dedup.dedup_rows(day)))
     )
     return before.union(after)
@@ -44,7 +44,7 @@ def dedup_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with Workspace(spark, data_dir) as space:
         live = space.table("live", space.export("readings"))
         clones = space.folder("clones", space.export("staged_readings"))
-        dedup_job.dedup_partitions(live, clones, DUPLICATED_DAYS, probe_second=PROBE_SECOND)
+        dedup_job.dedup_partitions(live, clones, DUPLICATED_DAYS, probe=_at_probed_second())
         return clones.read()
 
 
@@ -109,3 +109,7 @@ def key_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_session_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounting sessions that shared line handles tie together."""
     return duplicates.linked_sessions(read_export(spark, data_dir, "readings"))
+
+
+def _at_probed_second() -> Column:
+    return F.col("timestamp_s") == PROBE_SECOND

@@ -4,6 +4,7 @@ Jobs treat the two alike, so live, staging and backup may each be of either kind
 has transactions: there must be one writer at a time, and readers may notice a day being replaced.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -23,6 +24,8 @@ _REPLACE_WRITTEN_DAYS_ONLY = {
     "hive.exec.dynamic.partition": "true",
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
+# They are settings of the whole session, so one thread must not undo them during another's insert.
+_INSERTING = threading.Lock()
 
 
 def clustered_by_day(rows: DataFrame, day_column: str = DAY) -> DataFrame:
@@ -141,12 +144,10 @@ class CatalogTable(PartitionedTable):
         return rows if days is None else rows.where(column(self.day_column).isin(list(days)))
 
     def replace(self, rows: DataFrame) -> None:
-        with scoped_settings(rows.sparkSession, _REPLACE_WRITTEN_DAYS_ONLY):
-            self.conform(rows).write.insertInto(self.name, overwrite=True)
+        self._insert(rows, overwrite=True)
 
     def append(self, rows: DataFrame) -> None:
-        with scoped_settings(rows.sparkSession, _REPLACE_WRITTEN_DAYS_ONLY):
-            self.conform(rows).write.insertInto(self.name, overwrite=False)
+        self._insert(rows, overwrite=False)
 
     def clear(self, day: str) -> None:
         self._sql(
@@ -173,6 +174,10 @@ class CatalogTable(PartitionedTable):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        with _INSERTING, scoped_settings(rows.sparkSession, _REPLACE_WRITTEN_DAYS_ONLY):
+            self.conform(rows).write.insertInto(self.name, overwrite)
+
     def _partition(self, day: str) -> str:
         (day,) = checked_days([day])
         return f"PARTITION ({quoted(self.day_column)} = '{day}')"

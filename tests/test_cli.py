@@ -35,6 +35,19 @@ def test_repair_swap_and_restore_with_the_default_day_and_limit(spark, tmp_path,
     assert live.days() == [DEFAULT_DAY]
 
 
+def test_a_table_with_its_own_column_names_is_repaired_and_probed(spark, tmp_path, caplog):
+    rows = [("s", 7, 1, None, DEFAULT_DAY)] * 2 + [("s", 8, 1, 900, DEFAULT_DAY)]
+    names = "acct_session_id string, timestamp long, INPUT_COUNTER long, OUTPUT_COUNTER long, partition string"
+    frame(spark, names, rows).write.parquet(str(tmp_path / "live"), partitionBy="partition")
+    live = ("--live", tmp_path / "live", "--day-column", "partition")
+
+    assert run("repair", *live, "--staged", tmp_path / "repaired") == SUCCESS
+    assert run("dedup", *live, "--staged", tmp_path / "clones", "--probe", "timestamp", 7, "all") == SUCCESS
+    repaired, clones = (ParquetFolder(spark, str(tmp_path / name), None, "partition") for name in ("repaired", "clones"))
+    assert (bag(repaired.read()), bag(clones.read())) == (bag(rows[:2]), bag(rows[1:]))
+    assert [message.count("s | 7") for message in caplog.messages if "probed" in message] == [2, 1]
+
+
 def test_malformed_arguments_and_missing_tables_write_nothing(spark, tmp_path):
     day_table(spark, "folder", tmp_path / "live", ROWS)
     places, before = ("--live", tmp_path / "live", "--staged", tmp_path / "staged"), files_under(tmp_path)

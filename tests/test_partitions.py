@@ -1,5 +1,7 @@
 """Writing, dropping, copying and fingerprinting days, in folders and in catalog tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def test_an_overwrite_matches_by_name_and_touches_only_listed_days(spark, tmp_pa
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
+def test_threads_that_share_a_session_each_replace_only_their_day(spark, tmp_path):
+    tables = [day_table(spark, "catalog", tmp_path / str(number), OLD) for number in range(6)]
+    new = [("new", 3, 4, ONE)]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda table: table.replace(frame(spark, DAY_ROWS, new)), tables))
+    assert [bag(table.read()) for table in tables] == [bag([*new, OLD[2]])] * len(tables)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
 @both_kinds
 def test_a_listed_day_without_rows_ends_present_but_empty(spark, tmp_path, kind):
     table = day_table(spark, kind, tmp_path, OLD)

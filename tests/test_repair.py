@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from daymend.errors import BackupExists, InvalidArgument
 from daymend.plans import maintenance, publish
@@ -90,14 +91,28 @@ def test_a_quarantine_is_emptied_when_its_day_is_no_longer_at_fault(spark, tmp_p
 
 def test_duplicate_removal_reports_paths_and_shows_the_probe(spark, tmp_path, caplog):
     live, clones = (ParquetFolder(spark, str(tmp_path / name), READINGS) for name in ("live", "clones"))
-    live.append(readings(spark, [{"timestamp_s": 5, "vendor_attrs": "probed"}] * 3 + [{"timestamp_s": 6}]))
+    live.append(readings(spark, [{"timestamp_s": 5, "vendor_attrs": "marked"}] * 3 + [{"timestamp_s": 6}]))
     with caplog.at_level(logging.INFO, "daymend"):
-        report = dedup_partitions(live, clones, ["20241108", ONE], probe_second=5)
+        report = dedup_partitions(live, clones, ["20241108", ONE], probe=F.col("timestamp_s") == 5)
     assert bag(report) == bag([(ONE, clones.day_path(ONE), 0, 0), ("20241108", clones.day_path("20241108"), 4, 2)])
-    assert [message.count("probed") for message in caplog.messages[:2]] == [3, 1]
+    assert [message.count("marked") for message in caplog.messages[:2]] == [3, 1]
     assert clones.days() == [ONE, "20241108"]
 
 
+@pytest.mark.parametrize("keys", [None, ["name"]])
+def test_large_days_are_cloned_beside_small_ones(spark, tmp_path, live, keys):
+    clones = day_table(spark, "folder", tmp_path / "clones")
+    dedup_partitions(live, clones, [ONE, TWO, THREE, FOUR], keys, large_day_rows=2)
+    assert (clones.days(), bag(clones.read())) == ([ONE, TWO, THREE, FOUR], bag(GOOD[1:] + BAD))
+
+
+def test_a_stale_clone_is_not_published_over_an_unregistered_day(spark, tmp_path, live):
+    day_table(spark, "folder", tmp_path / "live", [("fresh", 1, 1, FOUR)] * 2)
+    clones = day_table(spark, "folder", tmp_path / "clones", [("stale", 0, 0, FOUR)])
+    publish.dedup_and_swap(live, clones, day_table(spark, "folder", tmp_path / "backup"), FOUR)
+    assert bag(live.read([FOUR])) == bag([("fresh", 1, 1, FOUR)])
+
+
 def test_a_day_with_nothing_left_is_not_published_and_a_second_run_is_refused(spark, tmp_path, live):
     staged, backup = (day_table(spark, "folder", tmp_path / name) for name in ("staged", "backup"))
     report = publish.repair_and_swap(live, staged, backup, live.days())

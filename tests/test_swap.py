@@ -99,6 +99,26 @@ def test_live_is_untouched_if_the_backup_is_wrong_and_a_resume_redoes_it(places,
     assert (bag(live.read()), bag(backup.read())) == (bag(rows_of("new", BOTH)), bag(rows_of("old", BOTH)))
 
 
+@pytest.mark.parametrize("job", [swap_partitions, lambda live, _, backup, days: backup_partitions(live, backup, days)])
+def test_a_backup_that_failed_its_check_is_not_restored(places, monkeypatch, job):
+    live, _, backup = places
+    with monkeypatch.context() as patch, pytest.raises(CopyMismatch):
+        spoil(backup, patch, TWO)
+        job(*places, BOTH)
+    with pytest.raises(CopyMismatch, match=TWO):
+        restore_partitions(backup, live, TWO)
+    assert bag(live.read()) == bag(rows_of("old", BOTH))
+
+
+def test_a_backup_that_has_changed_is_not_restored(spark, places):
+    live, _, backup = places
+    swap_partitions(*places, BOTH)
+    backup.append(frame(spark, DAY_ROWS, rows_of("old", [TWO])[:1]))
+    with pytest.raises(CopyMismatch, match=TWO):
+        restore_partitions(backup, live, BOTH)
+    assert bag(live.read()) == bag(rows_of("new", BOTH))
+
+
 @pytest.mark.parametrize("error", [OSError("made-up disk fault"), None], ids=["loud", "silent"])
 def test_a_failed_promotion_is_rolled_back_and_the_others_go_on(places, monkeypatch, error):
     live, _, backup = places
