@@ -61,7 +61,8 @@ def evaluate_corruption_model(
         "review_id", "is_corrupt", fails(limit).alias("limit_rule"), "score", "predicted"
     )
     errors = (F.count_if(F.col(guess) != F.col("is_corrupt")) for guess in ("predicted", "limit_rule"))
-    log.info("of %d held-out verdicts the model misses %d and the limit %d", *scored.agg(F.count("is_corrupt"), *errors).first())
+    totals = scored.agg(F.count("is_corrupt"), *errors).first()
+    log.info("of %d held-out verdicts the model misses %d and the limit %d", *totals)
     return scored
 
 

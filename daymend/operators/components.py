@@ -66,7 +66,8 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     def rank(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
 
-    ends = edges.select("scope", F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("best"))
+    best = F.least(rank("a"), rank("b"))
+    ends = edges.select("scope", F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
     return ends.groupBy("scope", "node").agg(F.min("best")["node"].alias("representative"))
 
 

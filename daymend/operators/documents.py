@@ -6,15 +6,11 @@ The batch is first reduced to one row per key by an aggregation, so a key that f
 it is folded inside each task and the join that follows is one to one.
 """
 
-from collections.abc import Container, Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from daymend.functions.columns import any_of, column, quoted
 
-Path = tuple[str, ...]
+from daymend.functions.columns import column
+from daymend.operators.field_writes import FieldWrites
 
 
 def with_document_id(rows: DataFrame, id_expr: Column | str, key: str = "id") -> DataFrame:
@@ -103,24 +99,11 @@ def _merge(
     documents = batch.drop(seq, *([fields] if fields else []))
     # A union with no rows gives the target any field or member that only the batch has.
     target = target.unionByName(documents.limit(0), allowMissingColumns=True)
-    carried = {path: field.dataType.simpleString() for path, field in _walk(documents.drop(key).schema)}
-
-    # Fields that every row writes whole travel together in one box. Any other field or member
-    # has a box of its own, which is null in the rows that do not write it.
-    whole, partial = [], {}
-    for field in target.schema:
-        if (field.name,) not in carried:
-            continue
-        if fields is None and carried[(field.name,)] == field.dataType.simpleString():
-            whole.append(field.name)
-        else:
-            partial |= dict(_walk(StructType([field])))
-    box_of = {path: f"_box_{position}" for position, path in enumerate(partial)}
-    boxes = {box_of[path]: _box(path, field, carried, fields) for path, field in partial.items()}
-    boxes["_whole"] = F.struct(column(seq), *map(quoted, whole))
+    writes = FieldWrites(target.schema, documents.drop(key).schema, fields)
 
+    boxes = writes.boxes()
     last = (F.max_by(box, F.when(F.isnotnull(box), column(seq))).alias(box) for box in boxes)
-    writes = (
+    reduced = (
         _keyed(batch, key)
         .withColumns(boxes)
         .groupBy(column(key))
@@ -131,60 +114,10 @@ def _merge(
         )
     )
     written = F.when(F.col("_stored"), F.col("_last")).otherwise(F.col("_first")) if create else F.col("_last")
-    joined = (
+    counted = [F.coalesce("_rows", F.lit(0)).alias(count_as)] if count_as else []
+    return (
         target.withColumn("_stored", F.lit(True))
-        .join(writes, key, "full" if create else "left")
+        .join(reduced, key, "full" if create else "left")
         .withColumn("_written", written)
+        .select(*writes.applied("_written"), *counted)
     )
-    untouched = F.isnull("_written")
-
-    def merged(path: Path, field: StructField) -> Column:
-        stored = _value_at(path)
-        if path[0] in whole:
-            return F.when(untouched, stored).otherwise(_value_at(("_written", "_whole", *path)))
-        if path not in box_of:
-            return stored
-        box = _value_at(("_written", box_of[path]))
-        if not isinstance(field.dataType, StructType):
-            return F.when(F.isnull(box), stored).otherwise(box["value"])
-        members = (merged((*path, member.name), member).alias(member.name) for member in field.dataType)
-        return F.when(F.coalesce(box["value"], F.isnotnull(stored)), F.struct(*members))
-
-    return joined.select(
-        *(merged((field.name,), field).alias(field.name) for field in target.schema),
-        *([F.coalesce("_rows", F.lit(0)).alias(count_as)] if count_as else []),
-    )
-
-
-def _walk(schema: StructType, parent: Path = ()) -> Iterator[tuple[Path, StructField]]:
-    for field in schema:
-        path = (*parent, field.name)
-        yield path, field
-        if isinstance(field.dataType, StructType):
-            yield from _walk(field.dataType, path)
-
-
-def _value_at(path: Path) -> Column:
-    return F.expr(".".join(map(quoted, path)))
-
-
-def _box(path: Path, field: StructField, carried: Container[Path], fields: str | None) -> Column:
-    """What a batch row writes at ``path``: a value, or for a struct whether it is there at all."""
-
-    def supplied_whole(part: Path) -> Column:
-        if fields is None:
-            return F.lit(True)
-        names = (".".join(part[:length]) for length in range(1, len(part) + 1))
-        return F.arrays_overlap(column(fields), F.lit(list(names)))
-
-    is_struct = isinstance(field.dataType, StructType)
-    ancestors = [path[:length] for length in range(1, len(path)) if path[:length] in carried]
-    written = [supplied_whole(ancestor) & F.isnull(_value_at(ancestor)) for ancestor in ancestors]
-    if path in carried:
-        value = _value_at(path)
-        written.append(supplied_whole(path))
-        if is_struct and fields is not None:
-            written.append(F.exists(column(fields), lambda name: name.startswith(".".join(path) + ".")))
-    else:
-        value = F.lit(None).cast(field.dataType)
-    return F.when(any_of(written), F.struct((F.isnotnull(value) if is_struct else value).alias("value")))

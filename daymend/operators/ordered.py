@@ -28,7 +28,6 @@ class Fold:
     merge: Callable[[Column, Column], Column]
 
 
-LEAST = Fold(F.min, F.least)
 GREATEST = Fold(F.max, F.greatest)
 TOTAL = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymend.errors import InvalidArgument
 from daymend.functions.columns import all_present, column
 from daymend.functions.counters import DEFAULT_LIMIT, passes
 from daymend.functions.hashing import readable_id
@@ -122,11 +123,13 @@ def load_batch_series(
     index.require()
     number = F.col("batch_no")
     last_taken = index.last_step(series)
-    pending = batches if last_taken is None else batches.where(number > last_taken)
+    pending = batches if last_taken is None else batches.where(number.isNull() | (number > last_taken))
     pending = materialize(with_document_id(pending, "id"), "batches", partition_by="batch_no")
 
     sizes = pending.groupBy(number).agg(F.count("id"), F.count_if(F.col("id").isNull()))
-    reports = {batch_no: LoadReport(usable, unusable) for batch_no, usable, unusable in sorted(sizes.collect())}
+    reports = {batch_no: LoadReport(*counts) for batch_no, *counts in sizes.orderBy(number).collect()}
+    if None in reports:
+        raise InvalidArgument("every row of a series needs a batch_no")
     if any(report.error_occurred for report in reports.values()):
         set_aside(pending.where(F.col("id").isNull()), rejects, F.concat(F.lit(f"{series}-"), number.cast("string")))
     for batch_no, report in reports.items():

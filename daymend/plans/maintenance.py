@@ -5,8 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daymend.errors import CopyMismatch
+from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.operators.cleaning import audit_counts, counter_test, own_day, rejected_rows
 from daymend.operators.dedup import dedup_rows
@@ -29,11 +31,16 @@ log = logging.getLogger(__name__)
 def clean_history(readings: DataFrame, target: PartitionedTable, limit: int = DEFAULT_LIMIT) -> None:
     """Write every day of ``readings`` to ``target`` without over-limit rows and exact copies."""
     keep = counter_test(readings, limit=limit)
-    passing = {day: rows for day, _, rows in audit_counts(readings, keep).collect()}
-    cleaned = clustered_by_day(dedup_rows(readings.where(keep)))
+    passing = {day: rows for day, _, rows in audit_counts(readings, keep, target.day_column).collect()}
+    cleaned = clustered_by_day(dedup_rows(readings.where(keep)), target.day_column)
     overwrite_partitions(cleaned, target, passing, filled=(day for day, rows in passing.items() if rows))
 
 
+def quarantine_schema(readings: StructType) -> StructType:
+    """The columns of a quarantine for readings with the given ones."""
+    return StructType(list(readings)).add("reason", "string")
+
+
 def repair_with_quarantine(
     source: PartitionedTable,
     staged: PartitionedTable,
@@ -60,15 +67,21 @@ def repair_with_quarantine(
     return report
 
 
-def refile_readings(readings: DataFrame, staged: PartitionedTable, first_day: str, last_day: str) -> DataFrame:
+def refile_readings(
+    source: PartitionedTable | DataFrame, staged: PartitionedTable, first_day: str, last_day: str
+) -> DataFrame:
     """Stage every reading, once, under the UTC day of its own time instead of its day of loading.
 
     A reading whose time is null or outside ``first_day`` to ``last_day`` stays where it is. A
     day that loses all its rows ends empty. The report has each day's ``rows_before`` and how
     many of them ``moved_out``, and how many ``moved_in``, all counted with their repeats.
     """
-    home = F.coalesce(own_day(first_day, last_day), F.col(DAY))
-    moves = readings.groupBy(DAY, home.alias("home")).count().collect()
+    if isinstance(source, PartitionedTable):
+        require_separate(source, staged)
+        source = source.read()
+    readings, day_column = staged.conform(source), staged.day_column
+    home = F.coalesce(own_day(first_day, last_day), column(day_column))
+    moves = readings.groupBy(column(day_column), home.alias("home")).count().collect()
     days = sorted({day for filed, own, _ in moves for day in (filed, own)})
     before, moved_out, moved_in = (dict.fromkeys(days, 0) for _ in range(3))
     for filed, own, count in moves:
@@ -77,7 +90,7 @@ def refile_readings(readings: DataFrame, staged: PartitionedTable, first_day: st
             moved_out[filed] += count
             moved_in[own] += count
 
-    refiled = clustered_by_day(dedup_rows(readings.withColumn(DAY, home)))
+    refiled = clustered_by_day(dedup_rows(readings.withColumn(day_column, home)), day_column)
     overwrite_partitions(refiled, staged, days, filled=(own for _, own, _ in moves))
     staged.refresh()
     report = [(day, before[day], moved_out[day], moved_in[day]) for day in days]

@@ -55,7 +55,8 @@ def tally_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tally_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The succeeded and failed actions of each kind in each load run."""
-    return loads.tally_loads(read_export(spark, data_dir, "invoice_batch"), read_export(spark, data_dir, "bulk_results"))
+    sent, results = (read_export(spark, data_dir, table) for table in ("invoice_batch", "bulk_results"))
+    return loads.tally_loads(sent, results)
 
 
 def retry_failed_as_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def retry_failed_as_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_actions_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every index action that was sent or answered."""
     with Workspace(spark, data_dir) as space:
-        return bulk.reconcile_load(whole_batch(spark, data_dir), space.export("bulk_results"), space.path("dead_letters"))
+        sent, results = whole_batch(spark, data_dir), space.export("bulk_results")
+        return bulk.reconcile_load(sent, results, space.path("dead_letters"))
 
 
 def index_after_partial_load(spark: SparkSession, data_dir: str) -> DataFrame:

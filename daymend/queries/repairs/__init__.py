@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daymend.functions.columns import all_present
 from daymend.plans import maintenance, publish, repair
@@ -61,7 +60,7 @@ def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFram
     """The readings that a repair of every day puts in quarantine, with the reason."""
     with Workspace(spark, data_dir) as space:
         live = space.folder("live", space.export("readings"))
-        quarantine = space.folder("quarantine", schema=StructType(list(READINGS)).add("reason", "string"))
+        quarantine = space.folder("quarantine", schema=maintenance.quarantine_schema(READINGS))
         maintenance.repair_with_quarantine(live, space.folder("staged"), quarantine, live.days())
         return quarantine.read()
 

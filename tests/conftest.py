@@ -12,10 +12,10 @@ from tests.odd_export import write_odd_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task once, in a time zone on which no result may depend."""
     root = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("daymend tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

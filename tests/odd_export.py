@@ -97,7 +97,8 @@ def _readings(pick: random.Random, days: list[str], count: int) -> list[dict]:
 
 
 def _requests(pick: random.Random, count: int) -> list[dict]:
-    days = [None, "", *LIVE_DAYS[:5], "20240229", "20230229", "20241108\n", "２０２４１１０８", "x' OR '1'='1", "00000101"]
+    malformed = ["20230229", "20241108\n", "２０２４１１０８", "x' OR '1'='1", "00000101"]
+    days = [None, "", *LIVE_DAYS[:5], "20240229", *malformed]
     limits = [None, "", "0", "-1", "-0", "3", "0900", "+900", "900\n", "9e2", "9" * 18, "9" * 19, "-"]
     return [
         {"request_id": number, "day_arg": pick.choice(days), "limit_arg": pick.choice(limits)}
@@ -141,7 +142,15 @@ def _patch(pick: random.Random) -> str | None:
         "note": [None, "two\nlines", "😀\\", {"by": "desk"}],
         "total_cents": [None, 0, 12, -5, GREATEST, GREATEST + 1, 12.0, "12"],
         "tags": [None, [], ["a", None], ["b"], [1], "a"],
-        "billing": [None, {}, {"city": "x"}, {"city": None, "tariff": "t"}, {"postcode": "1", "zone": 2}, {"city": 5}, []],
+        "billing": [
+            None,
+            {},
+            {"city": "x"},
+            {"city": None, "tariff": "t"},
+            {"postcode": "1", "zone": 2},
+            {"city": 5},
+            [],
+        ],
         "Status": ["paid"],
         "due.date": [None],
         "a/b~c": [{"": {"deep": [{"hidden": 1}], "rate": 1e-3}}],
@@ -175,7 +184,8 @@ def _results(pick: random.Random, batch: list[dict], count: int) -> list[dict]:
 
 def _response(pick: random.Random) -> str | None:
     if pick.random() < 0.3:
-        return pick.choice([None, "", "<html>", "[]", "{}", '{"items":null}', '{"items":{}}', '{"items":[{}]', '{"items":[]}x'])
+        wrong_items = ['{"items":null}', '{"items":{}}', '{"items":[{}]', '{"items":[]}x']
+        return pick.choice([None, "", "<html>", "[]", "{}", *wrong_items])
 
     def item():
         values = {
@@ -185,6 +195,7 @@ def _response(pick: random.Random) -> str | None:
             "error": [{"type": "t"}, {"type": 1}, "text", None, [{"type": "t"}]],
         }
         reply = {name: pick.choice(choices) for name, choices in values.items() if pick.random() < 0.8}
-        return pick.choice([{"index": reply}, {"update": reply}, {"": reply}, {"a": reply, "b": reply}, {"index": 1}, {}, [reply], None])
+        misshapen = [{"a": reply, "b": reply}, {"index": 1}, {}, [reply], None]
+        return pick.choice([{"index": reply}, {"update": reply}, {"": reply}, *misshapen])
 
     return json.dumps({"errors": False, "items": [item() for _ in range(pick.randrange(6))]})

@@ -9,13 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from daymend.schemas import DAY, READINGS
+from daymend.schemas import COUNTERS, DAY, READINGS
 from daymend.sources.exports import EXPORTED_TABLES
 from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable
 
-DAY_ROWS = StructType().add("name", "string").add("input_counter", "long").add("output_counter", "long").add(DAY, "string")
+DAY_ROWS = StructType([StructField("name", StringType()), *(READINGS[name] for name in (*COUNTERS, DAY))])
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple | dict]) -> DataFrame:

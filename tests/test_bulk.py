@@ -1,5 +1,6 @@
 """Bulk actions: their text, their files, and their delivery. No test opens a connection."""
 
+import base64
 import datetime as dt
 import io
 import json
@@ -100,7 +101,8 @@ def test_delivery_batches_orders_and_retries_only_the_throttled(spark, tmp_path)
     sent = requests()
 
     special = {3: (2, 200), 4: (4, 200), 5: (4, 429), 6: (1, 500)}
-    assert bag(outcomes.select("seq", "attempts", "http_status")) == bag((n, *special.get(n, (1, 200))) for n in range(10))
+    expected = [(seq, *special.get(seq, (1, 200))) for seq in range(10)]
+    assert bag(outcomes.select("seq", "attempts", "http_status")) == bag(expected)
     assert [seq for request in sent for seq, attempt in request if attempt == 1] == list(range(10))
     assert max(map(len, sent)) == 4
     with pytest.raises(AnalysisException):
@@ -162,7 +164,11 @@ def scripted_cluster(record, answers, has_index=True):
 def test_an_upsert_updates_with_the_last_row_and_inserts_the_first(spark, tmp_path):
     record, sent = recorder(tmp_path / "sent")
     missing = "document_missing_exception"
-    answers = {("update", "new"): (404, missing), ("update", "odd"): (500, missing), ("update", "bad"): (400, "mapping")}
+    answers = {
+        ("update", "new"): (404, missing),
+        ("update", "odd"): (500, missing),
+        ("update", "bad"): (400, "mapping"),
+    }
     ids = ["old", "old", "new", "new", "odd", "bad", None]
     batch = frame(spark, BATCH, [(seq, key, f"row {seq}") for seq, key in enumerate(ids)])
 
@@ -176,7 +182,8 @@ def test_an_upsert_updates_with_the_last_row_and_inserts_the_first(spark, tmp_pa
     )
     assert report == LoadReport(succeeded=4, failed=2)
     target = {"_index": "invoices", "_type": "invoice"}
-    assert ["update", target | {"_id": "old"}, {"doc": {"id": "old", "status": "row 1"}, "doc_as_upsert": False}] in sent()
+    last_row = {"doc": {"id": "old", "status": "row 1"}, "doc_as_upsert": False}
+    assert ["update", target | {"_id": "old"}, last_row] in sent()
     assert sent()[4:] == [["index", target | {"_id": "new"}, {"id": "new", "status": "row 2"}]]
 
 
@@ -185,7 +192,8 @@ def test_a_replacement_may_retry_its_failures_as_updates(spark, tmp_path, retry,
     record, _ = recorder(tmp_path / "sent")
     refusals = dict.fromkeys([("index", "b"), ("index", "c"), ("update", "c")], (409, "conflict"))
     batch = frame(spark, BATCH, [(seq, key, "x") for seq, key in enumerate("abbc")])
-    found = cluster_load.replace_in_cluster(scripted_cluster(record, refusals), batch, str(tmp_path / "out"), retry, NO_WAIT)
+    cluster = scripted_cluster(record, refusals)
+    found = cluster_load.replace_in_cluster(cluster, batch, str(tmp_path / "out"), retry, NO_WAIT)
     assert (found[0].count(), found[1]) == (3, report)
 
 
@@ -209,13 +217,20 @@ def test_a_request_carries_credentials_and_a_refusal_becomes_replies(monkeypatch
     assert not cluster.index_exists()
     request, timeout, tls = calls[0]
     assert (request.full_url, request.data) == ("https://search.invalid:9200/_bulk", '{}\n"é"\n'.encode())
-    assert (request.get_header("Authorization"), timeout, tls.verify_mode) == ("Basic dTptYWRlLXVw", 5, ssl.CERT_REQUIRED)
+    assert request.get_header("Authorization") == "Basic " + base64.b64encode(b"u:made-up").decode()
+    assert (timeout, tls.verify_mode) == (5, ssl.CERT_REQUIRED)
     assert "made-up" not in repr(cluster)
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"URL": "file:///x"}, {"URL": "http://a", "USE_SSL": "true"}, {"URL": "a", "VERIFY_CERTS": "no"}, {"URL": "a", "TIMEOUT": "x"}],
+    [
+        {},
+        {"URL": "file:///x"},
+        {"URL": "http://a", "USE_SSL": "true"},
+        {"URL": "a", "VERIFY_CERTS": "no"},
+        {"URL": "a", "TIMEOUT": "x"},
+    ],
 )
 def test_unclear_cluster_settings_are_refused(settings):
     with pytest.raises(InvalidArgument):

@@ -39,7 +39,8 @@ def test_the_limit_is_strict_and_null_counts_as_zero(cases, limit, kept):
 
 def test_rejected_rows_are_the_rest_and_name_their_counter(cases):
     rejected = rejected_rows(cases)
-    assert dict(rejected.select("name", "reason").collect()) == {"b": "input", "c": "output", "e": "output", "g": "both"}
+    reasons = dict(rejected.select("name", "reason").collect())
+    assert reasons == {"b": "input", "c": "output", "e": "output", "g": "both"}
     assert bag(rejected.drop("reason")) + bag(filter_counters(cases)) == bag(COUNTER_CASES)
 
 
@@ -98,7 +99,8 @@ def test_a_sample_has_the_right_size_and_ignores_row_order(spark, odd_export):
 def test_over_seeds_every_row_is_as_likely_however_often_it_repeats(spark):
     days = [f"2024{month:02d}{day:02d}" for month in range(1, 13) for day in range(1, 26)]
     times = [0] * 20 + [1, 2, 3]
-    rows = readings(spark, ({"partition_day": day, "timestamp_s": t, "input_counter": 900} for day in days for t in times))
+    failing = ({"partition_day": day, "timestamp_s": time, "input_counter": 900} for day in days for time in times)
+    rows = readings(spark, failing)
     wins = Counter(row.timestamp_s for seed in range(4) for row in sample_failing_rows(rows, 1, seed).collect())
     assert sorted(wins) == [0, 1, 2, 3]
     assert all(240 < count < 360 for count in wins.values())

@@ -2,7 +2,9 @@
 
 import pytest
 
-from daymend.cli import FAILURE, MALFORMED, SUCCESS, main
+from daymend.cli import main
+from daymend.cli.commands import FAILURE, MALFORMED, SUCCESS
+from daymend.cli.reports import AUDITS
 from daymend.schemas import READINGS
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import ParquetFolder
@@ -43,8 +45,8 @@ def test_a_table_with_its_own_column_names_is_repaired_and_probed(spark, tmp_pat
 
     assert run("repair", *live, "--staged", tmp_path / "repaired") == SUCCESS
     assert run("dedup", *live, "--staged", tmp_path / "clones", "--probe", "timestamp", 7, "all") == SUCCESS
-    repaired, clones = (ParquetFolder(spark, str(tmp_path / name), None, "partition") for name in ("repaired", "clones"))
-    assert (bag(repaired.read()), bag(clones.read())) == (bag(rows[:2]), bag(rows[1:]))
+    for name, expected in (("repaired", rows[:2]), ("clones", rows[1:])):
+        assert bag(ParquetFolder(spark, str(tmp_path / name), day_column="partition").read()) == bag(expected)
     assert [message.count("s | 7") for message in caplog.messages if "probed" in message] == [2, 1]
 
 
@@ -72,10 +74,49 @@ def test_index_loads_use_the_default_name_and_flag_rejects(spark, tmp_path):
     assert spark.read.text(str(tmp_path / "bulk")).count() == 2
 
 
-def test_a_stream_can_be_run_once(spark, tmp_path):
-    readings(spark, [{}, {}]).write.parquet(str(tmp_path / "inbox"))
-    assert run("stream", "dedup", tmp_path / "inbox", tmp_path / "out", tmp_path / "checkpoint", "--once") == SUCCESS
-    assert ParquetFolder(spark, str(tmp_path / "out"), READINGS).read().count() == 1
+def test_a_batch_needs_no_seq_and_a_series_is_loaded_once(spark, tmp_path):
+    frame(spark, "id long, status string", [(1, "stored")]).write.parquet(str(tmp_path / "first"))
+    series = [(1, 1, "2", "created"), (2, 1, "2", "no effect"), (3, 2, "1", "updated")]
+    frame(spark, "seq long, batch_no int, id string, status string", series).write.parquet(str(tmp_path / "series"))
+
+    assert run("load-index", "replace", tmp_path / "first", "--root", tmp_path) == SUCCESS
+    for _ in range(2):
+        assert run("load-series", tmp_path / "series", "--root", tmp_path) == SUCCESS
+    assert bag(KeyedTable(spark, str(tmp_path / "invoices")).read()) == bag([("1", "updated", 2), ("2", "created", 1)])
+
+
+def test_maintenance_commands_work_on_a_live_folder(spark, tmp_path):
+    def stored(name):
+        return bag(ParquetFolder(spark, str(tmp_path / name)).read().select("input_counter", "partition_day"))
+
+    late = {"timestamp_s": 1730419200, "input_counter": 900}
+    ParquetFolder(spark, str(tmp_path / "live"), READINGS).append(readings(spark, [late]))
+    readings(spark, [late, {"input_counter": 1}]).write.parquet(str(tmp_path / "export"))
+    live, quarantine = ("--live", tmp_path / "live"), ("--quarantine", tmp_path / "quarantine")
+
+    assert run("merge-export", *live, tmp_path / "export") == SUCCESS
+    assert run("repair-with-quarantine", *live, "--staged", tmp_path / "repaired", *quarantine, "all") == SUCCESS
+    assert (stored("repaired"), stored("quarantine")) == (bag([(1, "20241108")]), bag([(900, "20241108")]))
+    assert run("refile", *live, "--staged", tmp_path / "live", "20241101", "20241130") == MALFORMED
+    assert run("refile", *live, "--staged", tmp_path / "refiled", "20241101", "20241130") == SUCCESS
+    assert stored("refiled") == bag([(900, "20241101"), (1, "20241108")])
+
+
+def test_every_audit_runs_on_live_days(spark, tmp_path):
+    rows = [{"timestamp_s": time, "input_counter": value, "subscriber_id": 1} for time, value in enumerate((900, 5, 1))]
+    ParquetFolder(spark, str(tmp_path / "live"), READINGS).append(readings(spark, [*rows, rows[0], {"timestamp_s": 0}]))
+    for audit in AUDITS:
+        assert run("audit", audit, "--live", tmp_path / "live", "--out", tmp_path / audit) == SUCCESS
+        assert spark.read.parquet(str(tmp_path / audit)).count() > 0, audit
+
+
+def test_streams_can_be_run_once(spark, tmp_path):
+    readings(spark, [{"timestamp_s": 1, "input_counter": 5}] * 2).write.parquet(str(tmp_path / "inbox"))
+    for job in ("dedup", "fault-windows"):
+        folders = (tmp_path / "inbox", tmp_path / job, tmp_path / f"{job}-checkpoint")
+        assert run("stream", job, *folders, "--limit", 5, "--once") == SUCCESS
+    assert ParquetFolder(spark, str(tmp_path / "dedup"), READINGS).read().count() == 1
+    assert bag(KeyedTable(spark, str(tmp_path / "fault-windows")).read().select("failing_rows")) == bag([(2,)] * 4)
 
 
 def test_a_query_writes_its_result(spark, odd_export, tmp_path):

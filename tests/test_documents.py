@@ -61,7 +61,8 @@ def test_a_field_that_a_row_does_not_supply_is_left_alone(target, batch):
 def test_structs_merge_by_member_and_null_wipes_them(spark):
     target = frame(spark, "id string, at struct<city:string,zip:string>", [(n, ("old", "0")) for n in "abc"])
     rows = [(1, "a", ("new", 5)), (2, "b", None), (3, "c", None), (4, "c", ("new", None))]
-    merged = documents.update_documents(target, frame(spark, "seq long, id string, at struct<city:string,floor:int>", rows))
+    updates = frame(spark, "seq long, id string, at struct<city:string,floor:int>", rows)
+    merged = documents.update_documents(target, updates)
     assert bag(merged) == bag([("a", ("new", "0", 5)), ("b", None), ("c", ("new", None, None))])
 
 
@@ -75,7 +76,10 @@ def test_json_patches_load_as_if_applied_one_by_one(spark, tmp_path):
         text = str(pick.random())
         return {"billing": some(members, lambda _: text), "tags": [text, None]}.get(name, text)
 
-    stored = {str(n): {"status": "old", "billing": pick.choice([None, dict.fromkeys(members, "old")])} for n in range(40)}
+    stored = {
+        str(number): {"status": "old", "billing": pick.choice([None, dict.fromkeys(members, "old")])}
+        for number in range(40)
+    }
     patches = [some(["status", "billing", "tags"], value) | {"id": pick.randrange(60)} for _ in range(200)]
     index = KeyedTable(spark, str(tmp_path / "index"))
     index.publish(frame(spark, INVOICE_INDEX, [document | {"id": key} for key, document in stored.items()]))
@@ -96,8 +100,10 @@ def test_json_patches_load_as_if_applied_one_by_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize("incremental", [False, True])
-@pytest.mark.parametrize("load, result", [(index_load.load_by_replacement, REPLACED), (index_load.load_by_upsert, UPSERTED)])
-def test_a_load_counts_actions_and_keeps_the_rows_without_an_id(spark, tmp_path, index, batch, load, result, incremental):
+@pytest.mark.parametrize(
+    "load, result", [(index_load.load_by_replacement, REPLACED), (index_load.load_by_upsert, UPSERTED)]
+)
+def test_a_load_counts_actions_and_keeps_rows_without_an_id(spark, tmp_path, index, batch, load, result, incremental):
     report = load(index, batch.withColumn("id", F.col("id").cast("int")), str(tmp_path / "rejects"), incremental)
     assert (report, report.error_occurred) == (LoadReport(succeeded=4, failed=1), True)
     assert bag(index.read()) == bag(result)
@@ -115,7 +121,13 @@ def test_only_a_replacement_creates_a_missing_index(spark, tmp_path, batch):
 
 
 def test_a_stopped_series_applies_each_batch_exactly_once(spark, tmp_path, index, monkeypatch):
-    rows = [(1, "1", "U", 11, 1), (2, "3", "first", 30, 2), (3, "3", "second", 31, 2), (4, None, "X", 0, 2), (5, "2", "V", 0, 3)]
+    rows = [
+        (1, "1", "U", 11, 1),
+        (2, "3", "first", 30, 2),
+        (3, "3", "second", 31, 2),
+        (4, None, "X", 0, 2),
+        (5, "2", "V", 0, 3),
+    ]
     batches, rejects = frame(spark, f"{BATCH}, batch_no int", rows), str(tmp_path / "rejects")
     append = index.journal.append
 

@@ -12,7 +12,8 @@ from tests.odd_export import GREATEST, LEAST
 from tests.support import frame, frozen, readings
 
 GOOD_DAYS = ["20240229", "00010101", "99991231"]
-BAD_DAYS = ["", "20230229", "20241301", "2024-11-08", "2024118", " 20241108", "20241108\n", "２０２４１１０８", "00000101"]
+NO_SUCH_DATES = ["20230229", "20241301", "00000101"]
+BAD_DAYS = [*NO_SUCH_DATES, "", "2024-11-08", "2024118", " 20241108", "20241108\n", "２０２４１１０８"]
 GOOD_LIMITS = {"900": 900, "0900": 900, "-1": -1, "-0": 0, "9" * 18: 10**18 - 1}
 BAD_LIMITS = ["", "-", "+9", "9e2", "9.0", " 9", "9\n", "9" * 19, "٩"]
 
@@ -48,7 +49,8 @@ def test_the_column_form_of_a_limit_agrees_with_the_parser(spark):
 
 def test_periods_are_floor_division_for_any_time(spark):
     times = [LEAST, -901, -900, -1, 0, 899, 900, GREATEST]
-    found = frame(spark, "time long", [(time,) for time in times]).select("time", days.period_number(F.col("time"), 900))
+    rows = frame(spark, "time long", [(time,) for time in times])
+    found = rows.select("time", days.period_number(F.col("time"), 900))
     assert dict(found.collect()) == {time: time // 900 for time in times}
 
 

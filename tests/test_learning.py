@@ -22,7 +22,8 @@ def large_export(data_root):
 
 def test_the_model_halves_the_errors_of_the_limit(spark, large_export):
     judged = [row for row in models.learn_corrupt_readings(spark, large_export).collect() if row.is_corrupt is not None]
-    model_errors, limit_errors = (sum(row[guess] != row.is_corrupt for row in judged) for guess in ("predicted", "limit_rule"))
+    model_errors = sum(row.predicted != row.is_corrupt for row in judged)
+    limit_errors = sum(row.limit_rule != row.is_corrupt for row in judged)
     assert len(judged) >= 1000 and model_errors <= limit_errors / 2
 
 
@@ -88,7 +89,8 @@ def test_fault_groups_are_tight_and_each_device_is_nearest_its_own(spark, large_
     )
     assert bag(row[:4] for row in found) == bag(exact.fetchall())
 
-    points, groups = np.array([[row[name] for name in SHARES] for row in found]), np.array([row.group_no for row in found])
+    points = np.array([[row[name] for name in SHARES] for row in found])
+    groups = np.array([row.group_no for row in found])
     assert set(groups) == {0, 1, 2, 3}
     means = np.array([points[groups == group].mean(axis=0) for group in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -98,7 +100,8 @@ def test_fault_groups_are_tight_and_each_device_is_nearest_its_own(spark, large_
 
 @pytest.mark.parametrize("profiles", [0, 1, 3, 4, 5])
 def test_there_are_as_many_groups_as_the_profiles_allow(spark, profiles):
-    rows = [{"device_id": 2 * copies + twin} for copies in range(1, profiles + 1) for twin in (0, 1) for _ in range(copies)]
+    twins = [(2 * copies + twin, copies) for copies in range(1, profiles + 1) for twin in (0, 1)]
+    rows = [{"device_id": device} for device, copies in twins for _ in range(copies)]
     groups = dict(device_fault_groups(readings(spark, rows)).select("device_id", "group_no").collect())
     assert set(groups.values()) == set(range(min(profiles, 4)))
     assert all(groups[device] == groups[device ^ 1] for device in groups)

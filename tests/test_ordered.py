@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daymend.operators.components import connected_components
 from daymend.operators.ordered import (
     BLOCK,
-    LEAST,
+    GREATEST,
     fold_preceding,
     merge_intervals,
     number_rows,
@@ -34,14 +34,14 @@ def test_folds_cross_block_edges(spark):
     rows = [(pick.choice("aaaabc"), seq, pick.choice([None, pick.randrange(999)])) for seq in [*EXTREMES, *range(300)]]
     expected, earlier = [], defaultdict(list)
     for key, seq, value in sorted(rows):
-        least = min((held for held in earlier[key] if held is not None), default=None)
-        expected.append((seq, least, len(earlier[key]) + 1))
+        greatest = max((held for held in earlier[key] if held is not None), default=None)
+        expected.append((seq, greatest, len(earlier[key]) + 1))
         earlier[key].append(value)
 
     blocked = with_even_blocks(frame(spark, "key string, seq long, value long", rows), "seq")
-    folded = fold_preceding(blocked, ["key"], ["seq"], F.col("value"), LEAST, "least")
+    folded = fold_preceding(blocked, ["key"], ["seq"], F.col("value"), GREATEST, "greatest")
     numbered = number_rows(blocked, ["key"], ["seq"], "number")
-    assert bag(folded.join(numbered, "seq").select("seq", "least", "number")) == bag(expected)
+    assert bag(folded.join(numbered, "seq").select("seq", "greatest", "number")) == bag(expected)
 
 
 @pytest.mark.parametrize("max_gap", [0, 3])

@@ -37,7 +37,8 @@ def test_a_repair_replaces_its_days_and_nothing_else(spark, tmp_path, live, kind
 def test_a_repair_refuses_bad_arguments_and_its_own_source(spark, tmp_path, live):
     staged, before = day_table(spark, "folder", tmp_path / "staged"), files_under(tmp_path)
     inside_live = ParquetFolder(spark, str(tmp_path / "live" / "staged"), DAY_ROWS)
-    for target, day, limit in ((staged, "2024-01-01", 900), (staged, ONE, "many"), (live, ONE, 900), (inside_live, ONE, 900)):
+    refused = [(staged, "2024-01-01", 900), (staged, ONE, "many"), (live, ONE, 900), (inside_live, ONE, 900)]
+    for target, day, limit in refused:
         with pytest.raises(InvalidArgument):
             repair_partitions(live, target, day, limit=limit)
     assert files_under(tmp_path) == before

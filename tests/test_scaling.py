@@ -52,7 +52,12 @@ def test_a_hot_day_is_written_by_several_tasks(spark, hot_rows):
 
 @pytest.mark.parametrize(
     "query",
-    [duplicates.dedup_rows, duplicates.dedup_by_key, duplicates.dedup_across_days_keep_first, documents.assign_document_ids],
+    [
+        duplicates.dedup_rows,
+        duplicates.dedup_by_key,
+        duplicates.dedup_across_days_keep_first,
+        documents.assign_document_ids,
+    ],
 )
 def test_duplicate_removal_is_one_shuffle_after_a_partial_aggregate(spark, odd_export, query):
     plan = final_plan(query(spark, odd_export))

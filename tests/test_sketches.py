@@ -47,7 +47,8 @@ def close(estimate, truth):
 
 def test_duplicate_rates(spark, data_dir):
     exact = duckdb_over(data_dir).sql(
-        """SELECT partition_day, count(*), count(DISTINCT readings), count(DISTINCT (device_id, session_key, timestamp_s))
+        """SELECT partition_day, count(*), count(DISTINCT readings),
+            count(DISTINCT (device_id, session_key, timestamp_s))
         FROM readings GROUP BY 1 ORDER BY 1"""
     )
     found = sorted(estimates.approx_duplicate_rate_by_day(spark, data_dir).collect())
@@ -59,7 +60,8 @@ def test_duplicate_rates(spark, data_dir):
 
 def test_quantiles_are_real_values_near_their_rank(spark, data_dir):
     values = defaultdict(list)
-    for day, *counters in duckdb_over(data_dir).sql("SELECT partition_day, input_counter, output_counter FROM readings").fetchall():
+    stored = duckdb_over(data_dir).sql("SELECT partition_day, input_counter, output_counter FROM readings")
+    for day, *counters in stored.fetchall():
         for name, value in zip(("input", "output"), counters):
             values[day, name] += [] if value is None else [value]
     values = {key: sorted(held) for key, held in values.items() if held}
