@@ -74,6 +74,20 @@ def repair_with_quarantine(spark: SparkSession, args: Namespace) -> int:
     return show(maintenance.repair_with_quarantine(live, staged, quarantine, days, args.limit))
 
 
+@command(
+    *LIVE,
+    _STAGED,
+    argument("--reviews", required=True, help="Parquet with review_id, is_corrupt and the judged readings"),
+    days_argument(DEFAULT_DAY),
+    _LIMIT,
+)
+def repair_with_reviews(spark: SparkSession, args: Namespace) -> int:
+    """Repair days into staging, but keep the rows that an operator has judged genuine."""
+    live, reviews = live_table(spark, args), spark.read.parquet(args.reviews)
+    staged, days = table_like(live, args.staged), chosen_days(args, live)
+    return show(maintenance.repair_with_reviews(live, staged, reviews, days, args.limit))
+
+
 @command(*LIVE, _STAGED, argument("requests", help="Parquet with request_id, day_arg and limit_arg"), _COUNTERS)
 def repair_requests(spark: SparkSession, args: Namespace) -> int:
     """Work through a table of repair requests, each with its own day and limit."""
@@ -182,6 +196,7 @@ def _list_days(verb: str, days: Iterable[str]) -> int:
 COMMANDS = (
     repair,
     repair_with_quarantine,
+    repair_with_reviews,
     repair_requests,
     dedup,
     swap,

@@ -16,6 +16,7 @@ from daymend.functions.days import (
     period_number,
     start_second,
 )
+from daymend.operators.joins import join_on
 from daymend.schemas import COUNTERS, DAY
 from daymend.sources.partitioned import PartitionedTable
 
@@ -72,6 +73,22 @@ def rejected_rows(
     return rows.where(~counter_test(rows, counters, limit)).withColumn("reason", reason)
 
 
+def vouched_for(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows whose latest verdict, by ``review_id``, is that they are not corrupt.
+
+    A review is about the rows that equal it in every column that the two share.
+    """
+    shared = [name for name in rows.columns if name in reviews.columns]
+    if not shared:
+        raise InvalidArgument("the reviews have none of the readings' columns")
+    verdicts = (
+        reviews.where(F.col("is_corrupt").isNotNull())
+        .groupBy(*map(column, shared))
+        .agg(F.max_by("is_corrupt", "review_id").alias("is_corrupt"))
+    )
+    return join_on(rows, verdicts.where(~F.col("is_corrupt")).drop("is_corrupt"), shared, "left_semi")
+
+
 def audit_counts(rows: DataFrame, keep: Column, day_column: str = DAY) -> DataFrame:
     """Each day's ``rows_before`` and ``rows_after`` a filter, from one scan of its columns."""
     return rows.groupBy(column(day_column)).agg(

@@ -1,4 +1,4 @@
-"""Further rewrites of the live table's days: full cleaning, quarantine, refiling and merging."""
+"""Further rewrites of live days: full cleaning, repairs with exceptions, refiling and merging."""
 
 import logging
 from collections.abc import Sequence
@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from daymend.errors import CopyMismatch
 from daymend.functions.columns import column
-from daymend.functions.counters import DEFAULT_LIMIT
-from daymend.operators.cleaning import audit_counts, counter_test, own_day, rejected_rows
+from daymend.functions.counters import DEFAULT_LIMIT, fails
+from daymend.operators.cleaning import audit_counts, counter_test, own_day, rejected_rows, vouched_for
 from daymend.operators.dedup import dedup_rows
 from daymend.operators.joins import join_on
 from daymend.operators.partitions import Days, overwrite_partitions
@@ -67,6 +67,29 @@ def repair_with_quarantine(
     return report
 
 
+def repair_with_reviews(
+    source: PartitionedTable, staged: PartitionedTable, reviews: DataFrame, days: Days, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """Repair days into staging, but keep the over-limit rows that an operator has judged genuine.
+
+    Only over-limit rows are matched with the reviews. A rerun starts from the source again, and
+    so takes up new verdicts. The report has each day's ``rows_before``, ``rows_passing`` the
+    limit, ``rows_released`` by a verdict and ``rows_staged`` as read back.
+    """
+    repaired = repair_partitions(source, staged, days, limit=limit)
+    counts = {day: (before, passing) for day, before, passing in repaired.collect()}
+    failing = source.read(day for day, (before, passing) in counts.items() if passing < before).where(fails(limit))
+    genuine = materialize(clustered_by_day(vouched_for(failing, reviews), source.day_column), "released")
+    if released := rows_per_day(genuine, source.day_column):
+        staged.append(genuine)
+    stored = staged.row_counts(counts)
+    return report_frame(
+        source.spark,
+        ((day, *rows, released.get(day, 0), stored.get(day, 0)) for day, rows in counts.items()),
+        f"{DAY} string, rows_before long, rows_passing long, rows_released long, rows_staged long",
+    )
+
+
 def refile_readings(
     source: PartitionedTable | DataFrame, staged: PartitionedTable, first_day: str, last_day: str
 ) -> DataFrame:

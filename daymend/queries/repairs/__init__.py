@@ -65,6 +65,13 @@ def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFram
         return quarantine.read()
 
 
+def repair_with_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, what a repair stages when it spares the readings that operators judged genuine."""
+    with Workspace(spark, data_dir) as space:
+        live, reviews = space.folder("live", space.export("readings")), space.export("reviewed_readings")
+        return maintenance.repair_with_reviews(live, space.folder("staged"), reviews, live.days())
+
+
 def clean_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history as written without over-limit readings and exact copies."""
     with Workspace(spark, data_dir) as space:

@@ -90,6 +90,17 @@ def test_a_quarantine_is_emptied_when_its_day_is_no_longer_at_fault(spark, tmp_p
     assert bag(quarantine.read()) == bag([(*BAD[1], "output")])
 
 
+def test_the_latest_verdict_releases_a_row_and_a_rerun_takes_up_new_ones(spark, tmp_path, live):
+    staged = day_table(spark, "catalog", tmp_path / "staged")
+    verdicts = [(1, 900, True), (2, 900, False), (3, 900, None), (4, 0, False), (5, 0, True), (6, 5, True)]
+    reviews = frame(spark, "review_id long, input_counter long, is_corrupt boolean", verdicts)
+
+    report = maintenance.repair_with_reviews(live, staged, reviews, [ONE, TWO])
+    assert bag(report) == bag([(ONE, 3, 2, 1, 3), (TWO, 1, 0, 0, 0)])
+    maintenance.repair_with_reviews(live, staged, reviews.where("review_id < 5"), [ONE, TWO])
+    assert bag(staged.read()) == bag(GOOD[:2] + BAD)
+
+
 def test_duplicate_removal_reports_paths_and_shows_the_probe(spark, tmp_path, caplog):
     live, clones = (ParquetFolder(spark, str(tmp_path / name), READINGS) for name in ("live", "clones"))
     live.append(readings(spark, [{"timestamp_s": 5, "vendor_attrs": "marked"}] * 3 + [{"timestamp_s": 6}]))
