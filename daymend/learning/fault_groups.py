@@ -11,7 +11,6 @@ from daymend.functions.columns import all_of, sum_if
 from daymend.functions.counters import DEFAULT_LIMIT, fails
 from daymend.operators.dedup import count_copies
 from daymend.schemas import COUNTERS
-from daymend.session import cached
 from daymend.sources.scratch import materialize
 
 SHARES = ("failing_share", "silent_share", "copy_share")
@@ -37,10 +36,10 @@ def device_fault_groups(readings: DataFrame, groups: int = 4, starts: int = 3) -
     There are fewer groups only if there are fewer distinct profiles.
     """
     profiles = materialize(fault_profiles(readings), "profiles")
-    with cached(profiles.groupBy(*SHARES).count()) as points:
-        centres = [tuple(point) for point in points.select(*SHARES).orderBy(*SHARES).take(groups + 1)]
-        if len(centres) > groups:
-            centres = _best_centres(points, groups, starts)
+    points = materialize(profiles.groupBy(*SHARES).count(), "points")
+    centres = [tuple(point) for point in points.select(*SHARES).orderBy(*SHARES).take(groups + 1)]
+    if len(centres) > groups:
+        centres = _best_centres(points, groups, starts)
     return profiles.withColumn("group_no", _nearest(centres or [(0.0,) * len(SHARES)]))
 
 

@@ -53,24 +53,22 @@ def to_bulk_actions(
     )
 
 
-def patch_actions(parsed: DataFrame, index: str = DEFAULT_INDEX, doc_type: str | None = None) -> DataFrame:
-    """One update per parsed patch with a usable id, carrying the patch's own text.
+def patch_action_columns(index: str = DEFAULT_INDEX, doc_type: str | None = None) -> list[Column]:
+    """The update action for a parsed patch with a usable id, carrying the patch's own text.
 
     No member is added, dropped or retyped. ``member_count`` and ``null_members`` say how many
     fields the update touches and how many of them it clears.
     """
-    # In well-formed JSON a raw line break can only be white space.
-    one_line = F.translate("doc", "\r\n", "  ")
-    return parsed.where(F.col("id").isNotNull()).select(
-        "seq",
+    cleared = F.filter(F.map_values("members"), lambda value: F.is_variant_null(value))
+    return [
+        F.col("seq"),
         *action_columns(UPDATE, index, doc_type),
-        "id",
-        one_line.alias("document"),
+        F.col("id"),
+        # In well-formed JSON a raw line break can only be white space.
+        F.translate("doc", "\r\n", "  ").alias("document"),
         F.size("members").alias("member_count"),
-        F.size(F.filter(F.map_values("members"), lambda value: F.is_variant_null(value))).alias(
-            "null_members"
-        ),
-    )
+        F.size(cleared).alias("null_members"),
+    ]
 
 
 def action_header() -> Column:

@@ -89,21 +89,19 @@ def tally_outcomes(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_reply_items(responses: DataFrame) -> DataFrame:
-    """Add ``items``, the replies in a bulk response's ``payload``; null if it is unreadable."""
-    parsed = with_json_object(responses, "payload", "_reply")
-    return once(parsed, "items", elements_of(F.col("_reply")["items"])).drop("_reply")
-
-
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """One outcome per item of each response from :func:`with_reply_items`, numbered from 1.
+    """One outcome per item in each bulk response's ``payload``, numbered from 1.
 
-    An unreadable response shows as a single failed item 0. Missing and ill-typed values are
-    null. Success is judged by each item's own status, not by the response's ``errors`` flag.
+    An unreadable response shows as a single failed item 0, the only row that keeps its
+    ``payload``. Missing and ill-typed values are null. Success is judged by each item's own
+    status, not by the response's ``errors`` flag.
     """
-    readable = F.col("items").isNotNull()
-    items = responses.where(~readable | (F.size("items") > 0)).select(
-        "response_id", F.posexplode_outer("items").alias("position", "item")
+    parsed = once(with_json_object(responses, "payload", "reply"), "items", elements_of(F.col("reply")["items"]))
+    unreadable = F.col("items").isNull()
+    items = (
+        parsed.where(unreadable | (F.size("items") > 0))
+        .withColumn("payload", F.when(unreadable, F.col("payload")))
+        .select("response_id", "payload", F.posexplode_outer("items").alias("position", "item"))
     )
     only_member = F.when(F.size("members") == 1, F.get(F.map_entries("members"), 0))
     unpacked = (
@@ -120,4 +118,5 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         typed_value(reply["_id"], StringType()).alias("id"),
         typed_value(reply["status"], IntegerType()).alias("http_status"),
         typed_value(F.try_variant_get(reply["error"], "$.type", "variant"), StringType()).alias("error_type"),
+        "payload",
     ).withColumn("ok", F.coalesce(F.col("http_status").between(200, 299), F.lit(False)))

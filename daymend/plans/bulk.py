@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from daymend.audits.loads import reconcile_actions
 from daymend.errors import InvalidArgument
-from daymend.operators.actions import DEFAULT_INDEX, INDEX, patch_actions, to_bulk_actions
+from daymend.operators.actions import DEFAULT_INDEX, INDEX, patch_action_columns, to_bulk_actions
 from daymend.operators.delivery import DeliveryPolicy, Sender, deliver_actions
-from daymend.operators.outcomes import flatten_responses, with_reply_items
+from daymend.operators.outcomes import flatten_responses
 from daymend.operators.patches import read_patches
 from daymend.sources.bulk_files import write_bulk_files
 from daymend.sources.rejects import set_aside
+from daymend.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +49,19 @@ def prepare_updates(
     patches: DataFrame, rejects: str, index: str = DEFAULT_INDEX, doc_type: str | None = None
 ) -> DataFrame:
     """The update actions for sparse JSON documents, setting aside those without a usable id."""
-    parsed = read_patches(patches)
-    set_aside(parsed.where(F.col("id").isNull()).select(*patches.columns), rejects)
-    return patch_actions(parsed, index, doc_type)
+    unusable = F.col("id").isNull()
+    rejected_text = F.when(unusable, F.col("doc")).alias("doc")
+    # Parsing is the costly part, so it is done once for the rejects and the actions.
+    parsed = materialize(read_patches(patches).select(*patch_action_columns(index, doc_type), rejected_text), "updates")
+    set_aside(parsed.where(unusable).select("seq", "doc"), rejects)
+    return parsed.where(~unusable).drop("doc")
 
 
 def read_responses(responses: DataFrame, rejects: str) -> DataFrame:
     """One outcome per action in raw bulk responses, setting aside the unreadable payloads."""
-    parsed = with_reply_items(responses)
-    set_aside(parsed.where(F.col("items").isNull()).select(*responses.columns), rejects)
-    return flatten_responses(parsed)
+    outcomes = materialize(flatten_responses(responses), "outcomes")
+    set_aside(outcomes.where(F.col("item_no") == 0).select("response_id", "payload"), rejects)
+    return outcomes.drop("payload")
 
 
 def reconcile_load(batch: DataFrame, results: DataFrame, dead_letters: str, op: str = INDEX) -> DataFrame:

@@ -9,7 +9,7 @@ from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
 from daymend.plans import bulk
 from daymend.queries.workspace import Workspace
 from daymend.sources.bulk_files import read_bulk_files
-from daymend.sources.exports import read_export, whole_batch
+from daymend.sources.exports import read_export, read_json_export, whole_batch
 
 
 def to_bulk_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def plan_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_bulk_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per action in the raw bulk responses, unreadable ones included."""
     with Workspace(spark, data_dir) as space:
-        return bulk.read_responses(space.export("bulk_responses"), space.path("unreadable"))
+        return bulk.read_responses(read_json_export(spark, data_dir, "bulk_responses"), space.path("unreadable"))
 
 
 def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,29 +6,29 @@ from daymend.audits import patches
 from daymend.operators.actions import DEFAULT_INDEX, action_body
 from daymend.plans import bulk, index_load
 from daymend.queries.workspace import Workspace
-from daymend.sources.exports import read_export
+from daymend.sources.exports import read_json_export
 
 
 def validate_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patch's verdict, after the valid ones and the quarantined ones were stored apart."""
     with Workspace(spark, data_dir) as space:
-        return index_load.screen_patches(space.export("invoice_patches"), space.path("screened"))
+        return index_load.screen_patches(_patches(spark, data_dir), space.path("screened"))
 
 
 def patch_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members and JSON types the patches really carry."""
-    return patches.field_census(read_export(spark, data_dir, "invoice_patches"))
+    return patches.field_census(_patches(spark, data_dir))
 
 
 def patch_field_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patches wrote and cleared each field of each document."""
-    return patches.field_lineage(read_export(spark, data_dir, "invoice_patches"))
+    return patches.field_lineage(_patches(spark, data_dir))
 
 
 def build_update_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A partial-update action for each patch with a usable id."""
     with Workspace(spark, data_dir) as space:
-        actions = bulk.prepare_updates(space.export("invoice_patches"), space.path("rejects"), doc_type="invoice")
+        actions = bulk.prepare_updates(_patches(spark, data_dir), space.path("rejects"), doc_type="invoice")
         return actions.withColumn("document", action_body()).withColumnRenamed("document", "body")
 
 
@@ -36,5 +36,9 @@ def index_upsert_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the index after the valid patches have been upserted into it."""
     with Workspace(spark, data_dir) as space:
         index = space.index(DEFAULT_INDEX, space.export("invoice_index"))
-        index_load.load_patches(index, space.export("invoice_patches"), space.path("rejects"))
+        index_load.load_patches(index, _patches(spark, data_dir), space.path("rejects"))
         return index.read()
+
+
+def _patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_json_export(spark, data_dir, "invoice_patches")

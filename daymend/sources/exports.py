@@ -22,6 +22,15 @@ def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(EXPORTED_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_json_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An exported table of JSON text, spread over all cores if its files alone would not be.
+
+    Such text packs into few and small files, and parsing it costs far more than moving it.
+    """
+    rows, cores = read_export(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def whole_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the invoice batch as one load, whatever run each row belongs to."""
     return read_export(spark, data_dir, "invoice_batch").drop("batch_no")
