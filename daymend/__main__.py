@@ -1,8 +1,6 @@
 """Entry point for ``python -m daymend`` and for ``spark-submit``."""
 
-import sys
-
-from daymend.cli import main
+from daymend.cli import run
 
 if __name__ == "__main__":
-    sys.exit(main())
+    run()

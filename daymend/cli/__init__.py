@@ -5,6 +5,7 @@ The exit status is 0 for success, 1 if the job failed, was refused or left somet
 """
 
 import logging
+import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -17,8 +18,17 @@ from daymend.errors import DaymendError, InvalidArgument
 log = logging.getLogger(__name__)
 
 
+def run() -> None:
+    """Run the command that the process was started with, stop Spark and exit."""
+    try:
+        sys.exit(main())
+    finally:
+        if spark := SparkSession.getActiveSession():
+            spark.stop()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command, in the running session if there is one, and return its exit status."""
     parser = ArgumentParser(prog="daymend", description=__doc__)
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
     subparsers = parser.add_subparsers(dest="name", required=True)

@@ -85,6 +85,6 @@ def chosen_days(args: Namespace, table: PartitionedTable) -> list[str]:
 
 
 def show(report: DataFrame) -> int:
-    """Print a report, and return success."""
-    report.show(SHOWN_ROWS, truncate=False)
+    """Print a report in the order of its first column, and return success."""
+    report.orderBy(report[0]).show(SHOWN_ROWS, truncate=False)
     return SUCCESS

@@ -17,7 +17,7 @@ from daymend.cli.commands import (
     live_table,
     show,
 )
-from daymend.queries import find_query
+from daymend.queries import all_queries, find_query
 from daymend.schemas import DAY
 from daymend.sketches.counters import counter_quantiles, top_fault_devices
 from daymend.sketches.distinct import duplicate_rates
@@ -58,6 +58,14 @@ def query(spark: SparkSession, args: Namespace) -> int:
     return _deliver(find_query(args.query)(spark, args.data_dir), args)
 
 
+@command()
+def list_queries(spark: SparkSession, args: Namespace) -> int:
+    """Print the name and purpose of each ready-made query."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name}: {function.__doc__}")
+    return SUCCESS
+
+
 def _deliver(result: DataFrame, args: Namespace) -> int:
     if args.out is None:
         return show(result)
@@ -65,4 +73,4 @@ def _deliver(result: DataFrame, args: Namespace) -> int:
     return SUCCESS
 
 
-COMMANDS = (audit, query)
+COMMANDS = (audit, query, list_queries)

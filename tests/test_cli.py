@@ -119,6 +119,8 @@ def test_streams_can_be_run_once(spark, tmp_path):
     assert bag(KeyedTable(spark, str(tmp_path / "fault-windows")).read().select("failing_rows")) == bag([(2,)] * 4)
 
 
-def test_a_query_writes_its_result(spark, odd_export, tmp_path):
+def test_a_query_is_listed_and_writes_its_result(spark, odd_export, tmp_path, capsys):
+    assert run("list-queries") == SUCCESS
+    assert "\naudit_counts: Each day's rows" in capsys.readouterr().out
     assert run("query", "audit_counts", odd_export, "--out", tmp_path / "counts") == SUCCESS
     assert spark.read.parquet(str(tmp_path / "counts")).columns == ["partition_day", "rows_before", "rows_after"]
