@@ -1,7 +1,7 @@
 """Mend daily partitions and load keyed documents. Cluster settings come from spark-submit.
 
-The exit status is 0 for success, 1 if the job failed, was refused or left something undone, and
-2 if an argument is malformed, in which case nothing has been written.
+The exit status is 0 for success, 1 if the job failed, was refused, rolled a day back or set
+documents aside, and 2 if an argument is malformed, in which case nothing has been written.
 """
 
 import logging

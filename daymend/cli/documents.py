@@ -65,8 +65,8 @@ def compact_index(spark: SparkSession, args: Namespace) -> int:
 )
 def export_bulk(spark: SparkSession, args: Namespace) -> int:
     """Write documents as newline-delimited JSON bulk files."""
-    bulk.export_documents(_batch(spark, args).drop("batch_no"), args.out, f"{args.out}/_rejects", args.index, args.op)
-    return SUCCESS
+    batch = _batch(spark, args).drop("batch_no")
+    return _status(bulk.export_documents(batch, args.out, f"{args.out}/_rejects", args.index, args.op))
 
 
 @command(

@@ -3,13 +3,15 @@
 ``target`` has one row per key. ``batch`` may repeat keys; its unique ``seq`` column gives the
 load order, and every other column is a document field. Rows with a null key have no effect.
 The batch is first reduced to one row per key by an aggregation, so a key that fills a third of
-it is folded inside each task and the join that follows is one to one.
+it is folded inside each task and the join that follows is one to one. A batch may bring new
+fields, but is refused if it would change the type of a stored one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymend.functions.columns import column
+from daymend.functions.fields import widening_union
 from daymend.operators.field_writes import FieldWrites
 
 
@@ -30,9 +32,8 @@ def replace_documents(target: DataFrame, batch: DataFrame, key: str = "id", seq:
     Fields that the batch lacks are lost; fields that only it has are added to the table.
     """
     latest = latest_documents(batch, key, seq).drop(seq)
-    return target.join(latest, key, "left_anti").select(*map(column, target.columns)).unionByName(
-        latest, allowMissingColumns=True
-    )
+    untouched = target.join(latest, key, "left_anti").select(*map(column, target.columns))
+    return widening_union(untouched, latest)
 
 
 def insert_missing_documents(
@@ -98,7 +99,7 @@ def _merge(
 ) -> DataFrame:
     documents = batch.drop(seq, *([fields] if fields else []))
     # A union with no rows gives the target any field or member that only the batch has.
-    target = target.unionByName(documents.limit(0), allowMissingColumns=True)
+    target = widening_union(target, documents.limit(0))
     writes = FieldWrites(target.schema, documents.drop(key).schema, fields)
 
     boxes = writes.boxes()

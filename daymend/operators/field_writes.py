@@ -5,15 +5,12 @@ differs from not writing, and a field's last write is its last box that is not n
 every row writes whole share one box. Any other field or struct member has a box of its own.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from daymend.functions.columns import any_of, column, quoted
-
-Path = tuple[str, ...]
+from daymend.functions.fields import Path, walk_fields
 
 _SHARED_BOX = "_whole"
 
@@ -27,10 +24,10 @@ class FieldWrites:
 
     def __init__(self, stored: StructType, carried: StructType, supplied: str | None):
         self._stored, self._supplied = stored, supplied
-        self._carried = {path: field.dataType.simpleString() for path, field in _walk(carried)}
+        self._carried = {path: field.dataType.simpleString() for path, field in walk_fields(carried)}
         written = [field for field in stored if (field.name,) in self._carried]
         self._whole = [field.name for field in written if self._is_written_whole(field)]
-        self._partial = dict(_walk(StructType([field for field in written if field.name not in self._whole])))
+        self._partial = dict(walk_fields(StructType([field for field in written if field.name not in self._whole])))
         self._box_names = {path: f"_box_{position}" for position, path in enumerate(self._partial)}
 
     def boxes(self) -> dict[str, Column]:
@@ -78,13 +75,5 @@ class FieldWrites:
         return F.when(F.coalesce(box["value"], F.isnotnull(stored)), F.struct(*members))
 
 
-def _walk(schema: StructType, parent: Path = ()) -> Iterator[tuple[Path, StructField]]:
-    for field in schema:
-        path = (*parent, field.name)
-        yield path, field
-        if isinstance(field.dataType, StructType):
-            yield from _walk(field.dataType, path)
-
-
 def _value_at(path: Path) -> Column:
     return F.expr(".".join(map(quoted, path)))

@@ -11,6 +11,7 @@ from daymend.operators.actions import DEFAULT_INDEX, INDEX, patch_action_columns
 from daymend.operators.delivery import DeliveryPolicy, Sender, deliver_actions
 from daymend.operators.outcomes import flatten_responses
 from daymend.operators.patches import read_patches
+from daymend.plans.index_load import LoadReport, reject_missing_ids
 from daymend.sources.bulk_files import write_bulk_files
 from daymend.sources.rejects import set_aside
 from daymend.sources.scratch import materialize
@@ -39,10 +40,10 @@ def write_bulk_actions(
 
 def export_documents(
     batch: DataFrame, path: str, rejects: str, index: str = DEFAULT_INDEX, op: str = INDEX
-) -> None:
+) -> LoadReport:
     """Write a bulk action for each row of the batch, setting aside the rows without an id."""
     write_bulk_actions(to_bulk_actions(batch, op, index), path)
-    set_aside(batch.where(F.col("id").isNull()), rejects)
+    return reject_missing_ids(batch, rejects)
 
 
 def prepare_updates(

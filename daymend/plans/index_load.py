@@ -64,7 +64,7 @@ def load_by_replacement(
 ) -> LoadReport:
     """Make each id's last row its whole document. A missing index is created."""
     batch = with_document_id(batch, "id")
-    report = _reject_missing_ids(batch, rejects)
+    report = reject_missing_ids(batch, rejects)
     if incremental or not index.exists():
         index.put(latest_documents(batch).drop("seq"))
     else:
@@ -81,7 +81,7 @@ def load_by_upsert(
     """
     index.require()
     batch = with_document_id(batch, "id")
-    report = _reject_missing_ids(batch, rejects)
+    report = reject_missing_ids(batch, rejects)
     _upsert(index, batch, None, incremental)
     return _logged(index, report)
 
@@ -172,7 +172,8 @@ def screen_patches(patches: DataFrame, location: str, known: StructType = PATCH_
     return stored.select("seq", "verdict", "id", "bad_fields", "unknown_fields")
 
 
-def _reject_missing_ids(batch: DataFrame, rejects: str) -> LoadReport:
+def reject_missing_ids(batch: DataFrame, rejects: str) -> LoadReport:
+    """Set aside the rows without an id, and count those with one as succeeded."""
     missing = column("id").isNull()
     report = LoadReport(*batch.agg(F.count_if(~missing), F.count_if(missing)).first())
     if report.error_occurred:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from daymend.errors import MissingTable
 from daymend.functions.columns import column
+from daymend.functions.fields import widening_union
 from daymend.operators.joins import join_on
 from daymend.session import empty_frame
 from daymend.sources.journal import Journal
@@ -145,8 +146,7 @@ class KeyedTable:
         return replace(state, schema=rows.schema.jsonValue(), snapshot=name, changes=[])
 
     def _with_changes(self, state: _State, rows: DataFrame) -> _State:
-        stored = empty_frame(self.spark, StructType.fromJson(state.schema))
-        widened = stored.unionByName(rows, allowMissingColumns=True)
+        widened = widening_union(empty_frame(self.spark, StructType.fromJson(state.schema)), rows)
         name = self._write("changes", state, widened.withColumn(_VERSION, F.lit(state.version).cast("long")))
         return replace(state, schema=widened.schema.jsonValue(), changes=[*state.changes, name])
 

@@ -189,23 +189,17 @@ class CatalogTable(PartitionedTable):
 class ParquetFolder(PartitionedTable):
     """A folder with one ``column=yyyyMMdd`` subfolder of Parquet files per day.
 
-    The schema may be left out if the folder has files to take it from. The day is always read
-    as text; left to itself, Spark would make it a number.
+    The schema may be left out if the folder has days; it is then that of the last. The day is
+    always read as text; left to itself, Spark would make it a number.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | None = None,
-        day_column: str = DAY,
-    ):
-        if schema is None:
-            if not Folder(spark, location).exists():
-                raise MissingTable(f"there is no folder {location}")
-            stored = [field for field in spark.read.parquet(location).schema if field.name != day_column]
-            schema = StructType([*stored, StructField(day_column, StringType())])
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, day_column: str = DAY):
         super().__init__(spark, location, schema, day_column)
+        if schema is None:
+            if not (days := self.days()):
+                raise MissingTable(f"there are no {day_column} folders in {location}")
+            stored = spark.read.parquet(self.day_path(days[-1])).drop(day_column).schema
+            self.schema = StructType([*stored, StructField(day_column, StringType())])
 
     def days(self) -> list[str]:
         prefix = f"{self.day_column}="

@@ -69,7 +69,8 @@ def test_index_loads_use_the_default_name_and_flag_rejects(spark, tmp_path):
     assert run("load-index", "upsert", tmp_path / "first", *root) == FAILURE
     assert run("load-index", "replace", tmp_path / "first", *root) == SUCCESS
     assert run("load-index", "upsert", tmp_path / "second", "--incremental", *root) == FAILURE
-    assert run("compact-index", *root) == run("export-bulk", tmp_path / "second", tmp_path / "bulk") == SUCCESS
+    assert run("compact-index", *root) == run("export-bulk", tmp_path / "first", tmp_path / "whole") == SUCCESS
+    assert run("export-bulk", tmp_path / "second", tmp_path / "bulk") == FAILURE
     assert bag(KeyedTable(spark, str(tmp_path / "indexes" / "invoices")).read()) == bag([("a", "two")])
     assert spark.read.text(str(tmp_path / "bulk")).count() == 2
 

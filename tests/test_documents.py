@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from daymend.errors import ConcurrentWrite, MissingTable
+from daymend.errors import ConcurrentWrite, MissingTable, SchemaMismatch
 from daymend.operators import documents
 from daymend.plans import index_load
 from daymend.plans.index_load import LoadReport, ReadingsReport
@@ -110,6 +110,21 @@ def test_a_load_counts_actions_and_keeps_rows_without_an_id(spark, tmp_path, ind
     assert [row.seq for row in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [5]
 
 
+@pytest.mark.parametrize("incremental", [False, True])
+@pytest.mark.parametrize("load", [index_load.load_by_replacement, index_load.load_by_upsert])
+def test_a_load_never_changes_the_type_of_a_stored_field(spark, tmp_path, load, incremental):
+    stored = [("1", 5, ("007",))]
+    index, rejects = KeyedTable(spark, str(tmp_path / "index")), str(tmp_path / "rejects")
+    index.publish(frame(spark, "id string, total long, billing struct<postcode:string>", stored))
+    for retyped, value in (("total double", 0.5), ("billing struct<postcode:long>", (8,))):
+        with pytest.raises(SchemaMismatch):
+            load(index, frame(spark, f"seq long, id string, {retyped}", [(1, "2", value)]), rejects, incremental)
+    assert bag(index.read()) == bag(stored)
+
+    load(index, frame(spark, "seq long, id string, total int", [(1, "2", 6)]), rejects, incremental)
+    assert bag(index.read()) == bag([*stored, ("2", 6, None)])
+
+
 def test_only_a_replacement_creates_a_missing_index(spark, tmp_path, batch):
     index, rejects = KeyedTable(spark, str(tmp_path / "index")), str(tmp_path / "rejects")
     for load in (index_load.load_by_upsert, index_load.load_patches, index_load.load_batch_series):
