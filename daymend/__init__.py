@@ -1,3 +1,73 @@
-"""Repair, deduplicate and publish daily partitions, and load keyed documents, with Spark."""
+"""Repair, deduplicate and publish daily partitions, and load keyed documents, with Spark.
+
+The names here are the core: operators on DataFrames, the tables that jobs work on, and the jobs.
+Audits, streams, estimates and models are in their subpackages.
+"""
+
+from daymend.operators.actions import retry_failed_as_updates, to_bulk_actions
+from daymend.operators.cleaning import audit_counts, filter_counters, probe_rows, scan_partition, scan_partitions
+from daymend.operators.dedup import dedup_by_key, dedup_rows
+from daymend.operators.documents import (
+    insert_missing_documents,
+    replace_documents,
+    update_documents,
+    upsert_documents,
+    with_document_id,
+)
+from daymend.operators.outcomes import classify_outcomes, tally_outcomes
+from daymend.operators.partitions import (
+    backup_partitions,
+    drop_partitions,
+    overwrite_partitions,
+    promote_partitions,
+    recover_partitions,
+    restore_partitions,
+    write_partition_clones,
+)
+from daymend.plans.bulk import write_bulk_actions
+from daymend.plans.dedup import dedup_partitions
+from daymend.plans.index_load import load_by_replacement, load_by_upsert
+from daymend.plans.publish import dedup_and_swap, repair_and_swap
+from daymend.plans.repair import repair_partitions
+from daymend.plans.swap import swap_partitions
+from daymend.sources.keyed import KeyedTable
+from daymend.sources.partitioned import CatalogTable, ParquetFolder
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "CatalogTable",
+    "KeyedTable",
+    "ParquetFolder",
+    "audit_counts",
+    "backup_partitions",
+    "classify_outcomes",
+    "dedup_and_swap",
+    "dedup_by_key",
+    "dedup_partitions",
+    "dedup_rows",
+    "drop_partitions",
+    "filter_counters",
+    "insert_missing_documents",
+    "load_by_replacement",
+    "load_by_upsert",
+    "overwrite_partitions",
+    "probe_rows",
+    "promote_partitions",
+    "recover_partitions",
+    "repair_and_swap",
+    "repair_partitions",
+    "replace_documents",
+    "restore_partitions",
+    "retry_failed_as_updates",
+    "scan_partition",
+    "scan_partitions",
+    "swap_partitions",
+    "tally_outcomes",
+    "to_bulk_actions",
+    "update_documents",
+    "upsert_documents",
+    "with_document_id",
+    "write_bulk_actions",
+    "write_partition_clones",
+]

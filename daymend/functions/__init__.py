@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions, all built from Spark's own functions, and helpers for schemas."""

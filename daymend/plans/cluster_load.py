@@ -2,7 +2,8 @@
 
 Sending every row of an id in turn would pass a frequent id through one task, only for each row
 to overwrite the one before. So these loads send just the row that decides the stored document.
-Their reports still count batch rows, each sharing the fate of its id.
+Their reports still count batch rows, each sharing the fate of its id. The rows of a batch all
+have the same fields, so nothing is lost; but the entries of a map column are not pooled.
 """
 
 from pyspark.sql import DataFrame

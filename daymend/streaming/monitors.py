@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from daymend.errors import InvalidArgument
 from daymend.functions.columns import all_present
 from daymend.functions.counters import DEFAULT_LIMIT, fails
 from daymend.functions.days import period_number
@@ -31,6 +32,8 @@ def fault_windows(
     Windows are worked out in whole seconds, since a wrong clock may send a time that no
     timestamp can hold. ``length_s`` must be a multiple of ``slide_s``.
     """
+    if slide_s < 1 or length_s < slide_s or length_s % slide_s:
+        raise InvalidArgument(f"a window of {length_s} s cannot slide by {slide_s} s")
     last_window = period_number(F.col("timestamp_s"), slide_s)
     starts = F.array(*(F.try_multiply(last_window - back, F.lit(slide_s)) for back in range(length_s // slide_s)))
     windows = (
