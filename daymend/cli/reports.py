@@ -1,4 +1,4 @@
-"""Commands that change no table: audits of live days, and the ready-made queries."""
+"""Commands that change no table: audits and comparisons of days, and the ready-made queries."""
 
 from argparse import Namespace
 
@@ -16,6 +16,9 @@ from daymend.cli.commands import (
     days_argument,
     live_table,
     show,
+    switch,
+    table_argument,
+    table_like,
 )
 from daymend.queries import all_queries, find_query
 from daymend.schemas import DAY
@@ -52,6 +55,24 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     return _deliver(AUDITS[args.audit](readings), args)
 
 
+@command(
+    *LIVE,
+    table_argument("--copy"),
+    days_argument(ALL_DAYS),
+    switch("--rows", "list the rows that differ, in place of each day's fingerprints"),
+    _OUT,
+)
+def compare(spark: SparkSession, args: Namespace) -> int:
+    """Compare the days of a staging table or a backup with the live ones."""
+    live = live_table(spark, args)
+    copy = table_like(live, args.copy)
+    days = chosen_days(args, copy)
+    live_rows, copied_rows = live.read(days), live.conform(copy.read(days))
+    if args.rows:
+        return _deliver(partitions.staged_diff(live_rows, copied_rows, live.day_column), args)
+    return _deliver(partitions.compare_copies(live_rows, live.day_column, copy=copied_rows), args)
+
+
 @command(argument("query"), argument("data_dir", help="a folder of exported tables"), _OUT)
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a folder of exported tables."""
@@ -73,4 +94,4 @@ def _deliver(result: DataFrame, args: Namespace) -> int:
     return SUCCESS
 
 
-COMMANDS = (audit, query, list_queries)
+COMMANDS = (audit, compare, query, list_queries)

@@ -37,6 +37,18 @@ def test_repair_swap_and_restore_with_the_default_day_and_limit(spark, tmp_path,
     assert live.days() == [DEFAULT_DAY]
 
 
+def test_a_staged_copy_is_compared_by_day_or_by_row(spark, tmp_path):
+    day_table(spark, "folder", tmp_path / "live", ROWS)
+    day_table(spark, "folder", tmp_path / "staged", ROWS[:3])
+    places = ("--live", tmp_path / "live", "--copy", tmp_path / "staged")
+    assert run("compare", *places, "--out", tmp_path / "days") == SUCCESS
+    assert run("compare", *places, "--rows", "--out", tmp_path / "rows") == SUCCESS
+
+    days, rows = (spark.read.parquet(str(tmp_path / name)) for name in ("days", "rows"))
+    assert bag(days.select("partition_day", "copy_matches")) == bag([(DEFAULT_DAY, True), (OTHER_DAY, False)])
+    assert bag(rows) == bag([(*ROWS[2], 2, 1, "recounted")])
+
+
 def test_a_table_with_its_own_column_names_is_repaired_and_probed(spark, tmp_path, caplog):
     rows = [("s", 7, 1, None, DEFAULT_DAY)] * 2 + [("s", 8, 1, 900, DEFAULT_DAY)]
     names = "acct_session_id string, timestamp long, INPUT_COUNTER long, OUTPUT_COUNTER long, partition string"
