@@ -46,7 +46,7 @@ def device_fault_groups(readings: DataFrame, groups: int = 4, starts: int = 3) -
 def _best_centres(points: DataFrame, groups: int, starts: int) -> list[Point]:
     features = points.withColumn("features", array_to_vector(F.array(*SHARES)))
     models = [
-        KMeans(k=groups, weightCol="count", tol=0.0, maxIter=300, seed=seed).fit(features) for seed in range(starts)
+        KMeans(k=groups, weightCol="count", tol=1e-9, maxIter=300, seed=seed).fit(features) for seed in range(starts)
     ]
     # A start that leaves a group empty loses to every start that does not.
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

@@ -7,7 +7,7 @@ folder and counts only once the journal names it, so a stopped load leaves the t
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +75,16 @@ class KeyedTable:
         """The current rows. Later writes do not disturb the returned DataFrame."""
         return self._current(self._stored_state())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which holds some or all key columns."""
+    def lookup(self, wanted: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which holds some or all key columns.
+
+        If ``fields`` are named, only the keys and those of them that the table has are read.
+        """
         state = self._stored_state()
         stored = self._versions(state, [state.snapshot, *state.changes])
+        if fields is not None:
+            needed = {*self.keys, *fields, _VERSION}
+            stored = stored.select(*(column(name) for name in stored.columns if name in needed))
         found = join_on(stored, wanted.distinct(), wanted.columns, "left_semi")
         return self._newest(found) if state.changes else found.drop(_VERSION)
 

@@ -48,7 +48,7 @@ def replace_stream(documents: DataFrame, index: KeyedTable, rejects: str, checkp
 
     def merge(batch: DataFrame, number: int) -> None:
         set_aside(batch.where(F.col("id").isNull()), rejects, _load_name(checkpoint, number))
-        stored = index.lookup(batch.select("id"))
+        stored = index.lookup(batch.select("id"), [VERSION])
         versions = stored.select("id", _version(stored, VERSION).alias("_stored_seq"))
         latest = latest_documents(batch).join(versions, "id", "left")
         newer = latest.where(_is_newer(F.col("seq"), F.col("_stored_seq")))

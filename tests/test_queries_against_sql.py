@@ -20,7 +20,7 @@ def data_dir(request, data_root, odd_export) -> str:
 def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """The selected queries, run side by side since each spends most of its time waiting."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             name: pool.submit(lambda query=query: query(spark.newSession(), data_dir).toArrow())
             for name, query in WITH_SQL.items()

@@ -1,18 +1,22 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from daymend.audits.counters import spikes_below_limit
 from daymend.errors import InvalidArgument
 from daymend.operators.cleaning import filter_counters, scan_partition
 from daymend.operators.joins import join_on
+from daymend.plans.dedup import dedup_partitions
 from daymend.queries import cleaning, documents, duplicates
 from daymend.session import scoped_settings
 from daymend.sources import scratch
+from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import clustered_by_day
-from tests.support import day_table, final_plan
+from tests.support import bag, day_table, final_plan, frame, readings
 
 # Thresholds so low that a few megabytes count as a hot partition.
 SENSITIVE_TO_SKEW = {
@@ -70,6 +74,34 @@ def test_a_top_k_per_day_is_cut_before_the_shuffle(spark, odd_export, query):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, odd_export)))
 
 
+def test_a_lookup_reads_only_the_fields_that_it_is_asked_for(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path))
+    for version in (1, 2):
+        table.put(frame(spark, "id string, version long, note string", [("a", version, "long text")]))
+    found = table.lookup(frame(spark, "id string", [("a",), ("b",)]), ["version", "absent"])
+    assert bag(found) == bag([("a", 2)])
+    assert "note" not in final_plan(found)
+
+
+def test_a_large_day_is_deduplicated_and_written_with_one_shuffle(spark, tmp_path, monkeypatch):
+    live = day_table(spark, "folder", tmp_path / "live", [("a", 1, 1, "20240101")] * 2)
+    clones, plans = day_table(spark, "folder", tmp_path / "clones"), []
+    monkeypatch.setattr(clones, "replace", lambda rows: plans.append(final_plan(rows)))
+    for large_day_rows in (2, 3):
+        dedup_partitions(live, clones, "20240101", large_day_rows=large_day_rows)
+    assert [plan.count("Exchange") for plan in plans] == [1, 2]
+
+
+def test_a_long_session_is_searched_for_spikes_by_value_not_by_reading(spark):
+    values = [3, 9, 4, 4, 7, 5] * 2000
+    rows = readings(spark, ({"timestamp_s": time, "input_counter": value} for time, value in enumerate(values)))
+    later = [*accumulate(reversed(values), min)][-2::-1]
+    expected = [(time, value, least) for time, (value, least) in enumerate(zip(values, later)) if least < value]
+    spikes = spikes_below_limit(rows).select("timestamp_s", "counter_value", "later_minimum")
+    assert bag(spikes) == bag(expected)
+    assert not re.search(r"Window .*timestamp_s", final_plan(spikes))
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "a.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
