@@ -2,7 +2,7 @@
 
 import logging
 import os
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ _ROOT = argument("--root", required=True, help="the folder that holds the indexe
     _BATCH,
     _ROOT,
     _INDEX,
-    switch("--incremental", "store only the touched documents"),
+    argument("--incremental", action=BooleanOptionalAction, help="store only the touched documents; by default if few"),
 )
 def load_index(spark: SparkSession, args: Namespace) -> int:
     """Load documents into an index that is kept as a stored table."""

@@ -1,8 +1,8 @@
 """Loading documents into an index that is kept as a stored table.
 
-A load rewrites the whole index by default, which suits a large batch and leaves it cheap to
-read. An ``incremental`` load stores only the documents that it touches. Either way it takes
-effect whole or not at all, and rows that cannot be used are set aside in ``rejects``.
+A large batch rewrites the whole index, which takes one join and leaves it cheap to read. A small
+one stores only the documents that it touches; ``incremental`` forces the choice. Either way a load
+takes effect whole or not at all, and rows that cannot be used are set aside in ``rejects``.
 """
 
 import logging
@@ -32,6 +32,9 @@ from daymend.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A batch is small if the index has at least this many documents for each of its rows.
+_SMALL_BATCH_RATIO = 5
+
 # Only the last of these is free text, so joining them with a separator is unambiguous.
 READING_ID_PARTS = ("device_id", "timestamp_s", "session_key")
 
@@ -60,12 +63,12 @@ class ReadingsReport:
 
 
 def load_by_replacement(
-    index: KeyedTable, batch: DataFrame, rejects: str, incremental: bool = False
+    index: KeyedTable, batch: DataFrame, rejects: str, incremental: bool | None = None
 ) -> LoadReport:
     """Make each id's last row its whole document. A missing index is created."""
     batch = with_document_id(batch, "id")
     report = reject_missing_ids(batch, rejects)
-    if incremental or not index.exists():
+    if not index.exists() or _is_incremental(index, report, incremental):
         index.put(latest_documents(batch).drop("seq"))
     else:
         index.publish(replace_documents(index.read(), batch))
@@ -73,7 +76,7 @@ def load_by_replacement(
 
 
 def load_by_upsert(
-    index: KeyedTable, batch: DataFrame, rejects: str, incremental: bool = False
+    index: KeyedTable, batch: DataFrame, rejects: str, incremental: bool | None = None
 ) -> LoadReport:
     """Update the stored ids in ``seq`` order and create the others from their first row.
 
@@ -82,7 +85,7 @@ def load_by_upsert(
     index.require()
     batch = with_document_id(batch, "id")
     report = reject_missing_ids(batch, rejects)
-    _upsert(index, batch, None, incremental)
+    _upsert(index, batch, None, _is_incremental(index, report, incremental))
     return _logged(index, report)
 
 
@@ -91,7 +94,7 @@ def load_patches(
     patches: DataFrame,
     rejects: str,
     known: StructType = PATCH_FIELDS,
-    incremental: bool = False,
+    incremental: bool | None = None,
 ) -> LoadReport:
     """:func:`load_by_upsert` for sparse JSON documents, of which only the valid ones are used."""
     index.require()
@@ -106,7 +109,7 @@ def load_patches(
     report = LoadReport(*judged.agg(F.count_if(valid), F.count_if(~valid)).first())
     if report.error_occurred:
         set_aside(judged.where(~valid).select("seq", "doc", "verdict"), rejects)
-    _upsert(index, judged.where(valid).drop("verdict", "doc"), SUPPLIED, incremental)
+    _upsert(index, judged.where(valid).drop("verdict", "doc"), SUPPLIED, _is_incremental(index, report, incremental))
     return _logged(index, report)
 
 
@@ -181,6 +184,10 @@ def reject_missing_ids(batch: DataFrame, rejects: str) -> LoadReport:
     return report
 
 
+def _is_incremental(index: KeyedTable, report: LoadReport, forced: bool | None) -> bool:
+    return report.succeeded * _SMALL_BATCH_RATIO <= index.snapshot_rows() if forced is None else forced
+
+
 def _upsert(
     index: KeyedTable, batch: DataFrame, fields: str | None, incremental: bool, step: Step | None = None
 ) -> None:

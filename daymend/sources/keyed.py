@@ -71,6 +71,11 @@ class KeyedTable:
         last = self.last_step(source)
         return last is not None and number <= last
 
+    def snapshot_rows(self) -> int:
+        """The number of rows in the last full snapshot, which Parquet knows without a scan."""
+        state = self._stored_state()
+        return self._versions(state, [state.snapshot]).count()
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not disturb the returned DataFrame."""
         return self._current(self._stored_state())

@@ -125,6 +125,16 @@ def test_a_load_never_changes_the_type_of_a_stored_field(spark, tmp_path, load,
     assert bag(index.read()) == bag([*stored, ("2", 6, None)])
 
 
+@pytest.mark.parametrize("load", [index_load.load_by_replacement, index_load.load_by_upsert])
+def test_only_a_large_batch_rewrites_the_index(spark, tmp_path, load):
+    index, rejects = KeyedTable(spark, str(tmp_path / "index")), str(tmp_path / "rejects")
+    index.publish(spark.range(20).select(F.col("id").cast("string"), F.lit(0).alias("version")))
+    for size, rewritten in ((2, False), (10, True)):
+        load(index, spark.range(size).select("id", F.col("id").alias("seq"), F.lit(size).alias("version")), rejects)
+        assert bool(index.unused_folders()) == rewritten
+        assert bag(index.read().select("version")) == bag([(size,)] * size + [(0,)] * (20 - size))
+
+
 def test_only_a_replacement_creates_a_missing_index(spark, tmp_path, batch):
     index, rejects = KeyedTable(spark, str(tmp_path / "index")), str(tmp_path / "rejects")
     for load in (index_load.load_by_upsert, index_load.load_patches, index_load.load_batch_series):
