@@ -39,6 +39,12 @@ class BackupExists(DaysError):
     problem = "a backup already exists for"
 
 
+class SwapUnfinished(DaysError):
+    """Another swap has claimed the days. It is still running, or was stopped and must be resumed."""
+
+    problem = "another swap is running or was stopped for"
+
+
 class CopyMismatch(DaysError):
     """A copy, as read back, is not known to hold the rows that it should."""
 

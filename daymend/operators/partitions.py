@@ -5,18 +5,19 @@ counts come back from the executors.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from daymend.errors import BackupExists, CopyMismatch
+from daymend.errors import BackupExists, CopyMismatch, SwapUnfinished
 from daymend.functions.columns import column
 from daymend.functions.days import checked_days
 from daymend.operators.cleaning import scan_partitions
 from daymend.operators.fingerprints import Fingerprint, fingerprints
 from daymend.schemas import DAY
-from daymend.sources.journal import Journal
+from daymend.sources.journal import Entry, Journal
 from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable, require_separate
 
 log = logging.getLogger(__name__)
@@ -96,10 +97,17 @@ def copy_verified(
 
 
 def require_no_backup(backup: PartitionedTable, days: Iterable[str]) -> None:
-    """Raise if any of the days has a backup, even an empty or unregistered one."""
+    """Raise if any of the days has a backup, even an empty or unregistered one, or is about to.
+
+    A day's folder appears only when its copy is complete, so until then the journal must tell.
+    """
+    days = set(days)
     backup.refresh()
-    if blocking := set(days).intersection(backup.days()):
+    if blocking := days.intersection(backup.days()):
         raise BackupExists(blocking)
+    stages = latest_stages(backup_journal(backup).entries(), days)
+    if claimed := [day for day, (stage, _) in stages.items() if stage == Stage.PLANNED]:
+        raise SwapUnfinished(claimed)
 
 
 def backup_journal(backup: PartitionedTable) -> Journal:
@@ -107,10 +115,17 @@ def backup_journal(backup: PartitionedTable) -> Journal:
     return Journal(backup.spark, backup.folder.path("_journal"))
 
 
-def record_stage(journal: Journal, stage: Stage, days: Mapping[str, object]) -> None:
+def record_stage(journal: Journal, stage: Stage, days: Mapping[str, object], position: int | None = None) -> None:
     """Note in a backup's journal that days have reached a stage, and what is known of each."""
     if days:
-        journal.append({"stage": stage, "days": days})
+        journal.append({"stage": stage, "days": days}, position)
+
+
+def latest_stages(entries: Iterable[Entry], days: Container[str]) -> dict[str, tuple[Stage, Any]]:
+    """The last that entries of a backup's journal say about each of the days that they name."""
+    return {
+        day: (Stage(entry["stage"]), facts) for entry in entries for day, facts in entry["days"].items() if day in days
+    }
 
 
 def backup_partitions(live: PartitionedTable, backup: PartitionedTable, days: Days) -> dict[str, Fingerprint]:
@@ -144,13 +159,10 @@ def restore_partitions(backup: PartitionedTable, live: PartitionedTable, days: D
     that a day's backup was never verified or has changed since, :class:`CopyMismatch` is raised
     before anything is written. A backup made by other means has no record and is trusted.
     """
-    recorded = {
-        day: facts and Fingerprint(*facts)
-        for entry in backup_journal(backup).entries()
-        if entry["stage"] != Stage.FINISHED
-        for day, facts in entry["days"].items()
-    }
-    return _publish(backup, live, checked_days(days), recorded)
+    days = checked_days(days)
+    copies = (entry for entry in backup_journal(backup).entries() if entry["stage"] != Stage.FINISHED)
+    recorded = {day: facts and Fingerprint(*facts) for day, (_, facts) in latest_stages(copies, days).items()}
+    return _publish(backup, live, days, recorded)
 
 
 def _publish(

@@ -11,13 +11,22 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from daymend.errors import BackupExists, CopyMismatch, InvalidArgument
+from daymend.errors import CopyMismatch, InvalidArgument, SwapUnfinished
 from daymend.functions.days import checked_days
 from daymend.operators.fingerprints import Fingerprint, fingerprints
-from daymend.operators.partitions import Days, Stage, backup_journal, copy_verified, record_stage
+from daymend.operators.partitions import (
+    Days,
+    Stage,
+    backup_journal,
+    copy_verified,
+    latest_stages,
+    record_stage,
+    require_no_backup,
+)
 from daymend.plans.repair import DEFAULT_DAY
 from daymend.schemas import DAY
 from daymend.session import report_frame
+from daymend.sources.journal import Entry
 from daymend.sources.partitioned import PartitionedTable, require_separate
 
 log = logging.getLogger(__name__)
@@ -52,7 +61,8 @@ def swap_partitions(
     * ``rolled_back``: its promotion failed and it was restored. The other days went on.
 
     If any listed day has a backup, :class:`BackupExists` is raised before anything is written,
-    since a second swap would destroy the originals. ``resume`` instead finishes a stopped swap.
+    since a second swap would destroy the originals; if another swap has got no further than
+    claiming it, :class:`SwapUnfinished`. ``resume`` instead finishes a stopped swap.
     ``days_per_step`` limits how many days are in flight, and so how much a stop costs.
     """
     days = checked_days(days)
@@ -88,10 +98,9 @@ class _Swap:
 
     def plan(self, days: list[str], allow_empty: bool, resume: bool) -> None:
         """Refuse the run or sort its days into those that are settled and those to swap."""
-        self.backup.refresh()
-        ours = self._recall(days) if resume else set()
-        if blocking := set(days).intersection(self.backup.days()) - ours:
-            raise BackupExists(blocking)
+        history = self.journal.entries()
+        ours = self._recall(history, days) if resume else set()
+        require_no_backup(self.backup, set(days) - ours)
 
         self.live.refresh()
         self.staged.refresh()
@@ -107,7 +116,7 @@ class _Swap:
             else:
                 self.originals[day] = in_live[day]
         self.replacements = in_staging | (dict.fromkeys(empty, _NO_ROWS) if allow_empty else {})
-        record_stage(self.journal, Stage.PLANNED, {day: None for day in fresh if day in self.originals})
+        self._claim([day for day in fresh if day in self.originals], len(history))
 
     def back_up(self, days: Sequence[str]) -> None:
         """Copy, verify and record the days that have no verified backup yet."""
@@ -136,14 +145,17 @@ class _Swap:
         record_stage(self.journal, Stage.FINISHED, results)
         self.results |= results
 
-    def _recall(self, days: list[str]) -> set[str]:
+    def _claim(self, days: list[str], entries_seen: int) -> None:
+        """Record days as this run's, unless another has taken any of them up in the meantime."""
+        entries = self.journal.entries()
+        if taken := latest_stages(entries[entries_seen:], days):
+            raise SwapUnfinished(taken)
+        record_stage(self.journal, Stage.PLANNED, dict.fromkeys(days), position=len(entries))
+
+    def _recall(self, history: list[Entry], days: list[str]) -> set[str]:
         """Take over what earlier runs recorded, and return the days whose backups are theirs."""
-        latest = {
-            day: (entry["stage"], facts)
-            for entry in self.journal.entries()
-            for day, facts in entry["days"].items()
-            if day in days
-        }
+        self.backup.refresh()
+        latest = latest_stages(history, days)
         for day, (stage, facts) in latest.items():
             if stage == Stage.FINISHED:
                 self.results[day] = tuple(facts)

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from daymend.errors import BackupExists, CopyMismatch, InvalidArgument
+from daymend.errors import BackupExists, CopyMismatch, InvalidArgument, SwapUnfinished
 from daymend.operators.partitions import backup_partitions, restore_partitions
+from daymend.plans import swap
 from daymend.plans.swap import swap_partitions
 from tests.support import DAY_ROWS, bag, day_table, files_under, frame
 
@@ -74,6 +75,37 @@ def test_one_backed_up_day_stops_the_whole_run(places, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_second_swap_is_refused_while_the_first_is_still_copying(places, monkeypatch):
+    live, _, backup = places
+    copy = backup.replace
+
+    def copy_after_a_second_start(rows):
+        monkeypatch.undo()
+        with pytest.raises(SwapUnfinished, match=TWO):
+            swap_partitions(*places, [TWO, THREE])
+        swap_partitions(*places, THREE)
+        copy(rows)
+
+    monkeypatch.setattr(backup, "replace", copy_after_a_second_start)
+    swap_partitions(*places, [ONE, TWO])
+    assert (bag(live.read()), bag(backup.read())) == (bag(rows_of("new", BOTH)), bag(rows_of("old", BOTH)))
+
+
+def test_a_swap_gives_way_to_one_that_overtook_it_while_it_was_planning(places, monkeypatch):
+    live, _, backup = places
+    fingerprints = swap.fingerprints
+
+    def fingerprints_after_another_swap(*wanted):
+        monkeypatch.undo()
+        swap_partitions(*places, TWO)
+        return fingerprints(*wanted)
+
+    monkeypatch.setattr(swap, "fingerprints", fingerprints_after_another_swap)
+    with pytest.raises(SwapUnfinished, match=TWO):
+        swap_partitions(*places, BOTH)
+    assert bag(backup.read()) == bag(rows_of("old", [TWO]))
+
+
 def test_a_resume_does_not_adopt_a_backup_that_no_swap_made(places):
     live, _, backup = places
     backup_partitions(live, backup, ONE)
