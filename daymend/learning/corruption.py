@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymend.functions.counters import DEFAULT_LIMIT, OCTETS_PER_WRAP, fails, peak_counter
-from daymend.session import cached, report_frame
+from daymend.session import report_frame
+from daymend.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _FEATURES = ["rate_bin", "counter_bin", "negative", "copied", "untimed"]
 
-# One made-up verdict on each side of the limit, so that a model with nothing to learn from
-# falls back on it.
+# A prior of one plainly sound and one plainly corrupt reading, as features, label and weight,
+# so that there is a model even before there are verdicts.
 _PRIOR = [(0, 0, 0, 0, 0, 0, 1), (60, 20, 0, 0, 0, 1, 1)]
 
 
@@ -37,8 +38,7 @@ def train_corruption_model(reviews: DataFrame, location: str) -> None:
     prior = report_frame(reviews.sparkSession, _PRIOR, ", ".join(f"{name} int" for name in cells.columns))
     # The mean of a 0/1 label in a leaf is the chance of corruption.
     tree = DecisionTreeRegressor(weightCol="count", maxDepth=6, maxBins=256, minWeightFractionPerNode=0.002, seed=0)
-    with cached(_assembled(cells.union(prior))) as training:
-        tree.fit(training).save(location)
+    tree.fit(_assembled(materialize(cells.union(prior), "cells"))).save(location)
 
 
 def score_readings(readings: DataFrame, location: str) -> DataFrame:
