@@ -141,6 +141,14 @@ def dedup_and_swap(spark: SparkSession, args: Namespace) -> int:
     return _show_swap(publish.dedup_and_swap(*places, chosen_days(args, live), args.keys))
 
 
+@command(*LIVE, _STAGED, days_argument())
+def publish_new_days(spark: SparkSession, args: Namespace) -> int:
+    """Copy in the staged days that the live table lacks, which a swap skips."""
+    live = live_table(spark, args)
+    staged = table_like(live, args.staged)
+    return _list_days("published", publish.publish_new_days(live, staged, chosen_days(args, staged)))
+
+
 @command(*LIVE, _STAGED, argument("first_day"), argument("last_day"))
 def refile(spark: SparkSession, args: Namespace) -> int:
     """Stage all readings under the day of their own time, if that lies in the given span."""
@@ -202,6 +210,7 @@ COMMANDS = (
     swap,
     repair_and_swap,
     dedup_and_swap,
+    publish_new_days,
     refile,
     merge_export,
     backup,

@@ -98,6 +98,9 @@ def refile_readings(
     A reading whose time is null or outside ``first_day`` to ``last_day`` stays where it is. A
     day that loses all its rows ends empty. The report has each day's ``rows_before`` and how
     many of them ``moved_out``, and how many ``moved_in``, all counted with their repeats.
+
+    Rows move between days, so publish all of them: swap with ``allow_empty``, and bring in the
+    days that the live table lacks with :func:`daymend.plans.publish.publish_new_days`.
     """
     if isinstance(source, PartitionedTable):
         require_separate(source, staged)

@@ -1,4 +1,4 @@
-"""Cleaning and swapping in one go. The swap starts only if the cleaning has succeeded."""
+"""Cleaning and publishing in one go. A swap starts only if the cleaning has succeeded."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import checked_days
-from daymend.operators.partitions import Days, require_no_backup
+from daymend.operators.partitions import Days, promote_partitions, require_no_backup
 from daymend.plans.dedup import dedup_partitions
 from daymend.plans.repair import repair_partitions
 from daymend.plans.swap import swap_partitions
@@ -47,6 +47,17 @@ def dedup_and_swap(
     return swap_partitions(live, clones, backup, days)
 
 
+def publish_new_days(live: PartitionedTable, staged: PartitionedTable, days: Days) -> list[str]:
+    """Copy in the listed staged days for which the live table has no rows, and return those days.
+
+    A swap skips such days, as there is nothing to back up. No live row is ever replaced.
+    """
+    days = checked_days(days)
+    live.refresh()
+    occupied = live.row_counts(days)
+    return promote_partitions(staged, live, [day for day in days if day not in occupied])
+
+
 def _swappable(
     live: PartitionedTable, staged: PartitionedTable, backup: PartitionedTable, days: Days
 ) -> list[str]:

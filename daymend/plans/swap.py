@@ -111,6 +111,8 @@ class _Swap:
         for day in fresh:
             if day not in in_live:
                 self.results[day] = (MISSING_LIVE, 0, 0)
+                if day in in_staging:
+                    log.warning("%s is staged but not live, and is not published by a swap", day)
             elif day in empty and not allow_empty:
                 self.results[day] = (REFUSED_EMPTY, in_live[day].rows, in_live[day].rows)
             else:

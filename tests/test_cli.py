@@ -114,6 +114,12 @@ def test_maintenance_commands_work_on_a_live_folder(spark, tmp_path):
     assert run("refile", *live, "--staged", tmp_path / "refiled", "20241101", "20241130") == SUCCESS
     assert stored("refiled") == bag([(900, "20241101"), (1, "20241108")])
 
+    refiled = ("--staged", tmp_path / "refiled")
+    assert run("publish-new-days", *live, *refiled, "all") == SUCCESS
+    assert stored("live") == bag([(900, "20241101"), (900, "20241108"), (1, "20241108")])
+    assert run("swap", *live, *refiled, "--backup", tmp_path / "backup", "--allow-empty", "all") == SUCCESS
+    assert stored("live") == stored("refiled")
+
 
 def test_every_audit_runs_on_live_days(spark, tmp_path):
     rows = [{"timestamp_s": time, "input_counter": value, "subscriber_id": 1} for time, value in enumerate((900, 5, 1))]
