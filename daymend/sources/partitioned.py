@@ -177,6 +177,8 @@ class CatalogTable(PartitionedTable):
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with _INSERTING, scoped_settings(rows.sparkSession, _REPLACE_WRITTEN_DAYS_ONLY):
             self.conform(rows).write.insertInto(self.name, overwrite)
+        # The rows of a micro-batch belong to another session, and Spark refreshes only that one.
+        self.spark.catalog.refreshTable(self.name)
 
     def _partition(self, day: str) -> str:
         (day,) = checked_days([day])

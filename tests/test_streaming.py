@@ -10,7 +10,7 @@ from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import ParquetFolder
 from daymend.streaming import cleaning, documents, monitors
 from daymend.streaming.feeds import drain, read_feed
-from tests.support import bag, frame, readings
+from tests.support import DAY_ROWS, bag, day_table, frame, readings
 
 NOON = 1731067200
 DAY = 86_400
@@ -69,6 +69,15 @@ def test_a_repeated_micro_batch_adds_no_copies(spark, tmp_path, deliver, crash_a
     assert bag(target.read().select("timestamp_s")) == bag([(None,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_each_micro_batch_sees_what_the_one_before_appended(spark, tmp_path, deliver, kind):
+    old, new = (("old", 1, 1, "20240101"), ("new", 1, 1, "20240101"))
+    target = day_table(spark, kind, tmp_path / "distinct", [old])
+    for _ in range(2):
+        deliver(lambda rows, folder: cleaning.dedup_stream(rows, target, folder), frame(spark, DAY_ROWS, [old, new]))
+        assert bag(target.read()) == bag([old, new])
+
+
 def test_keys_expire_but_no_reading_is_lost_to_lateness_or_a_fast_clock(spark, tmp_path, deliver, crash_after):
     dedup = cleaning.ExpiringDedup(spark, str(tmp_path / "dedup"), READINGS)
 
