@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daymend.functions.columns import all_of, column
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, null matching null, and keep the left side's key columns.
@@ -18,3 +21,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     theirs = {key: f"_right_{position}" for position, key in enumerate(keys)}
     matches = all_of(column(key).eqNullSafe(column(name)) for key, name in theirs.items())
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Stored rows of a few short columns, marked for a broadcast if a count shows that they are few.
+
+    A join with them then leaves its wide side in place. Beyond ``max_rows`` it is an ordinary
+    shuffle join with the same result.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys

@@ -2,14 +2,19 @@
 
 import re
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daymend.errors import InvalidArgument
-from daymend.sources.storage import Folder
+from daymend.session import scoped_settings
+from daymend.sources.storage import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffles that led to them are of no further use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -20,12 +25,31 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
+class Scratch(TemporaryFolder):
+    """A new folder under ``spark.checkpoint.dir`` for the steps of one job.
+
+    Used in a ``with`` statement it is deleted at the end of the block, otherwise when
+    :meth:`close` is called or the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, Folder(spark, _shared_root(spark)), f"daymend-{purpose}")
+        self._numbers = count()
+
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute rows once, store them here and return them as read back."""
+        spark, location = rows.sparkSession, self.path(f"rows-{next(self._numbers)}")
+        with scoped_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(location, partitionBy=partition_by)
+        return spark.read.schema(rows.schema).parquet(location)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 
     Only a local session, which has no other machines, may leave that setting out.
     """
-    return Folder(spark, _shared_root(spark)).new_temporary_folder(f"daymend-{purpose}")
+    return Scratch(spark, purpose).location
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
@@ -33,7 +57,4 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 
     With ``partition_by``, a later filter on that column reads only the files that it needs.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(location)
+    return Scratch(rows.sparkSession, purpose).keep(rows, partition_by)

@@ -1,6 +1,7 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._fs.exists(self._path if name is None else self._child(name))
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -61,12 +66,25 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise ConcurrentWrite(f"{self.path(new_name)} was written by someone else")
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a folder of a fresh name inside this one, to last until the application ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder of a fresh name, made inside ``parent``. It goes when it is closed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: Folder, prefix: str):
+        super().__init__(spark, parent.path(f"{prefix}-{uuid.uuid4().hex}"))
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        """Delete the folder with all that was put into it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
