@@ -53,6 +53,8 @@ COMMON_IDENTIFIERS = tuple(
     """.split()
 )
 
+_PART_BYTES = 32
+
 Span = tuple[int, int, str, float | None]
 
 
@@ -82,23 +84,27 @@ class SecretScanner:
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that ``text[start:end]`` adds to its context.
 
-        Other occurrences of the string are taken out of the context, lest a key that is pasted
-        twice vouch for itself.
+        Case and the marks that join words are ignored, so a name is cheap in any style. A string with
+        digits is taken out of its context, lest a key that is pasted twice vouch for itself. A long
+        one is measured in parts, which gives keys of small and large alphabets about the same figure.
         """
         candidate = text[start:end]
         around = text[max(0, start - self.context_chars) : start] + "\n" + text[end : end + self.context_chars]
-        words = "_".join(self.identifiers)
-        primer = "\n".join((words, words.upper(), words.title().replace("_", ""), around.replace(candidate, "")))
+        if any(map(str.isdigit, candidate)):
+            around = around.replace(candidate, "")
+        words = _folded("".join(self.identifiers))
+        primer = words + _folded(around)
         compressor = zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(primer.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+            dict_data=zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             compression_params=zstandard.ZstdCompressionParameters.from_level(
-                16, source_size=len(primer), min_match=3, write_content_size=False
+                19, source_size=len(primer), min_match=3, write_content_size=False
             ),
         )
         # A lead that the dictionary holds pays for the frame's tables, which a short string could not.
-        lead = words[:64]
-        added = len(compressor.compress((lead + candidate).encode())) - len(compressor.compress(lead.encode()))
-        return added / len(candidate)
+        lead, folded = words[:64], _folded(candidate)
+        parts = [folded[at : at + _PART_BYTES] for at in range(0, len(folded), _PART_BYTES)]
+        alone = len(compressor.compress(lead))
+        return sum(len(compressor.compress(lead + part)) - alone for part in parts) / len(candidate)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for pattern in (_NAMED_VALUE, _URL_PASSWORD):
@@ -133,11 +139,16 @@ def with_secret_spans(docs: DataFrame, scanner: SecretScanner = SecretScanner(),
 
 
 def mask_secrets(
-    docs: DataFrame, scanner: SecretScanner = SecretScanner(), text_col: str = "text", mask: str = "[SECRET]"
+    docs: DataFrame,
+    scanner: SecretScanner = SecretScanner(),
+    text_col: str = "text",
+    mask: str = "[SECRET]",
+    length_col: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with ``mask`` in the place of every finding.
 
-    Findings that overlap or touch become one mask. A text without findings, null included, stays as it is.
+    Findings that overlap or touch become one mask, and ``length_col`` gets the new number of code
+    points. A row without findings, one with a null text included, stays as it is.
     """
 
     def rewrite(texts: pa.Array) -> dict[str, list]:
@@ -149,7 +160,8 @@ def mask_secrets(
 
     held = spare_name("masked")
     rewritten = with_measures(docs, text_of(text_col), lambda: rewrite, f"{held} string")
-    return rewritten.withColumn(text_col, F.coalesce(held, column(text_col))).drop(held)
+    changes = {text_col: F.col(held)} | ({length_col: F.length(held)} if length_col else {})
+    return rewritten.withColumns({name: F.coalesce(new, column(name)) for name, new in changes.items()}).drop(held)
 
 
 def spans_as_text(secrets: Column) -> Column:
@@ -163,6 +175,10 @@ def _worth_a_look(texts: pa.Array) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
+def _folded(text: str) -> bytes:
+    return text.encode().lower().translate(None, b"_.-")
+
+
 def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
     pattern, group, min_length = _PATTERNS[kind]
     return (match.span(group) for match in re.finditer(pattern, text, re.ASCII) if len(match[group]) >= min_length)
