@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from daymend.llm.byte_bpe import encode_texts, read_ranks
 from daymend.llm.exact_dedup import find_exact_duplicates
+from daymend.llm.jaccard import near_duplicate_groups
 from daymend.llm.labelled import in_fold
+from daymend.llm.language_model import score_documents
 from daymend.llm.packing import cut_documents, pack_pieces
 from daymend.llm.quality_classifier import fit_rule_ensemble, with_quality_score
 from daymend.llm.repetition import with_repetition_verdict
@@ -42,6 +44,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the nine tenths that are not held out."""
+    return score_documents(_texts(spark, data_dir), held_out=in_fold(0, 10))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a rule ensemble that has not seen the labels of a third of the ids."""
     docs, held_out = _texts(spark, data_dir), in_fold(1, 3)
@@ -49,6 +56,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_quality_score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their 4-word shingles, and its number of links."""
+    return near_duplicate_groups(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
