@@ -35,6 +35,8 @@ class Stage(StrEnum):
     PLANNED = "planned"
     BACKED_UP = "backed_up"
     FINISHED = "finished"
+    # The backup was proved unnecessary and given up.
+    RELEASED = "released"
 
 
 def overwrite_partitions(
@@ -131,11 +133,13 @@ def latest_stages(entries: Iterable[Entry], days: Container[str]) -> dict[str, t
 def backup_partitions(live: PartitionedTable, backup: PartitionedTable, days: Days) -> dict[str, Fingerprint]:
     """Copy the listed live days to the backup, verify them and store their fingerprints.
 
-    Nothing is written if any listed day has a backup already. Days without rows get none.
+    Nothing is written if any listed day has a backup already, or has files with a column that the
+    table does not read. Days without rows get none.
     """
     days = checked_days(days)
     require_separate(live, backup)
     require_no_backup(backup, days)
+    live.require_whole(days)
     journal = backup_journal(backup)
     (originals,) = fingerprints((live, days))
     record_stage(journal, Stage.COPYING, dict.fromkeys(originals))
@@ -161,7 +165,11 @@ def restore_partitions(backup: PartitionedTable, live: PartitionedTable, days: D
     """
     days = checked_days(days)
     copies = (entry for entry in backup_journal(backup).entries() if entry["stage"] != Stage.FINISHED)
-    recorded = {day: facts and Fingerprint(*facts) for day, (_, facts) in latest_stages(copies, days).items()}
+    recorded = {
+        day: facts and Fingerprint(*facts)
+        for day, (stage, facts) in latest_stages(copies, days).items()
+        if stage != Stage.RELEASED
+    }
     return _publish(backup, live, days, recorded)
 
 
@@ -169,6 +177,7 @@ def _publish(
     source: PartitionedTable, live: PartitionedTable, days: list[str], recorded: Mapping[str, Fingerprint | None]
 ) -> list[str]:
     source.refresh()
+    source.require_whole(days)
     (available,) = fingerprints((source, days))
     if doubtful := [day for day, found in available.items() if recorded.get(day, found) != found]:
         raise CopyMismatch(doubtful)

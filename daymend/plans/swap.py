@@ -62,7 +62,8 @@ def swap_partitions(
 
     If any listed day has a backup, :class:`BackupExists` is raised before anything is written,
     since a second swap would destroy the originals; if another swap has got no further than
-    claiming it, :class:`SwapUnfinished`. ``resume`` instead finishes a stopped swap.
+    claiming it, :class:`SwapUnfinished`; if a file has a column that the copies would lose,
+    :class:`SchemaMismatch`. ``resume`` instead finishes a stopped swap.
     ``days_per_step`` limits how many days are in flight, and so how much a stop costs.
     """
     days = checked_days(days)
@@ -106,6 +107,8 @@ class _Swap:
         self.staged.refresh()
         undecided = [day for day in days if day not in self.results]
         fresh = [day for day in undecided if day not in self.backed_up]
+        self.live.require_whole(fresh)
+        self.staged.require_whole(undecided)
         in_live, in_staging = fingerprints((self.live, fresh), (self.staged, undecided))
         empty = set(self.staged.days()) - set(in_staging)
         for day in fresh:

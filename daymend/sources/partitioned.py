@@ -6,14 +6,16 @@ has transactions: there must be one writer at a time, and readers may notice a d
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daymend.errors import InvalidArgument, MissingTable, SchemaMismatch
 from daymend.functions.columns import column, quoted
 from daymend.functions.days import checked_days
+from daymend.functions.fields import walk_fields
 from daymend.schemas import DAY
 from daymend.session import empty_frame, scoped_settings
 from daymend.sources.storage import Folder
@@ -27,6 +29,8 @@ _REPLACE_WRITTEN_DAYS_ONLY = {
 # They are settings of the whole session, so one thread must not undo them during another's insert.
 _INSERTING = threading.Lock()
 
+_NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
+
 
 def clustered_by_day(rows: DataFrame, day_column: str = DAY) -> DataFrame:
     """Bring each day's rows together, so that a write makes a few large files per day.
@@ -42,6 +46,29 @@ def rows_per_day(rows: DataFrame, day_column: str = DAY) -> dict[str, int]:
     return dict(rows.groupBy(column(day_column)).count().collect())
 
 
+def merged_schema(spark: SparkSession, paths: Sequence[str], **options: object) -> StructType | None:
+    """The columns that any Parquet file at the paths has, from all their footers. None without files."""
+    try:
+        return spark.read.options(mergeSchema=True, **options).parquet(*paths).schema if paths else None
+    except Exception as error:
+        if isinstance(error, AnalysisException) and error.getCondition() in _NO_FILES:
+            return None
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"files in {paths[0]} and beside it disagree on the type of a column") from error
+        raise
+
+
+def require_columns(wanted: StructType, given: StructType, place: str) -> None:
+    """Refuse columns that differ from the wanted ones in any name or type. Their order is free."""
+    wanted, given = _column_types(wanted), _column_types(given)
+    if given != wanted:
+        raise SchemaMismatch(
+            f"{place} takes other columns: "
+            f"missing {sorted(set(wanted) - set(given))}, "
+            f"unexpected {sorted(set(given) - set(wanted))}"
+        )
+
+
 class PartitionedTable(ABC):
     """What the jobs need from a table that is partitioned by one ``yyyyMMdd`` text column."""
 
@@ -84,15 +111,20 @@ class PartitionedTable(ABC):
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put columns in the table's order, matching by name. Any difference is refused."""
-        given, wanted = _column_types(rows.schema), _column_types(self.schema)
-        if given != wanted:
-            raise SchemaMismatch(
-                f"{self.folder.location} takes other columns: "
-                f"missing {sorted(set(wanted) - set(given))}, "
-                f"unexpected {sorted(set(given) - set(wanted))}"
-            )
+        require_columns(self.schema, rows.schema, self.folder.location)
         return self._in_order(rows)
 
+    def require_whole(self, days: Iterable[str]) -> None:
+        """Refuse days whose files hold a column or struct member that a read, and so a copy, would lose."""
+        read = {".".join(path).lower() for path, _ in walk_fields(self.schema)}
+        stored = {".".join(path).lower() for path, _ in walk_fields(self._stored_schema(days) or StructType())}
+        if lost := sorted(stored - read):
+            raise SchemaMismatch(f"files in {self.folder.location} have columns that a copy would lose: {lost}")
+
+    def _stored_schema(self, days: Iterable[str]) -> StructType | None:
+        present = set(self.folder.names())
+        return merged_schema(self.spark, [self.day_path(day) for day in days if f"{self.day_column}={day}" in present])
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         names = self.schema.names
         return rows if rows.columns == names else rows.select(*map(quoted, names))
@@ -118,6 +150,7 @@ class CatalogTable(PartitionedTable):
             raise InvalidArgument(f"{name} must be partitioned by one text column")
         details = _section(described, "# Detailed Table Information")
         self._owns_files = details["Type"] == "MANAGED"
+        self._is_parquet = "parquet" in f"{details.get('Provider')} {details.get('InputFormat')}".lower()
         super().__init__(spark, details["Location"], schema, next(iter(partitioning)))
 
     @classmethod
@@ -174,6 +207,9 @@ class CatalogTable(PartitionedTable):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def _stored_schema(self, days: Iterable[str]) -> StructType | None:
+        return super()._stored_schema(days) if self._is_parquet else None
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with _INSERTING, scoped_settings(rows.sparkSession, _REPLACE_WRITTEN_DAYS_ONLY):
             self.conform(rows).write.insertInto(self.name, overwrite)
@@ -191,17 +227,22 @@ class CatalogTable(PartitionedTable):
 class ParquetFolder(PartitionedTable):
     """A folder with one ``column=yyyyMMdd`` subfolder of Parquet files per day.
 
-    The schema may be left out if the folder has days; it is then that of the last. The day is
-    always read as text; left to itself, Spark would make it a number.
+    The schema may be left out if the folder has days. It then has every column that any file has,
+    and a row is null where its own file lacks one. The day is always read as text; left to itself,
+    Spark would make it a number.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, day_column: str = DAY):
         super().__init__(spark, location, schema, day_column)
         if schema is None:
-            if not (days := self.days()):
-                raise MissingTable(f"there are no {day_column} folders in {location}")
-            stored = spark.read.parquet(self.day_path(days[-1])).drop(day_column).schema
-            self.schema = StructType([*stored, StructField(day_column, StringType())])
+            if (stored := self._stored_schema(self.days())) is None:
+                raise MissingTable(f"there are no {day_column} folders with files in {location}")
+            others = [field for field in stored if field.name.lower() != day_column.lower()]
+            self.schema = StructType([*others, StructField(day_column, StringType())])
+
+    def file_sizes(self, day: str) -> list[int]:
+        """The size in bytes of each of a day's data files."""
+        return self.folder.file_sizes(f"{self.day_column}={day}")
 
     def days(self) -> list[str]:
         prefix = f"{self.day_column}="

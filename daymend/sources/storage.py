@@ -36,6 +36,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_sizes(self, name: str) -> list[int]:
+        """The size in bytes of each data file in a subfolder, without markers and checksums."""
+        entries = self._fs.listStatus(self._child(name))
+        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same folder or one lies inside the other."""
         mine, theirs = self.path(""), other.path("")
