@@ -29,6 +29,11 @@ _LONG_NUMBER = "[0-9]{19}"
 _SURPLUS_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(?<![0-9.])[1-9][0-9]{17,}(?=[0-9]\.)|(?<=[0-9]{38})[0-9]++'
 _WIDE_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
+# The parser gives up on deeper nesting and on longer strings, however well formed they are.
+MAX_DEPTH, MAX_CHARS = 998, 20_000_000
+OVER_LIMIT = "over_limit"
+_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++|"'
+
 _VARIANT_TYPES = {
     StringType(): ("STRING",),
     BooleanType(): ("BOOLEAN",),
@@ -57,6 +62,27 @@ def with_json_object(rows: DataFrame, text: str, name: str, kind: str = MEMBERS)
     )
 
 
+def members_as_written(text: Column, members: Column) -> Column:
+    """The members from :func:`with_json_object` with very long numbers at their true value.
+
+    That function shortens such numbers to tell their type, so take types from it and values from here.
+    """
+    return F.when(members.isNotNull() & text.rlike(_LONG_NUMBER), members_of(F.try_parse_json(text))).otherwise(members)
+
+
+def exceeds_parser_limits(text: Column) -> Column:
+    """Whether text in braces is too long or too deep for the parser to say if it is well formed."""
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, so_far[1]))
+
+    brackets = F.split(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "")
+    too_deep = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), step)[1] > MAX_DEPTH
+    may_exceed = (F.length(text) > 2 * MAX_DEPTH) & text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    return F.when(may_exceed, (F.length(text) > MAX_CHARS) | too_deep).otherwise(False)
+
+
 def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
@@ -121,9 +147,13 @@ def has_type(value: Column, kind: DataType) -> Column:
     return value.isNull() | F.is_variant_null(value) | typed
 
 
-def typed_value(value: Column, kind: DataType) -> Column:
-    """A variant as the given Spark type; null if it is absent, null or of another type."""
-    return F.when(has_type(value, kind), value.try_cast(kind))
+def typed_value(value: Column, kind: DataType, as_written: Column | None = None) -> Column:
+    """A variant as the given Spark type; null if it is absent, null or of another type.
+
+    A type that holds doubles takes its value from ``as_written``, if that is given.
+    """
+    exact = as_written if as_written is not None and "double" in kind.simpleString() else value
+    return F.when(has_type(value, kind), exact.try_cast(kind))
 
 
 def pointer_step(name: Column) -> Column:

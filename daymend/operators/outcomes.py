@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from daymend.functions.columns import all_present, column
-from daymend.functions.json_values import elements_of, members_of, once, typed_value, with_json_object
+from daymend.functions.json_values import (
+    OVER_LIMIT,
+    elements_of,
+    exceeds_parser_limits,
+    members_of,
+    once,
+    typed_value,
+    with_json_object,
+)
 from daymend.operators.actions import UPDATE
 from daymend.operators.joins import join_on
 
@@ -55,18 +63,15 @@ def classify_outcomes(
         .agg(F.min("seq").alias("insert_seq"))
     )
     missing = (F.col("op") == UPDATE) & F.col("error_type").eqNullSafe(DOCUMENT_MISSING)
-    outcome = (
-        F.when(F.col("ok"), APPLIED)
-        .when(~missing, FAILED)
-        .when(~F.col("http_status").eqNullSafe(NOT_FOUND), IGNORED)
-        .when(F.col("insert_seq").isNotNull(), INSERT)
-        .otherwise(ORPHAN)
-    )
-    return join_on(outcomes, first_rows, lookup, "left").select(
-        *map(column, outcomes.columns),
-        outcome.alias("outcome"),
-        F.when(outcome == INSERT, F.col("insert_seq")).alias("insert_seq"),
+    settled = (
+        F.when(F.col("ok"), APPLIED).when(~missing, FAILED).when(~F.col("http_status").eqNullSafe(NOT_FOUND), IGNORED)
     )
+    # Only the misses need the batch, so the other replies are not shuffled.
+    misses = join_on(outcomes.where(settled.isNull()), first_rows, lookup, "left")
+    looked_up = F.when(F.col("insert_seq").isNotNull(), INSERT).otherwise(ORPHAN)
+    given = [column(name) for name in outcomes.columns]
+    others = outcomes.where(settled.isNotNull()).select(*given, settled.alias("outcome"))
+    return others.unionByName(misses.select(*given, looked_up.alias("outcome"), "insert_seq"), allowMissingColumns=True)
 
 
 def tally_outcomes(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,8 +98,9 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     """One outcome per item in each bulk response's ``payload``, numbered from 1.
 
     An unreadable response shows as a single failed item 0, the only row that keeps its
-    ``payload``. Missing and ill-typed values are null. Success is judged by each item's own
-    status, not by the response's ``errors`` flag.
+    ``payload``; one too long or too deep to parse has the error type ``over_limit``. Missing and
+    ill-typed values are null. Success is judged by each item's own status, not by the response's
+    ``errors`` flag.
     """
     parsed = once(with_json_object(responses, "payload", "reply"), "items", elements_of(F.col("reply")["items"]))
     unreadable = F.col("items").isNull()
@@ -110,6 +116,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         .withColumn("reply", members_of(F.col("member.value")))
     )
     reply = F.col("reply")
+    error_type = typed_value(F.try_variant_get(reply["error"], "$.type", "variant"), StringType())
     return unpacked.select(
         "response_id",
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("item_no"),
@@ -117,6 +124,6 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         typed_value(reply["_index"], StringType()).alias("index_name"),
         typed_value(reply["_id"], StringType()).alias("id"),
         typed_value(reply["status"], IntegerType()).alias("http_status"),
-        typed_value(F.try_variant_get(reply["error"], "$.type", "variant"), StringType()).alias("error_type"),
+        F.when(exceeds_parser_limits(F.col("payload")), OVER_LIMIT).otherwise(error_type).alias("error_type"),
         "payload",
     ).withColumn("ok", F.coalesce(F.col("http_status").between(200, 299), F.lit(False)))

@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from daymend.functions.columns import names_where
 from daymend.functions.json_values import (
+    OVER_LIMIT,
+    exceeds_parser_limits,
     has_type,
     json_type,
+    members_as_written,
     members_of,
     once,
     typed_value,
@@ -41,14 +44,15 @@ def read_patches(patches: DataFrame) -> DataFrame:
 def judge_patches(patches: DataFrame, known: StructType = PATCH_FIELDS) -> DataFrame:
     """:func:`read_patches`, with a ``verdict`` and the names of bad and of unknown fields.
 
-    The verdict is ``not_object``, ``bad_id``, ``bad_field`` or ``valid``. A known field is bad
-    if it is neither null nor of its type; nothing is converted. Unknown fields do no harm.
+    The verdict is ``not_object``, ``bad_id``, ``bad_field`` or ``valid``, or ``over_limit`` for text
+    too long or too deep to parse. A known field is bad if it is neither null nor of its type;
+    nothing is converted. Unknown fields do no harm.
     """
     members = F.col("members")
     ill_typed = names_where({field.name: ~has_type(members[field.name], field.dataType) for field in known})
     unknown = F.sort_array(F.array_except(F.map_keys(members), F.lit(["id", *known.names])))
     verdict = (
-        F.when(members.isNull(), "not_object")
+        F.when(members.isNull(), F.when(exceeds_parser_limits(F.col("doc")), OVER_LIMIT).otherwise("not_object"))
         .when(F.col("id").isNull(), "bad_id")
         .when(F.size("bad_fields") > 0, "bad_field")
         .otherwise(VALID)
@@ -64,7 +68,8 @@ def patch_values(known: StructType = PATCH_FIELDS) -> list[Column]:
     ``fields`` argument of the update and upsert operators takes.
     """
     members = F.col("members")
-    values = [typed_value(members[field.name], field.dataType).alias(field.name) for field in known]
+    exact = members_as_written(F.col("doc"), members)
+    values = [typed_value(members[field.name], field.dataType, exact[field.name]).alias(field.name) for field in known]
     return [*values, F.array_compact(F.array(*_supplied(members, known, ""))).alias(SUPPLIED)]
 
 

@@ -5,9 +5,10 @@ from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from daymend.audits.patches import field_census
-from daymend.operators.patches import judge_patches, read_patches
+from daymend.operators.patches import judge_patches, patch_values, read_patches
 from tests.support import bag, frame
 
 TYPE_NAMES = {
@@ -82,3 +83,23 @@ def test_an_id_is_a_string_or_an_integer_of_any_length(spark):
     ids |= dict.fromkeys(["7.0", "7e0", "1" + "0" * 25 + ".0", "null", "true", "[7]"])
     parsed = read_patches(patches(spark, [f'{{"ID": "other", "id": {text}}}' for text in ids]))
     assert [row.id for row in parsed.select("seq", "id").orderBy("seq").collect()] == list(ids.values())
+
+
+def test_long_numbers_keep_their_value_in_a_double_field(spark):
+    known = StructType.fromDDL("rate double, part struct<rate:double>")
+    numbers = ["12345678901234567890.5", "1" + "0" * 45, "0.25"]
+    texts = [f'{{"id":1,"rate":{number},"part":{{"rate":{number}}}}}' for number in numbers]
+    judged = judge_patches(frame(spark, "seq long, doc string", enumerate(texts)), known)
+    found = judged.select("verdict", *patch_values(known)).drop("_supplied")
+    assert bag(found) == bag(("valid", rate, (rate,)) for rate in (1.2345678901234567e19, 1e45, 0.25))
+
+
+def test_text_beyond_the_parser_is_told_from_malformed_text(spark):
+    def nested(depth):
+        return '{"id":1,"x":' + "[" * depth + "]" * depth + "}"
+
+    texts = [nested(900), nested(1100), '{"id":1,"x":[' + '["[["],' * 1100 + "}", '{"id":"' + "x" * 21_000_000 + '"}']
+    patches = frame(spark, "seq long, doc string", enumerate(texts))
+    verdicts = judge_patches(patches).select("seq", "verdict")
+    assert bag(verdicts) == bag(enumerate(["valid", "over_limit", "not_object", "over_limit"]))
+    assert bag(field_census(patches.where("seq in (1, 2)"))) == bag([("", "over_limit", 1, 1, 1)])
