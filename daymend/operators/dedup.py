@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from daymend.functions.attributes import attribute_entries
 from daymend.functions.columns import all_present, column, comparable, is_comparable
 from daymend.functions.days import period_number
-from daymend.operators.joins import join_on
+from daymend.functions.hashing import row_hash
+from daymend.operators.joins import broadcast_if_few, join_on
 from daymend.operators.ordered import merge_intervals
 from daymend.schemas import COUNTERS, DAY, READING_KEY
 
@@ -48,6 +49,16 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
     return count_copies(rows, "_copies").drop("_copies")
 
 
+def rows_that_may_match(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that share a hash with a row of the batch, and so all that equal one.
+
+    The stored rows are not shuffled unless the batch is too large to broadcast its hashes.
+    """
+    hashed = row_hash(batch.schema)
+    hashes = broadcast_if_few(batch.select(hashed.alias("_hash")))
+    return stored.join(hashes, hashed == F.col("_hash"), "left_semi")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """One copy of each row that ``seen`` lacks, from a single shuffle of the two."""
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))

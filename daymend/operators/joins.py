@@ -24,7 +24,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Stored rows of a few short columns, marked for a broadcast if a count shows that they are few.
+    """Stored or cached rows of a few short columns, marked for a broadcast if a count shows that they are few.
 
     A join with them then leaves its wide side in place. Beyond ``max_rows`` it is an ordinary
     shuffle join with the same result.

@@ -5,13 +5,16 @@ WITH arrived AS (
 ),
 newest AS (
     SELECT delivery, lag(max_so_far) OVER (ORDER BY delivery) AS newest_before
-    FROM (SELECT delivery, max(max(time_s)) OVER (ORDER BY delivery) AS max_so_far FROM arrived GROUP BY delivery)
+    FROM (
+        SELECT delivery, max(max(time_s) FILTER (timestamp_s IS NOT NULL)) OVER (ORDER BY delivery) AS max_so_far
+        FROM arrived GROUP BY delivery
+    )
 )
 SELECT a.* EXCLUDE (delivery, time_s)
 FROM arrived a JOIN newest n USING (delivery)
 WHERE NOT EXISTS (
     FROM arrived e
-    WHERE e.delivery < a.delivery AND e.time_s > n.newest_before - 86400
+    WHERE e.delivery < a.delivery AND coalesce(e.time_s > n.newest_before - 86400, true)
         AND e.device_id IS NOT DISTINCT FROM a.device_id AND e.session_key IS NOT DISTINCT FROM a.session_key
         AND e.timestamp_s IS NOT DISTINCT FROM a.timestamp_s
 )

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import SECONDS_PER_DAY, day_number
 from daymend.operators.cleaning import counter_test
-from daymend.operators.dedup import dedup_by_key, unseen_rows
+from daymend.operators.dedup import dedup_by_key, rows_that_may_match, unseen_rows
 from daymend.operators.joins import join_on
 from daymend.schemas import DAY, READING_KEY
-from daymend.session import empty_frame
+from daymend.session import cached, empty_frame
 from daymend.sources.partitioned import PartitionedTable, clustered_by_day, rows_per_day
 from daymend.sources.storage import Folder
 from daymend.streaming.feeds import for_each_batch
@@ -23,6 +23,7 @@ from daymend.streaming.feeds import for_each_batch
 log = logging.getLogger(__name__)
 
 _REPAIR_METRICS = "repair"
+_REMEMBERED = "time_s long, timed boolean, slot int"
 
 
 def repair_stream(readings: DataFrame, staging: str, checkpoint: str, limit: int = DEFAULT_LIMIT) -> DataStreamWriter:
@@ -57,12 +58,13 @@ def dedup_stream(readings: DataFrame, target: PartitionedTable, checkpoint: str)
 
     The target is the memory: a copy has the day of its original, so a micro-batch is compared
     only with the days that it touches and no state grows with the history. For the same reason
-    a repeated micro-batch adds nothing.
+    a repeated micro-batch adds nothing. Of those days only the rows that may be copies are shuffled.
     """
 
     def append_new(batch: DataFrame, _: int) -> None:
-        seen = target.read(rows_per_day(batch, target.day_column))
-        target.append(clustered_by_day(unseen_rows(batch, seen), target.day_column))
+        with cached(batch):
+            seen = rows_that_may_match(target.read(rows_per_day(batch, target.day_column)), batch)
+            target.append(clustered_by_day(unseen_rows(batch, seen), target.day_column))
 
     return for_each_batch(readings, checkpoint, append_new)
 
@@ -73,6 +75,7 @@ class ExpiringDedup:
     Spark's watermarked deduplication would discard every reading older than that, resent or not.
     Here such a reading passes, as nothing is known against it. And a reading moves the newest
     time no further than the end of its day of loading, so one fast clock cannot wipe the memory.
+    A reading without a time is remembered as of that end, and does not move the newest time at all.
     """
 
     def __init__(
@@ -95,8 +98,8 @@ class ExpiringDedup:
         return self._read("passed", StructType(list(self.schema)).add("micro_batch", "long"))
 
     def remembered(self, after_batch: int) -> DataFrame:
-        """The keys held after the last micro-batch or the one before, with their ``time_s``."""
-        schema = StructType([self.schema[key] for key in self.keys]).add("time_s", "long").add("slot", "integer")
+        """The keys held after the last micro-batch or the one before, with their ``time_s`` and if it is ``timed``."""
+        schema = StructType([*(self.schema[key] for key in self.keys), *StructType.fromDDL(_REMEMBERED)])
         return self._read("memory", schema).where(F.col("slot") == after_batch % 2).drop("slot")
 
     def _pass_on(self, batch: DataFrame, number: int) -> None:
@@ -106,11 +109,12 @@ class ExpiringDedup:
         self._write("passed", join_on(first, memory, self.keys, "left_anti"), "micro_batch", number)
 
         end_of_load_day = (day_number(F.col(DAY)) + 1) * SECONDS_PER_DAY
-        known = memory.union(batch.select(*self.keys, F.least("timestamp_s", end_of_load_day)))
-        (newest,) = known.agg(F.max("time_s")).first()
-        if newest is not None:
-            recent = known.where(F.col("time_s") > newest - self.keep_s)
-            self._write("memory", recent.groupBy(*self.keys).agg(F.max("time_s").alias("time_s")), "slot", number % 2)
+        times = F.least("timestamp_s", end_of_load_day), F.col("timestamp_s").isNotNull()
+        known = memory.union(batch.select(*self.keys, *times))
+        (newest,) = known.where("timed").agg(F.max("time_s")).first()
+        recent = known if newest is None else known.where(F.col("time_s") > newest - self.keep_s)
+        held = recent.groupBy(*self.keys, "timed").agg(F.max("time_s").alias("time_s"))
+        self._write("memory", held, "slot", number % 2)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if not self.folder.exists(name):

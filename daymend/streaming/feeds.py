@@ -19,6 +19,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would remember only the last hundred micro-batches of a run.
+_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, in micro-batches of a bounded size.
@@ -53,9 +56,10 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> list[StreamingQueryProgress]:
     """Process everything that has arrived, stop, and return the progress of each micro-batch."""
-    query = start(spark, writer.trigger(availableNow=True))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with scoped_settings(spark, _ALL_PROGRESS):
+        query = start(spark, writer.trigger(availableNow=True))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return query.recentProgress

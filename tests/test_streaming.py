@@ -78,6 +78,16 @@ def test_each_micro_batch_sees_what_the_one_before_appended(spark, tmp_path, del
         assert bag(target.read()) == bag([old, new])
 
 
+def test_a_reading_without_a_time_does_not_move_the_horizon(spark, tmp_path, deliver):
+    dedup = cleaning.ExpiringDedup(spark, str(tmp_path / "dedup"), READINGS)
+    midnight = NOON - DAY // 2
+    rows = readings(spark, [{"timestamp_s": time} for time in (midnight - 60, midnight + 60, None)])
+    for _ in range(3):
+        deliver(dedup.writer, rows)
+    passed = dedup.passed().select("micro_batch", "timestamp_s")
+    assert bag(passed) == bag([(0, midnight - 60), (0, midnight + 60), (0, None)])
+
+
 def test_keys_expire_but_no_reading_is_lost_to_lateness_or_a_fast_clock(spark, tmp_path, deliver, crash_after):
     dedup = cleaning.ExpiringDedup(spark, str(tmp_path / "dedup"), READINGS)
 
