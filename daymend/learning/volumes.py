@@ -1,12 +1,11 @@
 """How many readings a device should deliver in a day, so that odd days stand out.
 
 A device's mean volume is its own level times a factor for the weekday that all devices share.
-Readings come in bursts, so a typical day lies below the mean, by about the same number of rows
-for small devices as for large ones. Volumes count distinct rows, so a day that was loaded twice
-teaches nothing wrong.
+Volumes count distinct rows, so a day that was loaded twice teaches nothing wrong. The model has no
+constant to tune.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +16,12 @@ from daymend.operators.dedup import count_copies
 from daymend.schemas import DAY
 from daymend.sources.scratch import materialize
 
-# How far a typical day is put below the mean, as a share of the average device's level.
-# The forecasts together fall short of the mean total by at most this share.
-_BURST_ALLOWANCE = 0.1
 
-# Days are weighted in whole numbers up to this, so that sums are the same in any order.
-_FULL_WEIGHT = 2**20
-
-
-def expected_daily_rows(readings: DataFrame, first_test_day: str, half_life_days: float = 56) -> DataFrame:
+def expected_daily_rows(readings: DataFrame, first_test_day: str) -> DataFrame:
     """Actual and expected volume, from ``first_test_day`` on, of each device seen before it.
 
-    Only the earlier days are learnt from, each weighing half as much as one ``half_life_days``
-    later. A device that sent nothing on a test day has a row of zeros for it.
+    Only the earlier days are learnt from. A device that sent nothing on a test day has a row of
+    zeros for it.
     """
     parse_day(first_test_day)
     volumes = materialize(
@@ -44,41 +36,31 @@ def expected_daily_rows(readings: DataFrame, first_test_day: str, half_life_days
     by_weekday = _weekday_factors(training)
     factors = {day: by_weekday[parse_day(day).weekday()] for day in totals}
 
-    weights = _recency_weights(training, half_life_days)
-    exposure = sum(weight * factors[day] for day, weight in weights.items()) or 1.0
+    exposure = sum(factors[day] for day in training) or 1.0
     devices = (
         volumes.where(is_training & F.col("device_id").isNotNull())
         .groupBy("device_id")
-        .agg(F.sum(F.col("distinct_rows") * _by_day(weights, "long")[F.col(DAY)]).alias("weighted_rows"))
+        .agg((F.sum("distinct_rows") / exposure).alias("level"))
     )
-    weighted_rows, device_count = devices.agg(F.sum("weighted_rows"), F.count("*")).first()
-    allowance = _BURST_ALLOWANCE * weighted_rows / device_count if device_count else 0.0
-    level = F.greatest(F.col("weighted_rows") - allowance, F.lit(0.0)) / exposure
 
     test_factors = {day: factor for day, factor in factors.items() if day not in training}
-    expected = devices.select("*", F.explode(_by_day(test_factors, "double")).alias(DAY, "factor"))
+    expected = devices.select("*", F.explode(_by_day(test_factors)).alias(DAY, "factor"))
     return expected.join(volumes.where(~is_training), ["device_id", DAY], "left").select(
         "device_id",
         DAY,
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
         F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
-        (level * F.col("factor")).alias("expected_rows"),
+        (F.col("level") * F.col("factor")).alias("expected_rows"),
     )
 
 
-def _recency_weights(days: Iterable[str], half_life_days: float) -> dict[str, int]:
-    dates = {day: parse_day(day) for day in days}
-    newest = max(dates.values(), default=None)
-    return {day: int(_FULL_WEIGHT * 0.5 ** ((newest - date).days / half_life_days)) for day, date in dates.items()}
-
-
 def _weekday_factors(totals: Mapping[str, int]) -> list[float]:
     """Each weekday's typical total over that of all days. Medians shrug off a day of incidents."""
     by_weekday = [[rows for day, rows in totals.items() if parse_day(day).weekday() == n] for n in range(7)]
     return [median(rows) / median(totals.values()) if rows else 1.0 for rows in by_weekday]
 
 
-def _by_day(values: Mapping[str, float], kind: str) -> Column:
+def _by_day(values: Mapping[str, float]) -> Column:
     return F.map_from_arrays(
-        F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())).cast(f"array<{kind}>")
+        F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())).cast("array<double>")
     )
