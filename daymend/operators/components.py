@@ -1,7 +1,7 @@
 """Connected components of a graph that falls into many independent scopes.
 
-Scopes are hashed into buckets, and a bucket that is small enough is solved by one task. While
-any bucket is too large, the whole graph is contracted by joins, which roughly halves it each time
+Scopes are hashed into buckets, and a bucket that is small enough is solved by one task. Only the
+buckets that are too large are contracted by joins, which roughly halves them each time
 (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EDGES_PER_TASK = 2_000_000
 
+_REPRESENTED = ("scope", "representative")
+
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Label every node with a member of its component, exactly, however long the paths are.
@@ -31,33 +33,25 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     named nodes of different scopes are different nodes. The result is ``scope``, ``node`` and
     ``component``.
     """
-    edges = materialize(edges.select("scope", "a", "b"), "edges")
-    contractions = []
-    while (bucket := _fitting_bucket(edges, max_edges_per_task)) is None:
-        contractions.append(materialize(_representatives(edges, len(contractions)), "contraction"))
-        edges = materialize(_contract(edges, contractions[-1]), "edges")
+    return _label(materialize(edges.select("scope", "a", "b"), "edges"), max_edges_per_task, seed=0)
 
-    schema = f"scope {edges.schema['scope'].dataType.simpleString()}, node string, component string"
-    labels = edges.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_label_bucket, schema)
-    for contraction in reversed(contractions):
-        inherited = labels.withColumnRenamed("node", "representative")
-        labels = materialize(
-            join_on(contraction, inherited, ["scope", "representative"], "left").select(
-                "scope", "node", F.coalesce("component", "representative").alias("component")
-            ),
-            "labels",
-        )
-    return labels
-
-
-def _fitting_bucket(edges: DataFrame, max_edges: int) -> Column | None:
-    """A bucketing of scopes under which no bucket exceeds ``max_edges``, if this one is."""
-    total = edges.count()
-    buckets = max(shuffle_width(edges.sparkSession), 4 * total // max_edges)
+
+def _label(edges: DataFrame, max_edges: int, seed: int) -> DataFrame:
+    """Stored labels: of small buckets directly, and of the others by way of a smaller graph."""
+    buckets = max(shuffle_width(edges.sparkSession), 4 * edges.count() // max_edges)
     bucket = F.pmod(F.xxhash64("scope"), F.lit(buckets))
-    if total <= max_edges or edges.groupBy(bucket).count().where(F.col("count") > max_edges).isEmpty():
-        return bucket
-    return None
+    oversized = [number for number, _ in edges.groupBy(bucket).count().where(F.col("count") > max_edges).collect()]
+
+    schema = f"scope {edges.schema['scope'].dataType.simpleString()}, node string, component string"
+    small = edges.where(~bucket.isin(oversized)).withColumn("bucket", bucket)
+    labels = small.groupBy("bucket").applyInArrow(_label_bucket, schema)
+    if oversized:
+        large = edges.where(bucket.isin(oversized))
+        contraction = materialize(_representatives(large, seed), "contraction")
+        inherited = _label(materialize(_contract(large, contraction), "edges"), max_edges, seed + 1)
+        found = join_on(contraction, inherited.withColumnRenamed("node", "representative"), _REPRESENTED, "left")
+        labels = labels.union(found.select("scope", "node", F.coalesce("component", "representative")))
+    return materialize(labels, "labels")
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

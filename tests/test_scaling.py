@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daymend.audits.counters import spikes_below_limit
 from daymend.errors import InvalidArgument
 from daymend.operators.cleaning import filter_counters, scan_partition
+from daymend.operators.dedup import rows_that_may_match
 from daymend.operators.joins import join_on
 from daymend.plans.dedup import dedup_partitions
 from daymend.queries import cleaning, documents, duplicates
@@ -109,3 +110,22 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(InvalidArgument):
         scratch.scratch_folder(spark, "test")
+
+
+def test_a_small_micro_batch_does_not_shuffle_the_stored_day(spark, tmp_path):
+    rows = [(str(number), 1, None, "20250101") for number in range(500)]
+    stored = day_table(spark, "folder", tmp_path / "day", rows).read()
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        candidates = rows_that_may_match(stored, frame(spark, stored.schema, rows[7:8]))
+        assert "Exchange hashpartitioning" not in final_plan(candidates)
+    assert bag(candidates) == bag(rows[7:8])
+
+
+def test_linked_sessions_are_labelled_once(spark, odd_export):
+    assert "InArrow" not in final_plan(duplicates.linked_session_groups(spark, odd_export))
+
+
+def test_a_scratch_folder_goes_when_its_block_ends(spark):
+    with scratch.Scratch(spark, "test") as folder:
+        assert folder.keep(spark.range(3)).count() == 3
+    assert not folder.exists()
