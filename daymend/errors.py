@@ -23,6 +23,10 @@ class ConcurrentWrite(DaymendError):
     """Another writer changed a table or journal that allows only one."""
 
 
+class BatchOutOfOrder(DaymendError):
+    """A batch of a series comes after a later one, or reuses the number of another."""
+
+
 class DaysError(DaymendError):
     """A problem with particular days, which are listed in ``days``."""
 

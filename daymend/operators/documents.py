@@ -56,7 +56,7 @@ def update_documents(
     """The target after its documents have taken their rows in order. Nothing is created.
 
     A supplied null overwrites; a field that is not supplied keeps its value. Structs merge
-    member by member and arrays are replaced whole. Every column of the batch counts as supplied
+    member by member, maps entry by entry, and arrays are replaced whole. Every column counts as supplied
     unless ``fields`` names an array column that lists what each row supplies: ``billing`` for a
     whole field, ``billing.city`` for one member, ``billing.`` for an object with no members.
     ``count_as`` names an extra column with the number of rows that each document took.
@@ -102,18 +102,7 @@ def _merge(
     target = widening_union(target, documents.limit(0))
     writes = FieldWrites(target.schema, documents.drop(key).schema, fields)
 
-    boxes = writes.boxes()
-    last = (F.max_by(box, F.when(F.isnotnull(box), column(seq))).alias(box) for box in boxes)
-    reduced = (
-        _keyed(batch, key)
-        .withColumns(boxes)
-        .groupBy(column(key))
-        .agg(
-            F.struct(*last).alias("_last"),
-            F.min_by(F.struct(*boxes), column(seq)).alias("_first"),
-            F.count("*").alias("_rows"),
-        )
-    )
+    reduced = writes.reduced(_keyed(batch, key), key, column(seq))
     written = F.when(F.col("_stored"), F.col("_last")).otherwise(F.col("_first")) if create else F.col("_last")
     counted = [F.coalesce("_rows", F.lit(0)).alias(count_as)] if count_as else []
     return (

@@ -3,11 +3,14 @@
 A write is kept in a box, a struct that is null in the rows that do not make it. So writing null
 differs from not writing, and a field's last write is its last box that is not null. Fields that
 every row writes whole share one box. Any other field or struct member has a box of its own.
+
+A map is merged entry by entry, so its box holds the entries to lay over the stored ones, and says
+whether to start ``afresh`` because the map was set to null on the way.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
 from daymend.functions.columns import any_of, column, quoted
 from daymend.functions.fields import Path, walk_fields
@@ -29,18 +32,36 @@ class FieldWrites:
         self._whole = [field.name for field in written if self._is_written_whole(field)]
         self._partial = dict(walk_fields(StructType([field for field in written if field.name not in self._whole])))
         self._box_names = {path: f"_box_{position}" for position, path in enumerate(self._partial)}
-
-    def boxes(self) -> dict[str, Column]:
-        """Each box by name, as a column of the batch."""
-        own = {self._box_names[path]: self._box(path, field) for path, field in self._partial.items()}
-        return own | {_SHARED_BOX: F.struct(F.lit(True).alias("_present"), *map(quoted, self._whole))}
+        maps = (path for path, field in self._partial.items() if isinstance(field.dataType, MapType))
+        self._map_boxes = [self._box_names[path] for path in maps]
+
+    def reduced(self, batch: DataFrame, key: str, seq: Column) -> DataFrame:
+        """One row per key: the boxes of its ``_first`` row, those that all its ``_rows`` come to as ``_last``."""
+        boxes = self._boxes()
+        boxed = batch.withColumns(boxes)
+        last = (F.max_by(box, F.when(F.isnotnull(box), seq)).alias(box) for box in boxes)
+        cleared = (F.max(F.when(F.col(box)["afresh"], seq)).alias(f"{box}_cleared") for box in self._map_boxes)
+        reduced = boxed.groupBy(column(key)).agg(
+            F.struct(*last).alias("_last"),
+            F.min_by(F.struct(*boxes), seq).alias("_first"),
+            F.count("*").alias("_rows"),
+            *cleared,
+        )
+        for box in self._map_boxes:
+            reduced = _with_pooled_entries(reduced, boxed, key, seq, box)
+        return reduced
 
     def applied(self, boxes: str) -> list[Column]:
         """A document's fields after the writes in the struct column ``boxes``, which may be null."""
         return [self._value(boxes, (field.name,), field).alias(field.name) for field in self._stored]
 
+    def _boxes(self) -> dict[str, Column]:
+        own = {self._box_names[path]: self._box(path, field) for path, field in self._partial.items()}
+        return own | {_SHARED_BOX: F.struct(F.lit(True).alias("_present"), *map(quoted, self._whole))}
+
     def _is_written_whole(self, field: StructField) -> bool:
-        return self._supplied is None and self._carried[(field.name,)] == field.dataType.simpleString()
+        has_map = any(isinstance(inner.dataType, MapType) for _, inner in walk_fields(StructType([field])))
+        return not has_map and self._supplied is None and self._carried[(field.name,)] == field.dataType.simpleString()
 
     def _box(self, path: Path, field: StructField) -> Column:
         """A row's write at ``path``: a value, or for a struct whether it is there at all."""
@@ -54,7 +75,8 @@ class FieldWrites:
                 writes.append(F.exists(column(self._supplied), lambda name: name.startswith(".".join(path) + ".")))
         else:
             value = F.lit(None).cast(field.dataType)
-        return F.when(any_of(writes), F.struct((F.isnotnull(value) if is_struct else value).alias("value")))
+        afresh = [F.isnull(value).alias("afresh")] if isinstance(field.dataType, MapType) else []
+        return F.when(any_of(writes), F.struct((F.isnotnull(value) if is_struct else value).alias("value"), *afresh))
 
     def _is_supplied(self, path: Path) -> Column:
         if self._supplied is None:
@@ -69,11 +91,32 @@ class FieldWrites:
         if path not in self._box_names:
             return stored
         box = _value_at((boxes, self._box_names[path]))
+        if isinstance(field.dataType, MapType):
+            kept = F.map_filter(stored, lambda name, _: ~F.map_contains_key(box["value"], name))
+            merged = F.when(box["afresh"] | F.isnull(stored), box["value"]).otherwise(F.map_concat(kept, box["value"]))
+            return F.when(F.isnull(box), stored).otherwise(merged)
         if not isinstance(field.dataType, StructType):
             return F.when(F.isnull(box), stored).otherwise(box["value"])
         members = (self._value(boxes, (*path, member.name), member).alias(member.name) for member in field.dataType)
         return F.when(F.coalesce(box["value"], F.isnotnull(stored)), F.struct(*members))
 
 
+def _with_pooled_entries(reduced: DataFrame, boxed: DataFrame, key: str, seq: Column, box: str) -> DataFrame:
+    """Make a map's last box hold the last value of each name that was written since the map was last cleared."""
+    entries = (
+        boxed.select(column(key), seq.alias("_at"), F.explode(F.col(box)["value"]).alias("_name", "_value"))
+        .groupBy(column(key), "_name")
+        .agg(F.max_by("_value", "_at").alias("_value"), F.max("_at").alias("_at"))
+        .groupBy(column(key))
+        .agg(F.collect_list(F.struct("_name", "_value", "_at")).alias("_entries"))
+    )
+    cleared, last = F.col(f"{box}_cleared"), F.col("_last")[box]
+    current = F.filter("_entries", lambda entry: cleared.isNull() | (entry["_at"] > cleared))
+    pooled = F.coalesce(F.map_from_arrays(current["_name"], current["_value"]), last["value"])
+    merged = F.struct(F.when(~last["afresh"], pooled).alias("value"), cleared.isNotNull().alias("afresh"))
+    joined = reduced.join(entries, key, "left")
+    return joined.withColumn("_last", F.col("_last").withField(box, F.when(last.isNotNull(), merged))).drop("_entries")
+
+
 def _value_at(path: Path) -> Column:
     return F.expr(".".join(map(quoted, path)))

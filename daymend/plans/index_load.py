@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymend.errors import InvalidArgument
+from daymend.errors import BatchOutOfOrder, InvalidArgument
 from daymend.functions.columns import all_present, column
 from daymend.functions.counters import DEFAULT_LIMIT, passes
-from daymend.functions.hashing import readable_id
+from daymend.functions.hashing import readable_id, row_hash
 from daymend.operators.cleaning import filter_counters
 from daymend.operators.dedup import dedup_by_key
 from daymend.operators.documents import (
@@ -119,45 +119,56 @@ def load_batch_series(
     """Upsert ``batches`` one ``batch_no`` at a time, rising, each exactly once.
 
     Repeating an upsert would change the documents that it created. So the index records a batch
-    as done in the same step that makes it visible, and a restart goes on after the last one
-    recorded for ``series``. Documents get the ``last_batch_no`` that named them. Returns the
-    reports of the batches that this run loaded.
+    as done in the same step that makes it visible, and a restart skips those recorded for
+    ``series``. :class:`BatchOutOfOrder` is raised before any write for a new batch with a lower
+    number than a recorded one, and for other rows under a recorded number. Documents get the
+    ``last_batch_no`` that named them. Returns the reports of the batches that this run loaded.
     """
     index.require()
-    number = F.col("batch_no")
-    last_taken = index.last_step(series)
-    pending = batches if last_taken is None else batches.where(number.isNull() | (number > last_taken))
-    pending = materialize(with_document_id(pending, "id"), "batches", partition_by="batch_no")
+    number, batches = F.col("batch_no"), with_document_id(batches, "id")
+    # A seq that was made up while reading need not be the same in the next run.
+    content = F.sum(row_hash(field for field in batches.schema if field.name != "seq").cast("decimal(19,0)"))
+    digests = dict(batches.groupBy(number).agg(content.cast("string")).collect())
+    if None in digests:
+        raise InvalidArgument("every row of a series needs a batch_no")
+    taken = index.steps_taken(series)
+    passed = [batch_no for batch_no in digests if taken and batch_no <= max(taken)]
+    if wrong := sorted(no for no in passed if no not in taken or taken[no] not in (None, digests[no])):
+        raise BatchOutOfOrder(f"{series} has gone past batches {wrong} without these rows; load them as a new series")
+    pending = materialize(batches.where(~number.isin(passed)), "batches", partition_by="batch_no")
 
     sizes = pending.groupBy(number).agg(F.count("id"), F.count_if(F.col("id").isNull()))
     reports = {batch_no: LoadReport(*counts) for batch_no, *counts in sizes.orderBy(number).collect()}
-    if None in reports:
-        raise InvalidArgument("every row of a series needs a batch_no")
     if any(report.error_occurred for report in reports.values()):
         set_aside(pending.where(F.col("id").isNull()), rejects, F.concat(F.lit(f"{series}-"), number.cast("string")))
     for batch_no, report in reports.items():
         batch = pending.where(number == batch_no).withColumnRenamed("batch_no", "last_batch_no")
-        _upsert(index, batch, None, incremental, (series, batch_no))
+        _upsert(index, batch, None, incremental, Step(series, batch_no, digests[batch_no]))
         _logged(index, report)
     return reports
 
 
-def load_readings(
-    index: KeyedTable, readings: DataFrame, rejects: str, limit: int = DEFAULT_LIMIT
-) -> ReadingsReport:
-    """Store the passing readings as documents, one per device, time and session key.
+def reading_documents(readings: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The passing readings as documents, one per device, time and session key.
 
     Of the readings that share an id, the last to arrive replaces the others.
     """
+    usable = filter_counters(readings, limit=limit).where(all_present(READING_ID_PARTS))
+    winners = dedup_by_key(usable, READING_ID_PARTS, ["received_at"], keep_last=True)
+    return with_document_id(winners, readable_id(READING_ID_PARTS))
+
+
+def load_readings(
+    index: KeyedTable, readings: DataFrame, rejects: str, limit: int = DEFAULT_LIMIT
+) -> ReadingsReport:
+    """Store the :func:`reading_documents`, setting aside the passing readings without a full key."""
     keyed = all_present(READING_ID_PARTS)
-    passing = filter_counters(readings, limit=limit)
     read, removed, rejected = readings.agg(
         F.count("*"), F.count_if(~passes(limit)), F.count_if(passes(limit) & ~keyed)
     ).first()
     if rejected:
-        set_aside(passing.where(~keyed), rejects)
-    winners = dedup_by_key(passing.where(keyed), READING_ID_PARTS, ["received_at"], keep_last=True)
-    index.put(with_document_id(winners, readable_id(READING_ID_PARTS)))
+        set_aside(filter_counters(readings, limit=limit).where(~keyed), rejects)
+    index.put(reading_documents(readings, limit))
     report = ReadingsReport(read, removed, rejected, index.read().count())
     log.info("%s: %s", index.folder.location, report)
     return report

@@ -9,6 +9,7 @@ folder and counts only once the journal names it, so a stopped load leaves the t
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,16 @@ from daymend.session import empty_frame
 from daymend.sources.journal import Journal
 from daymend.sources.storage import Folder
 
-# A numbered load from a named source, such as one micro-batch of a stream.
-Step = tuple[str, int]
-
 _VERSION = "_version"
+_DELETED = "_deleted"
+
+
+class Step(NamedTuple):
+    """A numbered load from a named source, such as one micro-batch of a stream, and a digest of its rows."""
+
+    source: str
+    number: int
+    digest: str | None = None
 
 
 @dataclass(frozen=True)
@@ -35,10 +42,11 @@ class _State:
     snapshot: str | None = None
     changes: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    digests: dict[str, str | None] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table in a folder whose rows are inserted or replaced by key, by one writer at a time."""
+    """A table in a folder whose rows are inserted, replaced or deleted by key, by one writer at a time."""
 
     def __init__(
         self,
@@ -65,9 +73,14 @@ class KeyedTable:
         """The number of the last load from a source that has taken effect."""
         return self._state().progress.get(source)
 
+    def steps_taken(self, source: str) -> dict[int, str | None]:
+        """The number and digest of every load from a source that has taken effect."""
+        states = (_State(**entry) for entry in self.journal.entries())
+        return {state.progress[source]: state.digests.get(source) for state in states if source in state.progress}
+
     def has_taken(self, step: Step) -> bool:
         """Whether this load, or a later one from the same source, has taken effect."""
-        source, number = step
+        source, number, *_ = step
         last = self.last_step(source)
         return last is not None and number <= last
 
@@ -88,26 +101,27 @@ class KeyedTable:
         state = self._stored_state()
         stored = self._versions(state, [state.snapshot, *state.changes])
         if fields is not None:
-            needed = {*self.keys, *fields, _VERSION}
+            needed = {*self.keys, *fields, _VERSION, _DELETED}
             stored = stored.select(*(column(name) for name in stored.columns if name in needed))
         found = join_on(stored, wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest(found) if state.changes else found.drop(_VERSION)
+        return self._newest(found) if state.changes else found.drop(_VERSION, _DELETED)
 
     def publish(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows``, one per key, the whole table."""
         self._commit(self._with_snapshot(self._state(), rows), step)
 
-    def put(self, rows: DataFrame, step: Step | None = None) -> None:
+    def put(self, rows: DataFrame, step: Step | None = None, deleted: DataFrame | None = None) -> None:
         """Insert or wholly replace ``rows``, one per key. New columns are added to the table.
 
-        The rows and the ``step`` that brought them are recorded together, so a load that first
-        asks :meth:`has_taken` takes effect exactly once.
+        The other keys in ``deleted`` leave the table in the same change. The rows and the ``step`` that
+        brought them are recorded together, so a load that first asks :meth:`has_taken` takes effect
+        exactly once.
         """
         state = self._state()
         if state.snapshot is None:
             state = self._with_snapshot(state, rows)
         else:
-            state = self._with_changes(state, rows)
+            state = self._with_changes(state, rows, deleted)
         if len(state.changes) > self.max_change_sets:
             state = self._with_snapshot(state, self._current(state))
         self._commit(state, step)
@@ -135,30 +149,33 @@ class KeyedTable:
         return state
 
     def _current(self, state: _State) -> DataFrame:
-        snapshot = self._versions(state, [state.snapshot]).drop(_VERSION)
+        snapshot = self._versions(state, [state.snapshot]).drop(_VERSION, _DELETED)
         if not state.changes:
             return snapshot
         changes = self._versions(state, state.changes)
         untouched = join_on(snapshot, changes.select(*map(column, self.keys)), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changes) if len(state.changes) > 1 else changes.drop(_VERSION))
+        return untouched.unionByName(self._newest(changes) if len(state.changes) > 1 else _surviving(changes))
 
     def _versions(self, state: _State, names: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders. Those of a snapshot have a null version."""
-        schema = StructType.fromJson(state.schema).add(_VERSION, "long")
+        schema = StructType.fromJson(state.schema).add(_VERSION, "long").add(_DELETED, "boolean")
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         row = F.struct(*(column(name) for name in versions.columns if name != _VERSION))
         newest = F.max_by(row, F.coalesce(_VERSION, F.lit(-1)))
-        return versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*")
+        return _surviving(versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*"))
 
     def _with_snapshot(self, state: _State, rows: DataFrame) -> _State:
         name = self._write("snapshot", state, rows)
         return replace(state, schema=rows.schema.jsonValue(), snapshot=name, changes=[])
 
-    def _with_changes(self, state: _State, rows: DataFrame) -> _State:
-        widened = widening_union(empty_frame(self.spark, StructType.fromJson(state.schema)), rows)
-        name = self._write("changes", state, widened.withColumn(_VERSION, F.lit(state.version).cast("long")))
+    def _with_changes(self, state: _State, rows: DataFrame, deleted: DataFrame | None) -> _State:
+        changes = widened = widening_union(empty_frame(self.spark, StructType.fromJson(state.schema)), rows)
+        if deleted is not None:
+            marks = deleted.select(*map(column, self.keys), F.lit(True).alias(_DELETED))
+            changes = widened.unionByName(marks, allowMissingColumns=True)
+        name = self._write("changes", state, changes.withColumn(_VERSION, F.lit(state.version).cast("long")))
         return replace(state, schema=widened.schema.jsonValue(), changes=[*state.changes, name])
 
     def _write(self, kind: str, state: _State, rows: DataFrame) -> str:
@@ -167,6 +184,12 @@ class KeyedTable:
         return name
 
     def _commit(self, state: _State, step: Step | None) -> None:
-        progress = state.progress | dict([step] if step else [])
-        state = replace(state, version=state.version + 1, progress=progress)
+        if step:
+            source, number, digest = Step(*step)
+            state = replace(state, progress=state.progress | {source: number}, digests=state.digests | {source: digest})
+        state = replace(state, version=state.version + 1)
         self.journal.append(asdict(state), position=state.version)
+
+
+def _surviving(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col(_DELETED).isNull()).drop(_VERSION, _DELETED)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from daymend.errors import ConcurrentWrite, MissingTable, SchemaMismatch
+from daymend.errors import BatchOutOfOrder, ConcurrentWrite, MissingTable, SchemaMismatch
 from daymend.operators import documents
 from daymend.plans import index_load
 from daymend.plans.index_load import LoadReport, ReadingsReport
@@ -200,3 +200,31 @@ def test_a_journal_refuses_a_second_writer_for_one_place(spark, tmp_path):
     with pytest.raises(ConcurrentWrite):
         second.append({"by": "second"}, position=0)
     assert second.entries() == [{"by": "first"}]
+
+
+def test_maps_merge_entry_by_entry_and_a_null_clears_them(spark):
+    fields = "id string, m map<string,int>, s struct<m:map<string,int>>"
+    target = frame(spark, fields, [(key, {"x": 1}, {"m": {"x": 1}}) for key in "abcd"])
+    writes = {"a": [{"y": 2}, {"y": None, "z": 3}], "b": [{"y": 2}, None], "c": [{"y": 2}, None, {"z": 3}, {}]}
+    rows = [(key, entries) for key, maps in (writes | {"new": [{"y": 2}, {"z": 3}]}).items() for entries in maps]
+    batch = frame(spark, f"seq long, {fields}", [(seq, key, m, {"m": m}) for seq, (key, m) in enumerate(rows)])
+    expected = {"a": {"x": 1, "y": None, "z": 3}, "b": None, "c": {"z": 3}, "d": {"x": 1}, "new": {"y": 2}}
+    found = documents.upsert_documents(target, batch).collect()
+    assert {row.id: row.m for row in found} == {row.id: row.s.m for row in found} == expected
+
+
+def test_a_series_refuses_a_late_batch_and_a_reused_number(spark, tmp_path):
+    index = KeyedTable(spark, str(tmp_path / "index"))
+    index.publish(frame(spark, TARGET, STORED))
+
+    def load(*rows):
+        batches = frame(spark, "batch_no int, seq long, id string, status string", rows)
+        return list(index_load.load_batch_series(index, batches, str(tmp_path / "rejects")))
+
+    first, third = (1, 1, "1", "one"), (3, 3, "1", "three")
+    assert load(first, third) == [1, 3]
+    for late in ((2, 2, "2", "two"), (1, 1, "2", "another export")):
+        with pytest.raises(BatchOutOfOrder):
+            load(late, (4, 4, "2", "four"))
+    assert load(first, third) == []
+    assert bag(index.read().select("id", "status")) == bag([("1", "three"), ("2", "B")])
