@@ -1,50 +1,45 @@
 """Delivering bulk actions from the executors through a sender that the caller supplies."""
 
+import logging
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from types import EllipsisType
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from daymend.errors import InvalidArgument
 from daymend.operators.actions import action_body, action_header
+from daymend.operators.id_groups import in_id_groups
 from daymend.operators.outcomes import TOO_MANY_REQUESTS
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTCOMES = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("op", StringType()),
-        StructField("id", StringType()),
-        StructField("attempts", IntegerType()),
-        StructField("ok", BooleanType()),
-        StructField("http_status", IntegerType()),
-        StructField("error_type", StringType()),
-    ]
+OUTCOMES = (
+    "seq long, op string, id string, attempts int, ok boolean, http_status int, error_type string, "
+    "error_reason string, echoed_id string, overwrote_newer boolean"
 )
 
+# The error type that a sender gives each action of a request that was turned away as a whole.
+REQUEST_REFUSED = "request_refused"
+
 
 class Reply(NamedTuple):
-    """The answer to one action."""
+    """The answer to one action. Unless ``echoed_id`` is given, the answer named the id that was sent."""
 
     ok: bool
     http_status: int | None
     error_type: str | None
+    error_reason: str | None = None
+    echoed_id: str | None | EllipsisType = ...
 
 
 # A sender takes one request and returns a reply for each of its actions, in order. An action
@@ -63,6 +58,8 @@ class DeliveryPolicy:
     first_backoff_s: float = 2.0
     # The number of tasks that send at once, to spare the cluster; by default Spark decides.
     parallelism: int | None = None
+    # A task fails, and with it in the end the job, once so many requests in a row have broken.
+    max_broken_requests: int = 5
 
 
 def deliver_actions(
@@ -73,23 +70,27 @@ def deliver_actions(
     Reading them sends nothing, and an ``outcomes_path`` that exists is refused before anything
     is sent. A lost task sends its actions again, so delivery is at least once.
 
-    The actions of one id must go out in ``seq`` order and therefore pass through one task,
-    which holds one request at a time. Where an id may be very frequent, reduce the batch to the
-    rows that matter first, as the loads in :mod:`daymend.plans.cluster_load` do.
+    The actions of one id go out in ``seq`` order and therefore pass through one task, which holds
+    one request at a time; a frequent id gets a task to itself. A throttled action is tried again
+    after the others of its request. If it then succeeds over a later action of its id, the stored
+    document may be stale, and its outcome says ``overwrote_newer``.
     """
     if policy.max_actions < 1 or policy.max_retries < 0:
         raise InvalidArgument(f"cannot deliver with {policy}")
-    arrow_schema = to_arrow_schema(OUTCOMES)
+    schema = StructType.fromDDL(OUTCOMES)
+    arrow_schema = to_arrow_schema(schema)
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = (action for batch in batches for action in batch.to_pylist())
+        send = _GuardedSender(sender, policy.max_broken_requests)
         for request in _requests(pending, policy):
-            yield pa.RecordBatch.from_pylist(_send_with_retries(request, sender, policy), arrow_schema)
+            yield pa.RecordBatch.from_pylist(_send_with_retries(request, send, policy), arrow_schema)
 
     lines = actions.withColumns({"header": action_header(), "body": action_body()}).drop("document")
-    by_id = lines.repartition(policy.parallelism, "id") if policy.parallelism else lines.repartition("id")
-    by_id.sortWithinPartitions("seq").mapInArrow(send_partition, OUTCOMES).write.parquet(outcomes_path)
-    return actions.sparkSession.read.schema(OUTCOMES).parquet(outcomes_path)
+    by_id = in_id_groups(lines, F.octet_length("header") + F.octet_length("body"))
+    tasks = by_id.coalesce(policy.parallelism) if policy.parallelism else by_id
+    tasks.mapInArrow(send_partition, schema).write.parquet(outcomes_path)
+    return actions.sparkSession.read.schema(schema).parquet(outcomes_path)
 
 
 def _requests(actions: Iterator[Action], policy: DeliveryPolicy) -> Iterator[list[Action]]:
@@ -105,16 +106,20 @@ def _requests(actions: Iterator[Action], policy: DeliveryPolicy) -> Iterator[lis
         yield request
 
 
-def _send_with_retries(request: list[Action], sender: Sender, policy: DeliveryPolicy) -> list[dict]:
-    outcomes = []
+def _send_with_retries(request: list[Action], send: Sender, policy: DeliveryPolicy) -> list[dict]:
+    outcomes, newest_applied = [], {}
     for attempt in range(1, policy.max_retries + 2):
         throttled = []
-        for action, reply in zip(request, _send(request, attempt, sender)):
+        for action, reply in zip(request, send([{**action, "attempt": attempt} for action in request])):
             if not reply.ok and reply.http_status == TOO_MANY_REQUESTS and attempt <= policy.max_retries:
                 throttled.append(action)
-            else:
-                sent = {"seq": action["seq"], "op": action["op"], "id": action["id"]}
-                outcomes.append({**sent, "attempts": attempt, **reply._asdict()})
+                continue
+            seq, key = action["seq"], action["id"]
+            if reply.ok:
+                newest_applied[key] = max(seq, newest_applied.get(key, seq))
+            outcome = reply._replace(echoed_id=key) if reply.echoed_id is ... else reply
+            sent = {"seq": seq, "op": action["op"], "id": key, "attempts": attempt}
+            outcomes.append(sent | outcome._asdict() | {"overwrote_newer": reply.ok and newest_applied[key] > seq})
         if not throttled:
             break
         request = throttled
@@ -122,12 +127,28 @@ def _send_with_retries(request: list[Action], sender: Sender, policy: DeliveryPo
     return outcomes
 
 
-def _send(request: list[Action], attempt: int, sender: Sender) -> list[Reply]:
-    """A request that breaks fails its own actions, under the error's name, and no others."""
-    try:
-        replies = [Reply(*reply) for reply in sender([{**action, "attempt": attempt} for action in request])]
-    except Exception as error:
-        return [Reply(False, None, type(error).__name__)] * len(request)
-    if len(replies) != len(request):
-        return [Reply(False, None, "reply_count_mismatch")] * len(request)
-    return replies
+class _GuardedSender:
+    """A request that breaks fails its own actions and no others, unless too many do so in a row."""
+
+    def __init__(self, sender: Sender, max_broken: int):
+        self._sender, self._max_broken, self._broken = sender, max_broken, 0
+
+    def __call__(self, request: Sequence[Action]) -> list[Reply]:
+        try:
+            replies = [Reply(*reply) for reply in self._sender(request)]
+        except Exception as error:
+            return self._broke(request, Reply(False, None, type(error).__name__, str(error)))
+        if len(replies) != len(request):
+            return self._broke(request, Reply(False, None, "reply_count_mismatch", f"{len(replies)} replies"))
+        if replies[0].error_type == REQUEST_REFUSED and replies[0].http_status != TOO_MANY_REQUESTS:
+            return self._broke(request, replies[0])
+        self._broken = 0
+        return replies
+
+    def _broke(self, request: Sequence[Action], reply: Reply) -> list[Reply]:
+        self._broken += 1
+        cause = f"{reply.error_type}: {reply.error_reason}"
+        logging.getLogger("daymend").warning("a request of %d actions broke, %s", len(request), cause)
+        if self._broken >= self._max_broken:
+            raise ConnectionError(f"{self._broken} requests in a row broke, the last with {cause}")
+        return [reply] * len(request)

@@ -33,8 +33,9 @@ def write_bulk_actions(
         write_bulk_files(actions, path)
         return None
     outcomes = deliver_actions(actions, sender, path, policy)
-    succeeded, failed = outcomes.agg(F.count_if("ok"), F.count_if(~F.col("ok"))).first()
-    log.log(logging.WARNING if failed else logging.INFO, "%d actions succeeded, %d failed", succeeded, failed)
+    counts = outcomes.agg(F.count_if("ok"), F.count_if(~F.col("ok")), F.count_if("overwrote_newer")).first()
+    level = logging.WARNING if any(counts[1:]) else logging.INFO
+    log.log(level, "%d actions succeeded, %d failed; %d retries overwrote a newer document", *counts)
     return outcomes
 
 

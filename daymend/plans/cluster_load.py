@@ -1,77 +1,150 @@
-"""Loading a batch of documents into a running search cluster.
+"""Loading a batch of documents into a running search cluster, or through any other sender.
 
-Sending every row of an id in turn would pass a frequent id through one task, only for each row
-to overwrite the one before. So these loads send just the row that decides the stored document.
-Their reports still count batch rows, each sharing the fate of its id. The rows of a batch all
-have the same fields, so nothing is lost; but the entries of a map column are not pooled.
+Every row with an id is sent and gets an outcome, with the reply's reason if it failed. All rows of
+an id pass through one task. Where an id is very frequent, ``collapse`` sends only its last row
+and reports the others as ``superseded``. Then an earlier row cannot stand in for a last one that
+is rejected, and the entries of a map column are not pooled.
 """
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymend.errors import MissingTable
-from daymend.functions.columns import sum_if
-from daymend.operators.actions import INDEX, UPDATE, retry_failed_as_updates, to_bulk_actions
-from daymend.operators.delivery import DeliveryPolicy, deliver_actions
+from daymend.operators.actions import INDEX, UPDATE, action_columns, retry_failed_as_updates, to_bulk_actions
+from daymend.operators.delivery import DeliveryPolicy, Sender, deliver_actions
 from daymend.operators.documents import latest_documents, with_document_id
-from daymend.operators.outcomes import IGNORED, INSERT, classify_outcomes
-from daymend.plans.index_load import LoadReport
-from daymend.sources.rejects import set_aside
-from daymend.sources.search_cluster import SearchCluster
+from daymend.operators.joins import join_on
+from daymend.operators.outcomes import APPLIED, FAILED, INSERT, ORPHAN, classify_outcomes
+from daymend.plans.index_load import LoadReport, reject_missing_ids
+
+log = logging.getLogger(__name__)
+
+INSERTED, SUPERSEDED = "inserted", "superseded"
+
+_OUTCOME = ("seq", "op", "id", "source_seq", "attempts", "outcome", "http_status", "error_type", "error_reason")
+
+
+class Cluster(Protocol):
+    """What a load needs from its destination, which :class:`SearchCluster` offers over HTTP."""
+
+    index: str
+    send: Sender
+
+    def index_exists(self) -> bool:
+        """Whether the destination has the index."""
+
+
+@dataclass(frozen=True)
+class ClusterReport(LoadReport):
+    """Counts of actions. ``failed`` includes orphans and the rows without an id.
+
+    ``stale`` actions succeeded on a retry, after a later action of their id had.
+    """
+
+    failed_inserts: int = 0
+    superseded: int = 0
+    stale: int = 0
+
+    @property
+    def error_occurred(self) -> bool:
+        """Whether any action failed or may have left an older document in place."""
+        return self.failed + self.stale > 0
 
 
 def replace_in_cluster(
-    cluster: SearchCluster,
+    cluster: Cluster,
     batch: DataFrame,
     outcomes_dir: str,
     retry_as_update: bool = False,
     policy: DeliveryPolicy = DeliveryPolicy(),
-) -> tuple[DataFrame, LoadReport]:
-    """Index each id's last row as its whole document, and return the final outcome per id.
+    collapse: bool = False,
+) -> tuple[DataFrame, ClusterReport]:
+    """Index each row as its id's whole document, and return each row's final outcome.
 
     With ``retry_as_update``, actions that failed are sent once more, as updates. Outcomes and
     the rows without an id are kept under ``outcomes_dir``.
     """
     batch = with_document_id(batch, "id")
-    actions = to_bulk_actions(latest_documents(batch), INDEX, cluster.index)
-    outcomes = deliver_actions(actions, cluster.send, f"{outcomes_dir}/index", policy)
+    actions = to_bulk_actions(latest_documents(batch) if collapse else batch, INDEX, cluster.index)
+    replies = deliver_actions(actions, cluster.send, f"{outcomes_dir}/index", policy)
     if retry_as_update:
-        retries = retry_failed_as_updates(actions, outcomes).select(*actions.columns)
+        retries = retry_failed_as_updates(actions, replies).select(*actions.columns)
         second = deliver_actions(retries, cluster.send, f"{outcomes_dir}/update", policy)
-        outcomes = outcomes.where("ok").unionByName(second)
-    return outcomes, _report(batch, outcomes, outcomes_dir)
+        applied = replies.where("ok").groupBy("id").agg(F.max("seq").alias("newest"))
+        late = F.col("overwrote_newer") | F.col("ok") & F.coalesce(F.col("seq") < F.col("newest"), F.lit(False))
+        second = join_on(second, applied, ["id"], "left").withColumn("overwrote_newer", late).drop("newest")
+        replies = replies.where("ok").unionByName(second)
+    outcome = F.when(F.col("ok"), APPLIED).otherwise(FAILED)
+    outcomes = replies.withColumns({"source_seq": F.col("seq"), "outcome": outcome})
+    return _finish(outcomes, batch, outcomes_dir, INDEX if collapse else None)
 
 
 def upsert_in_cluster(
-    cluster: SearchCluster,
+    cluster: Cluster,
     batch: DataFrame,
     outcomes_dir: str,
     doc_type: str | None = None,
     policy: DeliveryPolicy = DeliveryPolicy(),
-) -> tuple[DataFrame, LoadReport]:
-    """Update each id with its last row, then create the ids that were missing from their first.
+    collapse: bool = False,
+    annotate: Callable[[DataFrame], DataFrame] = lambda actions: actions,
+) -> tuple[DataFrame, ClusterReport]:
+    """Send each row as an update, then insert what was reported missing, and return both phases' outcomes.
 
-    Raises :class:`MissingTable` before anything is sent if the index does not exist. Returns
-    the final outcome per id. Outcomes and the rows without an id are kept under ``outcomes_dir``.
+    An update ends as :func:`classify_outcomes` says. Each ``insert`` is followed, under the same
+    ``seq``, by an index action with the first row of the echoed id, which is its ``source_seq``;
+    that ends as ``inserted`` or ``failed``. ``annotate`` may add columns to either phase's actions
+    for the sender to see, such as a routing key.
+
+    Raises :class:`MissingTable` before anything is sent if the index does not exist. Outcomes and
+    the rows without an id are kept under ``outcomes_dir``.
     """
     if not cluster.index_exists():
         raise MissingTable(f"the cluster has no index {cluster.index}")
     batch = with_document_id(batch, "id")
-    updates = to_bulk_actions(latest_documents(batch), UPDATE, cluster.index, doc_type)
-    updated = deliver_actions(updates, cluster.send, f"{outcomes_dir}/update", policy)
+    updates = to_bulk_actions(latest_documents(batch) if collapse else batch, UPDATE, cluster.index, doc_type)
+    replies = deliver_actions(annotate(updates), cluster.send, f"{outcomes_dir}/update", policy)
+    echoed = replies.withColumnsRenamed({"id": "sent_id"}).withColumnsRenamed({"echoed_id": "id"})
+    updated = classify_outcomes(echoed, batch).withColumns({"id": F.col("sent_id"), "source_seq": F.col("seq")})
 
-    classified = classify_outcomes(updated, batch)
-    missed = classified.where(F.col("outcome") == INSERT).select(F.col("insert_seq").alias("seq"))
-    inserts = to_bulk_actions(batch.join(missed, "seq", "left_semi"), INDEX, cluster.index, doc_type)
-    inserted = deliver_actions(inserts, cluster.send, f"{outcomes_dir}/index", policy)
+    misses = updated.where(F.col("outcome") == INSERT).select("seq", F.col("insert_seq").alias("source_seq"))
+    documents = to_bulk_actions(batch).select(F.col("seq").alias("source_seq"), "id", "document")
+    inserts = misses.join(documents, "source_seq").select("*", *action_columns(INDEX, cluster.index, doc_type))
+    inserted = (
+        deliver_actions(annotate(inserts), cluster.send, f"{outcomes_dir}/index", policy)
+        .join(misses, "seq")
+        # All inserts of an id carry the same row, so their order cannot matter.
+        .withColumns({"outcome": F.when(F.col("ok"), INSERTED).otherwise(FAILED), "overwrote_newer": F.lit(False)})
+    )
+    outcomes = updated.unionByName(inserted, allowMissingColumns=True)
+    return _finish(outcomes, batch, outcomes_dir, UPDATE if collapse else None)
 
-    outcomes = updated.join(inserted, "id", "left_anti").unionByName(inserted).select(*updated.columns)
-    ignored = classified.where(F.col("outcome") == IGNORED)
-    return outcomes, _report(batch, outcomes.join(ignored, "id", "left_anti"), outcomes_dir)
 
+def _finish(
+    outcomes: DataFrame, batch: DataFrame, outcomes_dir: str, unsent_op: str | None
+) -> tuple[DataFrame, ClusterReport]:
+    """Store the outcomes, with one for each row that was not sent if there are such, and count them."""
+    outcomes = outcomes.select(*_OUTCOME, "overwrote_newer")
+    if unsent_op:
+        unsent = batch.where(F.col("id").isNotNull()).join(outcomes, "seq", "left_anti").select("seq", "id")
+        fate = {"op": unsent_op, "attempts": 0, "outcome": SUPERSEDED, "overwrote_newer": False}
+        unsent = unsent.withColumns({"source_seq": F.col("seq")} | {name: F.lit(value) for name, value in fate.items()})
+        outcomes = outcomes.unionByName(unsent, allowMissingColumns=True)
+    outcomes.write.parquet(f"{outcomes_dir}/outcomes")
+    stored = batch.sparkSession.read.schema(outcomes.schema).parquet(f"{outcomes_dir}/outcomes")
 
-def _report(batch: DataFrame, outcomes: DataFrame, outcomes_dir: str) -> LoadReport:
-    set_aside(batch.where(F.col("id").isNull()), f"{outcomes_dir}/rejected")
-    rows = batch.groupBy("id").count().join(outcomes.select("id", "ok"), "id", "left")
-    failed = F.col("id").isNull() | ~F.col("ok")
-    return LoadReport(*rows.agg(sum_if(F.col("ok"), "count"), sum_if(failed, "count")).first())
+    outcome, rejected = F.col("outcome"), reject_missing_ids(batch, f"{outcomes_dir}/rejected").failed
+    counts = stored.agg(
+        F.count_if(outcome.isin(APPLIED, INSERTED)),
+        F.count_if(outcome.isin(FAILED, ORPHAN)) + rejected,
+        F.count_if((outcome == FAILED) & (F.col("op") == INDEX)),
+        F.count_if(outcome == SUPERSEDED),
+        F.count_if("overwrote_newer"),
+    )
+    report = ClusterReport(*counts.first())
+    log.log(logging.WARNING if report.error_occurred else logging.INFO, "%s", report)
+    return stored, report

@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymend.operators.actions import DOCUMENT_JSON, INDEX, UPDATE, action_body, action_header
+from daymend.operators.id_groups import MAX_GROUP_BYTES, in_id_groups
 from daymend.operators.ordered import BLOCK, number_rows
 
 
-def write_bulk_files(actions: DataFrame, location: str) -> None:
+def write_bulk_files(actions: DataFrame, location: str, max_bytes: int = MAX_GROUP_BYTES) -> None:
     """Write actions as UTF-8 files of two lines each, into a folder that must not exist yet.
 
     The files may be loaded in any order and in parallel, because all actions of an id lie in
-    one file, in ``seq`` order. That file's task sorts on disk, so a frequent id only slows it.
+    one file, in ``seq`` order. No file exceeds ``max_bytes``, 64 MiB by default, unless it holds a
+    single id: a frequent id has a task and a file to itself.
     """
-    (
-        actions.select("id", "seq", F.concat_ws("\n", action_header(), action_body()).alias("lines"))
-        .repartition("id")
-        .sortWithinPartitions("seq")
-        .select("lines")
-        .write.option("maxRecordsPerFile", 0)
-        .text(location)
-    )
+    lines = actions.select("id", "seq", F.concat_ws("\n", action_header(), action_body()).alias("lines"))
+    grouped = in_id_groups(lines, F.octet_length("lines") + 1, max_bytes)
+    grouped.select("lines").write.option("maxRecordsPerFile", 0).text(location)
 
 
 def read_bulk_files(spark: SparkSession, location: str, document: StructType, op: str = INDEX) -> DataFrame:

@@ -6,6 +6,7 @@ import ssl
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 
 from daymend.errors import InvalidArgument
 from daymend.operators.actions import DEFAULT_INDEX
-from daymend.operators.delivery import Action, Reply
+from daymend.operators.delivery import REQUEST_REFUSED, Action, Reply
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,12 +48,8 @@ class SearchCluster:
         try:
             items = json.loads(self._call("POST", "_bulk", lines.encode()))["items"]
         except HTTPError as error:
-            return [Reply(False, error.code, "request_refused")] * len(actions)
-        results = [result for item in items for result in item.values()]
-        return [
-            Reply(200 <= result["status"] < 300, result["status"], result.get("error", {}).get("type"))
-            for result in results
-        ]
+            return [Reply(False, error.code, REQUEST_REFUSED, error.reason or None)] * len(actions)
+        return [_reply(result) for item in items for result in item.values()]
 
     def _call(self, method: str, path: str, body: bytes | None = None) -> bytes:
         request = Request(f"{self.url.rstrip('/')}/{path}", body, method=method)
@@ -67,6 +64,12 @@ class SearchCluster:
             return response.read()
 
 
+def _reply(result: Mapping[str, Any]) -> Reply:
+    error, status = result.get("error", {}), result["status"]
+    causes = [cause["reason"] for cause in (error, error.get("caused_by", {})) if cause.get("reason")]
+    return Reply(200 <= status < 300, status, error.get("type"), ": ".join(causes) or None, result.get("_id", ...))
+
+
 def cluster_from_environment(environment: Mapping[str, str]) -> SearchCluster:
     """A cluster as described by these variables, of which only the first is required.
 

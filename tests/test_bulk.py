@@ -16,12 +16,12 @@ from daymend.errors import InvalidArgument, MissingTable
 from daymend.operators.actions import to_bulk_actions
 from daymend.operators.delivery import DeliveryPolicy, Reply, deliver_actions
 from daymend.plans import bulk, cluster_load
-from daymend.plans.index_load import LoadReport
+from daymend.plans.cluster_load import ClusterReport
 from daymend.queries.bulk import to_bulk_actions as batch_actions
 from daymend.schemas import BULK_RESPONSES, BULK_RESULTS, INVOICE_PATCHES
 from daymend.session import scoped_settings
 from daymend.sources import search_cluster
-from daymend.sources.bulk_files import read_bulk_files
+from daymend.sources.bulk_files import read_bulk_files, write_bulk_files
 from daymend.sources.exports import whole_batch
 from daymend.sources.search_cluster import SearchCluster, cluster_from_environment
 from tests.support import bag, frame
@@ -155,46 +155,105 @@ def scripted_cluster(record, answers, has_index=True):
                 ((op, target),) = header.items()
                 record([op, target, document])
                 status, error = answers.get((op, target["_id"]), (200, None))
-                items.append({op: {"status": status} | ({"error": {"type": error}} if error else {})})
+                details = {"type": error, "reason": "why", "caused_by": {"reason": target["_id"]}}
+                items.append({op: {"status": status} | ({"error": details} if error else {})})
             return json.dumps({"items": items}).encode()
 
     return Scripted("http://unused.invalid")
 
 
-def test_an_upsert_updates_with_the_last_row_and_inserts_the_first(spark, tmp_path):
+MISSING = "document_missing_exception"
+UPSERT_IDS = ["old", "old", "new", "new", "odd", "bad", None, "lost"]
+UPSERT_ANSWERS = {
+    ("update", "new"): (404, MISSING),
+    ("update", "odd"): (500, MISSING),
+    ("update", "bad"): (400, "mapping"),
+    ("update", "lost"): (404, MISSING),
+    ("index", "lost"): (400, "mapping"),
+}
+
+
+def test_an_upsert_sends_every_row_then_inserts_the_first_of_each_miss(spark, tmp_path):
     record, sent = recorder(tmp_path / "sent")
-    missing = "document_missing_exception"
-    answers = {
-        ("update", "new"): (404, missing),
-        ("update", "odd"): (500, missing),
-        ("update", "bad"): (400, "mapping"),
-    }
-    ids = ["old", "old", "new", "new", "odd", "bad", None]
-    batch = frame(spark, BATCH, [(seq, key, f"row {seq}") for seq, key in enumerate(ids)])
+    batch = frame(spark, BATCH, [(seq, key, f"row {seq}") for seq, key in enumerate(UPSERT_IDS)])
 
     with pytest.raises(MissingTable):
-        cluster_load.upsert_in_cluster(scripted_cluster(record, answers, False), batch, str(tmp_path / "never"))
+        cluster_load.upsert_in_cluster(scripted_cluster(record, UPSERT_ANSWERS, False), batch, str(tmp_path / "never"))
     outcomes, report = cluster_load.upsert_in_cluster(
-        scripted_cluster(record, answers), batch, str(tmp_path / "outcomes"), "invoice", NO_WAIT
+        scripted_cluster(record, UPSERT_ANSWERS), batch, str(tmp_path / "outcomes"), "invoice", NO_WAIT
     )
-    assert bag(outcomes.select("id", "op", "ok")) == bag(
-        [("old", "update", True), ("new", "index", True), ("odd", "update", False), ("bad", "update", False)]
+    assert bag(outcomes.select("seq", "op", "source_seq", "outcome", "error_reason")) == bag(
+        [
+            *[(0, "update", 0, "applied", None), (1, "update", 1, "applied", None)],
+            *[(2, "update", 2, "insert", "why: new"), (2, "index", 2, "inserted", None)],
+            *[(3, "update", 3, "insert", "why: new"), (3, "index", 2, "inserted", None)],
+            *[(4, "update", 4, "ignored", "why: odd"), (5, "update", 5, "failed", "why: bad")],
+            *[(7, "update", 7, "insert", "why: lost"), (7, "index", 7, "failed", "why: lost")],
+        ]
     )
-    assert report == LoadReport(succeeded=4, failed=2)
+    assert report == ClusterReport(succeeded=4, failed=3, failed_inserts=1)
     target = {"_index": "invoices", "_type": "invoice"}
-    last_row = {"doc": {"id": "old", "status": "row 1"}, "doc_as_upsert": False}
-    assert ["update", target | {"_id": "old"}, last_row] in sent()
-    assert sent()[4:] == [["index", target | {"_id": "new"}, {"id": "new", "status": "row 2"}]]
+    assert [body for _, to, body in sent() if to["_id"] == "old"] == [
+        {"doc": {"id": "old", "status": status}, "doc_as_upsert": False} for status in ("row 0", "row 1")
+    ]
+    assert [op for op, _, _ in sent()] == ["update"] * 7 + ["index"] * 3
+    assert sent().count(["index", target | {"_id": "new"}, {"id": "new", "status": "row 2"}]) == 2
+
 
+def test_a_collapsed_upsert_sends_the_last_row_and_reports_the_others(spark, tmp_path):
+    record, sent = recorder(tmp_path / "sent")
+    batch = frame(spark, BATCH, [(seq, key, f"row {seq}") for seq, key in enumerate(UPSERT_IDS[:4])])
+    cluster = scripted_cluster(record, UPSERT_ANSWERS)
+    outcomes, report = cluster_load.upsert_in_cluster(cluster, batch, str(tmp_path / "out"), collapse=True)
+    assert bag(outcomes.select("seq", "source_seq", "outcome")) == bag(
+        [(0, 0, "superseded"), (1, 1, "applied"), (2, 2, "superseded"), (3, 3, "insert"), (3, 2, "inserted")]
+    )
+    assert (report, len(sent())) == (ClusterReport(succeeded=2, failed=0, superseded=2), 3)
 
-@pytest.mark.parametrize("retry, report", [(False, LoadReport(1, 3)), (True, LoadReport(3, 1))])
-def test_a_replacement_may_retry_its_failures_as_updates(spark, tmp_path, retry, report):
+
+@pytest.mark.parametrize("retry, counts", [(False, (1, 3)), (True, (3, 1))])
+def test_a_replacement_may_retry_its_failures_as_updates(spark, tmp_path, retry, counts):
     record, _ = recorder(tmp_path / "sent")
     refusals = dict.fromkeys([("index", "b"), ("index", "c"), ("update", "c")], (409, "conflict"))
     batch = frame(spark, BATCH, [(seq, key, "x") for seq, key in enumerate("abbc")])
     cluster = scripted_cluster(record, refusals)
-    found = cluster_load.replace_in_cluster(cluster, batch, str(tmp_path / "out"), retry, NO_WAIT)
-    assert (found[0].count(), found[1]) == (3, report)
+    outcomes, report = cluster_load.replace_in_cluster(cluster, batch, str(tmp_path / "out"), retry, NO_WAIT)
+    assert (outcomes.count(), report.succeeded, report.failed) == (4, *counts)
+
+
+def test_a_retry_that_lands_on_a_newer_document_is_flagged(spark, tmp_path):
+    def sender(request):
+        throttled = [action["seq"] in (1, 4) and action["attempt"] == 1 for action in request]
+        return [(False, 429, "busy") if wait else (True, 200, None) for wait in throttled]
+
+    actions = to_bulk_actions(frame(spark, BATCH, [(1, "a", "old"), (2, "a", "new"), (3, "b", "old"), (4, "b", "new")]))
+    outcomes = deliver_actions(actions, sender, str(tmp_path / "outcomes"), NO_WAIT)
+    assert bag(outcomes.select("seq", "overwrote_newer")) == bag([(1, True), (2, False), (3, False), (4, False)])
+
+
+def test_a_dead_sender_ends_the_job_early_with_its_message(spark, tmp_path):
+    record, sent = recorder(tmp_path / "sent")
+
+    def sender(request):
+        record(len(request))
+        raise OSError("no route to the cluster")
+
+    actions = to_bulk_actions(frame(spark, BATCH, [(seq, "same", "x") for seq in range(100)]))
+    with pytest.raises(Exception, match="3 requests in a row broke, the last with OSError: no route to the cluster"):
+        deliver_actions(actions, sender, str(tmp_path / "out"), DeliveryPolicy(max_actions=1, max_broken_requests=3))
+    # The session tries a task twice.
+    assert len(sent()) == 6
+
+
+def test_a_hot_id_has_a_file_to_itself_and_the_other_files_are_bounded(spark, tmp_path):
+    rows = [(seq, "hot" if seq % 3 == 0 else f"id{seq % 700}", "x" * 20) for seq in range(3000)]
+    write_bulk_files(to_bulk_actions(frame(spark, BATCH, rows)), str(tmp_path / "files"), max_bytes=12_000)
+    files = {path: path.read_text().splitlines() for path in (tmp_path / "files").glob("*.txt")}
+    ids = {path: [json.loads(header)["index"]["_id"] for header in lines[::2]] for path, lines in files.items()}
+    (hot,) = (path for path in files if "hot" in ids[path])
+    assert ids[hot] == ["hot"] * 1000
+    assert max(path.stat().st_size for path in files if path != hot) <= 12_000
+    assert sum(map(len, ids.values())) == 3000 and sum(len(set(held)) for held in ids.values()) == 701
 
 
 def test_a_request_carries_credentials_and_a_refusal_becomes_replies(monkeypatch):
