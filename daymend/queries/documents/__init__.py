@@ -1,12 +1,13 @@
 """Loading the invoice batch into the invoice index, and reports on what that would change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daymend.audits import batches, duplicates
 from daymend.functions.hashing import hashed_id
 from daymend.operators import documents
 from daymend.operators.actions import DEFAULT_INDEX
-from daymend.plans import index_load
+from daymend.plans import index_load, index_sync
 from daymend.queries.workspace import Workspace
 from daymend.sources.exports import read_export, whole_batch
 from daymend.sources.keyed import KeyedTable
@@ -78,6 +79,15 @@ def readings_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return index.read()
 
 
+def upsert_attribute_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's attributes, sorted by name, after all readings were upserted month by month."""
+    with Workspace(spark, data_dir) as space:
+        index = KeyedTable(spark, space.path("subscribers"))
+        index_sync.load_subscriber_attributes(index, space.export("readings"), space.path("rejects"))
+        entries = F.sort_array(F.map_entries("attrs")).cast("array<struct<name: string, value: string>>")
+        return index.read().select("subscriber_id", entries.alias("attrs"))
+
+
 def batch_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load run, whether its ids are present, unique and known."""
     return batches.audit_ids(read_export(spark, data_dir, "invoice_batch"), _index(spark, data_dir))
