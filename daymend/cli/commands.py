@@ -14,7 +14,6 @@ from daymend.sources.partitioned import CatalogTable, ParquetFolder, Partitioned
 SUCCESS, FAILURE, MALFORMED = 0, 1, 2
 
 ALL_DAYS = "all"
-SHOWN_ROWS = 1000
 
 Argument = tuple[str, dict[str, Any]]
 Run = Callable[[SparkSession, Namespace], int]
@@ -63,6 +62,7 @@ def days_argument(default: str | None = None) -> Argument:
 
 
 LIVE = (table_argument("--live"), argument("--day-column", default=DAY, help="the partition column of a live folder"))
+OUT = argument("--out", help="a new folder for the report, which is otherwise printed")
 
 
 def live_table(spark: SparkSession, args: Namespace) -> PartitionedTable:
@@ -84,7 +84,10 @@ def chosen_days(args: Namespace, table: PartitionedTable) -> list[str]:
     return table.days() if args.days == ALL_DAYS else checked_days(args.days)
 
 
-def show(report: DataFrame) -> int:
-    """Print a report in the order of its first column, and return success."""
-    report.orderBy(report[0]).show(SHOWN_ROWS, truncate=False)
+def show(report: DataFrame, args: Namespace, max_rows: int | None = None) -> int:
+    """Store a report where ``--out`` says, or else print it in the order of its first column."""
+    if args.out is not None:
+        report.write.parquet(args.out)
+    else:
+        report.orderBy(report[0]).show(max_rows or report.count(), truncate=False)
     return SUCCESS

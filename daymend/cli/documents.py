@@ -1,20 +1,30 @@
 """Commands that load documents into a stored index, into bulk files or into a search cluster."""
 
-import logging
 import os
 from argparse import BooleanOptionalAction, Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymend.cli.commands import FAILURE, SUCCESS, argument, command, switch
+from daymend.cli.commands import (
+    FAILURE,
+    LIVE,
+    OUT,
+    SUCCESS,
+    argument,
+    chosen_days,
+    command,
+    days_argument,
+    live_table,
+    show,
+    switch,
+)
 from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
-from daymend.plans import bulk, cluster_load, index_load
+from daymend.plans import bulk, cluster_load, index_load, index_sync
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.search_cluster import cluster_from_environment
 
-log = logging.getLogger(__name__)
-
 _LOADS = {
     "replace": index_load.load_by_replacement,
     "upsert": index_load.load_by_upsert,
@@ -74,6 +84,7 @@ def export_bulk(spark: SparkSession, args: Namespace) -> int:
     _BATCH,
     argument("outcomes", help="a new folder for the cluster's answers"),
     switch("--retry-as-update", "send the failures of a replacement once more, as updates"),
+    switch("--collapse", "send only the last row of each id"),
     argument("--doc-type", help="the document type of an upsert, for clusters that still have types"),
 )
 def load_cluster(spark: SparkSession, args: Namespace) -> int:
@@ -81,13 +92,29 @@ def load_cluster(spark: SparkSession, args: Namespace) -> int:
     cluster = cluster_from_environment({**spark.sparkContext.environment, **os.environ})
     batch = _batch(spark, args).drop("batch_no")
     if args.mode == "upsert":
-        _, report = cluster_load.upsert_in_cluster(cluster, batch, args.outcomes, args.doc_type)
+        load = partial(cluster_load.upsert_in_cluster, doc_type=args.doc_type)
     else:
-        _, report = cluster_load.replace_in_cluster(cluster, batch, args.outcomes, args.retry_as_update)
-    log.info("%d actions succeeded, %d failed", report.succeeded, report.failed)
+        load = partial(cluster_load.replace_in_cluster, retry_as_update=args.retry_as_update)
+    _, report = load(cluster, batch, args.outcomes, collapse=args.collapse)
     return _status(report)
 
 
+@command(*LIVE, _ROOT, argument("--index", default="readings"), days_argument(), OUT)
+def sync_index(spark: SparkSession, args: Namespace) -> int:
+    """Bring a stored index of readings up to date after the given days were swapped."""
+    live = live_table(spark, args)
+    changes = index_sync.sync_after_swap(_index(spark, args), live, chosen_days(args, live))
+    return show(changes if args.out else changes.groupBy("change_kind").count(), args)
+
+
+@command(*LIVE, _ROOT, argument("--index", default="subscribers"), days_argument())
+def load_attributes(spark: SparkSession, args: Namespace) -> int:
+    """Upsert the vendor attributes of readings into their subscribers' documents."""
+    live, index = live_table(spark, args), _index(spark, args)
+    rejects = index.folder.path("_rejects/attributes")
+    return _status(*index_sync.load_subscriber_attributes(index, live.read(chosen_days(args, live)), rejects).values())
+
+
 def _index(spark: SparkSession, args: Namespace) -> KeyedTable:
     return KeyedTable(spark, f"{args.root}/{args.index}")
 
@@ -102,4 +129,4 @@ def _status(*reports: index_load.LoadReport) -> int:
     return FAILURE if any(report.error_occurred for report in reports) else SUCCESS
 
 
-COMMANDS = (load_index, load_series, compact_index, export_bulk, load_cluster)
+COMMANDS = (load_index, load_series, compact_index, export_bulk, load_cluster, sync_index, load_attributes)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymend.cli.commands import (
+    ALL_DAYS,
     FAILURE,
     LIVE,
+    OUT,
     SUCCESS,
     argument,
     chosen_days,
@@ -23,7 +25,7 @@ from daymend.cli.commands import (
 from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT, parse_limit
 from daymend.operators import partitions
-from daymend.plans import maintenance, publish
+from daymend.plans import housekeeping, maintenance, publish
 from daymend.plans.dedup import dedup_partitions
 from daymend.plans.repair import DEFAULT_DAY, repair_partitions, repair_resumably, run_repair_requests
 from daymend.plans.swap import ROLLED_BACK, swap_partitions
@@ -44,6 +46,7 @@ _KEYS = argument("--keys", type=_names, help="comma-separated columns that ident
 
 @command(
     *LIVE,
+    OUT,
     _STAGED,
     days_argument(DEFAULT_DAY),
     _LIMIT,
@@ -55,12 +58,14 @@ def repair(spark: SparkSession, args: Namespace) -> int:
     live = live_table(spark, args)
     staged, days = table_like(live, args.staged), chosen_days(args, live)
     if args.journal:
-        return show(repair_resumably(live, staged, days, Journal(spark, args.journal), args.counters, args.limit))
-    return show(repair_partitions(live, staged, days, args.counters, args.limit))
+        journal = Journal(spark, args.journal)
+        return show(repair_resumably(live, staged, days, journal, args.counters, args.limit), args)
+    return show(repair_partitions(live, staged, days, args.counters, args.limit), args)
 
 
 @command(
     *LIVE,
+    OUT,
     _STAGED,
     argument("--quarantine", required=True, help="a folder for the removed rows"),
     days_argument(DEFAULT_DAY),
@@ -71,11 +76,12 @@ def repair_with_quarantine(spark: SparkSession, args: Namespace) -> int:
     live = live_table(spark, args)
     quarantine = ParquetFolder(spark, args.quarantine, maintenance.quarantine_schema(live.schema), live.day_column)
     staged, days = table_like(live, args.staged), chosen_days(args, live)
-    return show(maintenance.repair_with_quarantine(live, staged, quarantine, days, args.limit))
+    return show(maintenance.repair_with_quarantine(live, staged, quarantine, days, args.limit), args)
 
 
 @command(
     *LIVE,
+    OUT,
     _STAGED,
     argument("--reviews", required=True, help="Parquet with review_id, is_corrupt and the judged readings"),
     days_argument(DEFAULT_DAY),
@@ -85,18 +91,19 @@ def repair_with_reviews(spark: SparkSession, args: Namespace) -> int:
     """Repair days into staging, but keep the rows that an operator has judged genuine."""
     live, reviews = live_table(spark, args), spark.read.parquet(args.reviews)
     staged, days = table_like(live, args.staged), chosen_days(args, live)
-    return show(maintenance.repair_with_reviews(live, staged, reviews, days, args.limit))
+    return show(maintenance.repair_with_reviews(live, staged, reviews, days, args.limit), args)
 
 
-@command(*LIVE, _STAGED, argument("requests", help="Parquet with request_id, day_arg and limit_arg"), _COUNTERS)
+@command(*LIVE, OUT, _STAGED, argument("requests", help="Parquet with request_id, day_arg and limit_arg"), _COUNTERS)
 def repair_requests(spark: SparkSession, args: Namespace) -> int:
     """Work through a table of repair requests, each with its own day and limit."""
     live, requests = live_table(spark, args), spark.read.parquet(args.requests)
-    return show(run_repair_requests(requests, live, table_like(live, args.staged), args.counters))
+    return show(run_repair_requests(requests, live, table_like(live, args.staged), args.counters), args)
 
 
 @command(
     *LIVE,
+    OUT,
     _STAGED,
     days_argument(),
     _KEYS,
@@ -106,11 +113,13 @@ def dedup(spark: SparkSession, args: Namespace) -> int:
     """Write a clone of each live day with its repeated rows kept once."""
     live = live_table(spark, args)
     probe = column(args.probe[0]) == args.probe[1] if args.probe else None
-    return show(dedup_partitions(live, table_like(live, args.staged), chosen_days(args, live), args.keys, probe=probe))
+    staged, days = table_like(live, args.staged), chosen_days(args, live)
+    return show(dedup_partitions(live, staged, days, args.keys, probe=probe), args)
 
 
 @command(
     *LIVE,
+    OUT,
     _STAGED,
     _BACKUP,
     days_argument(DEFAULT_DAY),
@@ -122,23 +131,23 @@ def swap(spark: SparkSession, args: Namespace) -> int:
     """Back up live days and replace them with their staged copies."""
     live = live_table(spark, args)
     places, days = (live, table_like(live, args.staged), table_like(live, args.backup)), chosen_days(args, live)
-    return _show_swap(swap_partitions(*places, days, args.allow_empty, args.resume, args.days_per_step))
+    return _show_swap(swap_partitions(*places, days, args.allow_empty, args.resume, args.days_per_step), args)
 
 
-@command(*LIVE, _STAGED, _BACKUP, days_argument(DEFAULT_DAY), _LIMIT, _COUNTERS)
+@command(*LIVE, OUT, _STAGED, _BACKUP, days_argument(DEFAULT_DAY), _LIMIT, _COUNTERS)
 def repair_and_swap(spark: SparkSession, args: Namespace) -> int:
     """Repair days and, if that succeeds, swap them."""
     live = live_table(spark, args)
     places = live, table_like(live, args.staged), table_like(live, args.backup)
-    return _show_swap(publish.repair_and_swap(*places, chosen_days(args, live), args.counters, args.limit))
+    return _show_swap(publish.repair_and_swap(*places, chosen_days(args, live), args.counters, args.limit), args)
 
 
-@command(*LIVE, _STAGED, _BACKUP, days_argument(), _KEYS)
+@command(*LIVE, OUT, _STAGED, _BACKUP, days_argument(), _KEYS)
 def dedup_and_swap(spark: SparkSession, args: Namespace) -> int:
     """Remove the duplicates of days and, if that succeeds, swap them."""
     live = live_table(spark, args)
     places = live, table_like(live, args.staged), table_like(live, args.backup)
-    return _show_swap(publish.dedup_and_swap(*places, chosen_days(args, live), args.keys))
+    return _show_swap(publish.dedup_and_swap(*places, chosen_days(args, live), args.keys), args)
 
 
 @command(*LIVE, _STAGED, days_argument())
@@ -149,18 +158,22 @@ def publish_new_days(spark: SparkSession, args: Namespace) -> int:
     return _list_days("published", publish.publish_new_days(live, staged, chosen_days(args, staged)))
 
 
-@command(*LIVE, _STAGED, argument("first_day"), argument("last_day"))
+@command(*LIVE, OUT, _STAGED, argument("first_day"), argument("last_day"))
 def refile(spark: SparkSession, args: Namespace) -> int:
     """Stage all readings under the day of their own time, if that lies in the given span."""
     live = live_table(spark, args)
-    return show(maintenance.refile_readings(live, table_like(live, args.staged), args.first_day, args.last_day))
+    return show(maintenance.refile_readings(live, table_like(live, args.staged), args.first_day, args.last_day), args)
 
 
-@command(*LIVE, argument("export", help="Parquet with the live table's columns"))
+@command(*LIVE, OUT, argument("export", help="Parquet with the live table's columns"))
 def merge_export(spark: SparkSession, args: Namespace) -> int:
     """Add the readings of a second export that the live table lacks."""
     live = live_table(spark, args)
-    return show(maintenance.merge_redelivery(live, spark.read.schema(live.schema).parquet(args.export)))
+    export = spark.read.option("mergeSchema", True).parquet(args.export)
+    # Spark takes a day in the name of a folder for a number.
+    if live.day_column in export.columns:
+        export = export.withColumn(live.day_column, column(live.day_column).cast("string"))
+    return show(maintenance.merge_redelivery(live, live.conform(export)), args)
 
 
 @command(*LIVE, _BACKUP, days_argument())
@@ -179,6 +192,23 @@ def restore(spark: SparkSession, args: Namespace) -> int:
     return _list_days("restored", partitions.restore_partitions(saved, live, chosen_days(args, saved)))
 
 
+@command(*LIVE, OUT, argument("--backup", required=True, help="a catalog table"), days_argument(), _LIMIT, _COUNTERS)
+def release_backups(spark: SparkSession, args: Namespace) -> int:
+    """Give up the backups of days from which live has lost only copies and over-limit rows."""
+    live, saved = live_table(spark, args), CatalogTable(spark, args.backup)
+    saved.refresh()
+    return show(housekeeping.release_backups(live, saved, chosen_days(args, saved), args.counters, args.limit), args)
+
+
+@command(*LIVE, OUT, _STAGED, days_argument(ALL_DAYS))
+def compact(spark: SparkSession, args: Namespace) -> int:
+    """Merge the small files of a folder's days, by way of verified copies in staging."""
+    live = ParquetFolder(spark, args.live, day_column=args.day_column)
+    report = housekeeping.compact_partitions(live, table_like(live, args.staged), chosen_days(args, live))
+    show(report, args)
+    return SUCCESS if report.where(F.col("status") == housekeeping.FAILED).isEmpty() else FAILURE
+
+
 @command(argument("table"), argument("days", help="yyyyMMdd days separated by blanks"))
 def drop(spark: SparkSession, args: Namespace) -> int:
     """Remove days from a catalog table and from its storage."""
@@ -191,8 +221,8 @@ def recover(spark: SparkSession, args: Namespace) -> int:
     return _list_days("registered", partitions.recover_partitions(CatalogTable(spark, args.table)))
 
 
-def _show_swap(report: DataFrame) -> int:
-    show(report)
+def _show_swap(report: DataFrame, args: Namespace) -> int:
+    show(report, args)
     return SUCCESS if report.where(F.col("status") == ROLLED_BACK).isEmpty() else FAILURE
 
 
@@ -215,6 +245,8 @@ COMMANDS = (
     merge_export,
     backup,
     restore,
+    release_backups,
+    compact,
     drop,
     recover,
 )

@@ -8,7 +8,6 @@ from daymend.audits import counters, duplicates, partitions
 from daymend.cli.commands import (
     ALL_DAYS,
     LIVE,
-    SHOWN_ROWS,
     SUCCESS,
     argument,
     chosen_days,
@@ -44,7 +43,9 @@ AUDITS = {
     "sample": counters.sample_failing_rows,
 }
 
-_OUT = argument("--out", help=f"a new folder for the result; by default {SHOWN_ROWS} rows are shown")
+SHOWN_ROWS = 1000
+
+_OUT = argument("--out", help=f"a new folder for the whole result; without it {SHOWN_ROWS} rows are shown")
 
 
 @command(argument("audit", choices=list(AUDITS)), *LIVE, days_argument(ALL_DAYS), _OUT)
@@ -52,7 +53,7 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     """Report on the counters, duplicates or completeness of live days."""
     live = live_table(spark, args)
     readings = live.read(chosen_days(args, live)).withColumnRenamed(live.day_column, DAY)
-    return _deliver(AUDITS[args.audit](readings), args)
+    return _preview(AUDITS[args.audit](readings), args)
 
 
 @command(
@@ -69,14 +70,14 @@ def compare(spark: SparkSession, args: Namespace) -> int:
     days = chosen_days(args, copy)
     live_rows, copied_rows = live.read(days), live.conform(copy.read(days))
     if args.rows:
-        return _deliver(partitions.staged_diff(live_rows, copied_rows, live.day_column), args)
-    return _deliver(partitions.compare_copies(live_rows, live.day_column, copy=copied_rows), args)
+        return _preview(partitions.staged_diff(live_rows, copied_rows, live.day_column), args)
+    return _preview(partitions.compare_copies(live_rows, live.day_column, copy=copied_rows), args)
 
 
 @command(argument("query"), argument("data_dir", help="a folder of exported tables"), _OUT)
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a folder of exported tables."""
-    return _deliver(find_query(args.query)(spark, args.data_dir), args)
+    return _preview(find_query(args.query)(spark, args.data_dir), args)
 
 
 @command()
@@ -87,11 +88,9 @@ def list_queries(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
-def _deliver(result: DataFrame, args: Namespace) -> int:
-    if args.out is None:
-        return show(result)
-    result.write.parquet(args.out)
-    return SUCCESS
+def _preview(result: DataFrame, args: Namespace) -> int:
+    """These results may be as large as a table. Spark says so when it prints only the first rows."""
+    return show(result, args, SHOWN_ROWS)
 
 
 COMMANDS = (audit, compare, query, list_queries)

@@ -1,15 +1,17 @@
 """The command that runs a streaming job on the readings that arrive in a folder."""
 
+import time
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from daymend.cli.commands import SUCCESS, argument, command, switch
 from daymend.functions.counters import DEFAULT_LIMIT, parse_limit
 from daymend.schemas import READINGS, SESSION_KEY
 from daymend.sources.keyed import KeyedTable
-from daymend.sources.partitioned import ParquetFolder
+from daymend.sources.partitioned import ParquetFolder, merged_schema, require_columns
 from daymend.streaming import cleaning, documents, feeds, monitors
 
 # The jobs that keep a keyed table up to date, each with that table's key.
@@ -25,24 +27,29 @@ _MONITORS = {
     argument("inbox", help="the folder in which Parquet files of readings arrive"),
     argument("out", help="the folder of the result"),
     argument("checkpoint", help="the folder from which a stopped job goes on"),
+    argument("--schema", help="the columns of the files, as DDL; by default those of readings"),
     argument("--limit", type=parse_limit, default=DEFAULT_LIMIT),
+    argument("--pause", type=float, default=60, help="seconds between two rounds"),
     switch("--once", "process what has arrived, then stop"),
 )
 def stream(spark: SparkSession, args: Namespace) -> int:
-    """Clean or watch the readings that arrive in a folder."""
-    if args.once:
-        cleaning.repair_counts(feeds.drain(spark, _writer(spark, args)))
-    else:
-        feeds.start(spark, _writer(spark, args)).awaitTermination()
-    return SUCCESS
-
-
-def _writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
-    readings = feeds.read_feed(spark, args.inbox, READINGS)
+    """Clean or watch the readings that arrive in a folder, refusing files with other columns."""
+    schema = StructType.fromDDL(args.schema) if args.schema else READINGS
+    while True:
+        if found := merged_schema(spark, [args.inbox], recursiveFileLookup=True):
+            require_columns(schema, found, f"the stream from {args.inbox}")
+        cleaning.repair_counts(feeds.drain(spark, _writer(spark, schema, args)))
+        if args.once:
+            return SUCCESS
+        time.sleep(args.pause)
+
+
+def _writer(spark: SparkSession, schema: StructType, args: Namespace) -> DataStreamWriter:
+    readings = feeds.read_feed(spark, args.inbox, schema)
     if args.job == "repair":
         return cleaning.repair_stream(readings, args.out, args.checkpoint, args.limit)
     if args.job == "dedup":
-        return cleaning.dedup_stream(readings, ParquetFolder(spark, args.out, READINGS), args.checkpoint)
+        return cleaning.dedup_stream(readings, ParquetFolder(spark, args.out, schema), args.checkpoint)
     monitor, key = _MONITORS[args.job]
     return monitor(readings, KeyedTable(spark, args.out, key), args.checkpoint, limit=args.limit)
 
