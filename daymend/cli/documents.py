@@ -34,6 +34,7 @@ _LOADS = {
 _BATCH = argument("batch", help="Parquet with id, or with doc for patches; seq gives the order of an id's rows")
 _INDEX = argument("--index", default=DEFAULT_INDEX)
 _ROOT = argument("--root", required=True, help="the folder that holds the indexes")
+_BUCKETS = argument("--buckets", type=int, help="bucket the index by id from its next full write on")
 
 
 @command(
@@ -41,6 +42,7 @@ _ROOT = argument("--root", required=True, help="the folder that holds the indexe
     _BATCH,
     _ROOT,
     _INDEX,
+    _BUCKETS,
     argument("--incremental", action=BooleanOptionalAction, help="store only the touched documents; by default if few"),
 )
 def load_index(spark: SparkSession, args: Namespace) -> int:
@@ -58,7 +60,7 @@ def load_series(spark: SparkSession, args: Namespace) -> int:
     return _status(*reports.values())
 
 
-@command(_ROOT, _INDEX)
+@command(_ROOT, _INDEX, _BUCKETS)
 def compact_index(spark: SparkSession, args: Namespace) -> int:
     """Fold an index's incremental loads into one snapshot and print the folders now unused."""
     index = _index(spark, args)
@@ -116,7 +118,7 @@ def load_attributes(spark: SparkSession, args: Namespace) -> int:
 
 
 def _index(spark: SparkSession, args: Namespace) -> KeyedTable:
-    return KeyedTable(spark, f"{args.root}/{args.index}")
+    return KeyedTable(spark, f"{args.root}/{args.index}", buckets=getattr(args, "buckets", None))
 
 
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -58,9 +58,9 @@ class Workspace(ExitStack):
         unique_name = f"{self.root.rpartition('/')[2]}_{name}".replace("-", "_")
         return CatalogTable.create(self.spark, unique_name, self.path(name), READINGS)
 
-    def index(self, name: str, documents: DataFrame) -> KeyedTable:
+    def index(self, name: str, documents: DataFrame, buckets: int | None = None) -> KeyedTable:
         """A keyed table that starts as ``documents``."""
-        index = KeyedTable(self.spark, self.path(name))
+        index = KeyedTable(self.spark, self.path(name), buckets=buckets)
         index.publish(documents)
         return index
 

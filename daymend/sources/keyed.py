@@ -20,6 +20,7 @@ from daymend.functions.columns import column
 from daymend.functions.fields import widening_union
 from daymend.operators.joins import join_on
 from daymend.session import empty_frame
+from daymend.sources.bucketed import Buckets
 from daymend.sources.journal import Journal
 from daymend.sources.storage import Folder
 
@@ -40,13 +41,18 @@ class _State:
     version: int = -1
     schema: dict | None = None
     snapshot: str | None = None
+    buckets: int | None = None
     changes: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
     digests: dict[str, str | None] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table in a folder whose rows are inserted, replaced or deleted by key, by one writer at a time."""
+    """A table in a folder whose rows are inserted, replaced or deleted by key, by one writer at a time.
+
+    With ``buckets``, this and all later snapshots are bucketed by key. A load then does not shuffle
+    them, and a small one reads only the buckets of its keys. Such a table's keys must not be null.
+    """
 
     def __init__(
         self,
@@ -54,11 +60,13 @@ class KeyedTable:
         location: str,
         keys: Sequence[str] = ("id",),
         max_change_sets: int = 8,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self._new_buckets = buckets
         self.journal = Journal(spark, self.folder.path("_journal"))
 
     def exists(self) -> bool:
@@ -99,11 +107,16 @@ class KeyedTable:
         If ``fields`` are named, only the keys and those of them that the table has are read.
         """
         state = self._stored_state()
-        stored = self._versions(state, [state.snapshot, *state.changes])
+        if state.buckets and set(wanted.columns) == set(self.keys):
+            found = self._matching(state, self._snapshot(state, wanted), wanted, "left_semi")
+            if state.changes:
+                found = found.union(self._matching(state, self._versions(state, state.changes), wanted, "left_semi"))
+        else:
+            stored = self._versions(state, [state.snapshot, *state.changes])
+            found = join_on(stored, wanted.distinct(), wanted.columns, "left_semi")
         if fields is not None:
             needed = {*self.keys, *fields, _VERSION, _DELETED}
-            stored = stored.select(*(column(name) for name in stored.columns if name in needed))
-        found = join_on(stored, wanted.distinct(), wanted.columns, "left_semi")
+            found = found.select(*(column(name) for name in found.columns if name in needed))
         return self._newest(found) if state.changes else found.drop(_VERSION, _DELETED)
 
     def publish(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -129,7 +142,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold the change sets into a new snapshot, which makes reading cheaper."""
         state = self._stored_state()
-        if state.changes:
+        if state.changes or self._new_buckets not in (None, state.buckets):
             self._commit(self._with_snapshot(state, self._current(state)), None)
 
     def unused_folders(self) -> list[str]:
@@ -149,17 +162,29 @@ class KeyedTable:
         return state
 
     def _current(self, state: _State) -> DataFrame:
-        snapshot = self._versions(state, [state.snapshot]).drop(_VERSION, _DELETED)
+        snapshot = self._snapshot(state).drop(_VERSION, _DELETED)
         if not state.changes:
             return snapshot
         changes = self._versions(state, state.changes)
-        untouched = join_on(snapshot, changes.select(*map(column, self.keys)), self.keys, "left_anti")
+        untouched = self._matching(state, snapshot, changes, "left_anti")
         return untouched.unionByName(self._newest(changes) if len(state.changes) > 1 else _surviving(changes))
 
+    def _matching(self, state: _State, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the keys. Only one that does not match nulls can use the buckets."""
+        keys = others.select(*map(column, self.keys))
+        if not state.buckets:
+            return join_on(rows, keys, self.keys, how)
+        return rows.join(keys.distinct(), self.keys, how).select(*map(column, rows.columns))
+
+    def _snapshot(self, state: _State, wanted: DataFrame | None = None) -> DataFrame:
+        if not state.buckets:
+            return self._versions(state, [state.snapshot])
+        location = self.folder.path(state.snapshot)
+        return Buckets(self.keys, state.buckets).read(self.spark, location, _stored_schema(state), wanted)
+
     def _versions(self, state: _State, names: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders. Those of a snapshot have a null version."""
-        schema = StructType.fromJson(state.schema).add(_VERSION, "long").add(_DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
+        return self.spark.read.schema(_stored_schema(state)).parquet(*map(self.folder.path, names))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         row = F.struct(*(column(name) for name in versions.columns if name != _VERSION))
@@ -167,8 +192,9 @@ class KeyedTable:
         return _surviving(versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*"))
 
     def _with_snapshot(self, state: _State, rows: DataFrame) -> _State:
-        name = self._write("snapshot", state, rows)
-        return replace(state, schema=rows.schema.jsonValue(), snapshot=name, changes=[])
+        buckets = self._new_buckets or state.buckets
+        name = self._write("snapshot", state, rows, buckets)
+        return replace(state, schema=rows.schema.jsonValue(), snapshot=name, buckets=buckets, changes=[])
 
     def _with_changes(self, state: _State, rows: DataFrame, deleted: DataFrame | None) -> _State:
         changes = widened = widening_union(empty_frame(self.spark, StructType.fromJson(state.schema)), rows)
@@ -178,9 +204,12 @@ class KeyedTable:
         name = self._write("changes", state, changes.withColumn(_VERSION, F.lit(state.version).cast("long")))
         return replace(state, schema=widened.schema.jsonValue(), changes=[*state.changes, name])
 
-    def _write(self, kind: str, state: _State, rows: DataFrame) -> str:
+    def _write(self, kind: str, state: _State, rows: DataFrame, buckets: int | None = None) -> str:
         name = f"{state.version + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self.folder.path(name))
+        if buckets:
+            Buckets(self.keys, buckets).write(rows, self.folder.path(name))
+        else:
+            rows.write.parquet(self.folder.path(name))
         return name
 
     def _commit(self, state: _State, step: Step | None) -> None:
@@ -191,5 +220,9 @@ class KeyedTable:
         self.journal.append(asdict(state), position=state.version)
 
 
+def _stored_schema(state: _State) -> StructType:
+    return StructType.fromJson(state.schema).add(_VERSION, "long").add(_DELETED, "boolean")
+
+
 def _surviving(versions: DataFrame) -> DataFrame:
     return versions.where(F.col(_DELETED).isNull()).drop(_VERSION, _DELETED)

@@ -10,8 +10,10 @@ from daymend.audits.counters import spikes_below_limit
 from daymend.errors import InvalidArgument
 from daymend.operators.cleaning import filter_counters, scan_partition
 from daymend.operators.dedup import rows_that_may_match
+from daymend.operators.documents import upsert_documents
 from daymend.operators.joins import join_on
 from daymend.plans.dedup import dedup_partitions
+from daymend.plans.index_load import load_by_upsert
 from daymend.queries import cleaning, documents, duplicates
 from daymend.session import scoped_settings
 from daymend.sources import scratch
@@ -129,3 +131,25 @@ def test_a_scratch_folder_goes_when_its_block_ends(spark):
     with scratch.Scratch(spark, "test") as folder:
         assert folder.keep(spark.range(3)).count() == 3
     assert not folder.exists()
+
+
+def test_a_bucketed_index_is_not_shuffled_and_a_small_load_skips_its_other_files(spark, tmp_path):
+    fields = "id string, total long"
+    KeyedTable(spark, str(tmp_path), buckets=8).publish(frame(spark, fields, [(str(n), n) for n in range(400)]))
+    index, batch = KeyedTable(spark, str(tmp_path)), frame(spark, f"seq long, {fields}", [(1, "7", -1)])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for rows in (upsert_documents(index.read(), batch), index.lookup(batch.select("id"))):
+            plan = final_plan(rows)
+            assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+    # A file that is read would fail the load.
+    (own,) = index.read().where("id = '7'").select(F.input_file_name()).first()
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/*.parquet") if not own.endswith(path.name)}
+    for path in others:
+        path.write_bytes(b"made-up damage")
+    load_by_upsert(index, batch, str(tmp_path / "_rejects"), incremental=True)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 7
+    assert bag(index.read()) == bag((str(n), -1 if n == 7 else n) for n in range(400))
+    assert bag(index.lookup(batch.select("id"))) == bag([("7", -1)])
