@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 # From this many rows on, a day is large enough for a shuffle of its own.
 LARGE_DAY_ROWS = 10_000_000
 
+_LARGE_DAYS_PER_STEP = 8
+
 
 def dedup_partitions(
     source: PartitionedTable,
@@ -38,7 +41,9 @@ def dedup_partitions(
     ``path``, ``rows_before`` and ``rows_after``.
 
     A large day is shuffled once, on its own, and the tasks that find its repeats write its
-    files. Small days share a shuffle and are then regrouped, or each would end in many tiny files.
+    files. Such days are committed eight at a time, which bounds the shuffle space and what a
+    failure costs. Small days share a shuffle and are then regrouped, or each would end in many
+    tiny files.
     """
     days = checked_days(days)
     require_separate(source, clones)
@@ -51,11 +56,13 @@ def dedup_partitions(
 
     before = source.row_counts(days)
     large = sorted(day for day, rows in before.items() if rows >= large_day_rows)
-    small = clustered_by_day(unique([day for day in before if day not in large]), source.day_column)
-    cloned = reduce(DataFrame.union, (unique([day]) for day in large), small)
+    small = [day for day in days if day not in large]
 
     _log_probe("before", source, days, probe)
-    overwrite_partitions(cloned, clones, days, filled=before)
+    cloned = clustered_by_day(unique(small), source.day_column)
+    overwrite_partitions(cloned, clones, small, filled=set(before).intersection(small))
+    for step in batched(large, _LARGE_DAYS_PER_STEP):
+        overwrite_partitions(reduce(DataFrame.union, (unique([day]) for day in step)), clones, step, filled=step)
     clones.refresh()
     _log_probe("after", clones, days, probe)
     after = clones.row_counts(days)
