@@ -1,7 +1,8 @@
 """A toxicity score from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Words are lower-cased and cut into a stem and an ending, so that a new form of a known insult is
-recognised. Both models are pruned, interpolated bigram models over these pieces. For class c:
+Words are lower-cased and cut into a stem and an ending, so that an insult which is known in many
+forms is recognised in a new one. Both models are pruned, interpolated bigram models over these
+pieces. For each class:
 
     P(w | h) = max(n(h, w) - D, 0) / n(h, .) + backoff(h) P(w)
     P(w)     = max(n(w) - D, 0) / n(.)       + backoff S(w)
@@ -40,15 +41,17 @@ class ToxicityOptions:
     """How the models are trained.
 
     At most ``max_docs_per_class`` labelled documents of each class are read. An expression stays
-    with its class if it is ``min_ratio`` times as common there, with a log-likelihood ratio
-    statistic of ``min_evidence``, counted both by contexts and by documents. ``max_expressions``
-    bounds each table of the model, which travels with the tasks; the rest is backed off.
+    with its class if it is ``min_ratio`` times as common there, counted both by contexts and by
+    documents, and the log-likelihood ratio statistics reach their minimums: by default those of
+    one chance in 10,000 and in 1,000. ``max_expressions`` bounds each table of the model, which
+    travels with the tasks; the rest is backed off.
     """
 
     max_docs_per_class: int = 3000
     discount: float = 0.75
     min_ratio: float = 6.0
-    min_evidence: float = 15.0
+    min_context_evidence: float = 15.1
+    min_document_evidence: float = 10.8
     max_expressions: int = 100_000
 
 
@@ -240,8 +243,10 @@ def _distinctive(counts: DataFrame, totals: np.ndarray, n_docs: np.ndarray, opti
         statistic = 2 * sum(F.coalesce(count * F.log(rate / pooled), F.lit(0)) for count, rate in zip(seen, rates))
         return F.when(F.greatest(*rates) >= options.min_ratio * F.least(*rates), statistic).otherwise(0)
 
-    weighed = counts.withColumn("evidence", F.least(evidence("n", totals), evidence("docs", n_docs)))
-    telling = weighed.where(F.col("evidence") >= options.min_evidence)
+    telling = counts.withColumn("evidence", evidence("n", totals)).where(
+        (F.col("evidence") >= options.min_context_evidence)
+        & (evidence("docs", n_docs) >= options.min_document_evidence)
+    )
     return telling.orderBy(F.desc("evidence"), *counts.columns).limit(options.max_expressions).toArrow()
 
 

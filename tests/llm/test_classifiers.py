@@ -30,7 +30,8 @@ def insulting(rng, text, endings):
 def toxicity(spark):
     rng = random.Random(0)
     texts = [prose(rng, 80) + " go on away" for _ in range(300)]
-    rows = [(n, insulting(rng, text, ["pus", "ble", "let"]) if n % 5 == 0 else text) for n, text in enumerate(texts)]
+    endings = [f"{vowel}{consonant}" for vowel in "aeiou" for consonant in "bdfgklmnp"]
+    rows = [(n, insulting(rng, text, endings) if n % 5 == 0 else text) for n, text in enumerate(texts)]
     # However many copies of a toxic text there are, its other words do not become toxic.
     rows += [(1000 + 5 * n, "snarfle quince orchard lantern") for n in range(40)]
     marks = [*((n, int(n % 5 == 0)) for n, _ in rows), (None, 1), (1, None), (2, 7), (5000, 1)]
