@@ -150,14 +150,17 @@ class ExactDeduplicator:
 
 def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """:meth:`ExactDeduplicator.decisions` for documents that are all there, with the state in a scratch folder."""
-    location, stored = as_stored(docs)
-    with Scratch(docs.sparkSession, "dedup-state") as scratch:
-        job = ExactDeduplicator(docs.sparkSession, location, stored.schema, scratch.location, id_col, text_col)
-        job.ingest()
-        return materialize(job.decisions(), "decisions")
+    return _decide(*as_stored(docs), id_col, text_col)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that :func:`find_exact_duplicates` keeps, with exactly the columns that they had."""
-    _, stored = as_stored(docs)
-    return without_rows(stored, find_exact_duplicates(stored, id_col, text_col).where(~F.col("kept")))
+    location, stored = as_stored(docs)
+    return without_rows(stored, _decide(location, stored, id_col, text_col).where(~F.col("kept")))
+
+
+def _decide(location: str, stored: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    with Scratch(stored.sparkSession, "dedup-state") as scratch:
+        job = ExactDeduplicator(stored.sparkSession, location, stored.schema, scratch.location, id_col, text_col)
+        job.ingest()
+        return materialize(job.decisions(), "decisions")

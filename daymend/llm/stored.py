@@ -17,7 +17,9 @@ def as_stored(docs: DataFrame) -> tuple[str, DataFrame]:
     """
     spark = docs.sparkSession
     for file in map(unquote, docs.inputFiles()[:1]):
-        for location in (file, file.rpartition("/")[0]):
+        # Two scans count as the same only if their paths are spelt alike.
+        spellings = dict.fromkeys(file.replace("file:///", start) for start in ("/", "file:/", "file:///"))
+        for location in (*spellings, *(path.rpartition("/")[0] for path in spellings)):
             if docs.sameSemantics(rows := spark.read.schema(docs.schema).parquet(location)):
                 return location, rows
     location = f"{scratch_folder(spark, 'documents')}/rows"

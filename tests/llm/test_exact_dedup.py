@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daymend.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, find_exact_duplicates
+from daymend.llm.stored import as_stored
 from tests.llm.corpus import documents
 from tests.support import bag
 
@@ -60,5 +61,11 @@ def test_dropping_keeps_all_columns_and_respects_a_filter_on_stored_rows(spark,
     assert bag(drop_exact_duplicates(docs)) == bag([(2, "x", "extra"), (3, "y", "extra")])
 
 
+def test_rows_that_come_straight_from_a_folder_are_not_copied(spark, tmp_path):
+    documents(spark, [(1, "x")]).write.parquet(str(tmp_path / "docs"))
+    for location in (f"{tmp_path}/docs", f"file:{tmp_path}/docs"):
+        assert as_stored(spark.read.parquet(location))[0] == location
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_exact_duplicates(documents(spark, [])).count() == 0
