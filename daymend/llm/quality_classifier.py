@@ -161,8 +161,8 @@ def tree_paths(description: str) -> Iterator[Rule]:
 
 def _select_rules(rows: DataFrame, rules: Sequence[Rule], penalty: float) -> RuleEnsemble:
     holding = F.array(*(rule.holds(F.col("statistics")).cast("double") for rule in rules))
-    # Rows on which all rules agree are one weighted example.
-    examples = rows.groupBy("label", holding.alias("holding")).agg(F.count("*").alias("weight"))
+    # Rows on which all rules agree are one weighted example, which leaves too few for a second task.
+    examples = rows.groupBy("label", holding.alias("holding")).agg(F.count("*").alias("weight")).coalesce(1)
     lasso = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="weight", maxIter=60, tol=1e-5
     )
