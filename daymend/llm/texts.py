@@ -81,7 +81,9 @@ class Memo(dict):
         return value
 
 
-def with_measures(rows: DataFrame, source: Column, prepare: Callable[[], Measure], columns: str) -> DataFrame:
+def with_measures(
+    rows: DataFrame, source: Column, prepare: Callable[[], Measure], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the DDL ``columns``, computed from a string or binary expression that is never null.
 
     ``prepare`` runs once in each task. What it returns is given slices of values and answers
@@ -94,7 +96,7 @@ def with_measures(rows: DataFrame, source: Column, prepare: Callable[[], Measure
     def measure_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = prepare()
         for values in batches:
-            for part in slices(values):
+            for part in slices(values, slice_bytes):
                 found = measure(values[part])
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
 

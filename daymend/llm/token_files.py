@@ -23,7 +23,7 @@ from daymend.functions.columns import column
 from daymend.llm.arrays import offsets_of
 from daymend.llm.shared_files import arrow_reader, arrow_writer, attempt_name
 from daymend.llm.texts import as_bytes, slices, text_of
-from daymend.llm.tokenizing import ID_BYTES, DocumentTokenizer
+from daymend.llm.tokenizing import ENCODE_BYTES, ID_BYTES, DocumentTokenizer, pack_runs
 from daymend.sources.storage import Folder
 
 _FILES = "shard long, name string, n_documents long, n_sequences long, n_tokens long"
@@ -59,10 +59,10 @@ def write_token_files(
             return
         shard, encode = TaskContext.get().partitionId(), tokenizer.encoder()
         documents = (
-            (doc_id, encode(text))
+            document
             for batch in chain([first], batches)
-            for part in slices(batch["text"])
-            for doc_id, text in zip(batch["doc_id"][part].to_pylist(), as_bytes(batch["text"][part]))
+            for part in slices(batch["text"], ENCODE_BYTES)
+            for document in zip(batch["doc_id"][part].to_pylist(), as_bytes(encode(batch["text"][part])))
         )
         entry = {"shard": shard, "name": attempt_name(f"tokens-{shard:06}")}
         totals = np.zeros(3, np.int64)
@@ -125,13 +125,12 @@ class TokenFile:
             ends = len(unfinished) + rows * self._length + batch["doc_ends"].flatten().to_numpy()
             bounds = np.append(0, ends)
             tokens = np.concatenate([unfinished, batch["input_ids"].flatten().to_numpy()], dtype="<u4")
-            buffers = [None, pa.py_buffer((bounds * ID_BYTES).astype(np.int32)), pa.py_buffer(tokens)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_ids"].flatten(),
                     "start": start + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "ids": pa.Array.from_buffers(pa.binary(), len(ends), buffers),
+                    "ids": pack_runs(tokens, np.diff(bounds)),
                 }
             )
             start, unfinished = start + bounds[-1], tokens[bounds[-1] :]

@@ -5,24 +5,31 @@ which Spark can measure, cut, join and hash without unpacking it.
 """
 
 import os
-import re
 import struct
 from collections.abc import Callable, Sequence
+from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
-from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from daymend.errors import InvalidArgument
-from daymend.llm.texts import Memo, as_bytes, text_of, with_measures
+from daymend.llm.arrays import offsets_of
+from daymend.llm.texts import as_bytes, split_words, text_of, with_measures
 
 ID_BYTES = 4
+# The more text is encoded at a time, the fewer of its words are distinct.
+ENCODE_BYTES = 8 * 2**20
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
 _MARKS = "!#$%&*,.:;?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
-_PROBE = f" The\tquick,  BROWN\n\nfox's\x0b12 {ascii_lowercase} ({_LETTERS})\r\n" + " ".join(
+_PROBE = f" The\tquick,  BROWN\n\nfox's\x0b12 <|endoftext|> ({_LETTERS})\r\n" + " ".join(
     f"{letter}a{letter}{_MARKS}" for letter in _LETTERS
 )
 
@@ -39,25 +46,30 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def pack_runs(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids, each in its binary form."""
+    buffers = [(offsets_of(lengths) * ID_BYTES).astype(np.int32), np.ascontiguousarray(ids, "<u4")]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
+
+
 class DocumentTokenizer:
     """A tokenizer that adds no special tokens but closes every document with ``end_id``.
 
     The file is read where the job starts and travels with the tasks. Most of the library's time
     goes into normalising and splitting words that it has met before. So if a probe shows that the
-    tokenizer drops white space and treats each word alone, a task encodes each distinct word once.
+    tokenizer drops white space and treats each word alone, only the distinct words are encoded.
     """
 
     def __init__(self, path: str | Path, end_id: int):
         self._definition, self.end_id = Path(path).read_text(encoding="utf-8"), end_id
-        tokenizer = self._load()
+        tokenizer, probe = self._load(), pa.array([_PROBE])
         self.id_limit = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self.by_word = _word_encoder(tokenizer)(_PROBE.encode()) == _text_encoder(tokenizer)(_PROBE.encode())
+        self.by_word = _word_encoder(tokenizer)(probe) == _text_encoder(tokenizer)(probe)
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a document in UTF-8 to its ids, to be made once per task."""
+    def encoder(self) -> Encoder:
+        """A function from texts without nulls to their ids, to be made once per task."""
         encode = (_word_encoder if self.by_word else _text_encoder)(self._load())
-        end = pack_ids([self.end_id])
-        return lambda text: encode(text) + end
+        return lambda texts: pc.binary_join_element_wise(encode(texts), pack_ids([self.end_id]), b"")
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -71,32 +83,47 @@ def with_token_ids(docs: DataFrame, tokenizer: DocumentTokenizer, text_col: str
 
     def prepare():
         encode = tokenizer.encoder()
-        return lambda texts: {"ids": [encode(text) for text in as_bytes(texts)]}
+        return lambda texts: {"ids": encode(texts)}
+
+    return with_measures(docs, text_of(text_col), prepare, "ids binary", ENCODE_BYTES)
+
+
+def _text_encoder(tokenizer: Tokenizer) -> Encoder:
+    def encode(texts: pa.Array) -> pa.Array:
+        found = (tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in as_bytes(texts))
+        return pa.array([pack_ids(encoding.ids) for encoding in found], pa.binary())
 
-    return with_measures(docs, text_of(text_col), prepare, "ids binary")
+    return encode
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    return lambda text: pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _word_encoder(tokenizer: Tokenizer) -> Encoder:
+    """Encode word by word. Plain letters go straight to the model, spelt as it expects, and their marks apart."""
+    in_full, merge = _text_encoder(tokenizer), tokenizer.model.tokenize
+    spelling = [_as_model_input(tokenizer, letter) if letter in _LETTERS else letter for letter in map(chr, range(256))]
 
+    def by_model(stems: pa.Array) -> pa.Array:
+        spelt = " ".join(stems.to_numpy(zero_copy_only=False)).translate(spelling).split(" ")
+        ids, lengths = [], []
+        for some in batched(spelt[: len(stems)], 1000):
+            tokens = list(map(merge, some))
+            lengths += map(len, tokens)
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        return pack_runs(np.array(ids), np.array(lengths, np.int64))
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """Encode word by word. A word of plain letters goes straight to the model, spelt as the model expects."""
-    whole, merge = _text_encoder(tokenizer), tokenizer.model.tokenize
-    spelling = [_as_model_input(tokenizer, chr(code)) for code in range(0x100)]
+    def once_each(encode: Encoder, parts: pa.Array) -> pa.Array:
+        distinct = parts.dictionary_encode()
+        return encode(distinct.dictionary).take(distinct.indices)
 
-    def encode_word(word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return pack_ids([token.id for token in merge(word.decode())])
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
-            return whole(word)
-        letters, marks = plain.groups()
-        if marks:
-            return known[letters.encode()] + known[marks.encode()]
-        return pack_ids([token.id for token in merge(letters.translate(spelling))])
+    def encode(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        is_plain = pc.match_substring_regex(words.vocabulary, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        plain = pc.if_else(is_plain, words.vocabulary, "")
+        stems = once_each(by_model, pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)))
+        rests = once_each(in_full, pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), words.vocabulary))
+        of_words = pc.binary_join_element_wise(stems, rests, b"").take(words.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(words.lengths).astype(np.int32), of_words), b"")
 
-    known = Memo(encode_word)
-    return lambda text: b"".join(map(known.__getitem__, text.split()))
+    return encode
 
 
 def _as_model_input(tokenizer: Tokenizer, letter: str) -> str:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,9 +25,9 @@ def test_encoding_word_by_word_equals_the_library(tokenizer, library_ids):
     encode = tokenizer.encoder()
 
     @settings(deadline=None, max_examples=400)
-    @given(st.lists(AWKWARD).map("".join) | st.text())
-    def same_ids(text):
-        assert ids_of(encode(text.encode())) == library_ids(text)
+    @given(st.lists(st.lists(AWKWARD).map("".join) | st.text(), min_size=1, max_size=3))
+    def same_ids(texts):
+        assert list(map(ids_of, encode(pa.array(texts)).to_pylist())) == list(map(library_ids, texts))
 
     assert tokenizer.by_word
     same_ids()
@@ -34,7 +35,7 @@ def test_encoding_word_by_word_equals_the_library(tokenizer, library_ids):
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  blanks,\nand a line."
-    ids = ids_of(DocumentTokenizer(path, 50256).encoder()(text.encode()))
+    ids = ids_of(DocumentTokenizer(path, 50256).encoder()(pa.array([text]))[0].as_py())
     assert ids == [*Tokenizer.from_file(str(path)).encode(text).ids, 50256]
 
 
