@@ -17,13 +17,14 @@ from daymend.functions.columns import column
 from daymend.llm.stored import as_stored, locator, without_rows
 from daymend.llm.texts import text_of
 from daymend.operators.joins import broadcast_if_few, join_on
-from daymend.session import scoped_settings
+from daymend.session import scoped_settings, shuffle_width
 from daymend.sources.scratch import Scratch, materialize
 from daymend.sources.storage import Folder
 from daymend.streaming.feeds import drain, for_each_batch, read_feed
 
-# The job stops after each round, so its stores need not stay open on the executors.
+# The job stops once it has caught up, so its stores need not stay open on the executors.
 _CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+_MIN_ROWS_PER_STORE = 100_000
 
 
 def without_white_space(text: Column) -> Column:
@@ -160,7 +161,11 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _decide(location: str, stored: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    with Scratch(stored.sparkSession, "dedup-state") as scratch:
-        job = ExactDeduplicator(stored.sparkSession, location, stored.schema, scratch.location, id_col, text_col)
-        job.ingest()
+    spark = stored.sparkSession
+    # Adaptive execution cannot merge the partitions of a stream's state, so few rows get few stores.
+    useful = max(spark.sparkContext.defaultParallelism, stored.count() // _MIN_ROWS_PER_STORE)
+    with Scratch(spark, "dedup-state") as scratch:
+        job = ExactDeduplicator(spark, location, stored.schema, scratch.location, id_col, text_col)
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(min(shuffle_width(spark), useful))}):
+            job.ingest()
         return materialize(job.decisions(), "decisions")

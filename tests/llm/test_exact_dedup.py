@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from daymend.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, find_exact_duplicates
 from daymend.llm.stored import as_stored
