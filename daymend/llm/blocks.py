@@ -28,6 +28,7 @@ from daymend.llm.arrays import (
     unpack,
     unpack_sorted,
 )
+from daymend.llm.memory import release_memory
 from daymend.llm.texts import as_bytes, slices, split_words
 
 HASH_BITS = 62
@@ -75,6 +76,8 @@ def word_blocks(docs: DataFrame, text: Column, tag: Column, sizes: WorkSizes) ->
                         "tags": pa.ListArray.from_arrays([0, len(tags)], tags),
                     }
                 )
+                del words, hashes
+                release_memory()
 
     return rows.mapInArrow(encode, schema.add("tags", ArrayType(rows.schema["tag"].dataType)))
 
@@ -86,7 +89,10 @@ def total_of(rows: DataFrame, amount: Column | str) -> int:
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     """The rows of some batches, with their large values left in Arrow."""
-    return (dict(zip(batch.column_names, values)) for batch in batches for values in zip(*batch.columns))
+    for batch in batches:
+        for values in zip(*batch.columns):
+            yield dict(zip(batch.column_names, values))
+    release_memory()
 
 
 def only_row(table: pa.Table) -> dict[str, pa.Scalar]:
@@ -135,17 +141,24 @@ def answer_counts(requests: DataFrame, id_stride: int | None = None) -> DataFram
         columns = {"answer": answers, "n_counted": pa.array(n_counted, pa.int64())}
         return pa.table({"block": messages["block"], "shard": messages["shard"], **columns})
 
-    return requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    return requests.groupBy("shard").applyInArrow(lambda messages: _tidily(answer, messages), _ANSWERS)
 
 
 def with_answers(
     blocks: DataFrame, answers: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """What ``combine`` makes of each block and the answers to it."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combine, schema)
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(lambda block, answered: _tidily(combine, block, answered), schema)
 
 
 def in_request_order(answers: pa.Table, arrays: int) -> list[np.ndarray]:
     """The arrays in the answers to one block, joined so that they line up with the rows that it sent."""
     parts = [unpack(answer.as_py()) for answer in answers.sort_by("shard")["answer"]]
     return [np.concatenate([np.zeros(0, np.int64), *(part[number] for part in parts)]) for number in range(arrays)]
+
+
+def _tidily(work: Callable[..., pa.Table], *groups: pa.Table) -> pa.Table:
+    result = work(*groups)
+    release_memory()
+    return result

@@ -127,7 +127,8 @@ def drop_near_duplicates(
     _, stored = as_stored(docs)
     given, held = column(id_col), spare_name("id")
     rank = F.struct(given.isNull().alias("unnamed"), given.alias("id"), locator(stored).alias("locator"))
-    groups = near_duplicate_groups(stored.withColumn(held, rank), shingle_words, threshold, id_col=held, text_col=text_col)
+    ranked = stored.withColumn(held, rank)
+    groups = near_duplicate_groups(ranked, shingle_words, threshold, id_col=held, text_col=text_col)
     return without_rows(stored, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.locator"))
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from daymend.errors import InvalidArgument
 from daymend.functions.columns import column
+from daymend.llm.memory import SMALL_BATCHES
 from daymend.llm.packing_plan import Pattern, plan_sequences
 from daymend.llm.tokenizing import ID_BYTES, DocumentTokenizer, with_token_ids
 from daymend.operators.ordered import BLOCK, number_rows
-from daymend.session import report_frame, shuffle_width
+from daymend.session import report_frame, scoped_settings, shuffle_width
 from daymend.sources.scratch import materialize
 
 MAX_LENGTH = 4096
@@ -62,7 +63,9 @@ def pack_pieces(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     repeated rows each get a place. No pieces give no sequences. The other columns, which must
     be sortable, stay.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    # This is where the texts are tokenised, if the pieces come from cut_documents.
+    with scoped_settings(pieces.sparkSession, SMALL_BATCHES):
+        pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     fits = F.col("length").between(1, max_length)
     counts = dict(pieces.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in counts:

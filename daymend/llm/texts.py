@@ -4,6 +4,7 @@ Throughout the package a word is a run of characters other than the ASCII white
 ``\\x20`` and ``\\x09-\\x0D``, and a null text counts as an empty one.
 """
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from daymend.functions.columns import column
 from daymend.llm.arrays import offsets_of, run_sums
+from daymend.llm.memory import release_memory
 
 SLICE_BYTES = 2**19
 
@@ -68,7 +70,7 @@ def split_words(texts: pa.Array) -> Words:
 class Memo(dict):
     """A function's results by argument. Long arguments are not kept, and a full memo starts afresh."""
 
-    def __init__(self, compute: Callable, max_entries: int = 600_000, max_key_length: int = 64):
+    def __init__(self, compute: Callable, max_entries: int = 250_000, max_key_length: int = 64):
         super().__init__()
         self._compute, self._max_entries, self._max_key_length = compute, max_entries, max_key_length
 
@@ -94,7 +96,11 @@ def with_measures(
     fields = list(to_arrow_schema(schema))
 
     def measure_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = prepare()
+        yield from measured(batches, prepare())
+        gc.collect()
+        release_memory()
+
+    def measured(batches: Iterator[pa.Array], measure: Measure) -> Iterator[pa.Array]:
         for values in batches:
             for part in slices(values, slice_bytes):
                 found = measure(values[part])
