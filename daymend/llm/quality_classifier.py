@@ -9,19 +9,21 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymend.functions.columns import all_of
 from daymend.llm.arrays import distinct_rows, owners_of, run_sums
 from daymend.llm.labelled import labelled_sample, with_prediction
+from daymend.llm.lasso import fit_lasso
 from daymend.llm.repetition import count_bytes, measure_repetition
 from daymend.llm.texts import spare_name, split_words, text_of, with_measures
 from daymend.session import cached
@@ -42,10 +44,10 @@ class Rule:
 
     conditions: tuple[tuple[str, str, float], ...]
 
-    def holds(self, statistics: Column) -> Column:
-        """Whether the rule is true of an array of :data:`STATISTICS`."""
+    def holds(self, statistics: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether the rule is true of an array column of :data:`STATISTICS`, or of a matrix with a row for each."""
         values = ((statistics[STATISTICS.index(name)], sign, bound) for name, sign, bound in self.conditions)
-        return all_of(value > bound if sign == ">" else value <= bound for value, sign, bound in values)
+        return reduce(and_, (value > bound if sign == ">" else value <= bound for value, sign, bound in values))
 
     def __str__(self) -> str:
         return " and ".join(f"{name} {sign} {bound:.4g}" for name, sign, bound in self.conditions)
@@ -81,6 +83,9 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from the texts of at most ``max_training_docs`` labelled ids, as :func:`labelled_sample` picks them.
 
+    Spark measures the texts and grows the forest. The lasso is fitted to the sample's statistics,
+    at most ``max_training_docs`` short rows of numbers, which are all that is collected.
+
     If the sample lacks one of the labels, the model has no rules and gives the smoothed share of
     label 1, which is a half when there are no labels at all.
     """
@@ -160,12 +165,12 @@ def tree_paths(description: str) -> Iterator[Rule]:
 
 
 def _select_rules(rows: DataFrame, rules: Sequence[Rule], penalty: float) -> RuleEnsemble:
-    holding = F.array(*(rule.holds(F.col("statistics")).cast("double") for rule in rules))
-    # Rows on which all rules agree are one weighted example, which leaves too few for a second task.
-    examples = rows.groupBy("label", holding.alias("holding")).agg(F.count("*").alias("weight")).coalesce(1)
-    lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="weight", maxIter=60, tol=1e-5
-    )
-    fitted = lasso.fit(examples.select("label", "weight", array_to_vector(F.col("holding")).alias("features")))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    sample = rows.toArrow()
+    statistics = pc.list_flatten(sample["statistics"]).to_numpy().reshape(-1, len(STATISTICS)).T
+    # Of rules that hold for the same rows, the lasso keeps the first, so short ones go ahead.
+    rules = sorted(rules, key=lambda rule: len(rule.conditions))
+    holding = np.column_stack([sample["label"].to_numpy() == 1, *(rule.holds(statistics) for rule in rules)])
+    # Rows on which all rules agree are one weighted example.
+    examples, counts = np.unique(holding, axis=0, return_counts=True)
+    intercept, weights = fit_lasso(examples[:, 1:], examples[:, 0], counts, penalty)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist()) if weight})
