@@ -119,6 +119,21 @@ def count_requests(block: int, keys: np.ndarray, counts: np.ndarray, key_bits: i
     return requests_to_shards(block, [keys], counts, bounds.tolist())
 
 
+def sum_requests(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """A shard's rising keys and their sums, where each requested key is among them, and each request's length."""
+    asked = [unpack_sorted(request) for request in as_bytes(messages["request"].combine_chunks())]
+    (keys,), places = distinct_rows([np.concatenate([keys for (keys,), _ in asked])])
+    totals = totals_by(places, np.concatenate([counts for _, counts in asked]), len(keys))
+    return keys, totals, places, [len(counts) for _, counts in asked]
+
+
+def ids_by_frequency(totals: np.ndarray, shard: int, shards: int) -> np.ndarray:
+    """Ids for a shard's keys that no other shard gives out, the smallest for the most frequent."""
+    ranks = np.empty(len(totals), np.int64)
+    ranks[stable_order(totals.max() - totals)] = np.arange(len(totals))
+    return ranks * shards + shard
+
+
 def answer_counts(requests: DataFrame, id_stride: int | None = None) -> DataFrame:
     """Answer each request with the sum over all blocks of each key's counts.
 
@@ -128,14 +143,11 @@ def answer_counts(requests: DataFrame, id_stride: int | None = None) -> DataFram
     """
 
     def answer(messages: pa.Table) -> pa.Table:
-        asked = [unpack_sorted(request) for request in as_bytes(messages["request"].combine_chunks())]
-        (keys,), places = distinct_rows([np.concatenate([keys for (keys,), _ in asked])])
-        found = [totals_by(places, np.concatenate([counts for _, counts in asked]), len(keys))]
+        _, totals, places, lengths = sum_requests(messages)
+        found = [totals]
         if id_stride:
-            ids = np.empty(len(keys), np.int64)
-            ids[stable_order(found[0].max() - found[0])] = np.arange(len(keys))
-            found.append(ids * id_stride + messages["shard"][0].as_py())
-        bounds = pairwise(offsets_of([len(counts) for _, counts in asked]))
+            found.append(ids_by_frequency(totals, messages["shard"][0].as_py(), id_stride))
+        bounds = pairwise(offsets_of(lengths))
         answers = [pack(*(values[places[start:stop]] for values in found)) for start, stop in bounds]
         n_counted = [np.count_nonzero(found[0]), *[0] * (len(answers) - 1)]
         columns = {"answer": answers, "n_counted": pa.array(n_counted, pa.int64())}

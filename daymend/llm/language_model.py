@@ -1,4 +1,7 @@
-"""Scoring documents with an n-gram language model that is trained on some or all of them.
+"""Scoring documents with an n-gram language model.
+
+:func:`score_documents` trains on some or all of the documents that it scores and keeps nothing.
+:func:`train_language_model` stores a model in a folder, from which any later job can score other texts.
 
 Every word and n-gram of the training texts is kept, in a sharded trie that no single machine has
 to hold. The steps exchange packed messages between blocks of documents and shards of keys:
@@ -11,12 +14,13 @@ A path starts at every token and holds the ids of the next ``order`` tokens. The
 stands before a document's first word, and pads the paths that run past its last.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,12 +40,15 @@ from daymend.llm.blocks import (
     with_answers,
     word_blocks,
 )
-from daymend.llm.ngram_trie import PROBABILITY_OF_CODE, Path, build_trie, path_requests
+from daymend.llm.ngram_trie import PROBABILITY_OF_CODE, NgramTrie, Path, build_trie, path_requests
 from daymend.llm.texts import text_of
+from daymend.llm.vocabulary import Vocabulary, build_vocabulary
 from daymend.sources.scratch import Scratch, materialize
+from daymend.sources.storage import Folder
 
 BASE_PSEUDO_COUNT = 0.1
 
+_MANIFEST = "model.json"
 _SAMPLES_PER_SHARD = 48
 _SCORES = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -68,33 +75,98 @@ def score_documents(
     scored, also when it or its id is repeated or its id is null. Without training documents all
     scores are 0, and no documents give no rows. Other columns are left behind.
     """
-    if order < 2 or not 0 < discount < 1:
-        raise InvalidArgument("the order must be at least 2, and the discount between 0 and 1")
+    _check_options(order, discount)
     spark = docs.sparkSession
-    tag = F.struct(column(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    words = word_blocks(docs, text_of(text_col), _tag(column(id_col), held_out), sizes)
     with Scratch(spark, "language-model") as scratch:
-        blocks, unigrams = _number_words(word_blocks(docs, text_of(text_col), tag, sizes), order, sizes, scratch)
+        blocks, unigrams = _number_words(words, order, sizes, scratch)
         cuts = _choose_cuts(blocks, sizes.shards(docs, unigrams.n_tokens))
         blocks = blocks.drop("sample")
+        with Scratch(spark, "trie") as folder:
+            trie = build_trie(_ask_paths(blocks, order, cuts, training=True), order, cuts, discount, folder.location)
+            answers = scratch.keep(trie.look_up(_ask_paths(blocks, order, cuts, training=False)))
+        return _scores(blocks, answers, order, unigrams, discount)
 
-        def requests(training: bool) -> DataFrame:
-            def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for row in each_row(batches):
-                    paths, places = _Block.read(row, training).distinct_paths(order)
-                    counts = np.bincount(places) if training else np.zeros(len(paths[0]), np.int64)
-                    yield path_requests(row["block"].as_py(), paths, counts, cuts)
 
-            return blocks.mapInArrow(ask, REQUESTS)
+@dataclass(frozen=True)
+class LanguageModel:
+    """A stored model. It holds only the names of its files, which must stay where executors can read them."""
 
-        with Scratch(spark, "trie") as trie_folder:
-            trie = build_trie(requests(training=True), order, cuts, discount, trie_folder.location)
-            answers = scratch.keep(trie.look_up(requests(training=False)))
+    vocabulary: Vocabulary
+    trie: NgramTrie
+    train_tokens: int
+    discount: float
 
-        def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-            return _score_block(only_row(block), in_request_order(answered, 2 * (order - 1)), unigrams, discount)
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
+        """The model that :func:`train_language_model` finished in a folder, which may since have been moved."""
+        folder = Folder(spark, location)
+        if not folder.exists(_MANIFEST):
+            raise InvalidArgument(f"there is no finished language model in {location}")
+        saved = json.loads(folder.read_text(_MANIFEST))
+        word_files, trie_files = (
+            {int(shard): folder.path(name) for shard, name in saved[part].items()}
+            for part in ("word_files", "trie_files")
+        )
+        return cls(
+            Vocabulary(saved["n_words"], saved["word_shards"], word_files),
+            NgramTrie(saved["order"], [tuple(cut) for cut in saved["cuts"]], trie_files),
+            saved["train_tokens"],
+            saved["discount"],
+        )
+
+    def score(
+        self, docs: DataFrame, sizes: WorkSizes = WorkSizes(), id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """What :func:`score_documents` gives for held-out documents, odd ones too, without ``held_out``."""
+        order, unigrams = self.trie.order, _Unigrams(self.train_tokens, self.vocabulary.n_words)
+        with Scratch(docs.sparkSession, "language-model") as scratch:
+            words = scratch.keep(word_blocks(docs, text_of(text_col), _tag(column(id_col), F.lit(True)), sizes))
+            known = self.vocabulary.look_up(_ask_words(words, self.vocabulary.shards))
+            blocks = scratch.keep(_with_word_ids(words, known, order, sample_rate=0).drop("sample"))
+            answers = scratch.keep(self.trie.look_up(_ask_paths(blocks, order, self.trie.cuts, training=False)))
+            return _scores(blocks, answers, order, unigrams, self.discount).drop("held_out")
+
+
+def train_language_model(
+    docs: DataFrame,
+    location: str,
+    order: int = 3,
+    discount: float = 0.8,
+    sizes: WorkSizes = WorkSizes(),
+    text_col: str = "text",
+) -> LanguageModel:
+    """Train on all documents and store the model in a folder on shared storage.
 
-        schema = StructType([*docs.select(column(id_col).alias("doc_id")).schema, *StructType.fromDDL(_SCORES)])
-        return materialize(with_answers(blocks, answers, score, schema), "scores")
+    Texts count as in :func:`score_documents`, and a model of no documents scores everything 0. A
+    folder that holds a model is refused. The list of files is written last, so a run that was
+    stopped leaves no model and can be repeated in the same folder.
+    """
+    _check_options(order, discount)
+    spark, folder = docs.sparkSession, Folder(docs.sparkSession, location)
+    if folder.exists(_MANIFEST):
+        raise InvalidArgument(f"{location} holds a language model already")
+    folder.create()
+    with Scratch(spark, "language-model") as scratch:
+        words = scratch.keep(word_blocks(docs, text_of(text_col), _tag(F.lit(0), F.lit(False)), sizes))
+        n_tokens, shards, sample_rate = _plan_shards(words, sizes)
+        vocabulary = build_vocabulary(_ask_words(words, shards), shards, folder.location)
+        blocks = scratch.keep(_with_word_ids(words, vocabulary.look_up(_ask_words(words, shards)), order, sample_rate))
+        cuts = _choose_cuts(blocks, sizes.shards(docs, n_tokens))
+        paths = _ask_paths(blocks.drop("sample"), order, cuts, training=True)
+        trie = build_trie(paths, order, cuts, discount, folder.location)
+    manifest = {
+        "order": order,
+        "discount": discount,
+        "train_tokens": n_tokens,
+        "n_words": vocabulary.n_words,
+        "word_shards": shards,
+        "cuts": cuts,
+        "word_files": {shard: file.rpartition("/")[2] for shard, file in vocabulary.files.items()},
+        "trie_files": {shard: file.rpartition("/")[2] for shard, file in trie.files.items()},
+    }
+    folder.write_new_text(_MANIFEST, json.dumps(manifest))
+    return LanguageModel.load(spark, location)
 
 
 @dataclass(frozen=True)
@@ -143,43 +215,87 @@ class _Block:
         return distinct_rows(self.paths(order))
 
 
+def _check_options(order: int, discount: float) -> None:
+    if order < 2 or not 0 < discount < 1:
+        raise InvalidArgument("the order must be at least 2, and the discount between 0 and 1")
+
+
+def _tag(doc_id: Column, held_out: Column) -> Column:
+    return F.struct(doc_id.alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+
+
+def _plan_shards(words: DataFrame, sizes: WorkSizes) -> tuple[int, int, float]:
+    """The number of tokens, that of the vocabulary's shards, and the share of paths to sample for the trie's cuts."""
+    n_tokens = total_of(words, F.col("n_words") + F.size("tags"))
+    sample_rate = min(1, _SAMPLES_PER_SHARD * sizes.shards(words, n_tokens) / max(n_tokens, 1))
+    return n_tokens, sizes.shards(words, total_of(words, "n_distinct")), sample_rate
+
+
 def _number_words(words: DataFrame, order: int, sizes: WorkSizes, kept_in: Scratch) -> tuple[DataFrame, _Unigrams]:
-    """Blocks whose ``vocabulary`` packs ids and training counts, with a random ``sample`` of training paths."""
+    """Count the words of the blocks' own training documents, and store the blocks :func:`_with_word_ids`."""
     with Scratch(words.sparkSession, "vocabulary") as scratch:
         blocks = scratch.keep(words)
-        n_tokens = total_of(blocks, F.col("n_words") + F.size("tags"))
-        shards = sizes.shards(words, total_of(blocks, "n_distinct"))
-        sample_rate = min(1, _SAMPLES_PER_SHARD * sizes.shards(words, n_tokens) / max(n_tokens, 1))
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in each_row(batches):
-                block = _Block.read(row, training=True)
-                (hashes,), places = distinct_rows(block.vocabulary)
-                counts = totals_by(places, np.bincount(block.tokens, minlength=len(places)), len(hashes))
-                yield count_requests(row["block"].as_py(), hashes, counts, HASH_BITS, shards)
-
-        def number(stored: pa.Table, answered: pa.Table) -> pa.Table:
-            row = only_row(stored)
-            block = _Block.read(row, training=True)
-            _, places = distinct_rows(block.vocabulary)
-            counts, ids = (values[places] for values in in_request_order(answered, 2))
-            drawn = np.random.default_rng(row["block"].as_py()).random(len(block.tokens)) < sample_rate
-            paths = _Block(block.lengths, block.tokens, [ids]).paths(order)
-            sample = np.column_stack([words[drawn] for words in paths]).tolist()
-            return (
-                stored.select(["block", "words", "tags"])
-                .append_column("vocabulary", pa.array([pack(ids, counts)]))
-                .append_column("n_training", pa.array([len(block.tokens)]))
-                .append_column("sample", pa.array([sample], pa.list_(pa.list_(pa.int64()))))
-            )
-
-        answers = scratch.keep(answer_counts(blocks.mapInArrow(ask, REQUESTS), id_stride=shards))
-        added = StructType.fromDDL("vocabulary binary, n_training long, sample array<array<long>>")
-        schema = StructType([*blocks.select("block", "words", "tags").schema, *added])
-        numbered = kept_in.keep(with_answers(blocks, answers, number, schema))
+        _, shards, sample_rate = _plan_shards(blocks, sizes)
+        answers = scratch.keep(answer_counts(_ask_words(blocks, shards), id_stride=shards))
+        numbered = kept_in.keep(_with_word_ids(blocks, answers, order, sample_rate))
         return numbered, _Unigrams(total_of(numbered, "n_training"), total_of(answers, "n_counted"))
 
 
+def _ask_words(blocks: DataFrame, shards: int) -> DataFrame:
+    """Each block's words with their counts in its training documents."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            block = _Block.read(row, training=True)
+            (hashes,), places = distinct_rows(block.vocabulary)
+            counts = totals_by(places, np.bincount(block.tokens, minlength=len(places)), len(hashes))
+            yield count_requests(row["block"].as_py(), hashes, counts, HASH_BITS, shards)
+
+    return blocks.mapInArrow(ask, REQUESTS)
+
+
+def _with_word_ids(blocks: DataFrame, answers: DataFrame, order: int, sample_rate: float) -> DataFrame:
+    """Blocks whose ``vocabulary`` packs ids and training counts, with a random ``sample`` of training paths."""
+
+    def number(stored: pa.Table, answered: pa.Table) -> pa.Table:
+        row = only_row(stored)
+        block = _Block.read(row, training=True)
+        _, places = distinct_rows(block.vocabulary)
+        counts, ids = (values[places] for values in in_request_order(answered, 2))
+        drawn = np.random.default_rng(row["block"].as_py()).random(len(block.tokens)) < sample_rate
+        paths = _Block(block.lengths, block.tokens, [ids]).paths(order)
+        sample = np.column_stack([words[drawn] for words in paths]).tolist()
+        return (
+            stored.select(["block", "words", "tags"])
+            .append_column("vocabulary", pa.array([pack(ids, counts)]))
+            .append_column("n_training", pa.array([len(block.tokens)]))
+            .append_column("sample", pa.array([sample], pa.list_(pa.list_(pa.int64()))))
+        )
+
+    added = StructType.fromDDL("vocabulary binary, n_training long, sample array<array<long>>")
+    return with_answers(blocks, answers, number, StructType([*blocks.select("block", "words", "tags").schema, *added]))
+
+
+def _ask_paths(blocks: DataFrame, order: int, cuts: Sequence[Path], training: bool) -> DataFrame:
+    """Each block's distinct paths: those of its training documents with their counts, or all of them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            paths, places = _Block.read(row, training).distinct_paths(order)
+            counts = np.bincount(places) if training else np.zeros(len(paths[0]), np.int64)
+            yield path_requests(row["block"].as_py(), paths, counts, cuts)
+
+    return blocks.mapInArrow(ask, REQUESTS)
+
+
+def _scores(blocks: DataFrame, answers: DataFrame, order: int, unigrams: _Unigrams, discount: float) -> DataFrame:
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        return _score_block(only_row(block), in_request_order(answered, 2 * (order - 1)), unigrams, discount)
+
+    schema = StructType([blocks.schema["tags"].dataType.elementType["doc_id"], *StructType.fromDDL(_SCORES)])
+    return materialize(with_answers(blocks, answers, score, schema), "scores")
+
+
 def _choose_cuts(blocks: DataFrame, shards: int) -> list[Path]:
     """Quantiles of the sampled paths, of which there are a few dozen per shard. They affect no score."""
     sample = sorted(tuple(path) for (path,) in blocks.select(F.explode("sample")).collect())

@@ -1,14 +1,17 @@
 """Scores equal those of a model kept in dictionaries, however the work is cut up."""
 
 import math
+import shutil
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from daymend.errors import InvalidArgument
+from daymend.llm import language_model
 from daymend.llm.blocks import WorkSizes
-from daymend.llm.language_model import score_documents
+from daymend.llm.language_model import LanguageModel, score_documents, train_language_model
 from daymend.llm.ngram_trie import PROBABILITY_OF_CODE, quantise
 from tests.llm.corpus import ODD_ROWS, documents, some_rows, words_of
 
@@ -85,6 +88,40 @@ def test_no_documents_give_no_rows(spark):
     assert score_documents(documents(spark, []), F.lit(False)).count() == 0
 
 
+def as_held_out(scores):
+    return scores.select("doc_id", F.lit(True), *scores.columns[1:]).collect()
+
+
+@pytest.mark.parametrize("sizes", [WorkSizes(), WorkSizes(4000, 250)])
+def test_a_stored_model_scores_new_texts_from_a_copy_of_its_folder(spark, tmp_path, sizes):
+    training = [(1000 + n, text) for n, (_, text) in enumerate([*some_rows(30), *ODD_ROWS])]
+    new = [*some_rows(8, seed=2), (600, training[0][1]), (601, f"unheard {training[1][1]} of of"), *ODD_ROWS]
+    train_language_model(documents(spark, training), str(tmp_path / "model"), discount=DISCOUNT, sizes=sizes)
+    model = LanguageModel.load(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "a copy")))
+    found = model.score(documents(spark, new, clashing=["score", "block", "held_out", "tag"]), WorkSizes(3000))
+    expected = expected_scores([*training, *new], lambda doc_id: doc_id is None or doc_id not in dict(training), 3)
+    assert_scores(as_held_out(found), expected[len(training) :])
+    assert all("a copy" in file for file in (*model.vocabulary.files.values(), *model.trie.files.values()))
+
+
+def test_a_stopped_training_leaves_no_model_and_a_finished_one_is_not_overwritten(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    nothing, location = documents(spark, []), str(tmp_path / "model")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(language_model, "_choose_cuts", stop)
+        train_language_model(documents(spark, some_rows(3)), location)
+    with pytest.raises(InvalidArgument, match="no finished"):
+        LanguageModel.load(spark, location)
+
+    model = train_language_model(nothing, location)
+    assert_scores(as_held_out(model.score(documents(spark, ODD_ROWS))), expected_scores(ODD_ROWS, lambda _: True, 3))
+    assert model.score(nothing).count() == 0
+    with pytest.raises(InvalidArgument, match="already"):
+        train_language_model(nothing, location)
+
+
 def test_a_byte_keeps_a_probability_within_a_few_percent():
     probabilities = 10.0 ** -np.linspace(0, 6, 500)
     assert np.abs(PROBABILITY_OF_CODE[quantise(probabilities)] / probabilities - 1).max() < 0.09
