@@ -1,4 +1,4 @@
-"""Ready-made queries that run each operator over a folder with ``documents.parquet`` and ``labels.parquet``.
+"""Ready-made queries that run each operator over a folder's tables ``documents``, ``labels`` and ``benchmark``.
 
 Each is a function of ``(spark, data_dir)``. Token ids come back as checksums, so that results stay
 small and can be compared. Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymend.llm.byte_bpe import encode_texts, read_ranks
+from daymend.llm.collocations import find_collocations, top_collocations
+from daymend.llm.decontamination import find_contamination
 from daymend.llm.exact_dedup import find_exact_duplicates
 from daymend.llm.jaccard import near_duplicate_groups
 from daymend.llm.labelled import in_fold
@@ -120,6 +122,23 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of 2 to 5 words, among those that occur at least 100 times."""
+    return top_collocations(find_collocations(read_table(spark, data_dir, "documents")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 10-word passages of the benchmark, and a digest of the items."""
+    return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

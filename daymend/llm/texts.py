@@ -49,6 +49,11 @@ def as_bytes(values: pa.Array) -> np.ndarray:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts without nulls after ``bytes.translate`` with a table that changes only ASCII."""
+    return pa.array([text.translate(table) for text in as_bytes(texts)], pa.binary()).view(pa.string())
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, one text after another, as places in a shared vocabulary."""
