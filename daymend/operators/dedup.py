@@ -14,8 +14,9 @@ from daymend.functions.attributes import attribute_entries
 from daymend.functions.columns import all_present, column, comparable, is_comparable
 from daymend.functions.days import period_number
 from daymend.functions.hashing import row_hash
-from daymend.operators.joins import broadcast_if_few, join_on
+from daymend.operators.joins import join_on
 from daymend.operators.ordered import merge_intervals
+from daymend.operators.screening import may_match
 from daymend.schemas import COUNTERS, DAY, READING_KEY
 
 # What a device repeats when it sends a reading again under a new timestamp.
@@ -50,13 +51,9 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
 
 
 def rows_that_may_match(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that share a hash with a row of the batch, and so all that equal one.
-
-    The stored rows are not shuffled unless the batch is too large to broadcast its hashes.
-    """
-    hashed = row_hash(batch.schema)
-    hashes = broadcast_if_few(batch.select(hashed.alias("_hash")))
-    return stored.join(hashes, hashed == F.col("_hash"), "left_semi")
+    """All stored rows that equal a row of the batch, and few others, picked out by a Bloom filter without a shuffle."""
+    hashed, wanted = (rows.withColumn("_hash", row_hash(batch.schema)) for rows in (stored, batch))
+    return hashed.where(may_match(hashed, wanted, ["_hash"])).drop("_hash")
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ load order, and every other column is a document field. Rows with a null key hav
 The batch is first reduced to one row per key by an aggregation, so a key that fills a third of
 it is folded inside each task and the join that follows is one to one. A batch may bring new
 fields, but is refused if it would change the type of a stored one.
+
+Pass ``screen`` where the batch names a small share of a large target. A Bloom filter of the batch's
+keys then parts the target as it is read, and only the documents that may be named are shuffled.
+The result is the same, at the price of two more passes over the batch's keys and a second scan.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from daymend.functions.columns import column
 from daymend.functions.fields import widening_union
 from daymend.operators.field_writes import FieldWrites
+from daymend.operators.screening import may_match
 
 
 def with_document_id(rows: DataFrame, id_expr: Column | str, key: str = "id") -> DataFrame:
@@ -52,6 +57,7 @@ def update_documents(
     seq: str = "seq",
     fields: str | None = None,
     count_as: str | None = None,
+    screen: bool = False,
 ) -> DataFrame:
     """The target after its documents have taken their rows in order. Nothing is created.
 
@@ -61,18 +67,23 @@ def update_documents(
     whole field, ``billing.city`` for one member, ``billing.`` for an object with no members.
     ``count_as`` names an extra column with the number of rows that each document took.
     """
-    return _merge(target, batch, key, seq, fields, count_as, create=False)
+    return _merge(target, batch, key, seq, fields, count_as, screen, create=False)
 
 
 def upsert_documents(
-    target: DataFrame, batch: DataFrame, key: str = "id", seq: str = "seq", fields: str | None = None
+    target: DataFrame,
+    batch: DataFrame,
+    key: str = "id",
+    seq: str = "seq",
+    fields: str | None = None,
+    screen: bool = False,
 ) -> DataFrame:
     """:func:`update_documents`, and each key that the target lacks created from its first row.
 
     That is what sending the batch as updates and then inserting the misses comes to. The later
     rows of a new key have no effect, so loading a batch twice differs from loading it once.
     """
-    return _merge(target, batch, key, seq, fields, None, create=True)
+    return _merge(target, batch, key, seq, fields, None, screen, create=True)
 
 
 def _others(batch: DataFrame, key: str) -> Column:
@@ -95,11 +106,16 @@ def _merge(
     seq: str,
     fields: str | None,
     count_as: str | None,
+    screen: bool,
     create: bool,
 ) -> DataFrame:
     documents = batch.drop(seq, *([fields] if fields else []))
     # A union with no rows gives the target any field or member that only the batch has.
     target = widening_union(target, documents.limit(0))
+    if screen:
+        named = may_match(target, batch, [key])
+        spared = target.where(~named).select("*", *([F.lit(0).alias(count_as)] if count_as else []))
+        return _merge(target.where(named), batch, key, seq, fields, count_as, False, create).unionByName(spared)
     writes = FieldWrites(target.schema, documents.drop(key).schema, fields)
 
     reduced = writes.reduced(_keyed(batch, key), key, column(seq))

@@ -10,12 +10,12 @@ from daymend.functions.columns import all_present, column, differs
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import checked_days
 from daymend.functions.hashing import readable_id
-from daymend.operators.joins import broadcast_if_few
 from daymend.operators.partitions import Days
+from daymend.operators.screening import matching_rows
 from daymend.plans.index_load import READING_ID_PARTS, LoadReport, load_by_upsert, reading_documents
 from daymend.schemas import DAY
 from daymend.sources.keyed import KeyedTable
-from daymend.sources.partitioned import PartitionedTable
+from daymend.sources.partitioned import PartitionedTable, rows_per_day
 from daymend.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,9 @@ def sync_after_swap(index: KeyedTable, live: PartitionedTable, days: Days, limit
     """Make an index of :func:`reading_documents` match the live table again after some days were replaced.
 
     Only an id that occurs in those days, or whose document came from them, can change. Its
-    document is chosen afresh from all days, and just the differences are stored, in one step.
+    document is chosen afresh from all days, and just the differences are stored, in one step. Of
+    the history only the key columns are read, to find the days that hold such ids, and only the
+    matching rows of those days are shuffled.
     Returns each changed ``id`` with its ``change_kind``; a second run finds none.
     """
     days, parts = checked_days(days), list(READING_ID_PARTS)
@@ -35,8 +37,8 @@ def sync_after_swap(index: KeyedTable, live: PartitionedTable, days: Days, limit
     from_days = stored.where(column(live.day_column).isin(days)).select(*parts)
     with Scratch(live.spark, "sync") as scratch:
         affected = scratch.keep(live.read(days).where(all_present(parts)).select(*parts).union(from_days).distinct())
-        candidates = live.read().join(broadcast_if_few(affected), parts, "left_semi").select(*live.schema.names)
-        wanted = reading_documents(candidates, limit)
+        holding = rows_per_day(matching_rows(live.read(), affected, parts), live.day_column)
+        wanted = reading_documents(matching_rows(live.read(holding), affected, parts), limit)
         held = index.lookup(affected.select(readable_id(parts).alias("id")))
 
         document = F.struct(*map(column, live.schema.names))

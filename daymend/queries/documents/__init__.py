@@ -44,6 +44,11 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.upsert_documents(_index(spark, data_dir), whole_batch(spark, data_dir))
 
 
+def upsert_screened_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index after an upsert that shuffles only the stored documents that pass a Bloom filter of the ids."""
+    return documents.upsert_documents(_index(spark, data_dir), whole_batch(spark, data_dir), screen=True)
+
+
 def update_existing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the batch has updated only status, total and tags, with the updates counted."""
     updates = whole_batch(spark, data_dir).select("seq", "id", "status", "total_cents", "tags")

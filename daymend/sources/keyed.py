@@ -2,7 +2,7 @@
 
 Parquet cannot be updated in place, and rewriting a large table for every small load is too
 slow. So a load may write only the rows it changes; readers lay those over the last full
-snapshot, and every few loads the two are folded into a new snapshot. Each write goes to a new
+snapshot, which is rewritten once they amount to a quarter of it. Each write goes to a new
 folder and counts only once the journal names it, so a stopped load leaves the table as it was.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from daymend.errors import MissingTable
 from daymend.functions.columns import column
 from daymend.functions.fields import widening_union
-from daymend.operators.joins import join_on
+from daymend.operators.screening import matching_rows, other_rows
 from daymend.session import empty_frame
 from daymend.sources.bucketed import Buckets
 from daymend.sources.journal import Journal
@@ -26,6 +26,7 @@ from daymend.sources.storage import Folder
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+_FOLDED_SHARE = 0.25
 
 
 class Step(NamedTuple):
@@ -104,20 +105,21 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, which holds some or all key columns.
 
+        The stored rows are screened as they are read, so hardly any others are shuffled.
         If ``fields`` are named, only the keys and those of them that the table has are read.
         """
         state = self._stored_state()
         if state.buckets and set(wanted.columns) == set(self.keys):
-            found = self._matching(state, self._snapshot(state, wanted), wanted, "left_semi")
+            found = self._in_buckets(self._snapshot(state, wanted), wanted, "left_semi")
             if state.changes:
-                found = found.union(self._matching(state, self._versions(state, state.changes), wanted, "left_semi"))
+                found = found.union(self._in_buckets(self._versions(state, state.changes), wanted, "left_semi"))
         else:
             stored = self._versions(state, [state.snapshot, *state.changes])
-            found = join_on(stored, wanted.distinct(), wanted.columns, "left_semi")
+            found = matching_rows(stored, wanted, wanted.columns)
         if fields is not None:
             needed = {*self.keys, *fields, _VERSION, _DELETED}
             found = found.select(*(column(name) for name in found.columns if name in needed))
-        return self._newest(found) if state.changes else found.drop(_VERSION, _DELETED)
+        return _surviving(self._newest(found)) if state.changes else found.drop(_VERSION, _DELETED)
 
     def publish(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows``, one per key, the whole table."""
@@ -136,7 +138,7 @@ class KeyedTable:
         else:
             state = self._with_changes(state, rows, deleted)
         if len(state.changes) > self.max_change_sets:
-            state = self._with_snapshot(state, self._current(state))
+            state = self._folded(state)
         self._commit(state, step)
 
     def compact(self) -> None:
@@ -166,14 +168,22 @@ class KeyedTable:
         if not state.changes:
             return snapshot
         changes = self._versions(state, state.changes)
-        untouched = self._matching(state, snapshot, changes, "left_anti")
-        return untouched.unionByName(self._newest(changes) if len(state.changes) > 1 else _surviving(changes))
+        if state.buckets:
+            untouched = self._in_buckets(snapshot, changes, "left_anti")
+        else:
+            untouched = other_rows(snapshot, changes, self.keys)
+        return untouched.unionByName(_surviving(self._newest(changes) if len(state.changes) > 1 else changes))
+
+    def _folded(self, state: _State) -> _State:
+        """Merge the change sets into one while they are few beside the snapshot, and else into a new snapshot."""
+        changes = self._versions(state, state.changes)
+        if changes.count() >= _FOLDED_SHARE * self._versions(state, [state.snapshot]).count():
+            return self._with_snapshot(state, self._current(state))
+        return replace(state, changes=[self._write("changes", state, self._newest(changes))])
 
-    def _matching(self, state: _State, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _in_buckets(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """A semi or anti join on the keys. Only one that does not match nulls can use the buckets."""
         keys = others.select(*map(column, self.keys))
-        if not state.buckets:
-            return join_on(rows, keys, self.keys, how)
         return rows.join(keys.distinct(), self.keys, how).select(*map(column, rows.columns))
 
     def _snapshot(self, state: _State, wanted: DataFrame | None = None) -> DataFrame:
@@ -187,9 +197,8 @@ class KeyedTable:
         return self.spark.read.schema(_stored_schema(state)).parquet(*map(self.folder.path, names))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        row = F.struct(*(column(name) for name in versions.columns if name != _VERSION))
-        newest = F.max_by(row, F.coalesce(_VERSION, F.lit(-1)))
-        return _surviving(versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*"))
+        newest = F.max_by(F.struct(*map(column, versions.columns)), F.coalesce(_VERSION, F.lit(-1)))
+        return versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*")
 
     def _with_snapshot(self, state: _State, rows: DataFrame) -> _State:
         buckets = self._new_buckets or state.buckets

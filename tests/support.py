@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import datetime as dt
+import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -84,3 +86,33 @@ def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return its physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def plan_metric(rows: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Run a DataFrame and return a metric of each operator of its own plan whose name begins so."""
+
+    def nodes(node) -> Iterator:
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            below = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            below = [node.plan()]
+        else:
+            below = [node.children().apply(position) for position in range(node.children().size())]
+        for child in below:
+            yield from nodes(child)
+
+    fresh = rows.select("*")
+    fresh.collect()
+    plan = fresh._jdf.queryExecution().executedPlan()
+    return [node.metrics().apply(metric).value() for node in nodes(plan) if node.nodeName().startswith(node_name)]
+
+
+def recorder(folder):
+    """A function that tasks can call to leave a value behind, and one that gathers the values."""
+    folder.mkdir()
+
+    def record(value):
+        (folder / f"{dt.datetime.now():%H%M%S%f}-{uuid.uuid4().hex}").write_text(json.dumps(value))
+
+    return record, lambda: [json.loads(path.read_text()) for path in sorted(folder.iterdir())]

@@ -19,7 +19,7 @@ from daymend.session import scoped_settings
 from daymend.sources import scratch
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import clustered_by_day
-from tests.support import bag, day_table, final_plan, frame, readings
+from tests.support import bag, day_table, final_plan, frame, plan_metric, readings
 
 # Thresholds so low that a few megabytes count as a hot partition.
 SENSITIVE_TO_SKEW = {
@@ -119,7 +119,7 @@ def test_a_small_micro_batch_does_not_shuffle_the_stored_day(spark, tmp_path):
     stored = day_table(spark, "folder", tmp_path / "day", rows).read()
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         candidates = rows_that_may_match(stored, frame(spark, stored.schema, rows[7:8]))
-        assert "Exchange hashpartitioning" not in final_plan(candidates)
+        assert plan_metric(candidates, "Exchange", "shuffleRecordsWritten") == []
     assert bag(candidates) == bag(rows[7:8])
 
 
