@@ -53,3 +53,5 @@ class CopyMismatch(DaysError):
     """A copy, as read back, is not known to hold the rows that it should."""
 
     problem = "the copy does not match its source for"
+    # The Parquet folder with the rows in which the two differ, if they were looked for.
+    differences: str | None = None

@@ -1,53 +1,138 @@
-"""Content fingerprints, which show whether two copies of a day hold the same rows."""
+"""Content fingerprints, which show whether two copies of a day hold the same rows, and copies proved by them."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymend.errors import CopyMismatch, InvalidArgument
 from daymend.functions.columns import column
 from daymend.functions.hashing import row_hash
+from daymend.operators.observed import ObservedSums
 from daymend.schemas import DAY
-from daymend.sources.partitioned import PartitionedTable
+from daymend.sources.partitioned import PartitionedTable, require_separate
+from daymend.sources.raw_folder import RawFolder
 
 _SEEDS = (1, 2)
+_TERMS = ("row_count", *(f"hash_{seed}" for seed in _SEEDS))
+
+Sums = tuple[int, ...]
 
 
 class Fingerprint(NamedTuple):
-    """A day's row count, and a digest that covers the count and every value."""
+    """A day's row count, and a digest that covers the count and every value, or in a raw folder every byte."""
 
     rows: int
     digest: str
 
 
+def row_hashes(rows: DataFrame) -> list[Column]:
+    """Two hashes of a whole row that ignore the order of its columns, in a type that can be summed."""
+    fields = sorted(rows.schema, key=lambda field: field.name.lower())
+    return [row_hash(fields, seed).cast("decimal(19,0)") for seed in _SEEDS]
+
+
 def fingerprint_days(places: Mapping[str, DataFrame], day_column: str = DAY) -> DataFrame:
     """``row_count`` and ``digest`` per ``place`` and day, from one pass that shuffles no rows.
 
     The digest is built on two sums of row hashes. Sums ignore the order of rows and files, and
     unlike an exclusive or they do not cancel when a row gains two more copies.
     """
-    hashed = []
-    for place, rows in places.items():
-        fields = sorted(rows.schema, key=lambda field: field.name.lower())
-        hashes = (row_hash(fields, seed).cast("decimal(19,0)").alias(f"hash_{seed}") for seed in _SEEDS)
-        hashed.append(rows.select(F.lit(place).alias("place"), column(day_column), *hashes))
-    totals = [F.count("*"), *(F.sum(f"hash_{seed}") for seed in _SEEDS)]
-    digest = F.sha2(F.concat_ws(":", *(total.cast("string") for total in totals)), 256)
-    return (
-        reduce(DataFrame.union, hashed)
-        .groupBy("place", column(day_column))
-        .agg(F.count("*").alias("row_count"), digest.alias("digest"))
-    )
+    sums = _summed({place: _terms(rows, day_column, F.lit(1)) for place, rows in places.items()})
+    digest = F.sha2(F.concat_ws(":", *(F.col(name).cast("string") for name in _TERMS)), 256)
+    return sums.select("place", F.col("day").alias(day_column), "row_count", digest.alias("digest"))
 
 
 def fingerprints(*wanted: tuple[PartitionedTable, Iterable[str]]) -> list[dict[str, Fingerprint]]:
     """For each pair of a table and some days, the fingerprints of the days that have rows there."""
-    found: list[dict[str, Fingerprint]] = [{} for _ in wanted]
-    listed = [(table, list(days)) for table, days in wanted]
-    places = {str(position): table.read(days) for position, (table, days) in enumerate(listed) if days}
-    if places:
-        for place, day, rows, digest in fingerprint_days(places, listed[0][0].day_column).collect():
-            found[int(place)][day] = Fingerprint(rows, digest)
+    return [_digested(sums) for sums in _day_sums(*wanted)]
+
+
+def copy_verified(
+    source: PartitionedTable, target: PartitionedTable, expected: Mapping[str, Fingerprint | None]
+) -> dict[str, Fingerprint]:
+    """Copy days that have rows, read them back and return their fingerprints. Either side is read once.
+
+    :class:`CopyMismatch` is raised for the days that differ from their source, or from a
+    fingerprint that is ``expected`` of them.
+    """
+    require_separate(source, target)
+    require_same_kind(source, target)
+    if not expected:
+        return {}
+    return (_copy_files if isinstance(target, RawFolder) else _copy_rows)(source, target, expected)
+
+
+def require_same_kind(*tables: PartitionedTable) -> None:
+    """Refuse to copy between a table of rows and a folder whose files are never decoded."""
+    if len({isinstance(table, RawFolder) for table in tables}) > 1:
+        raise InvalidArgument("days of a raw folder can be copied only to and from another")
+
+
+def _copy_rows(
+    source: PartitionedTable, target: PartitionedTable, expected: Mapping[str, Fingerprint | None]
+) -> dict[str, Fingerprint]:
+    rows = source.read(expected)
+    passing = ObservedSums(rows, [F.lit(1), *row_hashes(rows)])
+    target.replace(passing.rows)
+    (written,) = _day_sums((target, expected))
+    # A row's hash covers its day, so if the sums over all days agree, those of each day do.
+    agree = passing.result() == [sum(term) for term in zip(*written.values())]
+    return _checked(written if agree else _day_sums((source, expected))[0], written, expected)
+
+
+def _copy_files(
+    source: RawFolder, target: RawFolder, expected: Mapping[str, Fingerprint | None]
+) -> dict[str, Fingerprint]:
+    with target.draft() as draft:
+        (read,) = _collected([_terms(source.files(expected, copy_to=draft), source.day_column, F.col("rows"))])
+        copied = _checked(read, *_day_sums((draft, expected)), expected)
+        target.adopt(draft, copied)
+    return copied
+
+
+def _checked(
+    read: Mapping[str, Sums], written: Mapping[str, Sums], expected: Mapping[str, Fingerprint | None]
+) -> dict[str, Fingerprint]:
+    copied = _digested({day: sums for day, sums in written.items() if sums == read.get(day)})
+    if wrong := [day for day, wanted in expected.items() if day not in copied or wanted not in (None, copied[day])]:
+        raise CopyMismatch(wrong)
+    return copied
+
+
+def _day_sums(*wanted: tuple[PartitionedTable, Iterable[str]]) -> list[dict[str, Sums]]:
+    def terms(table: PartitionedTable, days: list[str]) -> DataFrame | None:
+        if not days:
+            return None
+        if isinstance(table, RawFolder):
+            return _terms(table.files(days), table.day_column, F.col("rows"))
+        return _terms(table.read(days), table.day_column, F.lit(1))
+
+    return _collected([terms(table, list(days)) for table, days in wanted])
+
+
+def _collected(places: list[DataFrame | None]) -> list[dict[str, Sums]]:
+    found: list[dict[str, Sums]] = [{} for _ in places]
+    if given := {position: terms for position, terms in enumerate(places) if terms is not None}:
+        for position, day, *sums in _summed(given).where(F.col("row_count") > 0).collect():
+            found[position][day] = tuple(map(int, sums))
     return found
+
+
+def _terms(rows: DataFrame, day_column: str, row_count: Column) -> DataFrame:
+    return rows.select(column(day_column), row_count, *row_hashes(rows)).toDF("day", *_TERMS)
+
+
+def _summed(places: Mapping[object, DataFrame]) -> DataFrame:
+    terms = reduce(DataFrame.union, (rows.select(F.lit(place).alias("place"), "*") for place, rows in places.items()))
+    return terms.groupBy("place", "day").agg(*(F.sum(name).alias(name) for name in _TERMS))
+
+
+def _digested(days: Mapping[str, Sums]) -> dict[str, Fingerprint]:
+    return {
+        day: Fingerprint(sums[0], hashlib.sha256(":".join(map(str, sums)).encode()).hexdigest())
+        for day, sums in days.items()
+    }

@@ -5,25 +5,35 @@ counts come back from the executors.
 """
 
 import logging
+import uuid
 from collections.abc import Container, Iterable, Mapping
 from enum import StrEnum
+from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from daymend.errors import BackupExists, CopyMismatch, SwapUnfinished
 from daymend.functions.columns import column
 from daymend.functions.days import checked_days
-from daymend.operators.cleaning import scan_partitions
-from daymend.operators.fingerprints import Fingerprint, fingerprints
+from daymend.operators.cleaning import audit_counts, scan_partitions
+from daymend.operators.fingerprints import Fingerprint, copy_verified, fingerprints
+from daymend.operators.hash_tree import locate_differences
+from daymend.operators.observed import ObservedSums
 from daymend.schemas import DAY
 from daymend.sources.journal import Entry, Journal
-from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable, require_separate
+from daymend.sources.partitioned import ParquetFolder, PartitionedTable, require_separate
+from daymend.sources.raw_folder import RawFolder
+from daymend.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 Days = Iterable[str] | str
 
+# Every observed day costs every row two tests. Beyond so many, a scan of the tested columns is cheaper.
+MAX_OBSERVED_DAYS = 8
+
 
 class Stage(StrEnum):
     """How far a day has come, as a backup's journal records it."""
@@ -35,6 +45,8 @@ class Stage(StrEnum):
     PLANNED = "planned"
     BACKED_UP = "backed_up"
     FINISHED = "finished"
+    # A publication: the day was pointed at new files, and the old ones are its backup.
+    RELOCATED = "relocated"
     # The backup was proved unnecessary and given up.
     RELEASED = "released"
 
@@ -60,6 +72,28 @@ def overwrite_partitions(
             table.clear(day)
 
 
+def overwrite_audited(rows: DataFrame, keep: Column, table: PartitionedTable, days: Days) -> dict[str, tuple[int, int]]:
+    """:func:`overwrite_partitions` with the rows that pass ``keep``. Returns each day's rows before and after.
+
+    Up to :data:`MAX_OBSERVED_DAYS` days are counted during the write, so they are scanned just once.
+    """
+    days = checked_days(days)
+    rows = scan_partitions(table.conform(rows), days, table.day_column)
+    if not 0 < len(days) <= MAX_OBSERVED_DAYS:
+        found = {day: (before, after) for day, before, after in audit_counts(rows, keep, table.day_column).collect()}
+        overwrite_partitions(rows.where(keep), table, days, filled=(day for day in found if found[day][1]))
+        return {day: found.get(day, (0, 0)) for day in days}
+
+    tests = ((column(table.day_column) == day) & passed for day in days for passed in (F.lit(True), keep))
+    counted = ObservedSums(rows, [test.cast("long") for test in tests])
+    table.replace(counted.rows.where(keep))
+    counts = dict(zip(days, batched(counted.result(), 2)))
+    for day, (_, after) in counts.items():
+        if not after:
+            table.clear(day)
+    return counts
+
+
 def write_partition_clones(
     rows: DataFrame, location: str, days: Days, day_column: str = DAY
 ) -> ParquetFolder:
@@ -76,8 +110,8 @@ def recover_partitions(table: PartitionedTable) -> list[str]:
     return [day for day in table.days() if day not in known]
 
 
-def drop_partitions(table: CatalogTable, days: Days) -> list[str]:
-    """Remove days from catalog and storage, and return those that were there to remove."""
+def drop_partitions(table: PartitionedTable, days: Days) -> list[str]:
+    """Remove days from a table for good, and return those that were there to remove."""
     days = checked_days(days)
     table.refresh()
     present = sorted(set(days).intersection(table.days()))
@@ -85,17 +119,25 @@ def drop_partitions(table: CatalogTable, days: Days) -> list[str]:
     return present
 
 
-def copy_verified(
-    source: PartitionedTable, target: PartitionedTable, expected: Mapping[str, Fingerprint]
-) -> None:
-    """Copy days, read them back, and raise unless each has the fingerprint expected of it."""
-    require_separate(source, target)
-    if not expected:
-        return
-    target.replace(source.read(expected))
-    (written,) = fingerprints((target, expected))
-    if wrong := [day for day in expected if written.get(day) != expected[day]]:
-        raise CopyMismatch(wrong)
+def copy_to_backup(live: PartitionedTable, backup: PartitionedTable, days: Iterable[str]) -> dict[str, Fingerprint]:
+    """:func:`copy_verified`, whose :class:`CopyMismatch` also has the ``differences`` of the days that it names."""
+    try:
+        return copy_verified(live, backup, dict.fromkeys(days))
+    except CopyMismatch as mismatch:
+        if not isinstance(backup, RawFolder):
+            _, mismatch.differences = report_differences(live, backup, mismatch.days, backup.folder)
+            log.error("the rows in which the backup differs are in %s", mismatch.differences)
+        raise
+
+
+def report_differences(
+    source: PartitionedTable, copy: PartitionedTable, days: Days, folder: Folder
+) -> tuple[DataFrame, str]:
+    """Store some days' differing rows under ``_differences`` in a folder, and return them and their place."""
+    days, location = checked_days(days), folder.path(f"_differences/{uuid.uuid4().hex}")
+    differences = locate_differences(source.read(days), copy.read(days), source.day_column)
+    differences.write.parquet(location)
+    return source.spark.read.schema(differences.schema).parquet(location), location
 
 
 def require_no_backup(backup: PartitionedTable, days: Iterable[str]) -> None:
@@ -108,6 +150,8 @@ def require_no_backup(backup: PartitionedTable, days: Iterable[str]) -> None:
     if blocking := days.intersection(backup.days()):
         raise BackupExists(blocking)
     stages = latest_stages(backup_journal(backup).entries(), days)
+    if published := [day for day, (stage, _) in stages.items() if stage == Stage.RELOCATED]:
+        raise BackupExists(published)
     if claimed := [day for day, (stage, _) in stages.items() if stage == Stage.PLANNED]:
         raise SwapUnfinished(claimed)
 
@@ -134,16 +178,16 @@ def backup_partitions(live: PartitionedTable, backup: PartitionedTable, days: Da
     """Copy the listed live days to the backup, verify them and store their fingerprints.
 
     Nothing is written if any listed day has a backup already, or has files with a column that the
-    table does not read. Days without rows get none.
+    table does not read. Days without rows get none. A failed check is reported as by :func:`copy_to_backup`.
     """
     days = checked_days(days)
     require_separate(live, backup)
     require_no_backup(backup, days)
     live.require_whole(days)
     journal = backup_journal(backup)
-    (originals,) = fingerprints((live, days))
-    record_stage(journal, Stage.COPYING, dict.fromkeys(originals))
-    copy_verified(live, backup, originals)
+    occupied = sorted(live.days_with_rows(days))
+    record_stage(journal, Stage.COPYING, dict.fromkeys(occupied))
+    originals = copy_to_backup(live, backup, occupied)
     record_stage(journal, Stage.COPIED, originals)
     return originals
 
@@ -168,7 +212,7 @@ def restore_partitions(backup: PartitionedTable, live: PartitionedTable, days: D
     recorded = {
         day: facts and Fingerprint(*facts)
         for day, (stage, facts) in latest_stages(copies, days).items()
-        if stage != Stage.RELEASED
+        if stage not in (Stage.RELEASED, Stage.RELOCATED)
     }
     return _publish(backup, live, days, recorded)
 
@@ -178,10 +222,11 @@ def _publish(
 ) -> list[str]:
     source.refresh()
     source.require_whole(days)
-    (available,) = fingerprints((source, days))
-    if doubtful := [day for day, found in available.items() if recorded.get(day, found) != found]:
+    # Only a day with a record is read beforehand; any other is measured while it is copied.
+    (checked,) = fingerprints((source, recorded))
+    if doubtful := [day for day, found in checked.items() if recorded[day] != found]:
         raise CopyMismatch(doubtful)
-    copy_verified(source, live, available)
+    available = copy_verified(source, live, dict.fromkeys(source.days_with_rows(set(days) - set(recorded))) | checked)
     live.refresh()
     if lacking := [day for day in days if day not in available]:
         log.warning("%s has no rows for %s", source.folder.location, ", ".join(lacking))

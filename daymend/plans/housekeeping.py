@@ -1,35 +1,30 @@
-"""Jobs that free storage, each only after it has proved that nothing is lost."""
+"""Giving up backups, each only after it is proved that nothing is lost.
 
-import logging
-from collections.abc import Mapping, Sequence
+A released day leaves the backup as :meth:`PartitionedTable.drop` has it, and can be swapped again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymend.errors import CopyMismatch
 from daymend.functions.columns import column, comparable, sum_if
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import checked_days
-from daymend.functions.hashing import row_hash
 from daymend.operators.cleaning import counter_test
-from daymend.operators.fingerprints import Fingerprint, fingerprints
+from daymend.operators.fingerprints import fingerprints, require_same_kind
 from daymend.operators.partitions import Days, Stage, backup_journal, drop_partitions, record_stage
 from daymend.schemas import COUNTERS, DAY
-from daymend.session import report_frame, scoped_settings
-from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable, require_separate
-
-log = logging.getLogger(__name__)
+from daymend.session import report_frame
+from daymend.sources.partitioned import PartitionedTable, require_separate
 
-FILE_BYTES = 128 * 10**6
-
-# What became of a backup, and of a day's files.
+# What became of a backup.
 RELEASED, KEPT = "released", "kept"
-COMPACTED, ALREADY_COMPACT, FAILED = "compacted", "already_compact", "failed"
 
 
 def release_backups(
     live: PartitionedTable,
-    backup: CatalogTable,
+    backup: PartitionedTable,
     days: Days | None = None,
     counters: Sequence[str] = COUNTERS,
     limit: int = DEFAULT_LIMIT,
@@ -41,10 +36,7 @@ def release_backups(
     live rows beyond the backup's copies of them. A day with live rows and neither of these is
     ``released``: it leaves the backup, and can be swapped again. Any other is ``kept``.
     """
-    require_separate(live, backup)
-    live.refresh()
-    backup.refresh()
-    days = sorted(set(backup.days()).intersection(backup.days() if days is None else checked_days(days)))
+    days = _backed_up_days(live, backup, days)
     backup.require_whole(days)
 
     saved = live.conform(backup.read(days))
@@ -65,9 +57,7 @@ def release_backups(
     counts = dict.fromkeys(days, (0, 0, 0, 0)) | {day: found for day, *found in totals.collect()}
 
     released = [day for day, (_, live_rows, lost, foreign) in counts.items() if live_rows and not lost + foreign]
-    if released:
-        drop_partitions(backup, released)
-        record_stage(backup_journal(backup), Stage.RELEASED, dict.fromkeys(released))
+    _release(backup, released)
     after = backup.row_counts(days)
     return report_frame(
         live.spark,
@@ -77,57 +67,27 @@ def release_backups(
     )
 
 
-def compact_partitions(
-    table: ParquetFolder, staged: PartitionedTable, days: Days | None = None, file_bytes: int = FILE_BYTES
-) -> DataFrame:
-    """Rewrite the listed days, by default all, that have more files than their size needs.
+def release_restored_backups(live: PartitionedTable, backup: PartitionedTable, days: Days | None = None) -> list[str]:
+    """Drop the backups, of the listed days or of all, that equal their live day, and return those days.
 
-    A day is copied to ``staged`` and verified there, in every column of every file, before it is
-    replaced. If that fails it keeps its files and the other days go on. The staged copies stay,
-    to be promoted should the replacement be interrupted. The report has each day's ``status``
-    and its files and rows before and after; the rows of a failed day are unknown.
+    That is so after a restore or a rollback. Raw folders are compared by their files' names and bytes.
     """
-    require_separate(table, staged)
-    days = sorted(set(table.days()).intersection(table.days() if days is None else checked_days(days)))
-    table.require_whole(days)
-    sizes = {day: table.file_sizes(day) for day in days}
-    needed = {day: max(1, -(-sum(sizes[day]) // file_bytes)) for day in days}
-    scattered = {day: needed[day] for day in days if len(sizes[day]) > needed[day]}
-
-    verified = _stage(table, staged, scattered)
-    _copy_in_files(staged, table, {day: needed[day] for day in verified})
-    (written,) = fingerprints((table, verified))
-    if wrong := [day for day in verified if written.get(day) != verified[day]]:
-        raise CopyMismatch(wrong)
-
-    untouched = set(days) - set(scattered)
-    rows = dict.fromkeys(untouched, 0) | table.row_counts(untouched) | {day: new.rows for day, new in written.items()}
-    status = {day: COMPACTED if day in verified else FAILED if day in scattered else ALREADY_COMPACT for day in days}
-    return report_frame(
-        table.spark,
-        ((day, status[day], len(sizes[day]), len(table.file_sizes(day)), *[rows.get(day)] * 2) for day in days),
-        f"{DAY} string, status string, files_before long, files_after long, rows_before long, rows_after long",
-    )
+    days = _backed_up_days(live, backup, days)
+    in_live, in_backup = fingerprints((live, days), (backup, days))
+    released = sorted(day for day, found in in_backup.items() if in_live.get(day) == found)
+    _release(backup, released)
+    return released
+
+
+def _backed_up_days(live: PartitionedTable, backup: PartitionedTable, days: Days | None) -> list[str]:
+    require_separate(live, backup)
+    require_same_kind(live, backup)
+    live.refresh()
+    backup.refresh()
+    return sorted(set(backup.days()).intersection(backup.days() if days is None else checked_days(days)))
 
 
-def _stage(table: ParquetFolder, staged: PartitionedTable, files: Mapping[str, int]) -> dict[str, Fingerprint]:
-    """Copy days together, halving the set after an error, and return those whose copies read back equal."""
-    try:
-        _copy_in_files(table, staged, files)
-        originals, copies = fingerprints((table, files), (staged, files))
-        return {day: found for day, found in originals.items() if copies.get(day) == found}
-    except Exception as error:
-        log.warning("rewriting %s failed: %s", ", ".join(files), error)
-    halves = [dict(list(files.items())[start::2]) for start in (0, 1)] if len(files) > 1 else []
-    return {day: found for half in halves for day, found in _stage(table, staged, half).items()}
-
-
-def _copy_in_files(source: PartitionedTable, target: PartitionedTable, files: Mapping[str, int]) -> None:
-    """Replace days of the target, dealing each one's rows over at most its number of ``files``."""
-    if files:
-        day = column(source.day_column)
-        count = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[day]
-        rows = source.read(files)
-        place = F.pmod(row_hash(rows.schema), count)
-        with scoped_settings(source.spark, {"spark.sql.files.maxRecordsPerFile": "0"}):
-            target.replace(rows.repartition(day, place))
+def _release(backup: PartitionedTable, days: list[str]) -> None:
+    if days:
+        drop_partitions(backup, days)
+        record_stage(backup_journal(backup), Stage.RELEASED, dict.fromkeys(days))

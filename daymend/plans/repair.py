@@ -1,7 +1,7 @@
 """The counter repair: rewrite live days into staging without their over-limit readings.
 
 The live table is only read. No row is shuffled: tasks filter the files of the chosen days and
-write what passes, after a first scan of the counter columns alone has produced the counts.
+write what passes. A few days are counted on the way, and many by a first scan of the counters alone.
 """
 
 import logging
@@ -15,9 +15,9 @@ from daymend.errors import InvalidArgument
 from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT, parse_limit, peak_counter, try_limit
 from daymend.functions.days import checked_days, is_day
-from daymend.operators.cleaning import audit_counts, counter_test
+from daymend.operators.cleaning import counter_test
 from daymend.operators.joins import join_on
-from daymend.operators.partitions import Days, overwrite_partitions
+from daymend.operators.partitions import Days, overwrite_audited
 from daymend.schemas import COUNTERS, DAY
 from daymend.session import report_frame
 from daymend.sources.journal import Journal
@@ -147,9 +147,7 @@ def _repair(
     rows = staged.conform(source.read(days))
     keep = counter_test(rows, counters, limit)
     log.info("repairing %d day(s) with columns %s", len(days), rows.schema.simpleString())
-    found = {day: (before, after) for day, before, after in audit_counts(rows, keep, source.day_column).collect()}
-    counts = {day: found.get(day, (0, 0)) for day in days}
-    overwrite_partitions(rows.where(keep), staged, days, filled=(day for day in days if counts[day][1]))
+    counts = overwrite_audited(rows, keep, staged, days)
     staged.refresh()
     for day, (before, after) in counts.items():
         log.info("%s: %d rows before, %d after", day, before, after)

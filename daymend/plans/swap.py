@@ -3,22 +3,25 @@
 A live day is touched only after its backup has been read back and found equal to it, and that
 has been recorded. From then on the backup is the truth about the day: a failed promotion falls
 back to it, and a resumed swap never copies the live day over it again.
+
+A day is read four times: once for each of its two copies, which takes its fingerprint on the way,
+and once to check each. Between raw folders the files are copied, and otherwise the rows.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from daymend.errors import CopyMismatch, InvalidArgument, SwapUnfinished
 from daymend.functions.days import checked_days
-from daymend.operators.fingerprints import Fingerprint, fingerprints
+from daymend.operators.fingerprints import Fingerprint, copy_verified, fingerprints, require_same_kind
 from daymend.operators.partitions import (
     Days,
     Stage,
     backup_journal,
-    copy_verified,
+    copy_to_backup,
     latest_stages,
     record_stage,
     require_no_backup,
@@ -40,8 +43,6 @@ ROLLED_BACK = "rolled_back"
 
 _SWAP_STAGES = (Stage.PLANNED, Stage.BACKED_UP, Stage.FINISHED)
 
-_NO_ROWS = Fingerprint(0, "")
-
 
 def swap_partitions(
     live: PartitionedTable,
@@ -71,7 +72,7 @@ def swap_partitions(
         raise InvalidArgument("a step must have at least one day")
     swap = _Swap(live, staged, backup)
     swap.plan(days, allow_empty, resume)
-    pending = sorted(swap.originals)
+    pending = sorted(swap.pending)
     for step in batched(pending, days_per_step or len(pending) or 1):
         swap.back_up(step)
         swap.promote(step)
@@ -84,16 +85,19 @@ def swap_partitions(
 
 
 class _Swap:
-    """One run's knowledge of its days: fingerprints for those to do, results for those done."""
+    """One run's knowledge of its days: those to do, the fingerprints of their backups, and the results."""
 
     def __init__(self, live: PartitionedTable, staged: PartitionedTable, backup: PartitionedTable):
         require_separate(live, staged, backup)
+        require_same_kind(live, staged, backup)
         live.conform(staged.read([]))
         backup.conform(live.read([]))
         self.live, self.staged, self.backup = live, staged, backup
         self.journal = backup_journal(backup)
         self.originals: dict[str, Fingerprint] = {}
-        self.replacements: dict[str, Fingerprint] = {}
+        self.pending: set[str] = set()
+        self.staged_with_rows: set[str] = set()
+        self.staged_empty: set[str] = set()
         self.backed_up: set[str] = set()
         self.results: dict[str, tuple[str, int, int]] = {}
 
@@ -109,30 +113,31 @@ class _Swap:
         fresh = [day for day in undecided if day not in self.backed_up]
         self.live.require_whole(fresh)
         self.staged.require_whole(undecided)
-        in_live, in_staging = fingerprints((self.live, fresh), (self.staged, undecided))
-        empty = set(self.staged.days()) - set(in_staging)
+        in_live, in_staging = self.live.days_with_rows(fresh), self.staged.days_with_rows(undecided)
+        empty = set(self.staged.days()) - in_staging
+        refused = {} if allow_empty or not in_live & empty else self.live.row_counts(in_live & empty)
         for day in fresh:
             if day not in in_live:
                 self.results[day] = (MISSING_LIVE, 0, 0)
                 if day in in_staging:
                     log.warning("%s is staged but not live, and is not published by a swap", day)
-            elif day in empty and not allow_empty:
-                self.results[day] = (REFUSED_EMPTY, in_live[day].rows, in_live[day].rows)
-            else:
-                self.originals[day] = in_live[day]
-        self.replacements = in_staging | (dict.fromkeys(empty, _NO_ROWS) if allow_empty else {})
-        self._claim([day for day in fresh if day in self.originals], len(history))
+            elif day in refused:
+                self.results[day] = (REFUSED_EMPTY, refused[day], refused[day])
+        self.pending = set(undecided) - set(self.results)
+        self.staged_with_rows, self.staged_empty = in_staging, empty if allow_empty else set()
+        self._claim([day for day in fresh if day in self.pending], len(history))
 
     def back_up(self, days: Sequence[str]) -> None:
         """Copy, verify and record the days that have no verified backup yet."""
-        originals = {day: self.originals[day] for day in days if day not in self.backed_up}
-        copy_verified(self.live, self.backup, originals)
+        originals = copy_to_backup(self.live, self.backup, [day for day in days if day not in self.backed_up])
         record_stage(self.journal, Stage.BACKED_UP, originals)
+        self.originals |= originals
 
     def promote(self, days: Sequence[str]) -> None:
         """Replace backed-up days by their staged copies, restoring those for which that fails."""
-        wanted = {day: self.replacements[day] for day in days if day in self.replacements}
-        failed = self._try_to_replace(wanted)
+        wanted = [day for day in days if day in self.staged_with_rows | self.staged_empty]
+        replaced = self._try_to_replace(wanted)
+        failed = [day for day in wanted if day not in replaced]
         # A resumed day whose staged copy has gone may be half replaced, and is restored too.
         abandoned = [day for day in days if day in self.backed_up and day not in wanted]
         copy_verified(self.backup, self.live, {day: self.originals[day] for day in failed + abandoned})
@@ -144,7 +149,7 @@ class _Swap:
                 results[day] = (ROLLED_BACK, before, before)
                 log.error("%s could not be promoted and was restored from its backup", day)
             elif day in wanted:
-                results[day] = (PROMOTED, before, wanted[day].rows)
+                results[day] = (PROMOTED, before, replaced[day])
             else:
                 results[day] = (KEPT_ORIGINAL, before, before)
         record_stage(self.journal, Stage.FINISHED, results)
@@ -172,26 +177,27 @@ class _Swap:
             raise CopyMismatch(damaged)
         return {day for day, (stage, _) in latest.items() if stage in _SWAP_STAGES}
 
-    def _try_to_replace(self, wanted: Mapping[str, Fingerprint]) -> list[str]:
-        """Promote days together, and return those that fail even when tried on their own."""
+    def _try_to_replace(self, days: Sequence[str]) -> dict[str, int]:
+        """Promote days together, and return the rows of all but those that fail even when tried on their own."""
+        emptied = dict.fromkeys(self.staged_empty.intersection(days), 0)
         try:
-            copy_verified(self.staged, self.live, {d: found for d, found in wanted.items() if found.rows})
-            for day in (day for day, found in wanted.items() if not found.rows):
+            copied = copy_verified(self.staged, self.live, {day: None for day in days if day not in emptied})
+            for day in emptied:
                 self.live.clear(day)
-            return []
+            return emptied | {day: found.rows for day, found in copied.items()}
         except Exception as error:
-            log.warning("promoting %s failed: %s", ", ".join(wanted), error)
-        if len(wanted) == 1:
-            return list(wanted)
-        wrong = self._not_replaced(wanted)
-        halves = (wrong[::2], wrong[1::2])
-        return [day for half in halves for day in self._try_to_replace({d: wanted[d] for d in half})]
-
-    def _not_replaced(self, wanted: Mapping[str, Fingerprint]) -> list[str]:
+            log.warning("promoting %s failed: %s", ", ".join(days), error)
+        if len(days) == 1:
+            return {}
+        replaced = self._replaced_anyway(days)
+        wrong = [day for day in days if day not in replaced]
+        return replaced | self._try_to_replace(wrong[::2]) | self._try_to_replace(wrong[1::2])
+
+    def _replaced_anyway(self, days: Sequence[str]) -> dict[str, int]:
         try:
             self.live.refresh()
-            (found,) = fingerprints((self.live, wanted))
+            wanted, found = fingerprints((self.staged, days), (self.live, days))
         except Exception as error:
-            log.warning("the live days cannot be read back: %s", error)
-            return list(wanted)
-        return [day for day in wanted if found.get(day, _NO_ROWS) != wanted[day]]
+            log.warning("the days cannot be read back: %s", error)
+            return {}
+        return {day: staged.rows for day, staged in wanted.items() if found.get(day) == staged}

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymend.functions.columns import all_present
+from daymend.operators.partitions import MAX_OBSERVED_DAYS
 from daymend.plans import maintenance, publish, repair
 from daymend.queries.incident import FIRST_DAY, LAST_DAY
 from daymend.queries.workspace import Workspace
 from daymend.schemas import COUNTERS, DAY, READINGS
+from daymend.sources.journal import Journal
 
 
 def repair_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,14 @@ def repair_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         return repair.repair_partitions(live, space.folder("staged"), live.days())
 
 
+def audit_counts_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows before and after a repair of all days that scans each once and counts it on the way."""
+    with Workspace(spark, data_dir) as space:
+        live, journal = space.folder("live", space.export("readings")), Journal(spark, space.path("progress"))
+        staged, step = space.folder("staged"), MAX_OBSERVED_DAYS
+        return repair.repair_resumably(live, staged, live.days(), journal, days_per_step=step).drop("finished_in_run")
+
+
 def repair_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what a repair of every live day removed and what staging holds afterwards."""
     with Workspace(spark, data_dir) as space:

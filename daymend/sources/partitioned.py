@@ -4,9 +4,14 @@ Jobs treat the two alike, so live, staging and backup may each be of either kind
 has transactions: there must be one writer at a time, and readers may notice a day being replaced.
 """
 
+import copy
 import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +23,7 @@ from daymend.functions.days import checked_days
 from daymend.functions.fields import walk_fields
 from daymend.schemas import DAY
 from daymend.session import empty_frame, scoped_settings
-from daymend.sources.storage import Folder
+from daymend.sources.storage import DataFile, Folder, HandedOver, TemporaryFolder
 
 # Without these an overwriting insert empties the whole table, or is refused by Hive.
 _REPLACE_WRITTEN_DAYS_ONLY = {
@@ -31,6 +36,11 @@ _INSERTING = threading.Lock()
 
 _NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
 
+# Where a folder keeps a day's files while others take their place, and afterwards. Readers skip both.
+_DISPLACED, _RETIRED = "_displaced", "_retired"
+# Where a catalog table keeps the copies that days may be pointed at.
+RELEASES = "_releases"
+
 
 def clustered_by_day(rows: DataFrame, day_column: str = DAY) -> DataFrame:
     """Bring each day's rows together, so that a write makes a few large files per day.
@@ -98,6 +108,11 @@ class PartitionedTable(ABC):
     def clear(self, day: str) -> None:
         """Leave a day present but without rows."""
 
+    @abstractmethod
+    def drop(self, days: Iterable[str]) -> None:
+        """Take days out of the table, so that no refresh brings their rows back."""
+
+    @abstractmethod
     def refresh(self) -> None:
         """Make what is in storage visible to readers."""
 
@@ -105,9 +120,15 @@ class PartitionedTable(ABC):
         """The number of rows of each of the days that has any."""
         return rows_per_day(self.read(days), self.day_column)
 
+    def days_with_rows(self, days: Collection[str]) -> set[str]:
+        """Those of the days that have a row. No column is read, and of a single day only its first rows."""
+        if len(days) > 1:
+            return set(self.row_counts(days))
+        return {day for day in days if not self.read(days).isEmpty()}
+
     def day_path(self, day: str) -> str:
-        """The folder that holds a day's files."""
-        return self.folder.path(f"{self.day_column}={day}")
+        """The folder that holds a day's files, unless the catalog has been pointed at another."""
+        return self.folder.path(self._day_name(day))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put columns in the table's order, matching by name. Any difference is refused."""
@@ -123,7 +144,10 @@ class PartitionedTable(ABC):
 
     def _stored_schema(self, days: Iterable[str]) -> StructType | None:
         present = set(self.folder.names())
-        return merged_schema(self.spark, [self.day_path(day) for day in days if f"{self.day_column}={day}" in present])
+        return merged_schema(self.spark, [self.day_path(day) for day in days if self._day_name(day) in present])
+
+    def _day_name(self, day: str) -> str:
+        return f"{self.day_column}={day}"
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         names = self.schema.names
@@ -203,12 +227,34 @@ class CatalogTable(PartitionedTable):
             self._sql(f"ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS {partitions}")
 
     def refresh(self) -> None:
-        if self.folder.exists():
+        if self.folder.exists(RELEASES):
+            # A full recovery would make Spark's own catalog point every day at its usual folder again.
+            stored = ParquetFolder(self.spark, self.folder.location, self.schema, self.day_column).days()
+            if unknown := sorted(set(stored) - set(self.days())):
+                self._sql(f"ALTER TABLE IDENTIFIER(:t) ADD IF NOT EXISTS {' '.join(map(self._partition, unknown))}")
+        elif self.folder.exists():
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def location_of(self, day: str) -> str:
+        """The folder from which the catalog has readers take a day."""
+        described = self._sql(f"DESCRIBE EXTENDED IDENTIFIER(:t) {self._partition(day)}").collect()
+        details = _section([(row.col_name, row.data_type) for row in described], "# Detailed Partition Information")
+        return Folder(self.spark, details["Location"]).location
+
+    def relocate(self, day: str, location: str) -> None:
+        """Point a day at another folder. That is a single change in the catalog, and touches no file."""
+        statement = f"ALTER TABLE IDENTIFIER(:t) {self._partition(day)} SET LOCATION :location"
+        self.spark.sql(statement, args={"t": self.name, "location": location})
+
     def _stored_schema(self, days: Iterable[str]) -> StructType | None:
-        return super()._stored_schema(days) if self._is_parquet else None
+        if not self._is_parquet:
+            return None
+        days = list(days)
+        files = (unquote(file) for file in self.read(days).inputFiles()) if self.folder.exists(RELEASES) else ()
+        if folders := sorted({file.rpartition("/")[0] for file in files if f"/{self._day_name('')}" in file}):
+            return merged_schema(self.spark, folders, recursiveFileLookup=True)
+        return super()._stored_schema(days)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with _INSERTING, scoped_settings(rows.sparkSession, _REPLACE_WRITTEN_DAYS_ONLY):
@@ -230,19 +276,25 @@ class ParquetFolder(PartitionedTable):
     The schema may be left out if the folder has days. It then has every column that any file has,
     and a row is null where its own file lacks one. The day is always read as text; left to itself,
     Spark would make it a number.
+
+    Files that :meth:`adopt` and :meth:`drop` take out are deleted only if this object itself put
+    them there. Any others are retired, and :meth:`retired_folders` lists them for a retention policy.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, day_column: str = DAY):
         super().__init__(spark, location, schema, day_column)
+        self._options: Mapping[str, object] = {}
+        self._adopted: dict[str, HandedOver] = {}
         if schema is None:
+            self.refresh()
             if (stored := self._stored_schema(self.days())) is None:
                 raise MissingTable(f"there are no {day_column} folders with files in {location}")
             others = [field for field in stored if field.name.lower() != day_column.lower()]
             self.schema = StructType([*others, StructField(day_column, StringType())])
 
-    def file_sizes(self, day: str) -> list[int]:
-        """The size in bytes of each of a day's data files."""
-        return self.folder.file_sizes(f"{self.day_column}={day}")
+    def data_files(self, day: str) -> list[DataFile]:
+        """A day's data files."""
+        return self.folder.data_files(self._day_name(day))
 
     def days(self) -> list[str]:
         prefix = f"{self.day_column}="
@@ -273,9 +325,53 @@ class ParquetFolder(PartitionedTable):
         self._refuse_if_fed_by_stream()
         self._no_rows().write.parquet(self.day_path(day), mode="overwrite")
 
+    def drop(self, days: Iterable[str]) -> None:
+        self._refuse_if_fed_by_stream()
+        for name in map(self._day_name, set(checked_days(days)).intersection(self.days())):
+            self._take_out(name, name)
+
+    def refresh(self) -> None:
+        """Settle an exchange that was stopped: a day whose new files had not arrived gets its old ones back."""
+        for name in Folder(self.spark, self.folder.path(_DISPLACED)).names():
+            if self.folder.exists(name):
+                self._take_out(f"{_DISPLACED}/{name}", name)
+            else:
+                self.folder.move(f"{_DISPLACED}/{name}", name)
+
+    @contextmanager
+    def draft(self, writer_options: Mapping[str, object] | None = None) -> Iterator[Self]:
+        """An empty table like this one and hidden inside it, for the length of a block."""
+        self._refuse_if_fed_by_stream()
+        with TemporaryFolder(self.spark, self.folder, "_draft") as folder:
+            draft = copy.copy(self)
+            draft.folder, draft._options, draft._adopted = folder, writer_options or {}, {}
+            yield draft
+
+    def adopt(self, draft: "ParquetFolder", days: Iterable[str]) -> None:
+        """Put days of a :meth:`draft` in the place of this table's, by two renames each. No file is copied."""
+        self.refresh()
+        for name in sorted(map(self._day_name, days)):
+            try:
+                if self.folder.exists(name):
+                    self.folder.move(name, f"{_DISPLACED}/{name}")
+                arrived = draft.folder.hand_over(name)
+            finally:
+                self.refresh()
+            self._adopted[name] = arrived
+
+    def retired_folders(self) -> list[str]:
+        """The folders of days that were replaced or dropped, which the table no longer needs."""
+        retired = Folder(self.spark, self.folder.path(_RETIRED))
+        return [retired.path(name) for name in retired.names()]
+
+    def _take_out(self, place: str, name: str) -> None:
+        own = self._adopted.pop(name, None)
+        if not (own and own.take_back(place)):
+            self.folder.move(place, f"{_RETIRED}/{name}-{uuid.uuid4().hex}")
+
     def _writer(self, rows: DataFrame):
         self._refuse_if_fed_by_stream()
-        return self.conform(rows).write.partitionBy(self.day_column)
+        return self.conform(rows).write.options(**self._options).partitionBy(self.day_column)
 
     def _fed_by_stream(self) -> bool:
         """A stream's folder holds only the files that its log lists, and is read through it."""

@@ -1,11 +1,19 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
 import uuid
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from daymend.errors import ConcurrentWrite
+from daymend.errors import ConcurrentWrite, InvalidArgument
+
+
+class DataFile(NamedTuple):
+    """A file as its folder lists it: its size in bytes and the time of its last change in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
 
 
 class Folder:
@@ -36,10 +44,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def file_sizes(self, name: str) -> list[int]:
-        """The size in bytes of each data file in a subfolder, without markers and checksums."""
-        entries = self._fs.listStatus(self._child(name))
-        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+    def data_files(self, name: str | None = None) -> list[DataFile]:
+        """The files of the folder or a subfolder, without markers and checksums. Further folders are refused."""
+        files = []
+        for entry in self._fs.listStatus(self._path if name is None else self._child(name)):
+            if not (file_name := entry.getPath().getName()).startswith(("_", ".")):
+                if entry.isDirectory():
+                    raise InvalidArgument(f"{entry.getPath().toString()} is a folder among data files")
+                files.append(DataFile(file_name, entry.getLen(), entry.getModificationTime()))
+        return sorted(files)
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same folder or one lies inside the other."""
@@ -82,6 +95,12 @@ class TemporaryFolder(Folder):
         super().__init__(spark, parent.path(f"{prefix}-{uuid.uuid4().hex}"))
         self.create()
         self._fs.deleteOnExit(self._path)
+        self._parent = parent
+
+    def hand_over(self, name: str) -> "HandedOver":
+        """Move a finished subfolder up into the parent, where its name must be free and where it stays."""
+        self._parent.move(f"{self._path.getName()}/{name}", name)
+        return HandedOver(self._parent, self._parent.data_files(name))
 
     def close(self) -> None:
         """Delete the folder with all that was put into it."""
@@ -93,3 +112,21 @@ class TemporaryFolder(Folder):
 
     def __exit__(self, *_) -> None:
         self.close()
+
+
+class HandedOver(NamedTuple):
+    """The files of a subfolder that this run made and left in ``parent``. Only such a one may be deleted."""
+
+    parent: Folder
+    files: list[DataFile]
+
+    def take_back(self, name: str) -> bool:
+        """Delete the subfolder, which now has that name, if it holds just those files. Tells whether it did."""
+        return self.parent.data_files(name) == self.files and self.parent._fs.delete(self.parent._child(name), True)
+
+
+def write_new_table(rows: DataFrame, folder: Folder, name: str) -> None:
+    """Write rows as a Parquet subfolder that appears whole or not at all. It must not exist yet."""
+    with TemporaryFolder(rows.sparkSession, folder, "_draft") as draft:
+        rows.write.parquet(draft.path(name))
+        draft.hand_over(name)

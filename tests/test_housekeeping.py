@@ -1,26 +1,29 @@
-"""Backups are released, files merged and an index brought up to date only as far as is proved safe."""
+"""Backups are released and an index brought up to date only as far as is proved safe."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from daymend.errors import BackupExists
-from daymend.plans.housekeeping import compact_partitions, release_backups
+from daymend.plans.housekeeping import release_backups
 from daymend.plans.index_load import reading_documents
 from daymend.plans.index_sync import sync_after_swap
 from daymend.plans.swap import swap_partitions
 from daymend.schemas import READINGS
+from daymend.session import scoped_settings
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import ParquetFolder
-from tests.support import DAY_ROWS, bag, day_table, files_under, frame, readings
+from tests.support import bag, day_table, readings
 
 A, B, C = "20250101", "20250102", "20250103"
 
 
-def test_only_a_backup_that_lost_copies_and_bad_rows_is_released(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_only_a_backup_that_lost_copies_and_bad_rows_is_released(spark, tmp_path, kind):
     originals = [("x", 1, None, A), ("x", 1, None, A), ("y", 900, 0, A), ("x", 1, 1, B), ("y", 1, 1, B), ("x", 1, 1, C)]
     cleaned = [("x", 1, None, A), ("x", 1, 1, B), ("x", 1, 1, C), ("x", 1, 1, C)]
     live = day_table(spark, "folder", tmp_path / "live", originals)
     staged = day_table(spark, "folder", tmp_path / "staged", cleaned)
-    backup = day_table(spark, "catalog", tmp_path / "backup")
+    backup = day_table(spark, kind, tmp_path / "backup")
     swap_partitions(live, staged, backup, [A, B, C])
 
     kept = [(B, "kept", 2, 1, 1, 0, 2), (C, "kept", 1, 2, 0, 1, 1)]
@@ -32,28 +35,6 @@ def test_only_a_backup_that_lost_copies_and_bad_rows_is_released(spark, tmp_path
         swap_partitions(live, staged, backup, B)
 
 
-def test_compaction_merges_scattered_days_and_spares_compact_and_broken_ones(spark, tmp_path):
-    first = [("x", 1, 1, A), ("x", 1, 1, B), ("x", 1, 1, C)]
-    day_table(spark, "folder", tmp_path / "live", first)
-    wider = frame(spark, f"{DAY_ROWS.toDDL()}, origin string", [("x", 1, 1, A, "export"), ("y", 1, 1, C, "export")])
-    wider.write.parquet(str(tmp_path / "live"), mode="append", partitionBy="partition_day")
-    live = ParquetFolder(spark, str(tmp_path / "live"))
-
-    class LosesDay(ParquetFolder):
-        def replace(self, rows):
-            super().replace(rows.where(f"partition_day <> '{C}' OR name = 'x'"))
-
-    spared = {path: time for path, time in files_under(tmp_path / "live").items() if path.parent.name[-8:] in (B, C)}
-    report = compact_partitions(live, LosesDay(spark, str(tmp_path / "staged"), live.schema))
-    assert bag(report) == bag(
-        [(A, "compacted", 2, 1, 2, 2), (B, "already_compact", 1, 1, 1, 1), (C, "failed", 2, 2, None, None)]
-    )
-    assert spared.items() <= files_under(tmp_path / "live").items()
-    assert bag(live.read().select("name", "partition_day", "origin")) == bag(
-        [("x", A, None), ("x", A, "export"), ("x", B, None), ("x", C, None), ("y", C, "export")]
-    )
-
-
 def test_a_sync_changes_only_what_the_swap_changed(spark, tmp_path):
     def rows(*described):
         names = ("session_key", "partition_day", "input_octets")
@@ -72,3 +53,15 @@ def test_a_sync_changes_only_what_the_swap_changed(spark, tmp_path):
     assert bag(index.read()) == expected
     index.compact()
     assert bag(index.read()) == expected
+
+
+def test_a_sync_decodes_only_the_days_that_hold_its_keys(spark, tmp_path):
+    live, index = ParquetFolder(spark, str(tmp_path / "live"), READINGS), KeyedTable(spark, str(tmp_path / "index"))
+    live.append(readings(spark, [{"timestamp_s": at, "partition_day": day} for at, day in ((1, A), (1, B), (2, C))]))
+    index.publish(reading_documents(live.read([B, C])))
+    # Reading this column of the day would now fail.
+    unrelated = readings(spark, [{"timestamp_s": 2}]).withColumn("input_octets", F.lit("made-up damage"))
+    unrelated.drop("partition_day").write.parquet(live.day_path(C), mode="overwrite")
+    live.append(readings(spark, [{"timestamp_s": 3, "partition_day": A}]))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(sync_after_swap(index, live, A)) == bag([("1:3:k", "created")])

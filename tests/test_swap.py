@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from daymend.errors import BackupExists, CopyMismatch, InvalidArgument, SwapUnfinished
 from daymend.operators.partitions import backup_partitions, restore_partitions
-from daymend.plans import swap
 from daymend.plans.swap import swap_partitions
 from tests.support import DAY_ROWS, bag, day_table, files_under, frame
 
@@ -93,14 +92,13 @@ def test_a_second_swap_is_refused_while_the_first_is_still_copying(places, monke
 
 def test_a_swap_gives_way_to_one_that_overtook_it_while_it_was_planning(places, monkeypatch):
     live, _, backup = places
-    fingerprints = swap.fingerprints
 
-    def fingerprints_after_another_swap(*wanted):
+    def look_after_another_swap(days):
         monkeypatch.undo()
         swap_partitions(*places, TWO)
-        return fingerprints(*wanted)
+        return live.days_with_rows(days)
 
-    monkeypatch.setattr(swap, "fingerprints", fingerprints_after_another_swap)
+    monkeypatch.setattr(live, "days_with_rows", look_after_another_swap)
     with pytest.raises(SwapUnfinished, match=TWO):
         swap_partitions(*places, BOTH)
     assert bag(backup.read()) == bag(rows_of("old", [TWO]))
