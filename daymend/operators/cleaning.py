@@ -108,6 +108,14 @@ def probe_rows(rows: DataFrame, predicate: Column, order_by: Sequence[str], n: i
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def rows_with_values(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
+    """The rows in which a column has one of a few values, such as the sessions that a probe has shown.
+
+    Nulls are left out of the list: they match nothing, and would keep Parquet from using its Bloom filters.
+    """
+    return rows.where(column(name).isin(sorted(value for value in set(values) if value is not None)))
+
+
 def own_day(first_day: str, last_day: str, time_column: str = "timestamp_s") -> Column:
     """The UTC day of a reading's own time; null unless it lies in the given span of days.
 

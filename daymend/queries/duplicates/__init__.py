@@ -7,6 +7,7 @@ from daymend.audits import duplicates
 from daymend.operators import cleaning, dedup
 from daymend.plans import dedup as dedup_job
 from daymend.plans import publish
+from daymend.plans.compaction import sort_partitions
 from daymend.queries.incident import DUPLICATED_DAYS, PROBE_DAY, PROBE_SECOND
 from daymend.queries.workspace import Workspace
 from daymend.schemas import DAY, READING_KEY
@@ -39,6 +40,18 @@ def probe_timestamp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(after)
 
 
+def probe_sorted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 readings of the probed second, from days that were rewritten so that probes skip most data."""
+    return dedup_job.probe_readings(_sorted_readings(spark, data_dir), _at_probed_second())
+
+
+def probe_sessions_in_sorted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings of the sessions that the probe shows, found in such days through their Bloom filters."""
+    readings = _sorted_readings(spark, data_dir)
+    shown = {row.acct_session_id for row in dedup_job.probe_readings(readings, _at_probed_second()).collect()}
+    return cleaning.rows_with_values(readings, "acct_session_id", shown)
+
+
 def dedup_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clone folder that held the second export, after the duplicated days were cloned into it."""
     with Workspace(spark, data_dir) as space:
@@ -113,3 +126,10 @@ def linked_session_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _at_probed_second() -> Column:
     return F.col("timestamp_s") == PROBE_SECOND
+
+
+def _sorted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    with Workspace(spark, data_dir) as space:
+        live = space.folder("live", space.export("readings"))
+        sort_partitions(live)
+        return live.read()
