@@ -7,9 +7,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymend.errors import InvalidArgument
 from daymend.functions.days import checked_days
 from daymend.schemas import DAY
 from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable
+from daymend.sources.raw_folder import RawFolder
 
 SUCCESS, FAILURE, MALFORMED = 0, 1, 2
 
@@ -63,10 +65,13 @@ def days_argument(default: str | None = None) -> Argument:
 
 LIVE = (table_argument("--live"), argument("--day-column", default=DAY, help="the partition column of a live folder"))
 OUT = argument("--out", help="a new folder for the report, which is otherwise printed")
+FILES = switch("--files", "take all tables as folders of files, which are copied byte for byte whatever their columns")
 
 
 def live_table(spark: SparkSession, args: Namespace) -> PartitionedTable:
     """The table that the :data:`LIVE` arguments name."""
+    if getattr(args, "files", False):
+        return _raw_folder(spark, args.live, args.day_column)
     if "/" in args.live:
         return ParquetFolder(spark, args.live, day_column=args.day_column)
     return CatalogTable(spark, args.live)
@@ -74,6 +79,8 @@ def live_table(spark: SparkSession, args: Namespace) -> PartitionedTable:
 
 def table_like(live: PartitionedTable, name: str) -> PartitionedTable:
     """Another table. A folder need not exist yet, and takes the live table's columns."""
+    if isinstance(live, RawFolder):
+        return _raw_folder(live.spark, name, live.day_column)
     if "/" in name:
         return ParquetFolder(live.spark, name, live.schema, live.day_column)
     return CatalogTable(live.spark, name)
@@ -91,3 +98,9 @@ def show(report: DataFrame, args: Namespace, max_rows: int | None = None) -> int
     else:
         report.orderBy(report[0]).show(max_rows or report.count(), truncate=False)
     return SUCCESS
+
+
+def _raw_folder(spark: SparkSession, name: str, day_column: str) -> RawFolder:
+    if "/" not in name:
+        raise InvalidArgument(f"--files takes folders, and {name} has no slash")
+    return RawFolder(spark, name, day_column)

@@ -5,10 +5,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daymend.cli.commands import (
     ALL_DAYS,
     FAILURE,
+    FILES,
     LIVE,
     OUT,
     SUCCESS,
@@ -25,7 +27,7 @@ from daymend.cli.commands import (
 from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT, parse_limit
 from daymend.operators import partitions
-from daymend.plans import housekeeping, maintenance, publish
+from daymend.plans import compaction, housekeeping, maintenance, publish, relocation
 from daymend.plans.dedup import dedup_partitions
 from daymend.plans.repair import DEFAULT_DAY, repair_partitions, repair_resumably, run_repair_requests
 from daymend.plans.swap import ROLLED_BACK, swap_partitions
@@ -39,10 +41,17 @@ def _names(text: str) -> list[str]:
 
 
 _STAGED, _BACKUP = table_argument("--staged"), table_argument("--backup")
+_CATALOG_LIVE = argument("--live", required=True, help="a catalog table")
 _LIMIT = argument("limit", nargs="?", type=parse_limit, default=DEFAULT_LIMIT, help="the least impossible counter")
 _COUNTERS = argument("--counters", type=_names, default=COUNTERS, help="comma-separated columns to test")
 _KEYS = argument("--keys", type=_names, help="comma-separated columns that identify a row; by default all")
 
+_AFTER_PUBLISHING = {
+    "finish": (relocation.finish_publication, "published"),
+    "roll-back": (relocation.roll_back_publication, "rolled back"),
+    "accept": (relocation.accept_publication, "no longer used"),
+}
+
 
 @command(
     *LIVE,
@@ -89,7 +98,7 @@ def repair_with_quarantine(spark: SparkSession, args: Namespace) -> int:
 )
 def repair_with_reviews(spark: SparkSession, args: Namespace) -> int:
     """Repair days into staging, but keep the rows that an operator has judged genuine."""
-    live, reviews = live_table(spark, args), spark.read.parquet(args.reviews)
+    live, reviews = live_table(spark, args), spark.read.parquet(args.reviews, mergeSchema=True)
     staged, days = table_like(live, args.staged), chosen_days(args, live)
     return show(maintenance.repair_with_reviews(live, staged, reviews, days, args.limit), args)
 
@@ -97,7 +106,7 @@ def repair_with_reviews(spark: SparkSession, args: Namespace) -> int:
 @command(*LIVE, OUT, _STAGED, argument("requests", help="Parquet with request_id, day_arg and limit_arg"), _COUNTERS)
 def repair_requests(spark: SparkSession, args: Namespace) -> int:
     """Work through a table of repair requests, each with its own day and limit."""
-    live, requests = live_table(spark, args), spark.read.parquet(args.requests)
+    live, requests = live_table(spark, args), spark.read.parquet(args.requests, mergeSchema=True)
     return show(run_repair_requests(requests, live, table_like(live, args.staged), args.counters), args)
 
 
@@ -126,12 +135,13 @@ def dedup(spark: SparkSession, args: Namespace) -> int:
     switch("--allow-empty", "let an empty staged day empty the live one"),
     switch("--resume", "finish a swap that was stopped"),
     argument("--days-per-step", type=int, help="how many days to have in flight; by default all"),
+    FILES,
 )
 def swap(spark: SparkSession, args: Namespace) -> int:
     """Back up live days and replace them with their staged copies."""
     live = live_table(spark, args)
     places, days = (live, table_like(live, args.staged), table_like(live, args.backup)), chosen_days(args, live)
-    return _show_swap(swap_partitions(*places, days, args.allow_empty, args.resume, args.days_per_step), args)
+    return _show_and_judge(swap_partitions(*places, days, args.allow_empty, args.resume, args.days_per_step), args)
 
 
 @command(*LIVE, OUT, _STAGED, _BACKUP, days_argument(DEFAULT_DAY), _LIMIT, _COUNTERS)
@@ -139,7 +149,7 @@ def repair_and_swap(spark: SparkSession, args: Namespace) -> int:
     """Repair days and, if that succeeds, swap them."""
     live = live_table(spark, args)
     places = live, table_like(live, args.staged), table_like(live, args.backup)
-    return _show_swap(publish.repair_and_swap(*places, chosen_days(args, live), args.counters, args.limit), args)
+    return _show_and_judge(publish.repair_and_swap(*places, chosen_days(args, live), args.counters, args.limit), args)
 
 
 @command(*LIVE, OUT, _STAGED, _BACKUP, days_argument(), _KEYS)
@@ -147,7 +157,23 @@ def dedup_and_swap(spark: SparkSession, args: Namespace) -> int:
     """Remove the duplicates of days and, if that succeeds, swap them."""
     live = live_table(spark, args)
     places = live, table_like(live, args.staged), table_like(live, args.backup)
-    return _show_swap(publish.dedup_and_swap(*places, chosen_days(args, live), args.keys), args)
+    return _show_and_judge(publish.dedup_and_swap(*places, chosen_days(args, live), args.keys), args)
+
+
+@command(_CATALOG_LIVE, OUT, _STAGED, _BACKUP, days_argument(DEFAULT_DAY))
+def publish_days(spark: SparkSession, args: Namespace) -> int:
+    """Point live days at verified copies of their staged rows, so that readers never see a gap."""
+    live = CatalogTable(spark, args.live)
+    places = live, table_like(live, args.staged), table_like(live, args.backup)
+    report = relocation.publish_partitions(*places, chosen_days(args, live))
+    return _show_and_judge(report, args, relocation.REFUSED_COPY)
+
+
+@command(argument("step", choices=list(_AFTER_PUBLISHING)), _CATALOG_LIVE, _BACKUP, days_argument())
+def publication(spark: SparkSession, args: Namespace) -> int:
+    """Finish a stopped publish-days, roll its days back, or accept them and list their old folders."""
+    live, (step, verb) = CatalogTable(spark, args.live), _AFTER_PUBLISHING[args.step]
+    return _list_days(verb, step(live, table_like(live, args.backup), chosen_days(args, live)))
 
 
 @command(*LIVE, _STAGED, days_argument())
@@ -176,7 +202,7 @@ def merge_export(spark: SparkSession, args: Namespace) -> int:
     return show(maintenance.merge_redelivery(live, live.conform(export)), args)
 
 
-@command(*LIVE, _BACKUP, days_argument())
+@command(*LIVE, _BACKUP, days_argument(), FILES)
 def backup(spark: SparkSession, args: Namespace) -> int:
     """Copy live days to the backup and verify the copies."""
     live = live_table(spark, args)
@@ -184,7 +210,7 @@ def backup(spark: SparkSession, args: Namespace) -> int:
     return _list_days("backed up", saved)
 
 
-@command(*LIVE, _BACKUP, days_argument())
+@command(*LIVE, _BACKUP, days_argument(), FILES)
 def restore(spark: SparkSession, args: Namespace) -> int:
     """Put backed-up days back into the live table."""
     live = live_table(spark, args)
@@ -192,21 +218,51 @@ def restore(spark: SparkSession, args: Namespace) -> int:
     return _list_days("restored", partitions.restore_partitions(saved, live, chosen_days(args, saved)))
 
 
-@command(*LIVE, OUT, argument("--backup", required=True, help="a catalog table"), days_argument(), _LIMIT, _COUNTERS)
+@command(*LIVE, OUT, _BACKUP, days_argument(), _LIMIT, _COUNTERS)
 def release_backups(spark: SparkSession, args: Namespace) -> int:
     """Give up the backups of days from which live has lost only copies and over-limit rows."""
-    live, saved = live_table(spark, args), CatalogTable(spark, args.backup)
+    live = live_table(spark, args)
+    saved = table_like(live, args.backup)
     saved.refresh()
     return show(housekeeping.release_backups(live, saved, chosen_days(args, saved), args.counters, args.limit), args)
 
 
-@command(*LIVE, OUT, _STAGED, days_argument(ALL_DAYS))
+@command(*LIVE, _BACKUP, days_argument(), FILES)
+def release_restored(spark: SparkSession, args: Namespace) -> int:
+    """Give up the backups that equal their live days, as they do after a restore."""
+    live = live_table(spark, args)
+    saved = table_like(live, args.backup)
+    return _list_days("released", housekeeping.release_restored_backups(live, saved, chosen_days(args, saved)))
+
+
+@command(*LIVE, OUT, days_argument(ALL_DAYS), switch("--sorted", "write the layout that sort gives by default"))
 def compact(spark: SparkSession, args: Namespace) -> int:
-    """Merge the small files of a folder's days, by way of verified copies in staging."""
+    """Merge the small files of a folder's days, each verified before it replaces the old ones."""
     live = ParquetFolder(spark, args.live, day_column=args.day_column)
-    report = housekeeping.compact_partitions(live, table_like(live, args.staged), chosen_days(args, live))
-    show(report, args)
-    return SUCCESS if report.where(F.col("status") == housekeeping.FAILED).isEmpty() else FAILURE
+    layout = compaction.ProbeLayout() if args.sorted else None
+    report = compaction.compact_partitions(live, chosen_days(args, live), layout=layout)
+    return _show_and_judge(report, args, compaction.FAILED)
+
+
+@command(
+    *LIVE,
+    OUT,
+    days_argument(),
+    argument("--by", type=_names, default=compaction.ProbeLayout.sort_by, help="comma-separated columns to sort by"),
+    argument("--filter-on", type=_names, default=compaction.ProbeLayout.filter_on, help="columns with Bloom filters"),
+)
+def sort(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite a folder's days so that a probe for one second or session skips most of their data."""
+    live = ParquetFolder(spark, args.live, day_column=args.day_column)
+    report = compaction.sort_partitions(live, chosen_days(args, live), compaction.ProbeLayout(args.by, args.filter_on))
+    return _show_and_judge(report, args, compaction.FAILED)
+
+
+@command(argument("folder"))
+def list_retired(spark: SparkSession, args: Namespace) -> int:
+    """Print the replaced and released days that a folder still holds, for a retention policy to expire."""
+    print(*ParquetFolder(spark, args.folder, StructType()).retired_folders(), sep="\n")
+    return SUCCESS
 
 
 @command(argument("table"), argument("days", help="yyyyMMdd days separated by blanks"))
@@ -221,9 +277,10 @@ def recover(spark: SparkSession, args: Namespace) -> int:
     return _list_days("registered", partitions.recover_partitions(CatalogTable(spark, args.table)))
 
 
-def _show_swap(report: DataFrame, args: Namespace) -> int:
+def _show_and_judge(report: DataFrame, args: Namespace, bad_status: str = ROLLED_BACK) -> int:
+    """Show a report, and succeed unless a day has the bad status."""
     show(report, args)
-    return SUCCESS if report.where(F.col("status") == ROLLED_BACK).isEmpty() else FAILURE
+    return SUCCESS if report.where(F.col("status") == bad_status).isEmpty() else FAILURE
 
 
 def _list_days(verb: str, days: Iterable[str]) -> int:
@@ -240,13 +297,18 @@ COMMANDS = (
     swap,
     repair_and_swap,
     dedup_and_swap,
+    publish_days,
+    publication,
     publish_new_days,
     refile,
     merge_export,
     backup,
     restore,
     release_backups,
+    release_restored,
     compact,
+    sort,
+    list_retired,
     drop,
     recover,
 )

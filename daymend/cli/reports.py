@@ -19,6 +19,7 @@ from daymend.cli.commands import (
     table_argument,
     table_like,
 )
+from daymend.operators.hash_tree import locate_differences
 from daymend.queries import all_queries, find_query
 from daymend.schemas import DAY
 from daymend.sketches.counters import counter_quantiles, top_fault_devices
@@ -61,6 +62,7 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     table_argument("--copy"),
     days_argument(ALL_DAYS),
     switch("--rows", "list the rows that differ, in place of each day's fingerprints"),
+    switch("--locate", "list them by a search that shuffles only what differs, for a copy that should be equal"),
     _OUT,
 )
 def compare(spark: SparkSession, args: Namespace) -> int:
@@ -69,6 +71,8 @@ def compare(spark: SparkSession, args: Namespace) -> int:
     copy = table_like(live, args.copy)
     days = chosen_days(args, copy)
     live_rows, copied_rows = live.read(days), live.conform(copy.read(days))
+    if args.locate:
+        return _preview(locate_differences(live_rows, copied_rows, live.day_column), args)
     if args.rows:
         return _preview(partitions.staged_diff(live_rows, copied_rows, live.day_column), args)
     return _preview(partitions.compare_copies(live_rows, live.day_column, copy=copied_rows), args)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from daymend.audits import partitions as audits
 from daymend.errors import BackupExists
 from daymend.operators import partitions
-from daymend.plans import maintenance, swap
+from daymend.operators.hash_tree import locate_differences
+from daymend.plans import maintenance, publish, relocation, swap
 from daymend.queries.incident import DUPLICATED_DAYS
 from daymend.queries.workspace import Workspace
 from daymend.schemas import DAY
@@ -105,6 +106,24 @@ def swap_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         return swap.swap_partitions(live, staged, space.folder("backup"), live.days() + staged.days())
 
 
+def publish_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's status and live rows after all staged days were published by pointing the catalog at copies."""
+    with Workspace(spark, data_dir) as space:
+        live = space.table("live", space.export("readings"))
+        staged = space.folder("staged", space.export("staged_readings"))
+        report = relocation.publish_partitions(live, staged, space.folder("backup"), live.days() + staged.days())
+        counts = live.read().groupBy(DAY).agg(F.count("*").alias("live_rows"))
+        return report.select(DAY, "status").join(counts, DAY, "left").fillna(0)
+
+
+def locate_backup_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows by which the backup differs from live after every day was repaired and swapped, found by a hash tree."""
+    with Workspace(spark, data_dir) as space:
+        live, backup = space.folder("live", space.export("readings")), space.folder("backup")
+        publish.repair_and_swap(live, space.folder("staged"), backup, live.days())
+        return locate_differences(backup.read(), live.read(backup.days()))
+
+
 def swap_rerun_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three swaps in a row, of which the second asks again for a day that the first has swapped."""
     runs = (["20241108"], ["20241107", "20241108", "20241109"], ["20241107", "20241109"])
