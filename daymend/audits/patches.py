@@ -3,14 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymend.functions.json_values import (
-    OVER_LIMIT,
-    exceeds_parser_limits,
-    json_type,
-    members_of,
-    pointer_step,
-    with_json_object,
-)
+from daymend.functions.json_values import json_type, members_of, pointer_step, with_json_object
 from daymend.operators.patches import read_patches
 
 
@@ -18,15 +11,11 @@ def field_census(patches: DataFrame) -> DataFrame:
     """Every member path and JSON type that occurs, at any depth outside arrays, and how often.
 
     Documents are first grouped by their shape, of which there are usually few, and only one
-    document of each shape is taken apart. Documents too long or too deep to parse are counted
-    under the empty path, as of the type ``over_limit``.
+    document of each shape is taken apart. Text that :func:`judge_patches` calls ``not_object`` counts nowhere.
     """
-    unparsed = F.when(exceeds_parser_limits(F.col("doc")), OVER_LIMIT)
-    objects = with_json_object(patches, "doc", "value", "variant").withColumn(
-        "shape", F.coalesce(F.schema_of_variant("value"), unparsed)
-    )
+    objects = with_json_object(patches, "doc", "value", "variant").withColumn("shape", F.schema_of_variant("value"))
     shapes = (
-        objects.where(F.col("shape").rlike(f"^(OBJECT|{OVER_LIMIT})"))
+        objects.where(F.col("shape").startswith("OBJECT"))
         .groupBy("shape")
         .agg(
             F.any_value("value").alias("value"),
@@ -37,12 +26,9 @@ def field_census(patches: DataFrame) -> DataFrame:
     )
     # A document is no deeper than the number of objects in it.
     depth = F.regexp_count("shape", F.lit("OBJECT<"))
-    as_a_whole = F.array(F.struct(F.lit("").alias("path"), F.lit(0).alias("level"), "value"))
-    members = F.when(F.col("shape") == OVER_LIMIT, as_a_whole).otherwise(_all_members(F.col("value"), depth))
-    kind = F.coalesce(json_type(F.col("value")), F.lit(OVER_LIMIT))
     return (
-        shapes.select(F.inline(members), "patches", "first_seq", "last_seq")
-        .groupBy(F.col("path").alias("member_path"), kind.alias("json_type"))
+        shapes.select(F.inline(_all_members(F.col("value"), depth)), "patches", "first_seq", "last_seq")
+        .groupBy(F.col("path").alias("member_path"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.sum("patches").alias("patches"),
             F.min("first_seq").alias("first_seq"),

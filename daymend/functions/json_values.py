@@ -31,6 +31,7 @@ _WIDE_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
 # The parser gives up on deeper nesting and on longer strings, however well formed they are.
 MAX_DEPTH, MAX_CHARS = 998, 20_000_000
+# The column that marks such text among what a job sets aside.
 OVER_LIMIT = "over_limit"
 _ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++|"'
 

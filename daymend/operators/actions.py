@@ -2,19 +2,30 @@
 
 An action is a row of ``seq``, ``op``, ``index_name``, ``doc_type``, ``id`` and ``document``, the
 last being one line of JSON. ``index`` stores the document whole; ``update`` merges it into a
-stored one and fails if there is none.
+stored one and fails if there is none. A versioned action also has a ``version``, and the index
+turns it down if it holds a greater one.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daymend.errors import InvalidArgument
-from daymend.functions.columns import column
+from daymend.functions.columns import column, quoted
+from daymend.functions.fields import Path
+from daymend.schemas import SUPPLIED
 
 INDEX = "index"
 UPDATE = "update"
 DEFAULT_INDEX = "invoices"
 
+VERSION = "version"
+# This kind accepts an equal version too, so an action that a lost task sends again still succeeds.
+_VERSION_TYPE = "external_gte"
+
 # Nulls are kept, because in an update "set to null" is not "leave alone". Times are UTC.
 DOCUMENT_JSON = {
     "ignoreNullFields": "false",
@@ -42,14 +53,26 @@ def to_bulk_actions(
     doc_type: str | None = None,
     key: str = "id",
     seq: str = "seq",
+    versioned: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One action per row with a non-null key. The document is the row without ``seq``."""
-    document = F.struct(*(column(name) for name in batch.columns if name != seq))
+    """One action per row with a non-null key. The document is the row without ``seq``.
+
+    ``versioned`` makes ``seq`` the action's version, which only whole documents can have. The
+    ``carry`` columns stay beside the document instead of going into it. If the batch says which
+    fields each row has :data:`SUPPLIED`, the document has only those.
+    """
+    if versioned and op != INDEX:
+        raise InvalidArgument("only index actions can carry a version")
+    fields = StructType([field for field in batch.schema if field.name not in (seq, SUPPLIED, *carry)])
+    whole = F.to_json(F.struct(*map(column, fields.names)), DOCUMENT_JSON)
     return batch.where(column(key).isNotNull()).select(
         column(seq).alias("seq"),
         *action_columns(op, index, doc_type),
         column(key).cast("string").alias("id"),
-        F.to_json(document, DOCUMENT_JSON).alias("document"),
+        (_supplied_json(fields) if SUPPLIED in batch.columns else whole).alias("document"),
+        *([column(seq).cast("long").alias(VERSION)] if versioned else []),
+        *map(column, carry),
     )
 
 
@@ -71,10 +94,11 @@ def patch_action_columns(index: str = DEFAULT_INDEX, doc_type: str | None = None
     ]
 
 
-def action_header() -> Column:
-    """The first line of an action in a bulk request: what to do, and to which document."""
+def action_header(versioned: bool = False) -> Column:
+    """The first line of an action in a bulk request: what to do, to which document, and as which version."""
+    fence = [F.col(VERSION), F.lit(_VERSION_TYPE).alias("version_type")] if versioned else []
     target = F.struct(
-        F.col("index_name").alias("_index"), F.col("doc_type").alias("_type"), F.col("id").alias("_id")
+        F.col("index_name").alias("_index"), F.col("doc_type").alias("_type"), F.col("id").alias("_id"), *fence
     )
     return F.to_json(F.create_map("op", target), {"ignoreNullFields": "true"})
 
@@ -92,3 +116,22 @@ def retry_failed_as_updates(actions: DataFrame, outcomes: DataFrame) -> DataFram
     """
     failures = outcomes.where(~F.col("ok")).select("seq", "http_status", "error_type")
     return actions.join(failures, "seq").withColumn("op", F.lit(UPDATE))
+
+
+def _supplied_json(fields: StructType, parent: Path = ()) -> Column:
+    """A JSON object of those of the fields, and of their members, that a row supplies."""
+    members = []
+    for field in fields:
+        path = (*parent, field.name)
+        alone = F.to_json(F.struct(F.expr(".".join(map(quoted, path))).alias(field.name)), DOCUMENT_JSON)
+        member = F.when(F.array_contains(SUPPLIED, ".".join(path)), _without_braces(alone))
+        if isinstance(field.dataType, StructType):
+            in_part = F.exists(SUPPLIED, lambda name: name.startswith(".".join(path) + "."))
+            label = F.lit(f"{json.dumps(field.name)}:")
+            member = member.when(in_part, F.concat(label, _supplied_json(field.dataType, path)))
+        members.append(member)
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def _without_braces(text: Column) -> Column:
+    return F.substring(text, 2, F.length(text) - 2)

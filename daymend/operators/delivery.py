@@ -1,154 +1,105 @@
-"""Delivering bulk actions from the executors through a sender that the caller supplies."""
+"""Delivering bulk actions from the executors, in chunks whose outcomes are recorded as the job goes."""
 
-import logging
-import sys
-import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from types import EllipsisType
-from typing import Any, NamedTuple
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daymend.errors import InvalidArgument
-from daymend.operators.actions import action_body, action_header
+from daymend.operators.actions import VERSION, action_body, action_header
 from daymend.operators.id_groups import in_id_groups
-from daymend.operators.outcomes import TOO_MANY_REQUESTS
+from daymend.operators.sending import Courier, DeliveryPolicy, Sender
+from daymend.sources.outcome_log import OUTCOMES, OutcomeLog
+from daymend.sources.scratch import Scratch
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTCOMES = (
-    "seq long, op string, id string, attempts int, ok boolean, http_status int, error_type string, "
-    "error_reason string, echoed_id string, overwrote_newer boolean"
-)
-
-# The error type that a sender gives each action of a request that was turned away as a whole.
-REQUEST_REFUSED = "request_refused"
-
-
-class Reply(NamedTuple):
-    """The answer to one action. Unless ``echoed_id`` is given, the answer named the id that was sent."""
-
-    ok: bool
-    http_status: int | None
-    error_type: str | None
-    error_reason: str | None = None
-    echoed_id: str | None | EllipsisType = ...
-
-
-# A sender takes one request and returns a reply for each of its actions, in order. An action
-# has its row's columns, with ``header`` and ``body`` lines for ``document``, and ``attempt``.
-Action = Mapping[str, Any]
-Sender = Callable[[Sequence[Action]], Sequence[Reply]]
-
-
-@dataclass(frozen=True)
-class DeliveryPolicy:
-    """How large a request may be, and how throttled actions are tried again."""
-
-    max_actions: int = 500
-    max_bytes: int = 50 * 2**20
-    max_retries: int = 3
-    first_backoff_s: float = 2.0
-    # The number of tasks that send at once, to spare the cluster; by default Spark decides.
-    parallelism: int | None = None
-    # A task fails, and with it in the end the job, once so many requests in a row have broken.
-    max_broken_requests: int = 5
+_CHUNK = "_chunk"
+# Within so little text no id can hold up the others, and their sizes need not be measured.
+_SMALL_CHUNK_BYTES = 2**20
 
 
 def deliver_actions(
-    actions: DataFrame, sender: Sender, outcomes_path: str, policy: DeliveryPolicy = DeliveryPolicy()
+    actions: DataFrame,
+    sender: Sender,
+    outcomes_path: str,
+    policy: DeliveryPolicy = DeliveryPolicy(),
+    chunk_by: str | None = None,
 ) -> DataFrame:
-    """Send the actions, store one outcome for each, and return the stored outcomes.
+    """Send the actions that have no outcome at ``outcomes_path`` yet, and return one stored outcome for each of all.
+
+    Actions go out in chunks: one per value of the column ``chunk_by``, rising, or else even ranges
+    of ``seq``. A chunk's outcomes are recorded before the next is begun. So a delivery that was
+    stopped is finished by calling it again, which resends at most the open chunk and never an action
+    with an outcome, not even a failed one. A path that holds anything else, such as the outcomes of
+    other actions, is refused. A lost task sends its actions again, so delivery is at least once.
 
-    Reading them sends nothing, and an ``outcomes_path`` that exists is refused before anything
-    is sent. A lost task sends its actions again, so delivery is at least once.
+    A chunk's actions of one id go out in ``seq`` order and therefore pass through one task, which
+    holds one request at a time; a frequent id gets a task to itself. A throttled action is tried
+    again after the others of its request. If it then succeeds over a later action of its id, the
+    stored document may be stale, and its outcome says ``overwrote_newer``.
 
-    The actions of one id go out in ``seq`` order and therefore pass through one task, which holds
-    one request at a time; a frequent id gets a task to itself. A throttled action is tried again
-    after the others of its request. If it then succeeds over a later action of its id, the stored
-    document may be stale, and its outcome says ``overwrote_newer``.
+    Versioned actions cannot do that harm, so their retries hold up nothing: all first attempts are
+    made and recorded, then all second ones, and so on.
     """
-    if policy.max_actions < 1 or policy.max_retries < 0:
+    if not 1 <= policy.min_actions <= policy.max_actions or policy.max_retries < 0 or policy.chunk_actions < 1:
         raise InvalidArgument(f"cannot deliver with {policy}")
+    log, versioned = OutcomeLog(actions.sparkSession, outcomes_path), VERSION in actions.columns
+    every_attempt = range(1, policy.max_retries + 2)
+    chunk = F.col(chunk_by) if chunk_by else _seq_range(actions, policy.chunk_actions)
+    lines = actions.withColumns({"header": action_header(versioned), "body": action_body(), _CHUNK: chunk})
+    with Scratch(actions.sparkSession, "delivery") as scratch:
+        pending = scratch.keep(lines.drop("document"), _CHUNK)
+        log.claim(_identity(pending))
+        for attempts in [[attempt] for attempt in every_attempt] if versioned else [every_attempt]:
+            if log.steps():
+                pending = scratch.keep(pending.join(log.read(), "seq", "left_anti"), _CHUNK)
+            if not (sizes := pending.groupBy(_CHUNK).agg(F.sum(_size())).orderBy(_CHUNK).collect()):
+                break
+            if attempts[0] > 1:
+                policy.pause(attempts[0] - 1)
+            for name, n_bytes in sizes:
+                rows = pending.where(F.col(_CHUNK).eqNullSafe(name)).drop(_CHUNK)
+                log.record(_sent(rows, n_bytes, sender, policy, attempts), name)
+    return log.read()
+
+
+def _seq_range(actions: DataFrame, chunk_actions: int) -> Column:
+    """The number of each action's range of ``seq``. The ranges are cut at quantiles, so gaps do not matter."""
+    chunks = -(-actions.count() // chunk_actions)
+    if chunks <= 1:
+        return F.lit(0)
+    cuts = actions.approxQuantile("seq", [number / chunks for number in range(1, chunks)], 0.01 / chunks)
+    return F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("seq")))
+
+
+def _identity(lines: DataFrame) -> str:
+    """A digest of all that is to be sent. Outcomes are matched to actions by ``seq``, which must tell them apart."""
+    content = F.sum(F.xxhash64("seq", "header", "body").cast("decimal(19,0)"))
+    count, distinct, digest = lines.agg(F.count("*"), F.count_distinct("seq"), content).first()
+    if distinct < count:
+        raise InvalidArgument("every action needs a seq of its own")
+    return f"{count}:{digest}"
+
+
+def _size() -> Column:
+    return F.octet_length("header") + F.octet_length("body")
+
+
+def _sent(lines: DataFrame, n_bytes: int, sender: Sender, policy: DeliveryPolicy, attempts: Sequence[int]) -> DataFrame:
+    """The outcomes that the given attempts settle. Computing them sends the actions."""
     schema = StructType.fromDDL(OUTCOMES)
     arrow_schema = to_arrow_schema(schema)
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = (action for batch in batches for action in batch.to_pylist())
-        send = _GuardedSender(sender, policy.max_broken_requests)
-        for request in _requests(pending, policy):
-            yield pa.RecordBatch.from_pylist(_send_with_retries(request, send, policy), arrow_schema)
-
-    lines = actions.withColumns({"header": action_header(), "body": action_body()}).drop("document")
-    by_id = in_id_groups(lines, F.octet_length("header") + F.octet_length("body"))
+        waiting = (action for batch in batches for action in batch.to_pylist())
+        for outcomes in Courier(sender, policy).deliver(waiting, attempts):
+            yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+
+    if n_bytes <= _SMALL_CHUNK_BYTES:
+        by_id = lines.repartition("id").sortWithinPartitions("seq")
+    else:
+        by_id = in_id_groups(lines, _size())
     tasks = by_id.coalesce(policy.parallelism) if policy.parallelism else by_id
-    tasks.mapInArrow(send_partition, schema).write.parquet(outcomes_path)
-    return actions.sparkSession.read.schema(schema).parquet(outcomes_path)
-
-
-def _requests(actions: Iterator[Action], policy: DeliveryPolicy) -> Iterator[list[Action]]:
-    request, size = [], 0
-    for action in actions:
-        length = len(action["header"].encode()) + len(action["body"].encode()) + 2
-        if request and (len(request) == policy.max_actions or size + length > policy.max_bytes):
-            yield request
-            request, size = [], 0
-        request.append(action)
-        size += length
-    if request:
-        yield request
-
-
-def _send_with_retries(request: list[Action], send: Sender, policy: DeliveryPolicy) -> list[dict]:
-    outcomes, newest_applied = [], {}
-    for attempt in range(1, policy.max_retries + 2):
-        throttled = []
-        for action, reply in zip(request, send([{**action, "attempt": attempt} for action in request])):
-            if not reply.ok and reply.http_status == TOO_MANY_REQUESTS and attempt <= policy.max_retries:
-                throttled.append(action)
-                continue
-            seq, key = action["seq"], action["id"]
-            if reply.ok:
-                newest_applied[key] = max(seq, newest_applied.get(key, seq))
-            outcome = reply._replace(echoed_id=key) if reply.echoed_id is ... else reply
-            sent = {"seq": seq, "op": action["op"], "id": key, "attempts": attempt}
-            outcomes.append(sent | outcome._asdict() | {"overwrote_newer": reply.ok and newest_applied[key] > seq})
-        if not throttled:
-            break
-        request = throttled
-        time.sleep(policy.first_backoff_s * 2 ** (attempt - 1))
-    return outcomes
-
-
-class _GuardedSender:
-    """A request that breaks fails its own actions and no others, unless too many do so in a row."""
-
-    def __init__(self, sender: Sender, max_broken: int):
-        self._sender, self._max_broken, self._broken = sender, max_broken, 0
-
-    def __call__(self, request: Sequence[Action]) -> list[Reply]:
-        try:
-            replies = [Reply(*reply) for reply in self._sender(request)]
-        except Exception as error:
-            return self._broke(request, Reply(False, None, type(error).__name__, str(error)))
-        if len(replies) != len(request):
-            return self._broke(request, Reply(False, None, "reply_count_mismatch", f"{len(replies)} replies"))
-        if replies[0].error_type == REQUEST_REFUSED and replies[0].http_status != TOO_MANY_REQUESTS:
-            return self._broke(request, replies[0])
-        self._broken = 0
-        return replies
-
-    def _broke(self, request: Sequence[Action], reply: Reply) -> list[Reply]:
-        self._broken += 1
-        cause = f"{reply.error_type}: {reply.error_reason}"
-        logging.getLogger("daymend").warning("a request of %d actions broke, %s", len(request), cause)
-        if self._broken >= self._max_broken:
-            raise ConnectionError(f"{self._broken} requests in a row broke, the last with {cause}")
-        return [reply] * len(request)
+    return tasks.mapInArrow(send_partition, schema)

@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from daymend.functions.columns import all_present, column
-from daymend.functions.json_values import (
-    OVER_LIMIT,
-    elements_of,
-    exceeds_parser_limits,
-    members_of,
-    once,
-    typed_value,
-    with_json_object,
-)
+from daymend.functions.json_values import elements_of, members_of, once, typed_value, with_json_object
 from daymend.operators.actions import UPDATE
 from daymend.operators.joins import join_on
 
-# How the index reports an update of a document that it does not have, and that it is overloaded.
+# How the index reports an update of a document that it does not have, an outdated version, and overload.
 DOCUMENT_MISSING = "document_missing_exception"
 NOT_FOUND = 404
+CONFLICT = 409
 TOO_MANY_REQUESTS = 429
 
 APPLIED, INSERT, ORPHAN, IGNORED, FAILED = "applied", "insert", "orphan", "ignored", "failed"
@@ -98,9 +91,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     """One outcome per item in each bulk response's ``payload``, numbered from 1.
 
     An unreadable response shows as a single failed item 0, the only row that keeps its
-    ``payload``; one too long or too deep to parse has the error type ``over_limit``. Missing and
-    ill-typed values are null. Success is judged by each item's own status, not by the response's
-    ``errors`` flag.
+    ``payload``. Missing and ill-typed values are null. Success is judged by each item's own
+    status, not by the response's ``errors`` flag.
     """
     parsed = once(with_json_object(responses, "payload", "reply"), "items", elements_of(F.col("reply")["items"]))
     unreadable = F.col("items").isNull()
@@ -124,6 +116,6 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         typed_value(reply["_index"], StringType()).alias("index_name"),
         typed_value(reply["_id"], StringType()).alias("id"),
         typed_value(reply["status"], IntegerType()).alias("http_status"),
-        F.when(exceeds_parser_limits(F.col("payload")), OVER_LIMIT).otherwise(error_type).alias("error_type"),
+        error_type.alias("error_type"),
         "payload",
     ).withColumn("ok", F.coalesce(F.col("http_status").between(200, 299), F.lit(False)))

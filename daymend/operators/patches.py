@@ -20,9 +20,7 @@ from daymend.functions.json_values import (
     typed_value,
     with_json_object,
 )
-from daymend.schemas import PATCH_FIELDS
-
-SUPPLIED = "_supplied"
+from daymend.schemas import PATCH_FIELDS, SUPPLIED
 
 VALID = "valid"
 
@@ -44,21 +42,22 @@ def read_patches(patches: DataFrame) -> DataFrame:
 def judge_patches(patches: DataFrame, known: StructType = PATCH_FIELDS) -> DataFrame:
     """:func:`read_patches`, with a ``verdict`` and the names of bad and of unknown fields.
 
-    The verdict is ``not_object``, ``bad_id``, ``bad_field`` or ``valid``, or ``over_limit`` for text
-    too long or too deep to parse. A known field is bad if it is neither null nor of its type;
-    nothing is converted. Unknown fields do no harm.
+    The verdict is ``not_object``, ``bad_id``, ``bad_field`` or ``valid``. A known field is bad if it
+    is neither null nor of its type; nothing is converted. Unknown fields do no harm. Text that is
+    too long or too deep to parse is ``not_object`` too, and is marked as ``over_limit``.
     """
     members = F.col("members")
     ill_typed = names_where({field.name: ~has_type(members[field.name], field.dataType) for field in known})
     unknown = F.sort_array(F.array_except(F.map_keys(members), F.lit(["id", *known.names])))
     verdict = (
-        F.when(members.isNull(), F.when(exceeds_parser_limits(F.col("doc")), OVER_LIMIT).otherwise("not_object"))
+        F.when(members.isNull(), "not_object")
         .when(F.col("id").isNull(), "bad_id")
         .when(F.size("bad_fields") > 0, "bad_field")
         .otherwise(VALID)
     )
     checked = once(read_patches(patches), "bad_fields", F.when(members.isNotNull(), ill_typed))
-    return checked.withColumns({"unknown_fields": unknown, "verdict": verdict})
+    over_limit = members.isNull() & exceeds_parser_limits(F.col("doc"))
+    return checked.withColumns({"unknown_fields": unknown, "verdict": verdict, OVER_LIMIT: over_limit})
 
 
 def patch_values(known: StructType = PATCH_FIELDS) -> list[Column]:

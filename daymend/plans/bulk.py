@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from daymend.audits.loads import reconcile_actions
 from daymend.errors import InvalidArgument
+from daymend.functions.json_values import OVER_LIMIT, exceeds_parser_limits
 from daymend.operators.actions import DEFAULT_INDEX, INDEX, patch_action_columns, to_bulk_actions
-from daymend.operators.delivery import DeliveryPolicy, Sender, deliver_actions
+from daymend.operators.delivery import deliver_actions
 from daymend.operators.outcomes import flatten_responses
 from daymend.operators.patches import read_patches
+from daymend.operators.sending import DeliveryPolicy, Sender
 from daymend.plans.index_load import LoadReport, reject_missing_ids
 from daymend.sources.bulk_files import write_bulk_files
 from daymend.sources.rejects import set_aside
@@ -25,7 +27,7 @@ def write_bulk_actions(
     """Write actions to ``path`` as bulk files or, given a sender, deliver them.
 
     A delivery stores one outcome per action at ``path``, logs how many succeeded and failed,
-    and returns the stored outcomes.
+    and returns the stored outcomes. One that was stopped goes on when it is called again.
     """
     if missing := {"seq", "op", "index_name", "doc_type", "id", "document"} - set(actions.columns):
         raise InvalidArgument(f"actions need the columns {sorted(missing)}")
@@ -40,10 +42,10 @@ def write_bulk_actions(
 
 
 def export_documents(
-    batch: DataFrame, path: str, rejects: str, index: str = DEFAULT_INDEX, op: str = INDEX
+    batch: DataFrame, path: str, rejects: str, index: str = DEFAULT_INDEX, op: str = INDEX, versioned: bool = False
 ) -> LoadReport:
     """Write a bulk action for each row of the batch, setting aside the rows without an id."""
-    write_bulk_actions(to_bulk_actions(batch, op, index), path)
+    write_bulk_actions(to_bulk_actions(batch, op, index, versioned=versioned), path)
     return reject_missing_ids(batch, rejects)
 
 
@@ -60,9 +62,13 @@ def prepare_updates(
 
 
 def read_responses(responses: DataFrame, rejects: str) -> DataFrame:
-    """One outcome per action in raw bulk responses, setting aside the unreadable payloads."""
+    """One outcome per action in raw bulk responses, setting aside the unreadable payloads.
+
+    There, ``over_limit`` marks those that are too long or too deep for the parser.
+    """
     outcomes = materialize(flatten_responses(responses), "outcomes")
-    set_aside(outcomes.where(F.col("item_no") == 0).select("response_id", "payload"), rejects)
+    over_limit = exceeds_parser_limits(F.col("payload")).alias(OVER_LIMIT)
+    set_aside(outcomes.where(F.col("item_no") == 0).select("response_id", "payload", over_limit), rejects)
     return outcomes.drop("payload")
 
 

@@ -4,6 +4,10 @@ Every row with an id is sent and gets an outcome, with the reply's reason if it
 an id pass through one task. Where an id is very frequent, ``collapse`` sends only its last row
 and reports the others as ``superseded``. Then an earlier row cannot stand in for a last one that
 is rejected, and the entries of a map column are not pooled.
+
+A load that was stopped goes on when it is run again with the same arguments, and a finished one
+then sends nothing. ``chunk_by`` may name a column, such as a batch number, that is no part of the
+documents: each phase sends and records the rows of one of its values at a time, rising.
 """
 
 import logging
@@ -14,13 +18,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymend.errors import MissingTable
+from daymend.errors import InvalidArgument, MissingTable
 from daymend.operators.actions import INDEX, UPDATE, action_columns, retry_failed_as_updates, to_bulk_actions
-from daymend.operators.delivery import DeliveryPolicy, Sender, deliver_actions
+from daymend.operators.delivery import deliver_actions
 from daymend.operators.documents import latest_documents, with_document_id
 from daymend.operators.joins import join_on
-from daymend.operators.outcomes import APPLIED, FAILED, INSERT, ORPHAN, classify_outcomes
+from daymend.operators.outcomes import APPLIED, CONFLICT, FAILED, INSERT, ORPHAN, classify_outcomes
+from daymend.operators.sending import DeliveryPolicy, Sender
 from daymend.plans.index_load import LoadReport, reject_missing_ids
+from daymend.schemas import SUPPLIED
+from daymend.sources.storage import Folder, write_new_table
 
 log = logging.getLogger(__name__)
 
@@ -63,25 +70,39 @@ def replace_in_cluster(
     retry_as_update: bool = False,
     policy: DeliveryPolicy = DeliveryPolicy(),
     collapse: bool = False,
+    versioned: bool = False,
+    chunk_by: str | None = None,
+    annotate: Callable[[DataFrame], DataFrame] = lambda actions: actions,
 ) -> tuple[DataFrame, ClusterReport]:
     """Index each row as its id's whole document, and return each row's final outcome.
 
-    With ``retry_as_update``, actions that failed are sent once more, as updates. Outcomes and
-    the rows without an id are kept under ``outcomes_dir``.
+    With ``versioned``, each action carries its ``seq`` as the document's version, so the index
+    turns down one that arrives after a newer. It ends as ``superseded``, which is no error. For that
+    ``seq`` must not be negative, and must keep rising from one load to the next.
+
+    With ``retry_as_update``, actions that failed are sent once more, as updates, which have no
+    versions. ``annotate`` is as in :func:`upsert_in_cluster`. Outcomes and the rows without an id
+    are kept under ``outcomes_dir``.
     """
-    batch = with_document_id(batch, "id")
-    actions = to_bulk_actions(latest_documents(batch) if collapse else batch, INDEX, cluster.index)
-    replies = deliver_actions(actions, cluster.send, f"{outcomes_dir}/index", policy)
+    if versioned and retry_as_update:
+        raise InvalidArgument("an update has no version, so a retry as one could overwrite a newer document")
+    batch, carry = with_document_id(batch, "id"), [chunk_by] if chunk_by else []
+    sent = latest_documents(batch) if collapse else batch
+    actions = to_bulk_actions(sent, INDEX, cluster.index, versioned=versioned, carry=carry)
+    replies = deliver_actions(annotate(actions), cluster.send, f"{outcomes_dir}/index", policy, chunk_by)
     if retry_as_update:
         retries = retry_failed_as_updates(actions, replies).select(*actions.columns)
-        second = deliver_actions(retries, cluster.send, f"{outcomes_dir}/update", policy)
+        second = deliver_actions(annotate(retries), cluster.send, f"{outcomes_dir}/update", policy, chunk_by)
         applied = replies.where("ok").groupBy("id").agg(F.max("seq").alias("newest"))
         late = F.col("overwrote_newer") | F.col("ok") & F.coalesce(F.col("seq") < F.col("newest"), F.lit(False))
         second = join_on(second, applied, ["id"], "left").withColumn("overwrote_newer", late).drop("newest")
         replies = replies.where("ok").unionByName(second)
-    outcome = F.when(F.col("ok"), APPLIED).otherwise(FAILED)
+    fenced = F.lit(versioned) & (F.col("http_status") == CONFLICT)
+    outcome = F.when(F.col("ok"), APPLIED).when(fenced, SUPERSEDED).otherwise(FAILED)
     outcomes = replies.withColumns({"source_seq": F.col("seq"), "outcome": outcome})
-    return _finish(outcomes, batch, outcomes_dir, INDEX if collapse else None)
+    # A finished load may be run again to retry its failures, and then has other final outcomes.
+    name = "outcomes_after_retries" if retry_as_update else "outcomes"
+    return _finish(outcomes, batch, outcomes_dir, INDEX if collapse else None, name)
 
 
 def upsert_in_cluster(
@@ -92,6 +113,7 @@ def upsert_in_cluster(
     policy: DeliveryPolicy = DeliveryPolicy(),
     collapse: bool = False,
     annotate: Callable[[DataFrame], DataFrame] = lambda actions: actions,
+    chunk_by: str | None = None,
 ) -> tuple[DataFrame, ClusterReport]:
     """Send each row as an update, then insert what was reported missing, and return both phases' outcomes.
 
@@ -105,17 +127,21 @@ def upsert_in_cluster(
     """
     if not cluster.index_exists():
         raise MissingTable(f"the cluster has no index {cluster.index}")
-    batch = with_document_id(batch, "id")
-    updates = to_bulk_actions(latest_documents(batch) if collapse else batch, UPDATE, cluster.index, doc_type)
-    replies = deliver_actions(annotate(updates), cluster.send, f"{outcomes_dir}/update", policy)
+    if collapse and SUPPLIED in batch.columns:
+        raise InvalidArgument("the rows supply different fields, so an id's last row cannot stand for the others")
+    batch, carry = with_document_id(batch, "id"), [chunk_by] if chunk_by else []
+    sent = latest_documents(batch) if collapse else batch
+    updates = to_bulk_actions(sent, UPDATE, cluster.index, doc_type, carry=carry)
+    replies = deliver_actions(annotate(updates), cluster.send, f"{outcomes_dir}/update", policy, chunk_by)
     echoed = replies.withColumnsRenamed({"id": "sent_id"}).withColumnsRenamed({"echoed_id": "id"})
     updated = classify_outcomes(echoed, batch).withColumns({"id": F.col("sent_id"), "source_seq": F.col("seq")})
 
     misses = updated.where(F.col("outcome") == INSERT).select("seq", F.col("insert_seq").alias("source_seq"))
-    documents = to_bulk_actions(batch).select(F.col("seq").alias("source_seq"), "id", "document")
-    inserts = misses.join(documents, "source_seq").select("*", *action_columns(INDEX, cluster.index, doc_type))
+    documents = to_bulk_actions(batch, carry=carry).select(F.col("seq").alias("source_seq"), "id", "document")
+    chunked = misses.join(batch.select("seq", *carry), "seq") if carry else misses
+    inserts = chunked.join(documents, "source_seq").select("*", *action_columns(INDEX, cluster.index, doc_type))
     inserted = (
-        deliver_actions(annotate(inserts), cluster.send, f"{outcomes_dir}/index", policy)
+        deliver_actions(annotate(inserts), cluster.send, f"{outcomes_dir}/index", policy, chunk_by)
         .join(misses, "seq")
         # All inserts of an id carry the same row, so their order cannot matter.
         .withColumns({"outcome": F.when(F.col("ok"), INSERTED).otherwise(FAILED), "overwrote_newer": F.lit(False)})
@@ -125,7 +151,7 @@ def upsert_in_cluster(
 
 
 def _finish(
-    outcomes: DataFrame, batch: DataFrame, outcomes_dir: str, unsent_op: str | None
+    outcomes: DataFrame, batch: DataFrame, outcomes_dir: str, unsent_op: str | None, name: str = "outcomes"
 ) -> tuple[DataFrame, ClusterReport]:
     """Store the outcomes, with one for each row that was not sent if there are such, and count them."""
     outcomes = outcomes.select(*_OUTCOME, "overwrote_newer")
@@ -134,10 +160,12 @@ def _finish(
         fate = {"op": unsent_op, "attempts": 0, "outcome": SUPERSEDED, "overwrote_newer": False}
         unsent = unsent.withColumns({"source_seq": F.col("seq")} | {name: F.lit(value) for name, value in fate.items()})
         outcomes = outcomes.unionByName(unsent, allowMissingColumns=True)
-    outcomes.write.parquet(f"{outcomes_dir}/outcomes")
-    stored = batch.sparkSession.read.schema(outcomes.schema).parquet(f"{outcomes_dir}/outcomes")
+    folder = Folder(batch.sparkSession, outcomes_dir)
+    if not folder.exists(name):
+        write_new_table(outcomes, folder, name)
+    stored = batch.sparkSession.read.schema(outcomes.schema).parquet(folder.path(name))
 
-    outcome, rejected = F.col("outcome"), reject_missing_ids(batch, f"{outcomes_dir}/rejected").failed
+    outcome, rejected = F.col("outcome"), reject_missing_ids(batch, folder.path("rejected"), "delivery").failed
     counts = stored.agg(
         F.count_if(outcome.isin(APPLIED, INSERTED)),
         F.count_if(outcome.isin(FAILED, ORPHAN)) + rejected,

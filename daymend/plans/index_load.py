@@ -16,6 +16,7 @@ from daymend.errors import BatchOutOfOrder, InvalidArgument
 from daymend.functions.columns import all_present, column
 from daymend.functions.counters import DEFAULT_LIMIT, passes
 from daymend.functions.hashing import readable_id, row_hash
+from daymend.functions.json_values import OVER_LIMIT
 from daymend.operators.cleaning import filter_counters
 from daymend.operators.dedup import dedup_by_key
 from daymend.operators.documents import (
@@ -24,8 +25,8 @@ from daymend.operators.documents import (
     upsert_documents,
     with_document_id,
 )
-from daymend.operators.patches import SUPPLIED, VALID, judge_patches, patch_values
-from daymend.schemas import PATCH_FIELDS
+from daymend.operators.patches import VALID, judge_patches, patch_values
+from daymend.schemas import PATCH_FIELDS, SUPPLIED
 from daymend.sources.keyed import KeyedTable, Step
 from daymend.sources.rejects import set_aside
 from daymend.sources.scratch import materialize
@@ -66,7 +67,7 @@ def load_by_replacement(
     index: KeyedTable, batch: DataFrame, rejects: str, incremental: bool | None = None
 ) -> LoadReport:
     """Make each id's last row its whole document. A missing index is created."""
-    batch = with_document_id(batch, "id")
+    batch = with_document_id(batch, "id").drop(SUPPLIED)
     report = reject_missing_ids(batch, rejects)
     if not index.exists() or _is_incremental(index, report, incremental):
         index.put(latest_documents(batch).drop("seq"))
@@ -80,12 +81,13 @@ def load_by_upsert(
 ) -> LoadReport:
     """Update the stored ids in ``seq`` order and create the others from their first row.
 
-    Raises :class:`MissingTable` before any write if the index does not exist.
+    A batch from :func:`read_batch` may say which fields each row supplies, and the others then keep
+    their values. Raises :class:`MissingTable` before any write if the index does not exist.
     """
     index.require()
     batch = with_document_id(batch, "id")
     report = reject_missing_ids(batch, rejects)
-    _upsert(index, batch, None, _is_incremental(index, report, incremental))
+    _upsert(index, batch, _is_incremental(index, report, incremental))
     return _logged(index, report)
 
 
@@ -102,14 +104,14 @@ def load_patches(
     # Parsing is the costly part, so it is done once for the count, the rejects and the merge.
     judged = materialize(
         judge_patches(patches, known).select(
-            "seq", "id", "verdict", F.when(~valid, F.col("doc")).alias("doc"), *patch_values(known)
+            "seq", "id", "verdict", OVER_LIMIT, F.when(~valid, F.col("doc")).alias("doc"), *patch_values(known)
         ),
         "patches",
     )
     report = LoadReport(*judged.agg(F.count_if(valid), F.count_if(~valid)).first())
     if report.error_occurred:
-        set_aside(judged.where(~valid).select("seq", "doc", "verdict"), rejects)
-    _upsert(index, judged.where(valid).drop("verdict", "doc"), SUPPLIED, _is_incremental(index, report, incremental))
+        set_aside(judged.where(~valid).select("seq", "doc", "verdict", OVER_LIMIT), rejects)
+    _upsert(index, judged.where(valid).drop("verdict", OVER_LIMIT, "doc"), _is_incremental(index, report, incremental))
     return _logged(index, report)
 
 
@@ -143,7 +145,7 @@ def load_batch_series(
         set_aside(pending.where(F.col("id").isNull()), rejects, F.concat(F.lit(f"{series}-"), number.cast("string")))
     for batch_no, report in reports.items():
         batch = pending.where(number == batch_no).withColumnRenamed("batch_no", "last_batch_no")
-        _upsert(index, batch, None, incremental, Step(series, batch_no, digests[batch_no]))
+        _upsert(index, batch, incremental, Step(series, batch_no, digests[batch_no]))
         _logged(index, report)
     return reports
 
@@ -186,12 +188,12 @@ def screen_patches(patches: DataFrame, location: str, known: StructType = PATCH_
     return stored.select("seq", "verdict", "id", "bad_fields", "unknown_fields")
 
 
-def reject_missing_ids(batch: DataFrame, rejects: str) -> LoadReport:
-    """Set aside the rows without an id, and count those with one as succeeded."""
+def reject_missing_ids(batch: DataFrame, rejects: str, load: str | None = None) -> LoadReport:
+    """Set aside the rows without an id, as :func:`set_aside` does, and count those with one as succeeded."""
     missing = column("id").isNull()
     report = LoadReport(*batch.agg(F.count_if(~missing), F.count_if(missing)).first())
     if report.error_occurred:
-        set_aside(batch.where(missing), rejects)
+        set_aside(batch.where(missing), rejects, load)
     return report
 
 
@@ -199,9 +201,8 @@ def _is_incremental(index: KeyedTable, report: LoadReport, forced: bool | None)
     return report.succeeded * _SMALL_BATCH_RATIO <= index.snapshot_rows() if forced is None else forced
 
 
-def _upsert(
-    index: KeyedTable, batch: DataFrame, fields: str | None, incremental: bool, step: Step | None = None
-) -> None:
+def _upsert(index: KeyedTable, batch: DataFrame, incremental: bool, step: Step | None = None) -> None:
+    fields = SUPPLIED if SUPPLIED in batch.columns else None
     if incremental:
         index.put(upsert_documents(index.lookup(batch.select("id")), batch, fields=fields), step)
     else:

@@ -20,6 +20,9 @@ COUNTERS = ("input_counter", "output_counter")
 READING_KEY = ("device_id", "session_key", "timestamp_s")
 SESSION_KEY = ("device_id", "acct_session_id")
 
+# In a batch of sparse documents, the column that lists the fields which each row supplies.
+SUPPLIED = "_supplied"
+
 
 def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymend.operators.actions import DOCUMENT_JSON, INDEX, UPDATE, action_body, action_header
+from daymend.operators.actions import DOCUMENT_JSON, INDEX, UPDATE, VERSION, action_body, action_header
 from daymend.operators.id_groups import MAX_GROUP_BYTES, in_id_groups
 from daymend.operators.ordered import BLOCK, number_rows
 
@@ -16,7 +16,8 @@ def write_bulk_files(actions: DataFrame, location: str, max_bytes: int = MAX_GRO
     one file, in ``seq`` order. No file exceeds ``max_bytes``, 64 MiB by default, unless it holds a
     single id: a frequent id has a task and a file to itself.
     """
-    lines = actions.select("id", "seq", F.concat_ws("\n", action_header(), action_body()).alias("lines"))
+    header = action_header(VERSION in actions.columns)
+    lines = actions.select("id", "seq", F.concat_ws("\n", header, action_body()).alias("lines"))
     grouped = in_id_groups(lines, F.octet_length("lines") + 1, max_bytes)
     grouped.select("lines").write.option("maxRecordsPerFile", 0).text(location)
 

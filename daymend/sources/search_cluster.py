@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 
 from daymend.errors import InvalidArgument
 from daymend.operators.actions import DEFAULT_INDEX
-from daymend.operators.delivery import REQUEST_REFUSED, Action, Reply
+from daymend.operators.sending import REQUEST_REFUSED, Action, Reply
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,20 +1,18 @@
 """Bulk actions: their text, their files, and their delivery. No test opens a connection."""
 
 import base64
-import datetime as dt
 import io
 import json
 import ssl
-import uuid
 from dataclasses import dataclass
 from urllib.error import HTTPError
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from daymend.errors import InvalidArgument, MissingTable
 from daymend.operators.actions import to_bulk_actions
-from daymend.operators.delivery import DeliveryPolicy, Reply, deliver_actions
+from daymend.operators.delivery import deliver_actions
+from daymend.operators.sending import DeliveryPolicy, Reply
 from daymend.plans import bulk, cluster_load
 from daymend.plans.cluster_load import ClusterReport
 from daymend.queries.bulk import to_bulk_actions as batch_actions
@@ -24,22 +22,12 @@ from daymend.sources import search_cluster
 from daymend.sources.bulk_files import read_bulk_files, write_bulk_files
 from daymend.sources.exports import whole_batch
 from daymend.sources.search_cluster import SearchCluster, cluster_from_environment
-from tests.support import bag, frame
+from tests.support import bag, frame, recorder
 
 BATCH = "seq long, id string, status string"
 NO_WAIT = DeliveryPolicy(first_backoff_s=0)
 
 
-def recorder(folder):
-    """A function that tasks can call to leave a value behind, and one that gathers the values."""
-    folder.mkdir()
-
-    def record(value):
-        (folder / f"{dt.datetime.now():%H%M%S%f}-{uuid.uuid4().hex}").write_text(json.dumps(value))
-
-    return record, lambda: [json.loads(path.read_text()) for path in sorted(folder.iterdir())]
-
-
 def test_an_action_carries_its_whole_row_with_nulls_and_member_names(spark, odd_export):
     rows = {row.seq: row.asDict(True) for row in whole_batch(spark, odd_export).collect() if row.id is not None}
     actions = batch_actions(spark, odd_export).collect()
@@ -105,8 +93,7 @@ def test_delivery_batches_orders_and_retries_only_the_throttled(spark, tmp_path)
     assert bag(outcomes.select("seq", "attempts", "http_status")) == bag(expected)
     assert [seq for request in sent for seq, attempt in request if attempt == 1] == list(range(10))
     assert max(map(len, sent)) == 4
-    with pytest.raises(AnalysisException):
-        deliver_actions(actions, sender, str(tmp_path / "outcomes"), policy)
+    assert bag(deliver_actions(actions, sender, str(tmp_path / "outcomes"), policy)) == bag(outcomes)
     assert requests() == sent
 
 

@@ -5,10 +5,13 @@ from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymend.audits.patches import field_census
 from daymend.operators.patches import judge_patches, patch_values, read_patches
+from daymend.plans.bulk import read_responses
+from daymend.schemas import BULK_RESPONSES
 from tests.support import bag, frame
 
 TYPE_NAMES = {
@@ -94,12 +97,18 @@ def test_long_numbers_keep_their_value_in_a_double_field(spark):
     assert bag(found) == bag(("valid", rate, (rate,)) for rate in (1.2345678901234567e19, 1e45, 0.25))
 
 
-def test_text_beyond_the_parser_is_told_from_malformed_text(spark):
+def test_text_beyond_the_parser_is_told_from_malformed_text(spark, tmp_path):
     def nested(depth):
         return '{"id":1,"x":' + "[" * depth + "]" * depth + "}"
 
     texts = [nested(900), nested(1100), '{"id":1,"x":[' + '["[["],' * 1100 + "}", '{"id":"' + "x" * 21_000_000 + '"}']
+    texts.append('{"a":' + "[" * 2100 + "}")
     patches = frame(spark, "seq long, doc string", enumerate(texts))
-    verdicts = judge_patches(patches).select("seq", "verdict")
-    assert bag(verdicts) == bag(enumerate(["valid", "over_limit", "not_object", "over_limit"]))
-    assert bag(field_census(patches.where("seq in (1, 2)"))) == bag([("", "over_limit", 1, 1, 1)])
+    marks = [("valid", False), ("not_object", True), ("not_object", False), ("not_object", True), ("not_object", True)]
+    assert bag(judge_patches(patches).select("seq", F.struct("verdict", "over_limit"))) == bag(enumerate(marks))
+    assert field_census(patches.where("seq in (1, 2, 4)")).isEmpty()
+
+    responses = frame(spark, BULK_RESPONSES, [(1, None, texts[4]), (2, None, "<html>")])
+    outcomes = read_responses(responses, str(tmp_path))
+    assert bag(outcomes) == bag((number, 0, None, None, None, None, None, False) for number in (1, 2))
+    assert bag(spark.read.parquet(str(tmp_path)).select("response_id", "over_limit")) == bag([(1, True), (2, False)])

@@ -1,18 +1,23 @@
 """Jobs end as if nothing had happened when tasks die halfway and Spark runs them again."""
 
 import os
+import uuid
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymend.operators import observed, partitions
 from daymend.operators.actions import to_bulk_actions
-from daymend.operators.delivery import DeliveryPolicy, deliver_actions
+from daymend.operators.delivery import deliver_actions
+from daymend.operators.observed import ObservedSums
+from daymend.operators.sending import DeliveryPolicy
 from daymend.plans.index_load import load_by_upsert
+from daymend.plans.repair import repair_partitions
 from daymend.plans.swap import swap_partitions
 from daymend.sources.keyed import KeyedTable
-from tests.support import bag, day_table, frame
+from tests.support import bag, day_table, frame, recorder
 
 DAYS = ["20240101", "20240102"]
 
@@ -41,6 +46,45 @@ def test_a_swap_whose_tasks_die_copies_each_row_once(spark, tmp_path, monkeypatc
     assert (bag(live.read()), bag(backup.read())) == (bag(new), bag(old))
 
 
+@pytest.mark.parametrize("days", [DAYS[:1], DAYS])
+@pytest.mark.parametrize("retried", [False, True])
+def test_a_repair_scans_its_days_once_and_a_swap_four_times(spark, tmp_path, monkeypatch, days, retried):
+    rows = [("x", counter, None, day) for day in DAYS for counter in (1, 1, 900)]
+    live = day_table(spark, "catalog", tmp_path / "live", rows)
+    staged, backup = (day_table(spark, "folder", tmp_path / name) for name in ("staged", "backup"))
+    record, decoded = recorder(tmp_path / "decoded")
+
+    def watched(read):
+        def read_and_tell(days=None):
+            scan = uuid.uuid4().hex
+            tell = F.arrow_udf(lambda values: record(scan) or values, "long")
+            return read(days).withColumn("input_counter", tell("input_counter"))
+
+        return read_and_tell
+
+    def unobserved(self):
+        raise AssertionError("the rows were scanned again for their totals")
+
+    for table in (live, staged, backup):
+        monkeypatch.setattr(table, "read", watched(table.read))
+        if retried:
+            monkeypatch.setattr(table, "replace", lambda rows, replace=table.replace: replace(dying_once(rows)))
+    monkeypatch.setattr(ObservedSums, "scan", unobserved)
+    monkeypatch.delattr(partitions, "audit_counts")
+
+    assert bag(repair_partitions(live, staged, days)) == bag((day, 3, 2) for day in days)
+    assert len(set(decoded())) == 1
+    assert bag(swap_partitions(live, staged, backup, days)) == bag((day, "promoted", 3, 2) for day in days)
+    assert len(set(decoded())) == 1 + 4
+
+
+def test_totals_that_spark_never_reports_are_scanned_for(spark, monkeypatch):
+    monkeypatch.setattr(observed, "_PATIENCE_S", 0.1)
+    unwritten = ObservedSums(spark.range(5), [F.lit(1), F.col("id")])
+    assert unwritten.result() == [5, 10]
+    unwritten.rows.collect()
+
+
 def test_a_load_whose_tasks_die_counts_each_action_once(spark, tmp_path):
     index = KeyedTable(spark, str(tmp_path / "index"))
     index.publish(frame(spark, "id string, status string", [("stored", "old")]))
