@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from daymend.functions.columns import all_present, any_of, column
 from daymend.functions.counters import DEFAULT_LIMIT, passes
-from daymend.functions.json_values import has_type
+from daymend.functions.json_values import has_type, members_as_written, typed_value
 from daymend.operators.documents import latest_documents
 from daymend.operators.joins import join_on
 from daymend.operators.patches import read_patches
@@ -71,7 +71,8 @@ def patch_stream(
     def write(name: str) -> Column:
         value, kind = F.col("members")[name], fields[name].dataType
         supplied = value.isNotNull() & has_type(value, kind)
-        return F.when(supplied, F.struct("seq", value.try_cast(kind).alias("value"))).alias(name)
+        exact = typed_value(value, kind, members_as_written(F.col("doc"), F.col("members"))[name])
+        return F.when(supplied, F.struct("seq", exact.alias("value"))).alias(name)
 
     def merge(batch: DataFrame, number: int) -> None:
         writes = F.struct(*map(write, fields.names)).alias("_writes")

@@ -159,3 +159,13 @@ def test_a_late_patch_fills_only_what_newer_ones_left_alone(spark, tmp_path, del
     deliver(job, frame(spark, INVOICE_PATCHES, [(3, '{"id":"1","status":"late","note":"late"}'), (2, None)]))
     assert bag(index.read().select("status", "note", "status_seq", "note_seq")) == bag([(None, "late", 9, 3)])
     assert bag(spark.read.parquet(rejects).select("seq", "reason")) == bag([(8, "unknown_id"), (2, "no_usable_id")])
+
+
+def test_a_streamed_patch_stores_a_long_number_at_its_true_value(spark, tmp_path, deliver):
+    index, fields = KeyedTable(spark, str(tmp_path / "index")), StructType.fromDDL("rate double")
+    index.publish(frame(spark, "id string, rate double", [("1", 0.0)]))
+    deliver(
+        lambda feed, checkpoint: documents.patch_stream(feed, index, fields, str(tmp_path / "rejects"), checkpoint),
+        frame(spark, INVOICE_PATCHES, [(1, '{"id":1,"rate":12345678901234567890.5}')]),
+    )
+    assert index.read().first().rate == 1.2345678901234567e19
