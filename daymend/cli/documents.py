@@ -20,8 +20,10 @@ from daymend.cli.commands import (
     show,
     switch,
 )
+from daymend.errors import InvalidArgument
 from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
 from daymend.plans import bulk, cluster_load, index_load, index_sync
+from daymend.sources.batch_files import read_batch
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.search_cluster import cluster_from_environment
 
@@ -35,6 +37,7 @@ _BATCH = argument("batch", help="Parquet with id, or with doc for patches; seq g
 _INDEX = argument("--index", default=DEFAULT_INDEX)
 _ROOT = argument("--root", required=True, help="the folder that holds the indexes")
 _BUCKETS = argument("--buckets", type=int, help="bucket the index by id from its next full write on")
+_VERSIONED = switch("--versioned", "send seq as the version of whole documents, so that an older one never wins")
 
 
 @command(
@@ -74,17 +77,20 @@ def compact_index(spark: SparkSession, args: Namespace) -> int:
     argument("out", help="a folder that does not exist yet"),
     _INDEX,
     argument("--op", choices=[INDEX, UPDATE], default=INDEX),
+    _VERSIONED,
 )
 def export_bulk(spark: SparkSession, args: Namespace) -> int:
     """Write documents as newline-delimited JSON bulk files."""
     batch = _batch(spark, args).drop("batch_no")
-    return _status(bulk.export_documents(batch, args.out, f"{args.out}/_rejects", args.index, args.op))
+    return _status(bulk.export_documents(batch, args.out, f"{args.out}/_rejects", args.index, args.op, args.versioned))
 
 
 @command(
     argument("mode", choices=["replace", "upsert"]),
     _BATCH,
-    argument("outcomes", help="a new folder for the cluster's answers"),
+    argument("outcomes", help="a folder for the cluster's answers: a new one, or that of this load to resume it"),
+    _VERSIONED,
+    switch("--by-batch", "send and record one batch_no at a time"),
     switch("--retry-as-update", "send the failures of a replacement once more, as updates"),
     switch("--collapse", "send only the last row of each id"),
     argument("--doc-type", help="the document type of an upsert, for clusters that still have types"),
@@ -92,12 +98,15 @@ def export_bulk(spark: SparkSession, args: Namespace) -> int:
 def load_cluster(spark: SparkSession, args: Namespace) -> int:
     """Send documents to the search cluster that the ELASTIC_* variables describe."""
     cluster = cluster_from_environment({**spark.sparkContext.environment, **os.environ})
-    batch = _batch(spark, args).drop("batch_no")
+    batch = _batch(spark, args) if args.by_batch else _batch(spark, args).drop("batch_no")
+    if args.mode == "upsert" and args.versioned:
+        raise InvalidArgument("only a replacement can carry versions")
     if args.mode == "upsert":
         load = partial(cluster_load.upsert_in_cluster, doc_type=args.doc_type)
     else:
-        load = partial(cluster_load.replace_in_cluster, retry_as_update=args.retry_as_update)
-    _, report = load(cluster, batch, args.outcomes, collapse=args.collapse)
+        load = partial(cluster_load.replace_in_cluster, retry_as_update=args.retry_as_update, versioned=args.versioned)
+    chunk_by = "batch_no" if args.by_batch else None
+    _, report = load(cluster, batch, args.outcomes, collapse=args.collapse, chunk_by=chunk_by)
     return _status(report)
 
 
@@ -123,7 +132,9 @@ def _index(spark: SparkSession, args: Namespace) -> KeyedTable:
 
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """The batch. Without ``seq`` it is loaded in no particular order, which suits unique ids."""
-    batch = spark.read.parquet(args.batch)
+    batch = read_batch(spark, args.batch)
+    if getattr(args, "versioned", False) and "seq" not in batch.columns:
+        raise InvalidArgument("versions come from seq, which the batch lacks")
     return batch if "seq" in batch.columns else batch.withColumn("seq", F.monotonically_increasing_id())
 
 
