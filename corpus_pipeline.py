@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``documents.parquet`` and ``labels.parquet``. Its result is written as Parquet and read again as the
 next stage's ``docs``. All but the last return the columns that they were given, extra ones included.
-Null and empty texts, null and repeated ids and an empty table pass through as each stage describes.
+Every stage reads long texts whole, takes each row as a document of its own whatever its id, and gives
+no rows for none. Null and empty texts and ties fare as each stage describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from daymend.sources.scratch import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the labelled documents finds toxic. Texts without words stay."""
+    """Drop what a model trained on the labelled documents scores a half or more. Texts without words stay."""
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -34,12 +35,15 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and keep every row. ``n_chars`` follows a text that changes."""
+    """Mask every secret and keep every row. A null text stays null, and ``n_chars`` follows a text that changes."""
     return mask_secrets(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence of at most 4,096 tokens."""
+    """One row per piece, with its token ids and its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is one piece, the end id. Pieces of equal length are placed by their content.
+    """
     return pack_pieces(cut_documents(docs, word_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
 
 

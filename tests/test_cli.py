@@ -143,3 +143,27 @@ def test_a_query_is_listed_and_writes_its_result(spark, odd_export, tmp_path, ca
     assert "\naudit_counts: Each day's rows" in capsys.readouterr().out
     assert run("query", "audit_counts", odd_export, "--out", tmp_path / "counts") == SUCCESS
     assert spark.read.parquet(str(tmp_path / "counts")).columns == ["partition_day", "rows_before", "rows_after"]
+
+
+def test_days_are_published_compared_and_rolled_back(spark, tmp_path):
+    live = day_table(spark, "catalog", tmp_path / "live", ROWS)
+    source, staged, backup = ("--live", live.name), ("--staged", tmp_path / "staged"), ("--backup", tmp_path / "backup")
+    assert run("repair", *source, *staged) == run("publish-days", *source, *staged, *backup) == SUCCESS
+    assert (bag(live.read()), run("publish-days", *source, *staged, *backup)) == (bag([ROWS[0], *ROWS[2:]]), FAILURE)
+    assert run("publication", "roll-back", *source, *backup, "all") == SUCCESS
+    assert run("compare", *source, "--copy", staged[1], "--locate", "--out", tmp_path / "found") == SUCCESS
+    assert bag(spark.read.parquet(str(tmp_path / "found"))) == bag([(*ROWS[1], 1, 0)])
+
+
+def test_a_folder_is_swapped_as_files_restored_released_and_sorted(spark, tmp_path, capsys):
+    live = day_table(spark, "folder", tmp_path / "live", ROWS)
+    day_table(spark, "folder", tmp_path / "staged", ROWS[:1])
+    source = ("--live", tmp_path / "live")
+    places = (*source, "--backup", tmp_path / "backup", "--files")
+    assert run("swap", *places, "--staged", tmp_path / "staged") == SUCCESS
+    assert run("restore", *places, "all") == run("release-restored", *places, "all") == SUCCESS
+    assert f"released: {DEFAULT_DAY}" in capsys.readouterr().out
+    assert run("sort", *source, "all") == MALFORMED
+    assert run("sort", *source, "all", "--by", "input_counter", "--filter-on", "name") == SUCCESS
+    assert run("compact", *source) == run("list-retired", source[1]) == SUCCESS
+    assert (bag(live.read()), capsys.readouterr().out.count("_retired/")) == (bag(ROWS), 4)
