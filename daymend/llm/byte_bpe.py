@@ -16,7 +16,9 @@ every level of the tree.
 import base64
 import heapq
 import re
+import string
 from collections.abc import Callable, Mapping
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -131,15 +133,39 @@ class TreeEncoder:
         return self.encode(text[:start]) + self._encode_window(text[start:stop]) + self.encode(text[stop:])
 
 
+class PieceSplitter:
+    """Cuts text into the pieces that ``tiktoken`` would, which it does not offer by itself.
+
+    Regular expression engines differ in their Unicode tables. So ``tiktoken`` is asked for the class
+    of each character, and the pattern runs on a copy of the text with an ASCII stand-in for each.
+    """
+
+    def __init__(self):
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        self._classes = {
+            stand_in: tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+            for stand_in, pattern in (("x", r"\p{L}"), ("0", r"\p{N}"), ("\t", r"\s"))
+        }
+
+    def split(self, text: str) -> list[str]:
+        """The matches of :data:`SPLIT_PATTERN`."""
+        others = "".join(set(text).difference(string.ascii_letters, " '"))
+        stand_ins = dict.fromkeys(map(ord, others), "#")
+        for stand_in, members in self._classes.items():
+            stand_ins |= dict.fromkeys(map(ord, members.decode(members.encode_ordinary(others))), stand_in)
+        bounds = accumulate(map(len, regex.findall(SPLIT_PATTERN, text.translate(stand_ins))), initial=0)
+        return [text[start:stop] for start, stop in pairwise(bounds)]
+
+
 class PieceEncoder:
     """Encodes pieces of any length by halves and joins, remembering a bounded number of windows."""
 
     def __init__(self, ranks: Ranks):
-        self._ranks, self._windows = ranks, Memo(self.merge, max_entries=100_000)
+        self._ranks, self._splitter, self._windows = ranks, PieceSplitter(), Memo(self.merge, max_entries=100_000)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, piece by piece. A piece that is a token stays whole."""
-        ranks, pieces = self._ranks, map(str.encode, regex.findall(SPLIT_PATTERN, text))
+        ranks, pieces = self._ranks, map(str.encode, self._splitter.split(text))
         return [ranks[token] for piece in pieces for token in ((piece,) if piece in ranks else self.tokens(piece))]
 
     def tokens(self, data: bytes) -> Tokens:

@@ -1,13 +1,22 @@
 """The tree of joins gives the ids that encoding the whole text at once gives."""
 
 import random
+from itertools import batched
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daymend.llm.byte_bpe import SPLIT_PATTERN, PieceEncoder, TreeEncoder, decode_ids, encode_texts, read_ranks
+from daymend.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    PieceEncoder,
+    PieceSplitter,
+    TreeEncoder,
+    decode_ids,
+    encode_texts,
+    read_ranks,
+)
 from daymend.llm.tokenizing import pack_ids, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, some_rows
 from tests.support import bag, frame
@@ -42,6 +51,26 @@ def test_a_long_piece_is_joined_exactly(ranks, at_once, alphabet):
     assert TreeEncoder(ranks).encode(text.encode()) == at_once(text)
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # Under these ranks a character's last byte merges with a letter or digit exactly if they share a piece.
+    tokens = [bytes([byte]) + follower for follower in (b"", b"x", b"0") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library, by_marks = (
+        tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for pattern in (SPLIT_PATTERN, "[^|]+")
+    )
+    characters = (chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000 and code != ord("|"))
+    for some in batched(characters, 100_000):
+        text = "".join(f"{character}x{character}0" for character in some)
+        assert by_marks("|".join(PieceSplitter().split(text))) == library(text)
+
+
+@pytest.mark.parametrize("times", [10, 400])
+def test_a_recent_letter_gets_the_same_ids_in_short_and_long_stretches(ranks, at_once, times):
+    text = "\U0003fc3f's" * times
+    assert TreeEncoder(ranks).encode(text.encode()) == at_once(text)
+
+
 def test_joining_parts_of_a_piece_does_not_depend_on_the_cut(ranks):
     pieces, data = PieceEncoder(ranks), b"internationalisationsabstimmungaaaaaaaaa"
     assert {pieces.join(pieces.merge(data[:at]), pieces.merge(data[at:])) for at in range(1, len(data))} == {
