@@ -26,12 +26,14 @@ def labelled_sample(
     """The ``id``, ``label`` and ``text`` of at most ``max_ids`` labelled ids, in all or of each class.
 
     The ids with the least hashes are taken, so the sample is the same in every run. Null ids and
-    labels other than 0 and 1 are ignored, and an id with both labels counts as 1.
+    labels other than 0 and 1 are ignored, and an id with both labels counts as 1. A repeated id
+    gives one row, that of its text with the least hash, so ``max_ids`` bounds the rows too.
     """
     known = usable_labels(labels, label_col, id_col)
     groups = [known.where(F.col("label") == label) for label in (0, 1)] if per_class else [known]
     chosen = reduce(DataFrame.union, (group.orderBy(F.xxhash64("id"), "id").limit(max_ids) for group in groups))
-    return docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    return texts.groupBy("id", "label").agg(F.min(F.struct(F.xxhash64("text"), "text"))["text"].alias("text"))
 
 
 def usable_labels(labels: DataFrame, label_col: str, id_col: str) -> DataFrame:

@@ -93,7 +93,7 @@ def fit_rule_ensemble(
     with Scratch(docs.sparkSession, "quality") as scratch:
         measured = scratch.keep(_with_statistics(sample, "text", "statistics").select("label", "statistics"))
         # The bounded sample is put in one fixed order, on which the forest's random draws depend.
-        ordered = measured.orderBy("statistics", "label").limit(max_training_docs)
+        ordered = measured.coalesce(1).sortWithinPartitions("statistics", "label")
         with cached(ordered) as rows:
             good, total = rows.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
             rules = _propose_rules(rows, trees, depth) if 0 < good < total else []

@@ -43,8 +43,8 @@ class ToxicityOptions:
     At most ``max_docs_per_class`` labelled documents of each class are read. An expression stays
     with its class if it is ``min_ratio`` times as common there, counted both by contexts and by
     documents, and the log-likelihood ratio statistics reach their minimums: by default those of
-    one chance in 10,000 and in 1,000. ``max_expressions`` bounds each table of the model, which
-    travels with the tasks; the rest is backed off.
+    one chance in 10,000 and in 1,000. The model, which travels with the tasks, has every such
+    expression of the sample and every piece that follows more than one other there.
     """
 
     max_docs_per_class: int = 3000
@@ -52,7 +52,6 @@ class ToxicityOptions:
     min_ratio: float = 6.0
     min_context_evidence: float = 15.1
     min_document_evidence: float = 10.8
-    max_expressions: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -150,7 +149,11 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel, text_col: str = "
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The rows that are not predicted toxic, with exactly the columns that they had."""
+    """The rows that are not predicted toxic, with exactly the columns that they had, whatever their names.
+
+    Null and empty texts stay, and long ones are scored whole. A score of exactly a half goes.
+    Repeated rows and null ids are judged one by one, and no documents give no rows.
+    """
     boxed = docs.select(F.struct("*").alias("row"), text_of(text_col).alias("text"))
     return with_toxicity_score(boxed, model).where(F.col("predicted") == 0).select("row.*")
 
@@ -229,8 +232,7 @@ def _estimate(scratch: Scratch, sample: DataFrame, n_docs: np.ndarray, options:
     contexts = pairs.where(F.col("context").isin(own_pairs["context"].unique().to_pylist()))
     context_totals = contexts.groupBy("context").agg(*by_class("n", lambda label: F.col(f"n{label}"))).toArrow()
     pooled = singles.select("piece", (F.col("n0") + F.col("n1")).alias("n")).where(F.col("n") > 1)
-    common = pooled.orderBy(F.desc("n"), "piece").limit(options.max_expressions).toArrow()
-    return _interpolate(common, own_singles, own_pairs, context_totals, single_totals, options.discount)
+    return _interpolate(pooled.toArrow(), own_singles, own_pairs, context_totals, single_totals, options.discount)
 
 
 def _distinctive(counts: DataFrame, totals: np.ndarray, n_docs: np.ndarray, options: ToxicityOptions) -> pa.Table:
@@ -243,11 +245,11 @@ def _distinctive(counts: DataFrame, totals: np.ndarray, n_docs: np.ndarray, opti
         statistic = 2 * sum(F.coalesce(count * F.log(rate / pooled), F.lit(0)) for count, rate in zip(seen, rates))
         return F.when(F.greatest(*rates) >= options.min_ratio * F.least(*rates), statistic).otherwise(0)
 
-    telling = counts.withColumn("evidence", evidence("n", totals)).where(
-        (F.col("evidence") >= options.min_context_evidence)
+    telling = counts.where(
+        (evidence("n", totals) >= options.min_context_evidence)
         & (evidence("docs", n_docs) >= options.min_document_evidence)
     )
-    return telling.orderBy(F.desc("evidence"), *counts.columns).limit(options.max_expressions).toArrow()
+    return telling.toArrow().sort_by([(name, "ascending") for name in counts.columns])
 
 
 def _interpolate(

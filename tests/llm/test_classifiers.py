@@ -3,15 +3,29 @@
 The insults and the damaged texts are made up for the test.
 """
 
+import math
 import random
+import string
+import zlib
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from daymend.llm.labelled import labelled_sample
-from daymend.llm.quality_classifier import Rule, fit_rule_ensemble, tree_paths, with_quality_score
-from daymend.llm.toxicity import ToxicityOptions, drop_toxic, fit_toxicity_model, with_toxicity_score
+from daymend.llm.labelled import in_fold, labelled_sample
+from daymend.llm.quality_classifier import (
+    STATISTICS,
+    Rule,
+    RuleEnsemble,
+    fit_rule_ensemble,
+    tree_paths,
+    with_quality_score,
+)
+from daymend.llm.toxicity import ToxicityOptions, drop_toxic, fit_toxicity_model, split_pieces, with_toxicity_score
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.test_repetition import plain_counts
 from tests.support import bag, frame
 
 
@@ -71,6 +85,77 @@ def test_a_sample_is_bounded_and_skips_unusable_labels(spark):
     assert sorted(row.label for row in sample) == [0] * 5 + [1]
 
 
+def test_a_repeated_id_gives_a_sample_one_row(spark):
+    marks, once = labels(spark, [(1, 0), (2, 1)]), [(1, "a"), (1, "b"), (2, "c")]
+    plain, repeated = (
+        bag(labelled_sample(documents(spark, rows), marks, "label", 5, "doc_id", "text"))
+        for rows in (once, [(1, "b")] * 25_000 + once)
+    )
+    assert plain == repeated and plain.total() == 2
+
+
+def test_folds_are_remainders_of_the_crc32_of_the_id(spark):
+    ids = range(-20, 60)
+    chosen = documents(spark, [(None, ""), *((n, "") for n in ids)]).where(in_fold(1, 3)).select("doc_id")
+    assert bag(chosen) == bag((n,) for n in ids if zlib.crc32(str(n).encode()) % 3 == 1)
+
+
+def test_likelihoods_equal_kneser_ney_counted_in_dictionaries(spark):
+    rng, discount = random.Random(2), ToxicityOptions.discount
+    rows = [(n, prose(rng, 40, 12) + "snarfle" * (n % 2)) for n in range(8)]
+    unpruned = ToxicityOptions(min_ratio=0, min_context_evidence=-1, min_document_evidence=-1)
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs, labels(spark, [(n, n % 2) for n, _ in rows]), "label", unpruned)
+
+    padded = {n: ["<start>"] * 2 + split_pieces(text.encode()) for n, text in rows}
+    triples = {(n % 2, *pieces[at : at + 3]) for n, pieces in padded.items() for at in range(len(pieces) - 2)}
+    pairs = Counter((label, context, piece) for label, _, context, piece in triples)
+    singles = Counter((label, None, piece) for label, _, piece in pairs)
+    shared = Counter({"<start>": 1, "<unknown>": 1})
+    for _, _, piece in singles:
+        shared[piece] += discount
+
+    def interpolated(counts, label, context, piece, lower):
+        seen = [count for key, count in counts.items() if key[:2] == (label, context)]
+        own = max(counts[label, context, piece] - discount, 0)
+        return (own + discount * len(seen) * lower) / sum(seen) if seen else lower
+
+    def likelihood(label, context, piece):
+        alone = interpolated(singles, label, None, piece, shared[piece] / shared.total())
+        return math.log(interpolated(pairs, label, context, piece, alone))
+
+    for row in with_toxicity_score(docs, model).collect():
+        steps = list(pairwise(padded[row.doc_id][1:]))
+        expected = [np.mean([likelihood(label, *step) for step in steps]) for label in (0, 1)]
+        assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == pytest.approx(expected)
+    undecided = with_toxicity_score(docs, replace(model, slope=0.0, intercept=0.0)).first()
+    assert (undecided.score, undecided.predicted) == (0.5, 1)
+
+
+def test_a_compiled_score_equals_its_rules_applied_to_plain_statistics(spark):
+    rows = [(1, "WOW! 12 # of of of the, déjà?"), (2, prose(random.Random(0), 90)), (3, "ab cd ef\n" * 9), (4, None)]
+
+    def plain_statistics(text):
+        words, counts = words_of(text), plain_counts(text)
+        n_words, chars, lines = (max(counts[name], 1) for name in ("n_words", "word_chars", "n_lines"))
+        classes = (string.ascii_uppercase, string.digits, string.punctuation, "#*$%&|<>", "!?")
+        return [
+            *(len(words), counts["word_chars"] / n_words, sum(len(word) <= 3 for word in words) / n_words),
+            *(len(set(words)) / n_words, len(words) / lines),
+            *(sum(map(members.__contains__, text or "")) / chars for members in classes),
+            *(counts["n_repeat_words"] / n_words, counts["n_dup_lines"] / lines),
+            counts["dup_line_chars"] / max(counts["line_chars"], 1),
+            *(counts[f"dup_{size}gram_chars"] / chars for size in (5, 10)),
+        ]
+
+    measured = {n: set(zip(STATISTICS, plain_statistics(text), strict=True)) for n, text in rows}
+    weights = {fact: math.sin(place) for place, fact in enumerate(sorted(set.union(*measured.values())), 1)}
+    rules = {Rule(((name, ">", at - 1e-9), (name, "<=", at + 1e-9))): weight for (name, at), weight in weights.items()}
+    scored = with_quality_score(documents(spark, rows), RuleEnsemble(0.3, rules)).select("doc_id", "score")
+    expected = {n: 1 / (1 + math.exp(-0.3 - sum(map(weights.get, facts)))) for n, facts in measured.items()}
+    assert dict(scored.collect()) == pytest.approx(expected)
+
+
 def test_a_few_rules_tell_held_out_junk_from_prose(spark):
     rng = random.Random(0)
     damage = [str.upper, lambda text: text.replace(" ", " ### "), lambda text: text[:40] * 12]

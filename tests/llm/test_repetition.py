@@ -58,3 +58,10 @@ def test_verdicts_on_clean_repetitive_long_and_odd_rows(spark):
         for doc_id, text in rows
     )
     assert with_repetition_verdict(documents(spark, [])).count() == 0
+
+
+def test_exactly_half_the_words_in_repeats_still_passes_the_base_rule(spark):
+    passage = " ".join(f"p{number}" for number in range(15))
+    rows = [(own, f"{passage} {' '.join(f'w{number}' for number in range(own))} {passage}") for own in (30, 29)]
+    judged = with_repetition_verdict(documents(spark, rows)).select("n_words", "n_repeat_words", "base_failed")
+    assert bag(judged) == bag([(60, 30, False), (59, 30, True)])
