@@ -153,7 +153,7 @@ def remove_contamination(
     A cut runs from a span's first character to its last. Other texts, null ones too, stay as they
     are, and a text that is all benchmark stays as a row without words.
     """
-    (_, stored), place, found = as_stored(docs), spare_name("locator"), spare_name("spans")
+    stored, place, found = as_stored(docs), spare_name("locator"), spare_name("spans")
     located = stored.withColumn(place, locator(stored))
     report = find_contamination(located, benchmark, window_words, id_col=place, text_col=text_col)
     cuts = report.where("contaminated").select(F.col("doc_id").alias(place), F.col("spans").alias(found))

@@ -13,18 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymend.errors import ConcurrentWrite
 from daymend.functions.columns import column
-from daymend.llm.stored import as_stored, locator, without_rows
+from daymend.llm.stored import as_stored, literally, locator, without_rows
 from daymend.llm.texts import text_of
-from daymend.operators.joins import broadcast_if_few, join_on
+from daymend.operators.joins import join_on
+from daymend.operators.screening import matching_rows
 from daymend.session import scoped_settings, shuffle_width
 from daymend.sources.scratch import Scratch, materialize
-from daymend.sources.storage import Folder
+from daymend.sources.storage import Folder, write_new_table
 from daymend.streaming.feeds import drain, for_each_batch, read_feed
 
 # The job stops once it has caught up, so its stores need not stay open on the executors.
 _CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 _MIN_ROWS_PER_STORE = 100_000
+# Hits in up to so many files are fetched from those files alone, and more by a scan of all.
+_MAX_NAMED_FILES = 10_000
 
 
 def without_white_space(text: Column) -> Column:
@@ -43,19 +47,22 @@ class ExactDeduplicator:
     Progress, state and results lie in ``state_folder``, on storage that all executors share.
     A run that was stopped goes on from there, and no row is counted twice. Files must stay in
     place once they have arrived, since later copies are checked against them.
+
+    ``source`` may also be rows from :func:`as_stored`. Then just those arrive, all at once, whatever
+    else their folder holds or comes to hold.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | DataFrame,
         schema: StructType,
         state_folder: str,
         id_col: str = "doc_id",
         text_col: str = "text",
         digest: Callable[[Column], Column] = sha256,
     ):
-        self._spark, self._source, self._schema = spark, source.rstrip("/"), schema
+        self._spark, self._source, self._schema = spark, source, schema
         self._state = Folder(spark, state_folder)
         self._id_col, self._text_col, self._digest = id_col, text_col, digest
 
@@ -63,8 +70,11 @@ class ExactDeduplicator:
         """Take in every file that has arrived since the last call."""
         spark, state = self._spark, self._state
         noted = self._noted()
-        to_ledger = noted.writeStream.format("parquet").option("path", state.path("ledger"))
-        drain(spark, to_ledger.option("checkpointLocation", state.path("ledger-progress")))
+        if noted.isStreaming:
+            to_ledger = noted.writeStream.format("parquet").option("path", state.path("ledger"))
+            drain(spark, to_ledger.option("checkpointLocation", state.path("ledger-progress")))
+        elif not state.exists("ledger"):
+            write_new_table(noted, state, "ledger")
 
         arrivals = read_feed(spark, state.path("ledger"), noted.schema)
         firsts = arrivals.groupBy("digest").agg(F.min(F.struct("seen_at", "doc_id", "locator")).alias("first"))
@@ -102,9 +112,11 @@ class ExactDeduplicator:
         )
 
     def _noted(self) -> DataFrame:
-        # A stream wants a folder or a pattern, and this pattern matches the source whichever it is.
-        parent, _, name = self._source.rpartition("/")
-        rows, text = read_feed(self._spark, f"{parent}/{{{name}}}", self._schema), text_of(self._text_col)
+        rows, text = self._source, text_of(self._text_col)
+        if isinstance(rows, str):
+            # A stream wants a folder or a pattern, and this pattern matches the source whichever it is.
+            parent, _, name = literally(rows.rstrip("/")).rpartition("/")
+            rows = read_feed(self._spark, parent + "/{" + name.replace(",", r"\,") + "}", self._schema)
         return rows.select(
             column(self._id_col).alias("doc_id"),
             F.length(text).alias("length"),
@@ -132,14 +144,15 @@ class ExactDeduplicator:
     def _compare(self, hits: DataFrame, scratch: Scratch) -> DataFrame:
         """Add ``variant``: null if a row's text equals that of its digest's first row, else the text itself."""
         wanted = scratch.keep(hits.select(F.explode(F.array("locator", "first.locator")).alias("locator")).distinct())
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        source = self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._source)
-        texts = scratch.keep(
-            source.where(source.metadataColumn("_metadata")["file_path"].isin(files))
-            .select(locator(source).alias("locator"), text_of(self._text_col).alias("text"))
-            .join(broadcast_if_few(wanted), "locator", "left_semi")
-            .withColumn("text", without_white_space(F.col("text")))
-        )
+        source = self._source
+        if isinstance(source, str):
+            source = self._spark.read.schema(self._schema).parquet(literally(source), recursiveFileLookup=True)
+        files = [row.file for row in wanted.select("locator.file").distinct().limit(_MAX_NAMED_FILES + 1).collect()]
+        if len(files) <= _MAX_NAMED_FILES:
+            source = source.where(source.metadataColumn("_metadata")["file_path"].isin(files))
+        located = source.select(locator(source).alias("locator"), text_of(self._text_col).alias("text"))
+        fetched = matching_rows(located, wanted, ["locator"])
+        texts = scratch.keep(fetched.withColumn("text", without_white_space(F.col("text"))))
         first_texts = texts.toDF("first_locator", "first_text")
         own = hits.join(texts, "locator", "left").withColumn("first_locator", F.col("first.locator"))
         gone = F.col("text").isNull() | F.col("first_text").isNull()
@@ -151,21 +164,24 @@ class ExactDeduplicator:
 
 def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """:meth:`ExactDeduplicator.decisions` for documents that are all there, with the state in a scratch folder."""
-    return _decide(*as_stored(docs), id_col, text_col)
+    return _decide(as_stored(docs), id_col, text_col)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that :func:`find_exact_duplicates` keeps, with exactly the columns that they had."""
-    location, stored = as_stored(docs)
-    return without_rows(stored, _decide(location, stored, id_col, text_col).where(~F.col("kept")))
+    stored = as_stored(docs)
+    return without_rows(stored, _decide(stored, id_col, text_col).where(~F.col("kept")))
 
 
-def _decide(location: str, stored: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    spark = stored.sparkSession
+def _decide(stored: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    spark, n_rows = stored.sparkSession, stored.count()
     # Adaptive execution cannot merge the partitions of a stream's state, so few rows get few stores.
-    useful = max(spark.sparkContext.defaultParallelism, stored.count() // _MIN_ROWS_PER_STORE)
+    useful = max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_STORE)
     with Scratch(spark, "dedup-state") as scratch:
-        job = ExactDeduplicator(spark, location, stored.schema, scratch.location, id_col, text_col)
+        job = ExactDeduplicator(spark, stored, stored.schema, scratch.location, id_col, text_col)
         with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(min(shuffle_width(spark), useful))}):
             job.ingest()
-        return materialize(job.decisions(), "decisions")
+        decisions = materialize(job.decisions(), "decisions")
+    if (n_decided := decisions.count()) != n_rows:
+        raise ConcurrentWrite(f"{n_rows} documents led to {n_decided} decisions, so their files have changed")
+    return decisions

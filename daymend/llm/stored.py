@@ -1,30 +1,35 @@
 """Telling rows apart by where they are stored, which works also when ids are null or repeated."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymend.llm.texts import spare_name
-from daymend.operators.joins import broadcast_if_few
-from daymend.sources.scratch import scratch_folder
+from daymend.operators.screening import other_rows
+from daymend.sources.scratch import materialize
 
 
-def as_stored(docs: DataFrame) -> tuple[str, DataFrame]:
-    """A Parquet file or folder that holds exactly these rows, and the rows as read from it.
+def as_stored(docs: DataFrame) -> DataFrame:
+    """A plain Parquet scan of exactly these rows.
 
-    Rows that come straight from one are not copied. Any others are written to a scratch folder.
+    Rows that are one already are returned as they are, with the files that they had listed. Any
+    others are written to a scratch folder.
     """
-    spark = docs.sparkSession
+    reader = docs.sparkSession.read.schema(docs.schema)
     for file in map(unquote, docs.inputFiles()[:1]):
         # Two scans count as the same only if their paths are spelt alike.
         spellings = dict.fromkeys(file.replace("file:///", start) for start in ("/", "file:/", "file:///"))
         for location in (*spellings, *(path.rpartition("/")[0] for path in spellings)):
-            if docs.sameSemantics(rows := spark.read.schema(docs.schema).parquet(location)):
-                return location, rows
-    location = f"{scratch_folder(spark, 'documents')}/rows"
-    docs.write.parquet(location)
-    return location, spark.read.schema(docs.schema).parquet(location)
+            if docs.sameSemantics(reader.parquet(literally(location))):
+                return docs
+    return materialize(docs, "documents")
+
+
+def literally(path: str) -> str:
+    """A path as Spark's readers must be given it, lest they take some of its characters for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def locator(stored: DataFrame) -> Column:
@@ -37,4 +42,4 @@ def without_rows(stored: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of a Parquet scan, but for those whose ``locator`` is in a stored table."""
     held = spare_name("locator")
     located = stored.withColumn(held, locator(stored))
-    return located.join(broadcast_if_few(unwanted.select(F.col("locator").alias(held))), held, "left_anti").drop(held)
+    return other_rows(located, unwanted.select(F.col("locator").alias(held)), [held]).drop(held)

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daymend.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, find_exact_duplicates
+from daymend.llm.jaccard import drop_near_duplicates
 from daymend.llm.stored import as_stored
-from tests.llm.corpus import documents
+from daymend.session import scoped_settings
+from tests.llm.corpus import documents, words_of
 from tests.support import bag
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
@@ -31,7 +33,7 @@ def test_the_longest_then_least_id_stays_and_odd_rows_are_decided(spark):
 
 
 def test_state_outlasts_a_restart_and_colliding_digests_are_told_apart(spark, tmp_path, monkeypatch):
-    inbox, schema = str(tmp_path / "in box"), documents(spark, []).schema
+    inbox, schema = str(tmp_path / "in box, [a]"), documents(spark, []).schema
 
     def job():
         return ExactDeduplicator(spark, inbox, schema, f"{tmp_path}/state", digest=lambda text: text.substr(1, 1))
@@ -63,7 +65,19 @@ def test_dropping_keeps_all_columns_and_respects_a_filter_on_stored_rows(spark,
 def test_rows_that_come_straight_from_a_folder_are_not_copied(spark, tmp_path):
     documents(spark, [(1, "x")]).write.parquet(str(tmp_path / "docs"))
     for location in (f"{tmp_path}/docs", f"file:{tmp_path}/docs"):
-        assert as_stored(spark.read.parquet(location))[0] == location
+        assert as_stored(docs := spark.read.parquet(location)) is docs
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_only_the_given_rows_are_decided_whatever_else_their_folder_holds(spark, tmp_path, drop):
+    folder, rows = str(tmp_path / "en,de"), [(5, "five"), (6, "six"), (7, "seven"), (8, "seven")]
+    documents(spark, rows).write.parquet(folder)
+    documents(spark, [(1, "five")]).write.parquet(f"{folder}/old")
+    docs = spark.read.parquet(folder)
+    documents(spark, [(2, "six")]).write.parquet(folder, mode="append")
+    kept = {"".join(words_of(text)): (doc_id, text) for doc_id, text in reversed(rows)}
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(drop(docs)) == bag(kept.values())
 
 
 def test_no_documents_give_no_rows(spark):
