@@ -1,12 +1,13 @@
 """A corpus as blocks of coded words, and exact corpus-wide counts of whatever keys the blocks hold.
 
 Shuffling a row per word or n-gram would move many times the text. Instead a block sums its keys,
-sorts them and sends one packed message to each shard of the key range. The shard adds the messages
-up and answers each in its own order. However frequent a key is, a block sends it once.
+sorts them and sends them as packed messages, by a :class:`Route`, to the shards of the key range. A
+shard adds its messages up and answers each in its own order. However frequent a key is, a block sends it once.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -18,31 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from daymend.llm.arrays import (
-    distinct_rows,
-    offsets_of,
-    pack,
-    pack_sorted,
-    stable_order,
-    totals_by,
-    unpack,
-    unpack_sorted,
-)
+from daymend.llm.arrays import distinct_rows, offsets_of, pack, stable_order, totals_by, unpack, unpack_sorted
 from daymend.llm.memory import release_memory
 from daymend.llm.texts import as_bytes, slices, split_words
 
 HASH_BITS = 62
 REQUESTS = "block long, shard long, request binary"
+ANSWERS = "block long, shard long, answer binary"
 
-_ANSWERS = "block long, shard long, answer binary, n_counted long"
+Lookup = Callable[[list[np.ndarray]], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class WorkSizes:
-    """How much a task holds at a time. These sizes bound its memory and never change a result."""
+    """How much a task holds at a time, and how many messages it sends. These never change a result."""
 
     block_bytes: int = 8 * 2**20
     shard_keys: int = 1_200_000
+    fan_out: int = 256
 
     def shards(self, rows: DataFrame, n_keys: int) -> int:
         """Enough shards for that many keys, and to keep the cores busy unless the keys are very few."""
@@ -100,33 +94,21 @@ def only_row(table: pa.Table) -> dict[str, pa.Scalar]:
     return next(each_row(table.to_batches()))
 
 
-def requests_to_shards(block: int, columns: list[np.ndarray], counts: np.ndarray, bounds: list[int]) -> pa.RecordBatch:
-    """Sorted rows as :data:`REQUESTS`, where shard ``n`` gets those from ``bounds[n]`` to ``bounds[n + 1]``."""
-    parts = {shard: slice(start, stop) for shard, (start, stop) in enumerate(pairwise(bounds)) if start < stop}
-    packed = [pack_sorted([values[part] for values in columns], counts[part]) for part in parts.values()]
-    return pa.record_batch(
-        {
-            "block": pa.array([block] * len(parts), pa.int64()),
-            "shard": pa.array(list(parts), pa.int64()),
-            "request": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def count_requests(block: int, keys: np.ndarray, counts: np.ndarray, key_bits: int, shards: int) -> pa.RecordBatch:
-    """A block's counts of rising, evenly spread keys, as :data:`REQUESTS` to equal parts of the key range."""
-    bounds = np.searchsorted(keys, [(shard << key_bits) // shards for shard in range(shards + 1)])
-    return requests_to_shards(block, [keys], counts, bounds.tolist())
-
-
-def sum_requests(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """A shard's rising keys and their sums, where each requested key is among them, and each request's length."""
+def sum_requests(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, list[int]]:
+    """The messages' rising keys and their sums, where each requested key is among them, and each request's length."""
     asked = [unpack_sorted(request) for request in as_bytes(messages["request"].combine_chunks())]
-    (keys,), places = distinct_rows([np.concatenate([keys for (keys,), _ in asked])])
-    totals = totals_by(places, np.concatenate([counts for _, counts in asked]), len(keys))
+    keys, places = distinct_rows([np.concatenate(parts) for parts in zip(*(columns for columns, _ in asked))])
+    totals = totals_by(places, np.concatenate([counts for _, counts in asked]), len(keys[0]))
     return keys, totals, places, [len(counts) for _, counts in asked]
 
 
+def answers_to(messages: pa.Table, found: list[np.ndarray], places: np.ndarray, lengths: list[int]) -> pa.Table:
+    """:data:`ANSWERS` to the messages, from arrays that line up with the keys of their :func:`sum_requests`."""
+    bounds = pairwise(offsets_of(lengths))
+    answers = [pack(*(values[places[start:stop]] for values in found)) for start, stop in bounds]
+    return pa.table({"block": messages["block"], "shard": messages["shard"], "answer": answers})
+
+
 def ids_by_frequency(totals: np.ndarray, shard: int, shards: int) -> np.ndarray:
     """Ids for a shard's keys that no other shard gives out, the smallest for the most frequent."""
     ranks = np.empty(len(totals), np.int64)
@@ -147,13 +129,31 @@ def answer_counts(requests: DataFrame, id_stride: int | None = None) -> DataFram
         found = [totals]
         if id_stride:
             found.append(ids_by_frequency(totals, messages["shard"][0].as_py(), id_stride))
-        bounds = pairwise(offsets_of(lengths))
-        answers = [pack(*(values[places[start:stop]] for values in found)) for start, stop in bounds]
-        n_counted = [np.count_nonzero(found[0]), *[0] * (len(answers) - 1)]
-        columns = {"answer": answers, "n_counted": pa.array(n_counted, pa.int64())}
-        return pa.table({"block": messages["block"], "shard": messages["shard"], **columns})
+        n_counted = pa.array([np.count_nonzero(totals), *[0] * (len(lengths) - 1)], pa.int64())
+        return answers_to(messages, found, places, lengths).append_column("n_counted", n_counted)
+
+    by_shard = requests.groupBy("shard")
+    return by_shard.applyInArrow(lambda messages: _tidily(answer, messages), f"{ANSWERS}, n_counted long")
+
+
+def answer_from_files(
+    requests: DataFrame, files: DataFrame, folder: str, open_shard: Callable[[str | None], Lookup]
+) -> DataFrame:
+    """Answer requests from the ``file`` in the folder that a stored table names for their ``shard``, if any.
+
+    Requests travel to their shard, so that a task maps one file after another. They are answered
+    one by one, so few shards serve any number of them.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = lru_cache(maxsize=1)(lambda name: open_shard(name and f"{folder}/{name}"))
+        for batch in batches:
+            asked = zip(batch["file"].to_pylist(), as_bytes(batch["request"]))
+            answers = [pack(*opened(name)(unpack_sorted(request)[0])) for name, request in asked]
+            yield batch.select(["block", "shard"]).append_column("answer", pa.array(answers, pa.binary()))
 
-    return requests.groupBy("shard").applyInArrow(lambda messages: _tidily(answer, messages), _ANSWERS)
+    addressed = requests.join(files.select("shard", "file"), "shard", "left")
+    return addressed.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(answer, ANSWERS)
 
 
 def with_answers(

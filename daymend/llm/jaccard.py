@@ -36,7 +36,6 @@ from daymend.llm.blocks import (
     REQUESTS,
     WorkSizes,
     answer_counts,
-    count_requests,
     each_row,
     in_request_order,
     only_row,
@@ -45,6 +44,7 @@ from daymend.llm.blocks import (
     word_blocks,
 )
 from daymend.llm.components import least_members
+from daymend.llm.routing import Route, split_requests
 from daymend.llm.sparse_product import Incidence, least_linked, overlaps
 from daymend.llm.stored import as_stored, locator, without_rows
 from daymend.llm.texts import as_bytes, spare_name, text_of
@@ -124,7 +124,7 @@ def drop_near_duplicates(
 
     It is the row with the least id, null last, and of several such the first by file and row.
     """
-    _, stored = as_stored(docs)
+    stored = as_stored(docs)
     given, held = column(id_col), spare_name("id")
     rank = F.struct(given.isNull().alias("unnamed"), given.alias("id"), locator(stored).alias("locator"))
     ranked = stored.withColumn(held, rank)
@@ -161,15 +161,16 @@ def _matrix_rows(words: DataFrame, width: int, least: Fraction, sizes: WorkSizes
         n_words = total_of(blocks, "n_words")
         # Frequencies are counted by a hash's first bits. The odd collision only makes a shingle seem commoner.
         key_bits, shards = min(62, n_words.bit_length() + 7), sizes.shards(words, n_words)
-        row_schema = to_arrow_schema(StructType.fromDDL(_ROWS))
+        route = Route.over_hashes(words.sparkSession, key_bits, shards, sizes.fan_out)
+        ranges, row_schema = route.first_ranges, to_arrow_schema(StructType.fromDDL(_ROWS))
 
         def keys_of(hashes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
             return distinct_rows([(hashes >> 64 - key_bits).astype(np.int64)])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_row(batches):
-                (keys,), places = keys_of(_shingle_sets(block, width)[1])
-                yield count_requests(block["block"].as_py(), keys, np.bincount(places), key_bits, shards)
+                keys, places = keys_of(_shingle_sets(block, width)[1])
+                yield split_requests(block["block"].as_py(), keys, np.bincount(places), ranges)
 
         def describe(stored: pa.Table, answered: pa.Table) -> pa.Table:
             block = only_row(stored)
@@ -182,7 +183,8 @@ def _matrix_rows(words: DataFrame, width: int, least: Fraction, sizes: WorkSizes
             ]
             return pa.Table.from_pylist(rows, row_schema).append_column("doc_id", block["tags"].values)
 
-        answers = scratch.keep(answer_counts(blocks.mapInArrow(ask, REQUESTS)))
+        sent = route.send(blocks.mapInArrow(ask, REQUESTS), shards, scratch)
+        answers = scratch.keep(sent.returned(answer_counts(sent.arrived)))
         schema = StructType.fromDDL(_ROWS).add("doc_id", blocks.schema["tags"].dataType.elementType)
         return kept_in.keep(with_answers(blocks, answers, describe, schema))
 

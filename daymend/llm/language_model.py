@@ -4,10 +4,11 @@
 :func:`train_language_model` stores a model in a folder, from which any later job can score other texts.
 
 Every word and n-gram of the training texts is kept, in a sharded trie that no single machine has
-to hold. The steps exchange packed messages between blocks of documents and shards of keys:
+to hold; even the lists of its shards are tables. The steps exchange packed messages between blocks
+of documents and shards of keys:
 
 1. Words are counted and get ids by frequency. That also gives the unigram scores.
-2. The paths of the training documents are counted and written as an :class:`NgramTrie`.
+2. The paths of the training documents are counted and written as a trie.
 3. Each block looks up its distinct paths and combines the answers into its documents' scores.
 
 A path starts at every token and holds the ids of the next ``order`` tokens. The end token also
@@ -15,7 +16,8 @@ stands before a document's first word, and pads the paths that run past its last
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +34,6 @@ from daymend.llm.blocks import (
     REQUESTS,
     WorkSizes,
     answer_counts,
-    count_requests,
     each_row,
     in_request_order,
     only_row,
@@ -40,16 +41,17 @@ from daymend.llm.blocks import (
     with_answers,
     word_blocks,
 )
-from daymend.llm.ngram_trie import PROBABILITY_OF_CODE, NgramTrie, Path, build_trie, path_requests
+from daymend.llm.ngram_trie import PROBABILITY_OF_CODE, look_up_paths, write_trie
+from daymend.llm.routing import SAMPLES_PER_SHARD, Ranges, Route, choose_cuts, split_requests
 from daymend.llm.texts import text_of
-from daymend.llm.vocabulary import Vocabulary, build_vocabulary
+from daymend.llm.vocabulary import look_up_words, write_vocabulary
 from daymend.sources.scratch import Scratch, materialize
 from daymend.sources.storage import Folder
 
 BASE_PSEUDO_COUNT = 0.1
 
 _MANIFEST = "model.json"
-_SAMPLES_PER_SHARD = 48
+_TABLES = ("word_files", "cuts", "trie_files")
 _SCORES = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -69,7 +71,8 @@ def score_documents(
     * ``doc_id``, ``held_out``, ``n_tokens``, and ``n_known``, its tokens that occur in training;
     * ``train_tokens``, the size of the training text;
     * ``base_score``, its log10 probability under unigram counts with 0.1 added to each;
-    * ``score``, its log10 probability under the n-gram model, by interpolated absolute discounting.
+    * ``score``, its log10 probability under the n-gram model, by interpolated absolute discounting;
+    * ``score_per_token``, by which texts of different lengths can be compared.
 
     A null or empty text is its end token. Long texts count whole. Every row is trained on and
     scored, also when it or its id is repeated or its id is null. Without training documents all
@@ -80,22 +83,27 @@ def score_documents(
     words = word_blocks(docs, text_of(text_col), _tag(column(id_col), held_out), sizes)
     with Scratch(spark, "language-model") as scratch:
         blocks, unigrams = _number_words(words, order, sizes, scratch)
-        cuts = _choose_cuts(blocks, sizes.shards(docs, unigrams.n_tokens))
-        blocks = blocks.drop("sample")
-        with Scratch(spark, "trie") as folder:
-            trie = build_trie(_ask_paths(blocks, order, cuts, training=True), order, cuts, discount, folder.location)
-            answers = scratch.keep(trie.look_up(_ask_paths(blocks, order, cuts, training=False)))
+        shards = sizes.shards(docs, unigrams.n_tokens)
+        route, blocks = _route_of_paths(blocks, shards, sizes, scratch), blocks.drop("sample")
+        with Scratch(spark, "trie") as trie:
+            with Scratch(spark, "ngrams") as ngrams:
+                counted = route.send(_ask_paths(blocks, order, route.first_ranges, training=True), shards, ngrams)
+                files = trie.keep(write_trie(counted.arrived, route.cuts, discount, trie.location, ngrams))
+            sent = route.send(_ask_paths(blocks, order, route.first_ranges, training=False), blocks.count(), trie)
+            answers = scratch.keep(sent.returned(look_up_paths(sent.arrived, files, trie.location)))
         return _scores(blocks, answers, order, unigrams, discount)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model. It holds only the names of its files, which must stay where executors can read them."""
+    """A stored model. Its ``folder`` must stay where executors can read it; ``tables`` there list its shards."""
 
-    vocabulary: Vocabulary
-    trie: NgramTrie
-    train_tokens: int
+    folder: Folder
+    tables: str
+    order: int
     discount: float
+    train_tokens: int
+    word_shards: int
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
@@ -103,28 +111,25 @@ class LanguageModel:
         folder = Folder(spark, location)
         if not folder.exists(_MANIFEST):
             raise InvalidArgument(f"there is no finished language model in {location}")
-        saved = json.loads(folder.read_text(_MANIFEST))
-        word_files, trie_files = (
-            {int(shard): folder.path(name) for shard, name in saved[part].items()}
-            for part in ("word_files", "trie_files")
-        )
-        return cls(
-            Vocabulary(saved["n_words"], saved["word_shards"], word_files),
-            NgramTrie(saved["order"], [tuple(cut) for cut in saved["cuts"]], trie_files),
-            saved["train_tokens"],
-            saved["discount"],
-        )
+        return cls(folder, **json.loads(folder.read_text(_MANIFEST)))
 
     def score(
         self, docs: DataFrame, sizes: WorkSizes = WorkSizes(), id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
         """What :func:`score_documents` gives for held-out documents, odd ones too, without ``held_out``."""
-        order, unigrams = self.trie.order, _Unigrams(self.train_tokens, self.vocabulary.n_words)
-        with Scratch(docs.sparkSession, "language-model") as scratch:
+        spark, order, location = docs.sparkSession, self.order, self.folder.location
+        word_files, cuts, trie_files = (spark.read.parquet(f"{location}/{self.tables}/{name}") for name in _TABLES)
+        unigrams = _Unigrams(self.train_tokens, total_of(word_files, "n_words"))
+        with Scratch(spark, "language-model") as scratch:
             words = scratch.keep(word_blocks(docs, text_of(text_col), _tag(column(id_col), F.lit(True)), sizes))
-            known = self.vocabulary.look_up(_ask_words(words, self.vocabulary.shards))
+            route, relays = Route.over_hashes(spark, HASH_BITS, self.word_shards, sizes.fan_out), words.count()
+            sent = route.send(_ask_words(words, route.first_ranges), relays, scratch)
+            known = sent.returned(look_up_words(sent.arrived, word_files, location))
             blocks = scratch.keep(_with_word_ids(words, known, order, sample_rate=0).drop("sample"))
-            answers = scratch.keep(self.trie.look_up(_ask_paths(blocks, order, self.trie.cuts, training=False)))
+
+            route = Route.along(cuts, sizes.fan_out)
+            sent = route.send(_ask_paths(blocks, order, route.first_ranges, training=False), relays, scratch)
+            answers = scratch.keep(sent.returned(look_up_paths(sent.arrived, trie_files, location)))
             return _scores(blocks, answers, order, unigrams, self.discount).drop("held_out")
 
 
@@ -139,7 +144,7 @@ def train_language_model(
     """Train on all documents and store the model in a folder on shared storage.
 
     Texts count as in :func:`score_documents`, and a model of no documents scores everything 0. A
-    folder that holds a model is refused. The list of files is written last, so a run that was
+    folder that holds a model is refused. Its description is written last, so a run that was
     stopped leaves no model and can be repeated in the same folder.
     """
     _check_options(order, discount)
@@ -147,24 +152,23 @@ def train_language_model(
     if folder.exists(_MANIFEST):
         raise InvalidArgument(f"{location} holds a language model already")
     folder.create()
+    tables = f"tables-{uuid.uuid4().hex}"
+    word_files, cuts, trie_files = (folder.path(f"{tables}/{name}") for name in _TABLES)
     with Scratch(spark, "language-model") as scratch:
         words = scratch.keep(word_blocks(docs, text_of(text_col), _tag(F.lit(0), F.lit(False)), sizes))
         n_tokens, shards, sample_rate = _plan_shards(words, sizes)
-        vocabulary = build_vocabulary(_ask_words(words, shards), shards, folder.location)
-        blocks = scratch.keep(_with_word_ids(words, vocabulary.look_up(_ask_words(words, shards)), order, sample_rate))
-        cuts = _choose_cuts(blocks, sizes.shards(docs, n_tokens))
-        paths = _ask_paths(blocks.drop("sample"), order, cuts, training=True)
-        trie = build_trie(paths, order, cuts, discount, folder.location)
-    manifest = {
-        "order": order,
-        "discount": discount,
-        "train_tokens": n_tokens,
-        "n_words": vocabulary.n_words,
-        "word_shards": shards,
-        "cuts": cuts,
-        "word_files": {shard: file.rpartition("/")[2] for shard, file in vocabulary.files.items()},
-        "trie_files": {shard: file.rpartition("/")[2] for shard, file in trie.files.items()},
-    }
+        route = Route.over_hashes(spark, HASH_BITS, shards, sizes.fan_out)
+        sent = route.send(_ask_words(words, route.first_ranges), shards, scratch)
+        write_vocabulary(sent.arrived, shards, folder.location).write.parquet(word_files)
+        known = sent.returned(look_up_words(sent.arrived, spark.read.parquet(word_files), folder.location))
+        blocks = scratch.keep(_with_word_ids(words, known, order, sample_rate))
+
+        route = _route_of_paths(blocks, sizes.shards(docs, n_tokens), sizes, scratch)
+        route.cuts.write.parquet(cuts)
+        paths = _ask_paths(blocks.drop("sample"), order, route.first_ranges, training=True)
+        counted = route.send(paths, route.shards, scratch)
+        write_trie(counted.arrived, route.cuts, discount, folder.location, scratch).write.parquet(trie_files)
+    manifest = {"tables": tables, "order": order, "discount": discount, "train_tokens": n_tokens, "word_shards": shards}
     folder.write_new_text(_MANIFEST, json.dumps(manifest))
     return LanguageModel.load(spark, location)
 
@@ -227,7 +231,7 @@ def _tag(doc_id: Column, held_out: Column) -> Column:
 def _plan_shards(words: DataFrame, sizes: WorkSizes) -> tuple[int, int, float]:
     """The number of tokens, that of the vocabulary's shards, and the share of paths to sample for the trie's cuts."""
     n_tokens = total_of(words, F.col("n_words") + F.size("tags"))
-    sample_rate = min(1, _SAMPLES_PER_SHARD * sizes.shards(words, n_tokens) / max(n_tokens, 1))
+    sample_rate = min(1, SAMPLES_PER_SHARD * sizes.shards(words, n_tokens) / max(n_tokens, 1))
     return n_tokens, sizes.shards(words, total_of(words, "n_distinct")), sample_rate
 
 
@@ -236,12 +240,14 @@ def _number_words(words: DataFrame, order: int, sizes: WorkSizes, kept_in: Scrat
     with Scratch(words.sparkSession, "vocabulary") as scratch:
         blocks = scratch.keep(words)
         _, shards, sample_rate = _plan_shards(blocks, sizes)
-        answers = scratch.keep(answer_counts(_ask_words(blocks, shards), id_stride=shards))
-        numbered = kept_in.keep(_with_word_ids(blocks, answers, order, sample_rate))
+        route = Route.over_hashes(words.sparkSession, HASH_BITS, shards, sizes.fan_out)
+        sent = route.send(_ask_words(blocks, route.first_ranges), shards, scratch)
+        answers = scratch.keep(answer_counts(sent.arrived, id_stride=shards))
+        numbered = kept_in.keep(_with_word_ids(blocks, sent.returned(answers), order, sample_rate))
         return numbered, _Unigrams(total_of(numbered, "n_training"), total_of(answers, "n_counted"))
 
 
-def _ask_words(blocks: DataFrame, shards: int) -> DataFrame:
+def _ask_words(blocks: DataFrame, ranges: Ranges) -> DataFrame:
     """Each block's words with their counts in its training documents."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +255,7 @@ def _ask_words(blocks: DataFrame, shards: int) -> DataFrame:
             block = _Block.read(row, training=True)
             (hashes,), places = distinct_rows(block.vocabulary)
             counts = totals_by(places, np.bincount(block.tokens, minlength=len(places)), len(hashes))
-            yield count_requests(row["block"].as_py(), hashes, counts, HASH_BITS, shards)
+            yield split_requests(row["block"].as_py(), [hashes], counts, ranges)
 
     return blocks.mapInArrow(ask, REQUESTS)
 
@@ -276,14 +282,14 @@ def _with_word_ids(blocks: DataFrame, answers: DataFrame, order: int, sample_rat
     return with_answers(blocks, answers, number, StructType([*blocks.select("block", "words", "tags").schema, *added]))
 
 
-def _ask_paths(blocks: DataFrame, order: int, cuts: Sequence[Path], training: bool) -> DataFrame:
+def _ask_paths(blocks: DataFrame, order: int, ranges: Ranges, training: bool) -> DataFrame:
     """Each block's distinct paths: those of its training documents with their counts, or all of them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             paths, places = _Block.read(row, training).distinct_paths(order)
             counts = np.bincount(places) if training else np.zeros(len(paths[0]), np.int64)
-            yield path_requests(row["block"].as_py(), paths, counts, cuts)
+            yield split_requests(row["block"].as_py(), paths, counts, ranges)
 
     return blocks.mapInArrow(ask, REQUESTS)
 
@@ -293,13 +299,13 @@ def _scores(blocks: DataFrame, answers: DataFrame, order: int, unigrams: _Unigra
         return _score_block(only_row(block), in_request_order(answered, 2 * (order - 1)), unigrams, discount)
 
     schema = StructType([blocks.schema["tags"].dataType.elementType["doc_id"], *StructType.fromDDL(_SCORES)])
-    return materialize(with_answers(blocks, answers, score, schema), "scores")
+    scores = materialize(with_answers(blocks, answers, score, schema), "scores")
+    return scores.withColumn("score_per_token", F.col("score") / F.col("n_tokens"))
 
 
-def _choose_cuts(blocks: DataFrame, shards: int) -> list[Path]:
-    """Quantiles of the sampled paths, of which there are a few dozen per shard. They affect no score."""
-    sample = sorted(tuple(path) for (path,) in blocks.select(F.explode("sample")).collect())
-    return sorted({sample[len(sample) * shard // shards] for shard in range(1, shards) if sample} - set(sample[:1]))
+def _route_of_paths(blocks: DataFrame, shards: int, sizes: WorkSizes, scratch: Scratch) -> Route:
+    """The way to shards that are cut at quantiles of the sampled paths. Where they are cut affects no score."""
+    return Route.along(choose_cuts(blocks.select(F.explode("sample")), shards, sizes.fan_out, scratch), sizes.fan_out)
 
 
 def _score_block(row: dict[str, pa.Scalar], codes: list[np.ndarray], unigrams: _Unigrams, discount: float) -> pa.Table:

@@ -14,26 +14,23 @@ A level has these arrays:
   ``P(w | h) = share(h, w) + backoff(h) P(w | shorter h)``.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daymend.llm.arrays import distinct_rows, offsets_of, pack, pack_sorted, run_starts, totals_by, unpack_sorted
-from daymend.llm.blocks import each_row, requests_to_shards
+from daymend.llm.arrays import offsets_of, pack_sorted, run_starts, unpack_sorted
+from daymend.llm.blocks import answer_from_files, each_row, sum_requests
 from daymend.llm.elias_fano import EliasFano, encode_rising
 from daymend.llm.shared_files import arrow_reader, arrow_writer, attempt_name
-from daymend.llm.texts import as_bytes
+from daymend.operators.joins import join_on
 from daymend.sources.scratch import Scratch
 
-Path = tuple[int, ...]
-
 # A code is the square root of minus the logarithm, scaled: finest near 1, and reaching 1e-14.
 _CODE_SCALE = 68
 _CERTAIN, _NEVER = 0, 255
@@ -49,85 +46,54 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.where(probabilities > 0, codes, _NEVER).astype(np.uint8)
 
 
-def path_requests(block: int, paths: list[np.ndarray], counts: np.ndarray, cuts: Sequence[Path]) -> pa.RecordBatch:
-    """Sorted paths as requests to the shards that begin at ``cuts``, and to the one before them."""
-
-    def position(cut: Path) -> int:
-        start, stop = 0, len(counts)
-        for words, word in zip(paths, cut):
-            start, stop = start + np.searchsorted(words[start:stop], [word, word + 1])
-        return int(start)
-
-    return requests_to_shards(block, paths, counts, [0, *map(position, cuts), len(counts)])
-
-
-@dataclass(frozen=True)
-class NgramTrie:
-    """The files of a trie's shards, and the paths at which all but the first begin."""
+def look_up_paths(requests: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Answer each request with, for each length from 2, the codes of a backoff and a share per path.
 
-    order: int
-    cuts: Sequence[Path]
-    files: dict[int, str]
+    The backoff is that of the path's words before that length.
+    """
+    return answer_from_files(requests, files, folder, lambda location: _Shard(location).codes)
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
-        """Answer each request with, for each length from 2, the codes of a backoff and a share per path.
 
-        The backoff is that of the path's words before that length. Requests travel to their
-        shard, so that a task maps one file after another.
-        """
+def write_trie(counted: DataFrame, cuts: DataFrame, discount: float, folder: str, scratch: Scratch) -> DataFrame:
+    """Write the trie of the requested paths. Store the result, each ``shard``'s ``file`` name, which does the writing.
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opened = lru_cache(maxsize=1)(lambda shard: _Shard(self.files.get(shard)))
-            for batch in batches:
-                answers = [
-                    pack(*opened(shard).codes(unpack_sorted(request)[0]))
-                    for shard, request in zip(batch["shard"].to_pylist(), as_bytes(batch["request"]))
-                ]
-                yield batch.select(["block", "shard"]).append_column("answer", pa.array(answers, pa.binary()))
-
-        by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        return by_shard.mapInArrow(answer, "block long, shard long, answer binary")
-
-
-def build_trie(counted: DataFrame, order: int, cuts: Sequence[Path], discount: float, folder: str) -> NgramTrie:
-    """Write the trie of the paths in :func:`path_requests`. Every cut must be one of those paths."""
+    ``cuts`` are those of the route that the requests took, and each must be one of their paths.
+    """
     run_schema = to_arrow_schema(StructType.fromDDL(_RUNS))
 
-    def merge(messages: pa.Table) -> pa.Table:
-        shard = messages["shard"][0].as_py()
-        parts = [unpack_sorted(request) for request in as_bytes(messages["request"].combine_chunks())]
+    def merge(messages: pa.Table, following: pa.Table) -> pa.Table:
+        paths, counts, _, _ = sum_requests(messages)
         # A shard also holds the next one's first path, without a count, to know every prefix in its range.
-        parts += [(np.array(cut)[:, None], np.zeros(1, np.int64)) for cut in cuts[shard : shard + 1]]
-        paths, places = distinct_rows([np.concatenate([part[at] for part, _ in parts]) for at in range(order)])
-        counts = totals_by(places, np.concatenate([counts for _, counts in parts]), len(paths[0]))
+        if cut := tuple(following["cut"][0].as_py() if following.num_rows else ()):
+            paths, counts = [np.append(words, word) for words, word in zip(paths, cut)], np.append(counts, 0)
+        # The child on a cut is on both sides of it, and the next shard counts it.
         edges = [
-            {"prefix": prefix, "total": level.totals[node], "children": level.children[node]}
+            (prefix, level.totals[node], level.children[node] - (prefix == cut[: len(prefix)]))
             for level in _levels(paths, counts)[:-1]
             for prefix, node in level.edges.items()
         ]
-        return pa.table({"shard": [shard], "run": [pack_sorted(paths, counts)], "edges": [edges]}, run_schema)
+        run = {"shard": messages["shard"][:1], "run": [pack_sorted(paths, counts)], "edges": [edges]}
+        return pa.table(run, run_schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             levels = _levels(*unpack_sorted(row["run"].as_py()))
-            for level in levels[:-1]:
-                for prefix, node in level.edges.items():
-                    level.totals[node], level.children[node] = totals[prefix], children[prefix]
+            for edge in row["edges"].as_py():
+                level = levels[len(edge["prefix"]) - 1]
+                node = level.edges[tuple(edge["prefix"])]
+                level.totals[node], level.children[node] = edge["total"], edge["children"]
             shard = row["shard"].as_py()
-            location = f"{folder}/{attempt_name(f'trie-{shard:06}')}"
-            _write_shard(levels, discount, location)
-            yield pa.record_batch({"shard": [shard], "location": [location]})
-
-    with Scratch(counted.sparkSession, "ngrams") as scratch:
-        runs = scratch.keep(counted.groupBy("shard").applyInArrow(merge, _RUNS))
-        totals, children = Counter(), Counter()
-        for prefix, total, fan_out in runs.selectExpr("inline(edges)").collect():
-            totals[tuple(prefix)] += total
-            children[tuple(prefix)] += fan_out
-        # The child on a cut was counted on both sides of it.
-        children.subtract(cut[:depth] for cut in cuts for depth in range(1, order))
-        files = runs.select("shard", "run").mapInArrow(write, "shard long, location string").collect()
-    return NgramTrie(order, cuts, dict(files))
+            name = attempt_name(f"trie-{shard:06}")
+            _write_shard(levels, discount, f"{folder}/{name}")
+            yield pa.record_batch({"shard": [shard], "file": [name]})
+
+    next_cuts = cuts.withColumn("shard", F.col("shard") - 1).groupBy("shard")
+    runs = scratch.keep(counted.groupBy("shard").cogroup(next_cuts).applyInArrow(merge, _RUNS))
+    edges = runs.select("shard", F.inline("edges"))
+    sums = edges.groupBy("prefix").agg(F.sum("total").alias("total"), F.sum("children").alias("children"))
+    summed = join_on(edges.select("shard", "prefix"), sums, ["prefix"]).groupBy("shard")
+    shared = scratch.keep(summed.agg(F.collect_list(F.struct("prefix", "total", "children")).alias("edges")))
+    return runs.drop("edges").join(shared, "shard").mapInArrow(write, "shard long, file string")
 
 
 @dataclass
@@ -138,7 +104,7 @@ class _Level:
     totals: np.ndarray
     pointers: np.ndarray
     children: np.ndarray
-    edges: dict[Path, int]
+    edges: dict[tuple[int, ...], int]
 
 
 def _levels(paths: list[np.ndarray], counts: np.ndarray) -> list[_Level]:

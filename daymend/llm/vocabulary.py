@@ -1,65 +1,43 @@
 """The words of a training corpus with their counts and ids, in shards that tasks map into memory."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daymend.llm.arrays import pack, unpack_sorted
-from daymend.llm.blocks import ids_by_frequency, sum_requests
+from daymend.llm.blocks import Lookup, answer_from_files, ids_by_frequency, sum_requests
 from daymend.llm.shared_files import arrow_reader, arrow_writer, attempt_name
-from daymend.llm.texts import as_bytes
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The number of words, the number of equal parts of the hash range, and the files of the parts with words."""
-
-    n_words: int
-    shards: int
-    files: dict[int, str]
-
-    def look_up(self, requests: DataFrame) -> DataFrame:
-        """Answer each request with a count and an id per word. Both are 0 for an unknown word.
-
-        Requests are answered one by one, so a small vocabulary serves any amount of text.
-        """
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opened = lru_cache(maxsize=1)(lambda shard: _read_shard(self.files.get(shard)))
-            for batch in batches:
-                answers = []
-                for shard, request in zip(batch["shard"].to_pylist(), as_bytes(batch["request"])):
-                    (hashes, *values), ((wanted,), _) = opened(shard), unpack_sorted(request)
-                    places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-                    answers.append(pack(*(np.where(hashes[places] == wanted, held[places], 0) for held in values)))
-                yield batch.select(["block", "shard"]).append_column("answer", pa.array(answers, pa.binary()))
 
-        by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        return by_shard.mapInArrow(answer, "block long, shard long, answer binary")
+def write_vocabulary(requests: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Add up the requested counts and write them with ids from 1. Store the result, which does the writing.
 
-
-def build_vocabulary(requests: DataFrame, shards: int, folder: str) -> Vocabulary:
-    """Add up the counts in :func:`count_requests` and write them with ids from 1. One row per shard is collected."""
+    It has the ``file`` name and ``n_words`` of each ``shard`` with words.
+    """
 
     def write(messages: pa.Table) -> pa.Table:
         shard = messages["shard"][0].as_py()
-        hashes, counts, _, _ = sum_requests(messages)
+        (hashes,), counts, _, _ = sum_requests(messages)
         words = pa.record_batch({"hash": hashes, "count": counts, "id": ids_by_frequency(counts, shard, shards) + 1})
-        location = f"{folder}/{attempt_name(f'words-{shard:06}')}"
-        with arrow_writer(location, words.schema) as writer:
+        name = attempt_name(f"words-{shard:06}")
+        with arrow_writer(f"{folder}/{name}", words.schema) as writer:
             writer.write_batch(words)
-        return pa.table({"shard": [shard], "location": [location], "n_words": [np.count_nonzero(counts)]})
+        return pa.table({"shard": [shard], "file": [name], "n_words": [np.count_nonzero(counts)]})
+
+    return requests.groupBy("shard").applyInArrow(write, "shard long, file string, n_words long")
+
+
+def look_up_words(requests: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Answer each request with a count and an id per word. Both are 0 for an unknown word."""
+    return answer_from_files(requests, files, folder, _open_shard)
+
 
-    written = requests.groupBy("shard").applyInArrow(write, "shard long, location string, n_words long").collect()
-    return Vocabulary(sum(row.n_words for row in written), shards, {row.shard: row.location for row in written})
+def _open_shard(location: str | None) -> Lookup:
+    """A shard without a file has one entry, that of an unknown word."""
+    stored = arrow_reader(location).get_batch(0).columns if location else [pa.array([0])] * 3
+    hashes, *values = (held.to_numpy() for held in stored)
 
+    def look_up(keys: list[np.ndarray]) -> list[np.ndarray]:
+        places = np.minimum(np.searchsorted(hashes, keys[0]), len(hashes) - 1)
+        return [np.where(hashes[places] == keys[0], held[places], 0) for held in values]
 
-def _read_shard(location: str | None) -> list[np.ndarray]:
-    """Rising hashes, counts and ids. A shard without a file has one entry, that of an unknown word."""
-    if location is None:
-        return [np.zeros(1, np.int64)] * 3
-    return [values.to_numpy() for values in arrow_reader(location).get_batch(0).columns]
+    return look_up

@@ -51,7 +51,7 @@ def awkward_corpus():
 
 @pytest.mark.parametrize(
     "width, threshold, sizes, tiles",
-    [(4, 0.85, WorkSizes(), TileSizes()), (5, 0.8, WorkSizes(9000, 2000), TileSizes(rows=8, entries=700))],
+    [(4, 0.85, WorkSizes(), TileSizes()), (5, 0.8, WorkSizes(9000, 2000, 3), TileSizes(rows=8, entries=700))],
 )
 def test_links_and_groups_match_brute_force(spark, width, threshold, sizes, tiles):
     rows = awkward_corpus()

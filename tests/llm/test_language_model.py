@@ -1,8 +1,8 @@
 """Scores equal those of a model kept in dictionaries, however the work is cut up."""
 
 import math
-import shutil
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -66,10 +66,10 @@ def assert_scores(found, expected):
 
     found, expected = in_order(found), in_order(expected)
     assert [row[:5] for row in found] == [row[:5] for row in expected]
-    assert np.allclose([row[5:] for row in found], [row[5:] for row in expected], rtol=1e-9)
+    assert np.allclose([row[5:] for row in found], [(*row[5:], row[6] / row[2]) for row in expected], rtol=1e-9)
 
 
-@pytest.mark.parametrize("order, sizes", [(3, WorkSizes()), (3, WorkSizes(4000, 250)), (4, WorkSizes(9000, 700))])
+@pytest.mark.parametrize("order, sizes", [(3, WorkSizes()), (3, WorkSizes(4000, 250, 3)), (4, WorkSizes(9000, 700))])
 def test_scores_match_a_plain_model_also_with_hot_words_over_many_shards(spark, order, sizes):
     hot = [(500 + n, " ".join(f"of THE {word}" for word in words_of(text))) for n, text in some_rows(10, seed=1)]
     rows = [*some_rows(40), *hot, (600, "again " * 900), *ODD_ROWS]
@@ -92,16 +92,16 @@ def as_held_out(scores):
     return scores.select("doc_id", F.lit(True), *scores.columns[1:]).collect()
 
 
-@pytest.mark.parametrize("sizes", [WorkSizes(), WorkSizes(4000, 250)])
-def test_a_stored_model_scores_new_texts_from_a_copy_of_its_folder(spark, tmp_path, sizes):
+@pytest.mark.parametrize("sizes", [WorkSizes(), WorkSizes(4000, 250, fan_out=4)])
+def test_a_stored_model_scores_new_texts_after_its_folder_was_moved(spark, tmp_path, sizes):
     training = [(1000 + n, text) for n, (_, text) in enumerate([*some_rows(30), *ODD_ROWS])]
     new = [*some_rows(8, seed=2), (600, training[0][1]), (601, f"unheard {training[1][1]} of of"), *ODD_ROWS]
     train_language_model(documents(spark, training), str(tmp_path / "model"), discount=DISCOUNT, sizes=sizes)
-    model = LanguageModel.load(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "a copy")))
-    found = model.score(documents(spark, new, clashing=["score", "block", "held_out", "tag"]), WorkSizes(3000))
+    model = LanguageModel.load(spark, str((tmp_path / "model").rename(tmp_path / "moved away")))
+    docs = documents(spark, new, clashing=["score", "block", "held_out", "tag"])
+    found = model.score(docs, replace(sizes, block_bytes=3000))
     expected = expected_scores([*training, *new], lambda doc_id: doc_id is None or doc_id not in dict(training), 3)
     assert_scores(as_held_out(found), expected[len(training) :])
-    assert all("a copy" in file for file in (*model.vocabulary.files.values(), *model.trie.files.values()))
 
 
 def test_a_stopped_training_leaves_no_model_and_a_finished_one_is_not_overwritten(spark, tmp_path, monkeypatch):
@@ -110,7 +110,7 @@ def test_a_stopped_training_leaves_no_model_and_a_finished_one_is_not_overwritte
 
     nothing, location = documents(spark, []), str(tmp_path / "model")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(language_model, "_choose_cuts", stop)
+        patch.setattr(language_model, "write_trie", stop)
         train_language_model(documents(spark, some_rows(3)), location)
     with pytest.raises(InvalidArgument, match="no finished"):
         LanguageModel.load(spark, location)
