@@ -88,7 +88,11 @@ def pack_pieces(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Null and repeated ids are listed like any other, and an empty text is its end id. A row is never
+    longer than a sequence, however long the documents. No pieces give no rows, and other columns are left behind.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

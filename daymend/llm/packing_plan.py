@@ -69,7 +69,22 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Patte
     Longest first, a piece's gap is filled exactly by one, two or three others, as often as the
     stock allows. While a gap is too wide for that, the longest piece that fits narrows it.
     Pieces for which no exact filling turns up are placed by best fit at the end.
+
+    Exact fillings may use up short pieces that would have ridden free beside long ones. So unless
+    the plan is as short as any can be, it is made again with such long pieces taking their best
+    fillers in their turn, and with all pieces left to best fit. The first of the shortest wins.
     """
+
+    def length(plan: list[tuple[Pattern, int]]) -> int:
+        return sum(sequences for _, sequences in plan)
+
+    plan = _fill_exactly(counts, capacity, accept_gaps=False)
+    if (length(plan) - 1) * capacity < sum(size * count for size, count in counts.items()):
+        return plan
+    return min(plan, _fill_exactly(counts, capacity, accept_gaps=True), _best_fit(counts, capacity), key=length)
+
+
+def _fill_exactly(counts: Mapping[int, int], capacity: int, accept_gaps: bool) -> list[tuple[Pattern, int]]:
     stock, plan, residual = _Stock(counts, capacity), [], Counter()
     while longest := stock.longest(capacity):
         chosen, gap = Counter(), capacity
@@ -83,7 +98,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Patte
                 # Room for three pieces is left, which the index may fill.
                 taken = [filler] * int(min(stock.counts[filler], max(1, gap // filler - 3)))
                 stock.add(filler, -len(taken))
-        if gap:
+        if gap and not accept_gaps:
             for length, times in chosen.items():
                 stock.add(length, times)
             residual[longest] = int(stock.counts[longest])

@@ -4,6 +4,7 @@ Throughout the package ids travel as one binary value of little-endian unsigned
 which Spark can measure, cut, join and hash without unpacking it.
 """
 
+import json
 import os
 import struct
 from collections.abc import Callable, Sequence
@@ -29,9 +30,30 @@ Encoder = Callable[[pa.Array], pa.Array]
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
 _MARKS = "!#$%&*,.:;?"
-_PROBE = f" The\tquick,  BROWN\n\nfox's\x0b12 <|endoftext|> ({_LETTERS})\r\n" + " ".join(
-    f"{letter}a{letter}{_MARKS}" for letter in _LETTERS
-)
+
+# The steps of a tokenizer file under which lower-cased words are encoded apart and white space is dropped.
+_WORD_BY_WORD = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -56,15 +78,15 @@ class DocumentTokenizer:
     """A tokenizer that adds no special tokens but closes every document with ``end_id``.
 
     The file is read where the job starts and travels with the tasks. Most of the library's time
-    goes into normalising and splitting words that it has met before. So if a probe shows that the
-    tokenizer drops white space and treats each word alone, only the distinct words are encoded.
+    goes into normalising and splitting words that it has met before. So if the file's definition
+    shows that each word is treated alone, only the distinct words are encoded. Any other tokenizer
+    is given whole texts.
     """
 
     def __init__(self, path: str | Path, end_id: int):
         self._definition, self.end_id = Path(path).read_text(encoding="utf-8"), end_id
-        tokenizer, probe = self._load(), pa.array([_PROBE])
-        self.id_limit = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self.by_word = _word_encoder(tokenizer)(probe) == _text_encoder(tokenizer)(probe)
+        self.id_limit = max(end_id, *self._load().get_vocab().values()) + 1
+        self.by_word = _treats_words_alone(json.loads(self._definition))
 
     def encoder(self) -> Encoder:
         """A function from texts without nulls to their ids, to be made once per task."""
@@ -88,6 +110,18 @@ def with_token_ids(docs: DataFrame, tokenizer: DocumentTokenizer, text_col: str
     return with_measures(docs, text_of(text_col), prepare, "ids binary", ENCODE_BYTES)
 
 
+def _treats_words_alone(definition: dict) -> bool:
+    """Whether the steps are the known ones, and no added token can span words or lie inside a plain one."""
+
+    def is_harmless(token: dict) -> bool:
+        content = token["content"]
+        return not token["normalized"] and content.split() == [content] and bool(content.strip(_LETTERS + _MARKS))
+
+    has_known_steps = all(definition.get(step) == known for step, known in _WORD_BY_WORD.items())
+    is_repeatable = not definition["model"].get("dropout")
+    return has_known_steps and is_repeatable and all(map(is_harmless, definition.get("added_tokens", ())))
+
+
 def _text_encoder(tokenizer: Tokenizer) -> Encoder:
     def encode(texts: pa.Array) -> pa.Array:
         found = (tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in as_bytes(texts))

@@ -1,6 +1,7 @@
 """Tokenising, packing and token files keep exactly the ids that the tokenizers library gives."""
 
 import random
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -39,6 +40,33 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     assert ids == [*Tokenizer.from_file(str(path)).encode(text).ids, 50256]
 
 
+@pytest.mark.parametrize("added", ["zorblax", "new york", "ZORB-1"])
+def test_a_tokenizer_with_added_words_gives_the_ids_of_the_library(tmp_path, added):
+    library, text = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json"))), "Zorblax, zorb-1 in new york"
+    library.add_tokens([added])
+    library.save(str(tmp_path / "tokenizer.json"))
+    ids = ids_of(DocumentTokenizer(tmp_path / "tokenizer.json", 1).encoder()(pa.array([text]))[0].as_py())
+    assert ids == [*library.encode(text, add_special_tokens=False).ids, 1]
+
+
+def plain_best_fit(counts, capacity):
+    gaps = []
+    for length in sorted(Counter(counts).elements(), reverse=True):
+        place = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
+    return len(gaps)
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.dictionaries(st.integers(1, 60), st.integers(1, 30)))
+def test_a_plan_is_never_longer_than_best_fit(counts):
+    assert sum(sequences for _, sequences in plan_sequences(counts, 60)) <= plain_best_fit(counts, 60)
+
+
+def test_short_pieces_ride_beside_long_ones_rather_than_fill_sequences_alone():
+    assert plan_sequences({3000: 1000, 1024: 1000}, 4096) == [(((3000, 1), (1024, 1)), 1000)]
+
+
 def placed(plan):
     lengths = Counter()
     for pattern, sequences in plan:
