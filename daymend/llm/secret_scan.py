@@ -7,6 +7,7 @@ around it. Names and placeholders are cheap to add, while a random key costs nea
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -54,6 +55,7 @@ COMMON_IDENTIFIERS = tuple(
 )
 
 _PART_BYTES = 32
+_LONGEST_NAME = 64
 
 Span = tuple[int, int, str, float | None]
 
@@ -102,19 +104,21 @@ class SecretScanner:
         )
         # A lead that the dictionary holds pays for the frame's tables, which a short string could not.
         lead, folded = words[:64], _folded(candidate)
-        parts = [folded[at : at + _PART_BYTES] for at in range(0, len(folded), _PART_BYTES)]
+        parts = Counter(folded[at : at + _PART_BYTES] for at in range(0, len(folded), _PART_BYTES))
         alone = len(compressor.compress(lead))
-        return sum(len(compressor.compress(lead + part)) - alone for part in parts) / len(candidate)
+        return sum(n * (len(compressor.compress(lead + part)) - alone) for part, n in parts.items()) / len(candidate)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for pattern in (_NAMED_VALUE, _URL_PASSWORD):
-            reached = 0
-            for match in re.finditer(pattern, text, re.ASCII):
+            search, position, reached = re.compile(pattern, re.ASCII).search, 0, 0
+            while match := search(text, position):
                 value = match[1].rstrip(".")
                 is_word = value.isalpha() and value[1:].islower()
                 if match.start(1) >= reached and len(value) >= self.min_length and not is_word:
                     reached = match.start(1) + len(value)
                     yield match.start(1), reached
+                # Within a candidate, only a name at its very end can announce another.
+                position = max(match.end(), reached - _LONGEST_NAME)
 
 
 def with_secret_spans(docs: DataFrame, scanner: SecretScanner = SecretScanner(), text_col: str = "text") -> DataFrame:
@@ -148,7 +152,8 @@ def mask_secrets(
     """The same rows and columns, with ``mask`` in the place of every finding.
 
     Findings that overlap or touch become one mask, and ``length_col`` gets the new number of code
-    points. A row without findings, one with a null text included, stays as it is.
+    points. A row without findings, one with a null text included, stays as it is. Long texts are
+    scanned whole, repeated rows are masked one by one, and other columns stay whatever their names.
     """
 
     def rewrite(texts: pa.Array) -> dict[str, list]:

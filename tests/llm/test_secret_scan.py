@@ -5,11 +5,12 @@ Every key, token and password here is made up for the test.
 
 import random
 import string
+import time
 
 import pytest
 
 from daymend.llm.secret_scan import SecretScanner, mask_secrets, spans_as_text, with_secret_spans
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
 
 HEX = "0f1e2d3c4b5a69788796a5b4"
@@ -63,3 +64,26 @@ def test_masking_merges_overlaps_and_changes_nothing_else(spark):
     rows = [(1, f'{HEX} é token = "x{HEX}y" end'), *ODD_ROWS]
     masked = mask_secrets(documents(spark, rows, clashing=["secrets"]))
     assert bag(masked) == bag((*row, "extra") for row in [(1, '[SECRET] é token = "[SECRET]" end'), *ODD_ROWS])
+
+
+def test_megabytes_of_names_are_masked_in_linear_time(spark):
+    started = time.process_time()
+    assert [kind for kind, _ in found("key=" * 1_000_000 + f"_auth: {RANDOM}")][-1:] == ["novel"]
+    assert time.process_time() - started < 20
+    masked = mask_secrets(documents(spark, [(1, "filler " * 300_000 + "token=" * 200_000 + " end")]))
+    assert masked.first().text == "filler " * 300_000 + "token=[SECRET] end"
+
+
+def test_planted_keys_are_recalled_and_planted_names_raise_few_alarms():
+    rng = random.Random(1)
+    places = ["Authorization: Bearer {}", "private_key => '{}'", "db://admin:{}@host", "set_auth({})", "the pwd is {}"]
+    alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_letters + "-_")
+    nouns = "invoice gateway billing router archive payment tenant cluster profile account client default".split()
+
+    def is_reported(value, code=""):
+        return ("novel", value) in found(f"{prose(rng, 60)}{code}\n{rng.choice(places).format(value)} {prose(rng, 60)}")
+
+    keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(20, 64))) for _ in range(300)]
+    names = [rng.choice([str.upper, str.lower])("_".join(rng.sample(nouns, 3))) for _ in range(300)]
+    assert sum(map(is_reported, keys)) >= 297
+    assert sum(is_reported(name, f"def {name}(): ...") for name in names) <= 3
