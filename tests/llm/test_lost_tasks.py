@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daymend.llm import queries
 from daymend.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, some_rows
-from tests.support import bag
+from tests.support import bag, frame
 
 
 @contextmanager
@@ -38,11 +38,22 @@ def losing_first_attempts(spark: SparkSession) -> Iterator[None]:
     assert steps, "the job has no step that could be made to die"
 
 
-@pytest.mark.parametrize("query", [queries.packed_pieces, queries.language_model_scores, queries.near_duplicates])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.packed_pieces,
+        queries.language_model_scores,
+        queries.near_duplicates,
+        queries.phrase_collocations,
+        queries.benchmark_contamination,
+    ],
+)
 def test_a_query_whose_tasks_die_gives_the_same_rows(spark, tmp_path, query):
     rows = some_rows(60)
     near_copies = [(100 + doc_id, f"{text} more") for doc_id, text in rows[:20]]
-    documents(spark, [*rows, *near_copies, *ODD_ROWS]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [*rows, *near_copies, (200, "so often. " * 100), *ODD_ROWS], clashing=["lang"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "item_id long, text string", rows[:3]).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     undisturbed = bag(query(spark, str(tmp_path)))
     with losing_first_attempts(spark):

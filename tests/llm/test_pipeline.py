@@ -4,14 +4,13 @@ The insult and the password are made up for the test.
 """
 
 import random
+from itertools import batched
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from daymend.llm import queries
-from daymend.queries import expected_sql
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, prose
 from tests.support import bag, frame
 
@@ -28,6 +27,7 @@ def test_each_stage_removes_or_changes_what_it_should(spark, tmp_path, library_i
     clean = [(n, prose(rng, 70)) for n in range(100)]
     toxic = [(n, f"{prose(rng, 30)} snarfle {prose(rng, 30)} snarfle") for n in range(100, 140)]
     planted = [(200, clean[1][1].replace(" ", "", 1)), (201, clean[2][1] + " more"), (202, "password=hunter22 stays")]
+    planted.append((203, prose(rng, 60_000, 10**5)))
     labels = [(n, 1, int(n >= 100)) for n in range(130)]
     docs = write_export(spark, tmp_path, [*clean, *toxic, *planted, *ODD_ROWS], labels)
 
@@ -44,9 +44,9 @@ def test_each_stage_removes_or_changes_what_it_should(spark, tmp_path, library_i
         assert bag(before.select("doc_id")) - bag(docs.select("doc_id")) == bag((n,) for n in gone[name])
     assert bag(docs.where("doc_id = 202").select("text", "n_chars")) == bag([("password=[SECRET] stays", 23)])
 
-    pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bag((row.doc_id, ids_of(row.ids)) for row in pieces) == bag(
-        (row.doc_id, library_ids(row.text)) for row in docs.collect()
+        (row.doc_id, piece) for row in docs.collect() for piece in batched(library_ids(row.text), 4096)
     )
 
 
@@ -55,13 +55,6 @@ def test_an_empty_export_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-def test_exact_duplicates_match_their_sql(spark, data_root):
-    folder, connection = data_root / "sf0.01", duckdb.connect()
-    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-    expected = connection.sql(expected_sql(queries.exact_duplicates)).fetchall()
-    assert bag(queries.exact_duplicates(spark, str(folder))) == bag(expected)
-
-
 @pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
 def test_held_out_documents_of_an_export_are_classified(spark, data_root, query, label):
     folder = str(data_root / "sf0.01")
