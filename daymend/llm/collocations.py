@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from daymend.errors import InvalidArgument
 from daymend.llm.arrays import offsets_of
+from daymend.llm.blocks import WorkSizes
 from daymend.llm.phrase_counts import count_phrases
 from daymend.session import shuffle_width
 from daymend.sources.scratch import Scratch, materialize
 
-SEGMENT_ROWS = 500_000
 SCORE_SCALE = 1000
 
+# A phrase in a stream takes about the memory of so many keys of a shard.
+_KEYS_PER_PHRASE = 3
 _WALKED = "lang string, phrase string, n_words int, parts array<long>, extension long"
 
 
@@ -35,7 +37,7 @@ def find_collocations(
     max_words: int = 5,
     min_count: int = 100,
     subsuming_share: float = 1.0,
-    segment_rows: int = SEGMENT_ROWS,
+    sizes: WorkSizes = WorkSizes(),
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> DataFrame:
@@ -48,13 +50,13 @@ def find_collocations(
 
     Texts are read as by :func:`count_phrases`: a null language is ``und``, null and empty texts add
     nothing, long ones count whole and repeated rows count each time. No documents give no rows,
-    and other columns are never read. ``segment_rows`` bounds a task's memory and changes no result.
+    and other columns are never read.
     """
-    if not 0 < subsuming_share <= 1 or segment_rows < 1:
-        raise InvalidArgument("the subsuming share must be above 0 and at most 1, and a segment needs a row")
+    if not 0 < subsuming_share <= 1:
+        raise InvalidArgument("the subsuming share must be above 0 and at most 1")
     share = Fraction(subsuming_share).limit_denominator(10**6)
-    counts = count_phrases(docs, max_words, min_count, lang_col, text_col)
-    segments = counts.count() // segment_rows + 1
+    counts = count_phrases(docs, max_words, min_count, sizes, lang_col, text_col)
+    segments = _KEYS_PER_PHRASE * counts.count() // sizes.shard_keys + 1
     with Scratch(docs.sparkSession, "count-streams") as scratch:
         forward = _walk(counts, F.col("words"), segments, scratch).toDF("lang", "phrase", "lefts", "to_the_right")
         backward = _walk(counts, F.reverse("words"), segments, scratch).toDF("lang", "phrase", "rights", "to_the_left")

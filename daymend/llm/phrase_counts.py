@@ -1,31 +1,36 @@
-"""Exact counts of all frequent phrases, from one external sort.
+"""Exact counts of all frequent phrases, from one external merge sort.
 
 Every word starts a window of the longest phrase's length. Once the windows are in prefix order,
-the occurrences of any phrase are one run of rows, so a single pass counts phrases of all lengths
-without a table of them. The sort is cut into ranges wherever sizes demand, also inside the run of
-a frequent word or pair; only the runs that touch a cut have to be added up afterwards.
+the occurrences of any phrase are one stretch of them, so a single pass counts phrases of all lengths
+without a table of them. Each block of text becomes a sorted run, whose parts travel compressed to
+the ranges of the order and are merged there. The ranges are cut wherever sizes demand, also inside
+the stretch of a frequent word or pair; only phrases that touch a cut have to be added up afterwards.
 
 A key is a language followed by words, each closed by a blank. A phrase's key is therefore a prefix
 of the keys of its continuations, and sorts just before them.
 """
 
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymend.errors import InvalidArgument
 from daymend.functions.columns import column
 from daymend.llm.arrays import distinct_rows, offsets_of, run_starts
-from daymend.llm.blocks import total_of
+from daymend.llm.blocks import REQUESTS, WorkSizes, total_of
 from daymend.llm.memory import SMALL_BATCHES, release_memory
+from daymend.llm.routing import SAMPLES_PER_SHARD, Ranges, Route, choose_cuts, requests_of
 from daymend.llm.texts import slices, split_words, text_of, translated
 from daymend.session import scoped_settings
-from daymend.sources.scratch import materialize
+from daymend.sources.scratch import Scratch, materialize
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -35,15 +40,18 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _ONE_BREAK = bytes.maketrans(
     (string.ascii_uppercase + BREAKS).encode(), (string.ascii_lowercase + "\n" * len(BREAKS)).encode()
 )
-_COUNTED = "key binary, count long"
-_RUN_BYTES = 5 * 2**20
-_RANGE_BYTES = 12 * 2**20
-# Beyond so many ranges they grow instead, and Spark sorts each on disk.
-_MAX_RANGES = 100_000
+# Ranges are sized for a word, and so a window, at every fourth character.
+_CHARS_PER_WINDOW = 4
+_SAMPLE_CHARS = 120
 
 
 def count_phrases(
-    docs: DataFrame, max_words: int = 5, min_count: int = 100, lang_col: str = "lang", text_col: str = "text"
+    docs: DataFrame,
+    max_words: int = 5,
+    min_count: int = 100,
+    sizes: WorkSizes = WorkSizes(),
+    lang_col: str = "lang",
+    text_col: str = "text",
 ) -> DataFrame:
     """The ``lang``, ``words`` and ``count`` of every phrase of up to ``max_words`` that occurs ``min_count`` times.
 
@@ -56,31 +64,47 @@ def count_phrases(
     """
     if max_words < 1 or min_count < 1:
         raise InvalidArgument("a phrase needs at least one word and one occurrence")
-    spark = docs.sparkSession
     language = F.url_encode(F.coalesce(column(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(language.alias("lang"), text_of(text_col).alias("text"))
-    wanted = total_of(texts, F.octet_length("text")) // _RANGE_BYTES
-    ranges = min(max(wanted, spark.sparkContext.defaultParallelism), _MAX_RANGES)
-
-    def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _RUN_BYTES):
-                yield _sorted_windows(batch["lang"][part], batch["text"][part], max_words)
-        release_memory()
-
-    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_run_totals(batch, max_words, min_count) for batch in batches if batch.num_rows)
-
-    stream = texts.mapInArrow(make_runs, _COUNTED).repartitionByRange(ranges, "key").sortWithinPartitions("key")
-    totals = stream.mapInArrow(count_runs, _COUNTED).groupBy("key").agg(F.sum("count").alias("count"))
-    parts = F.split(F.col("key").cast("string"), " ")
-    phrases = totals.select(
-        F.url_decode(parts[0]).alias("lang"), F.slice(parts, 2, F.size(parts) - 2).alias("words"), "count"
-    )
-    with scoped_settings(spark, SMALL_BATCHES):
+    n_chars = total_of(texts, F.length("text"))
+    shards = sizes.shards(docs, n_chars // _CHARS_PER_WINDOW)
+    with Scratch(docs.sparkSession, "windows") as scratch, scoped_settings(docs.sparkSession, SMALL_BATCHES):
+        sample = _sampled_keys(texts, max(1, n_chars // (SAMPLES_PER_SHARD * shards)))
+        route = Route.along(choose_cuts(sample, shards, sizes.fan_out, scratch), sizes.fan_out)
+        ranges = route.first_ranges
+
+        def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (batch[part] for batch in batches for part in slices(batch["text"], sizes.block_bytes))
+            for number, block in enumerate(blocks, TaskContext.get().partitionId() << 16):
+                yield _split_run(number, _sorted_windows(block["lang"], block["text"], max_words), ranges)
+            release_memory()
+
+        def count_range(messages: pa.Table) -> pa.Table:
+            found = _phrase_totals(_merged_runs(messages), max_words, min_count)
+            release_memory()
+            return pa.table(found)
+
+        runs = route.send(texts.mapInArrow(make_runs, REQUESTS), shards, scratch, _merge_and_split).arrived
+        counted = runs.groupBy("shard").applyInArrow(count_range, "key binary, count long")
+        parts = F.split(F.col("key").cast("string"), " ")
+        phrases = (
+            counted.groupBy("key")
+            .agg(F.sum("count").alias("count"))
+            .select(F.url_decode(parts[0]).alias("lang"), F.slice(parts, 2, F.size(parts) - 2).alias("words"), "count")
+        )
         return materialize(phrases.where((F.col("count") >= min_count) | (F.size("words") == 0)), "phrases")
 
 
+def _sampled_keys(texts: DataFrame, step: int) -> DataFrame:
+    """Roughly the key of the window after every ``step``-th character. Such keys only say where ranges are cut."""
+    phased = texts.withColumn("first", F.floor(F.rand(0) * step) + 1).where(F.col("first") <= F.length("text"))
+    places = F.sequence("first", F.length("text"), F.lit(step))
+    passages = F.transform(places, lambda place: F.substring("text", place.cast("int"), _SAMPLE_CHARS))
+    piece = F.regexp_extract(F.lower("passage"), rf"[\s{BREAKS}]+([^{BREAKS}]*)", 1)
+    key = F.regexp_replace(F.concat_ws(" ", "lang", piece, F.lit("")), r"\s+", " ")
+    return phased.select("lang", F.explode(passages).alias("passage")).select(key.cast("binary"))
+
+
 def _sorted_windows(languages: pa.Array, texts: pa.Array, max_words: int) -> pa.RecordBatch:
     """The keys of the distinct windows of some texts, in order, each with its number of occurrences."""
     pieces = pc.split_pattern(translated(texts, _ONE_BREAK), "\n")
@@ -105,9 +129,35 @@ def _sorted_windows(languages: pa.Array, texts: pa.Array, max_words: int) -> pa.
     return pa.record_batch({"key": keys.view(pa.binary()), "count": np.bincount(places)})
 
 
-def _run_totals(windows: pa.RecordBatch, max_words: int, min_count: int) -> pa.RecordBatch:
-    """The phrases that begin enough of some sorted windows, and those whose run may go on before or after them."""
-    counts, parts = windows["count"].to_numpy(), pc.split_pattern(windows["key"].cast(pa.binary()), b" ")
+def _split_run(block: int, run: pa.RecordBatch, ranges: Ranges) -> pa.RecordBatch:
+    """Sorted windows as a compressed message to each range that gets any."""
+
+    def packed(part: slice) -> bytes:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, run.schema, options=options) as writer:
+            writer.write_batch(run[part])
+        return sink.getvalue().to_pybytes()
+
+    keys = run["key"]
+    return requests_of(block, ranges, lambda cut: bisect_left(keys, cut, key=pa.BinaryScalar.as_py), len(keys), packed)
+
+
+def _merged_runs(messages: pa.Table) -> pa.RecordBatch:
+    """The windows of some messages as one sorted run, with the counts of equal ones added up."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    runs = [pa.ipc.open_stream(part.as_buffer(), options=options).read_next_batch() for part in messages["request"]]
+    keys, counts = pa.concat_batches(runs).sort_by("key").columns
+    starts = np.flatnonzero(np.append(True, pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)))
+    return pa.record_batch({"key": keys.take(starts), "count": np.add.reduceat(counts.to_numpy(), starts)})
+
+
+def _merge_and_split(relay: int, messages: pa.Table, ranges: Ranges) -> pa.RecordBatch:
+    return _split_run(relay, _merged_runs(messages), ranges)
+
+
+def _phrase_totals(windows: pa.RecordBatch, max_words: int, min_count: int) -> pa.RecordBatch:
+    """The phrases that begin enough of some sorted windows, and those that may go on before or after them."""
+    counts, parts = windows["count"].to_numpy(), pc.split_pattern(windows["key"], b" ")
     firsts, n_symbols = parts.offsets.to_numpy()[:-1], pc.list_value_length(parts).to_numpy() - 1
     rows, run_of_row = np.arange(len(counts)), np.zeros(len(counts), np.int64)
     keys, found = pa.array([b""]), []

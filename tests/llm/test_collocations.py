@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from daymend.errors import InvalidArgument
 from daymend.llm import collocations
+from daymend.llm.blocks import WorkSizes
 from daymend.llm.collocations import find_collocations, top_collocations
 from daymend.llm.phrase_counts import count_phrases
-from daymend.session import scoped_settings
 from tests.llm.corpus import ODD_ROWS, prose, words_of
 from tests.support import bag, frame
 
@@ -52,19 +52,18 @@ def corpus() -> list[tuple]:
     return rows + [("en", text) for _, text in ODD_ROWS] * 3 + [(lang, text) for lang in languages for text in awkward] * 3
 
 
-@pytest.mark.parametrize("batch_rows", [7, 10_000])
-def test_counts_are_exact_wherever_the_stream_is_cut(spark, batch_rows):
+@pytest.mark.parametrize("sizes", [WorkSizes(2000, 250, fan_out=4), WorkSizes()])
+def test_counts_are_exact_wherever_the_stream_is_cut(spark, sizes):
     rows = corpus()
-    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
-        found = count_phrases(frame(spark, COLUMNS, rows).coalesce(3), min_count=3)
+    found = count_phrases(frame(spark, COLUMNS, rows).coalesce(3), min_count=3, sizes=sizes)
     assert bag(found) == bag((*key, count) for key, count in plain_counts(rows).items() if count >= 3 or not key[1])
 
 
-@pytest.mark.parametrize(("segment_rows", "percent"), [(40, 100), (10**6, 100), (150, 60)])
-def test_collocations_equal_their_definition(spark, segment_rows, percent):
+@pytest.mark.parametrize(("shard_keys", "percent"), [(150, 100), (10**6, 100), (450, 60)])
+def test_collocations_equal_their_definition(spark, shard_keys, percent):
     rows = corpus()
     docs = frame(spark, COLUMNS, rows).withColumns({name: F.lit("extra") for name in ("key", "count", "words", "a")})
-    found = find_collocations(docs, min_count=3, subsuming_share=percent / 100, segment_rows=segment_rows)
+    found = find_collocations(docs, min_count=3, subsuming_share=percent / 100, sizes=WorkSizes(shard_keys=shard_keys))
     expected = plain_collocations(plain_counts(rows), 3, percent)
     assert len(expected) > 300 and bag(found) == bag(expected)
 
@@ -85,9 +84,8 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
 
 def test_a_very_long_text_with_one_very_common_pair_counts_whole(spark):
     rows = [("en", " ".join(f"of the w{number % 900}" for number in range(200_000)))]
-    assert bag(find_collocations(frame(spark, COLUMNS, rows), max_words=3, segment_rows=500)) == bag(
-        plain_collocations(plain_counts(rows, 3), 100)
-    )
+    found = find_collocations(frame(spark, COLUMNS, rows), max_words=3, sizes=WorkSizes(shard_keys=5000))
+    assert bag(found) == bag(plain_collocations(plain_counts(rows, 3), 100))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", ""), ("en", " .\t,")]])
@@ -96,6 +94,6 @@ def test_no_words_give_no_rows(spark, rows):
 
 
 def test_impossible_options_are_refused(spark):
-    for options in ({"max_words": 0}, {"min_count": 0}, {"subsuming_share": 0}, {"segment_rows": 0}):
+    for options in ({"max_words": 0}, {"min_count": 0}, {"subsuming_share": 0}):
         with pytest.raises(InvalidArgument):
             find_collocations(frame(spark, COLUMNS, []), **options)
