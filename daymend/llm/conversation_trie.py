@@ -1,7 +1,7 @@
 """The trie of conversations' shared beginnings, and the tokens that training on it would save.
 
 Whole conversations are collapsed first: equal ones become one sequence with a weight and a list of
-the conversations that end there, so a conversation with a million copies is unfolded once. A
+the conversations that end there, so a conversation with a million copies is aggregated once. A
 sequence is a leaf unless it is a proper prefix of another, which an anti-join tells. Every other
 figure of a node is an aggregate of the weighted prefixes, so no step walks the trie level by level.
 
@@ -11,18 +11,19 @@ reduced to a SHA-256 digest where they are read, and are never shuffled.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymend.functions.days import period_number
 from daymend.llm.texts import text_of
-from daymend.operators.ordered import BLOCK, number_rows
+from daymend.operators.joins import join_on
+from daymend.operators.ordered import BLOCK, TOTAL, Fold
 from daymend.session import shuffle_width
 from daymend.sources.scratch import Scratch, materialize
 
@@ -30,6 +31,7 @@ BLOCK_TURNS = 4096
 LIST_SPAN = 2**16
 
 _HALVES = ("high", "low")
+_XOR = Fold(F.bit_xor, lambda a, b: F.coalesce(a.bitwiseXOR(b), a, b))
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,45 @@ class ConversationTrie:
     def with_texts(self, turns: DataFrame) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn, from the turns that the trie was built of."""
         said = turns.select(_turn_digest(), text_of("role").alias("role"), text_of("text").alias("text")).distinct()
-        return _spread_join(self.nodes, said, "turn_digest")
+        return join_on(self.nodes, said, ["turn_digest"], "left")
+
+
+@dataclass(frozen=True)
+class TurnBlocks:
+    """The ``block`` of turn numbers that a row lies in, and whether any conversation may have ``several``."""
+
+    block: Column
+    several: bool
+
+    @classmethod
+    def of(cls, turns: DataFrame, block_turns: int = BLOCK_TURNS) -> "TurnBlocks":
+        """Measure the span of the turn numbers. A null one lies in the first block."""
+        block = period_number(F.col("turn").cast("long"), block_turns)
+        first, last = turns.agg(F.min(block), F.max(block)).first()
+        return cls(F.coalesce(block, F.lit(first or 0)).alias(BLOCK), first != last)
+
+    def fold(self, rows: DataFrame, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+        """Fold each named column along its conversation, up to each row as ``NAME_so_far`` and whole as ``NAME_all``.
+
+        Windows run inside the rows' blocks, and only a summary of each block is seen by the whole conversation.
+        """
+        in_block = Window.partitionBy("conv_id", BLOCK).orderBy(*order)
+        over_blocks, start = Window.partitionBy("conv_id").orderBy(BLOCK), Window.unboundedPreceding
+
+        def folded(window: WindowSpec, end: int, suffix: str) -> dict[str, Column]:
+            frame = window.rowsBetween(start, end)
+            return {f"{name}_{suffix}": fold.aggregate(F.col(name)).over(frame) for name, fold in folds.items()}
+
+        so_far = folded(in_block, 0, "so_far")
+        if not self.several:
+            return rows.withColumns(so_far | folded(in_block, Window.unboundedFollowing, "all"))
+        totals = (fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items())
+        summaries = rows.groupBy("conv_id", BLOCK).agg(*totals)
+        carried = folded(over_blocks, -1, "before") | folded(over_blocks, Window.unboundedFollowing, "all")
+        joined = rows.join(summaries.withColumns(carried).drop(*folds), ["conv_id", BLOCK])
+        return joined.withColumns(
+            {f"{c}_so_far": fold.merge(F.col(f"{c}_before"), so_far[f"{c}_so_far"]) for c, fold in folds.items()}
+        )
 
 
 def build_conversation_trie(
@@ -86,29 +126,22 @@ def build_conversation_trie(
     a root, and other columns are never read. The two sizes bound a task's memory and change no result.
     """
     with Scratch(turns.sparkSession, "conversation-trie") as scratch:
-        numbered = scratch.keep(_numbered_turns(turns, block_turns))
-        wholes = scratch.keep(_whole_conversations(numbered, conv_ids))
-        sequences = wholes.groupBy("node", "total_words").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("weight")
+        prefixes = scratch.keep(_prefixes(turns, conv_ids, TurnBlocks.of(turns, block_turns)))
+        part = period_number(F.col("conv_id"), list_span).alias("part")
+        ending = prefixes.where(F.col("node") == F.col("sequence")).groupBy("node", "total_words", part)
+        ends = materialize(ending.agg(F.sort_array(F.collect_set("conv_id")).alias("conv_ids")), "trie-ends")
+        sequences = ends.groupBy(F.col("node").alias("sequence"), "total_words").agg(
+            F.min(F.col("conv_ids")[0]).alias("conv_id"), F.sum(F.size("conv_ids")).alias("weight")
         )
-        prefixes = scratch.keep(_weighted_prefixes(numbered, sequences, block_turns))
+        weighted = scratch.keep(_weighted_prefixes(prefixes, sequences))
         nodes = scratch.keep(
-            prefixes.groupBy("node", "parent", "depth", "turn_digest", "n_words").agg(
-                F.min("conv_id").alias("conv_id"), F.sum("weight").alias("n_convs")
-            )
-        )
-        proper_prefixes = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-        leaves = sequences.join(proper_prefixes, "node", "left_anti")
-        parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-        described = (
-            _spread_join(nodes, parents, "parent")
-            .join(_subtree_totals(prefixes, nodes, leaves), "node")
-            .join(proper_prefixes, "node", "left")
-            .fillna({"n_children": 0})
+            weighted.groupBy("node", "parent", "depth", "turn_digest", "n_words")
+            .agg(F.min(F.struct("conv_id", "sequence")).alias("least"), F.sum("weight").alias("n_convs"))
+            .select("*", "least.*")
+            .drop("least")
         )
-        parts = wholes.groupBy("node", period_number(F.col("conv_id"), list_span).alias("part"))
-        ends = parts.agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
-        return ConversationTrie(materialize(described, "trie-nodes"), materialize(ends, "trie-ends"))
+        described = scratch.keep(_with_subtrees(nodes, weighted))
+        return ConversationTrie(materialize(_with_parents(described), "trie-nodes"), ends.drop("total_words"))
 
 
 def _turn_digest() -> Column:
@@ -120,81 +153,85 @@ def _key(high: Column, low: Column) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (high, low))))
 
 
-def _numbered_turns(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Each turn's ``depth``, ``turn_digest`` and ``n_words``, and the halves of what it adds to a key."""
-    turn = F.col("turn").cast("long")
-    reduced = turns.where(F.col("conv_id").isNotNull()).select(
+def _salt(nodes: DataFrame) -> Column:
+    return F.pmod(F.xxhash64("node"), F.lit(shuffle_width(nodes.sparkSession))).alias("salt")
+
+
+def _prefixes(turns: DataFrame, conv_ids: DataFrame | None, blocks: TurnBlocks) -> DataFrame:
+    """A row per turn: the ``node`` that it leads to, and the ``sequence``, the node where its conversation ends."""
+    steps = turns.select(
         F.col("conv_id").cast("long"),
-        turn,
+        F.lit(1).alias("step"),
+        "turn",
         text_of("role").alias("role"),
         _turn_digest(),
         F.regexp_count(text_of("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"),
-        F.coalesce(period_number(turn, block_turns), F.lit(-(2**63))).alias(BLOCK),
     )
-    numbered = number_rows(reduced, ["conv_id"], ["turn", "role", "turn_digest"], "depth")
-    halves = (F.xxhash64(F.lit(half), "depth", "turn_digest").alias(half) for half in _HALVES)
-    return numbered.select("conv_id", "depth", "turn_digest", "n_words", *halves)
-
-
-def _whole_conversations(numbered: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``total_words``, and the ``node`` at which it ends."""
-    terms = numbered.select("conv_id", "n_words", *_HALVES)
     if conv_ids is not None:
-        terms = terms.union(conv_ids.select(F.col("conv_id").cast("long"), *[F.lit(0)] * 3).dropna(subset="conv_id"))
-    return terms.groupBy("conv_id").agg(
-        _key(*map(F.bit_xor, _HALVES)).alias("node"), F.sum("n_words").alias("total_words")
+        standing = conv_ids.select(F.col("conv_id").cast("long"), F.lit(0).alias("step"), F.lit(0).alias("n_words"))
+        steps = steps.unionByName(standing, allowMissingColumns=True)
+    steps = steps.where(F.col("conv_id").isNotNull()).select("*", blocks.block)
+    counted = blocks.fold(steps, ["step", "turn", "role", "turn_digest"], {"step": TOTAL, "n_words": TOTAL})
+    terms = {half: F.xxhash64(F.lit(half), "step_so_far", "turn_digest") * F.col("step") for half in _HALVES}
+    hashed = blocks.fold(counted.withColumns(terms), ["step_so_far"], dict.fromkeys(_HALVES, _XOR))
+    return hashed.select(
+        "conv_id",
+        F.col("step_so_far").alias("depth"),
+        _key(*(F.col(f"{half}_so_far") for half in _HALVES)).alias("node"),
+        _key(*(F.col(f"{half}_so_far").bitwiseXOR(F.col(half)) for half in _HALVES)).alias("parent"),
+        _key(*(F.col(f"{half}_all") for half in _HALVES)).alias("sequence"),
+        "turn_digest",
+        "n_words",
+        F.col("n_words_all").alias("total_words"),
+        (F.col("n_words_all") - F.col("n_words_so_far") + F.col("n_words")).alias("words_ahead"),
     )
 
 
-def _weighted_prefixes(numbered: DataFrame, sequences: DataFrame, block_turns: int) -> DataFrame:
+def _weighted_prefixes(prefixes: DataFrame, sequences: DataFrame) -> DataFrame:
     """A row for each sequence and depth from 0, with the ``words_ahead`` from that turn to the sequence's end."""
-    folds = {"high": F.bit_xor, "low": F.bit_xor, "n_words": F.sum}
-    block = period_number(F.col("depth"), block_turns).alias(BLOCK)
-    earlier_blocks = Window.partitionBy("conv_id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    before = (F.coalesce(fold(c).over(earlier_blocks), F.lit(0)).alias(f"{c}_before") for c, fold in folds.items())
-    blocks = (
-        numbered.groupBy("conv_id", block)
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .join(sequences.drop("node"), "conv_id")
-        .select("conv_id", BLOCK, "weight", "total_words", *before)
-    )
-    so_far = Window.partitionBy("conv_id", BLOCK).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    reached = {half: F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")) for half in _HALVES}
-    words_behind = F.col("n_words_before") + F.sum("n_words").over(so_far) - F.col("n_words")
-    below_root = numbered.select("*", block).join(blocks, ["conv_id", BLOCK]).select(
-        "conv_id",
-        "weight",
-        "depth",
-        "n_words",
-        (F.col("total_words") - words_behind).alias("words_ahead"),
-        _key(*reached.values()).alias("node"),
-        _key(*(bits.bitwiseXOR(F.col(half)) for half, bits in reached.items())).alias("parent"),
-        "turn_digest",
-    )
     zero = F.lit(0).cast("long")
-    roots = sequences.select("conv_id", "weight", F.col("total_words").alias("words_ahead"))
+    roots = sequences.withColumnRenamed("total_words", "words_ahead")
     roots = roots.withColumns({"depth": zero, "n_words": zero, "node": _key(zero, zero)})
-    return below_root.unionByName(roots, allowMissingColumns=True)
+    below = join_on(prefixes.where(F.col("depth") > 0), sequences.select("conv_id", "weight"), ["conv_id"])
+    return below.drop("total_words").unionByName(roots, allowMissingColumns=True)
 
 
-def _subtree_totals(prefixes: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Each node's ``n_leaves`` and ``saved_tokens``, summed over the sequences that pass through it.
+def _with_subtrees(nodes: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Add ``n_children``, the ``salts`` that those have, and the sums over the sequences that pass through a node.
 
     What is saved is all that the members say from there on, less each node's words once. A node's
     words are charged to its least member, and the nodes charged to a sequence are always its last.
     """
-    charges = nodes.select("conv_id", F.col("n_words").alias("charged"), F.lit(0).alias("leaf"))
-    facts = charges.union(leaves.select("conv_id", F.lit(0), F.lit(1))).groupBy("conv_id")
-    facts = facts.agg(F.sum("charged").alias("charged"), F.sum("leaf").alias("leaf"))
+    proper_prefixes = nodes.select(F.col("parent").alias("sequence")).distinct()
+    leaves = weighted.where(F.col("depth") == 0).join(proper_prefixes, "sequence", "left_anti")
+    facts = (
+        nodes.select("sequence", F.col("n_words").alias("charged"), F.lit(0).alias("leaf"))
+        .union(leaves.select("sequence", F.lit(0), F.lit(1)))
+        .groupBy("sequence")
+        .agg(F.sum("charged").alias("charged"), F.sum("leaf").alias("leaf"))
+    )
     saved = F.col("weight") * F.col("words_ahead") - F.least(F.coalesce("charged", F.lit(0)), "words_ahead")
-    passing = _spread_join(prefixes.select("node", "conv_id", "weight", "words_ahead"), facts, "conv_id")
-    return passing.groupBy("node").agg(F.sum("leaf").alias("n_leaves"), F.sum(saved).alias("saved_tokens"))
+    passing = join_on(weighted, facts, ["sequence"], "left").select("node", "leaf", saved.alias("saved"))
+    children = nodes.where(F.col("depth") > 0).select(F.col("parent").alias("node"), _salt(nodes))
+    own = nodes.drop("sequence")
+    return (
+        own.unionByName(passing, allowMissingColumns=True)
+        .unionByName(children, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            *(F.max(name).alias(name) for name in own.drop("node").columns),
+            F.count("salt").alias("n_children"),
+            F.sum("leaf").alias("n_leaves"),
+            F.sum("saved").alias("saved_tokens"),
+            F.collect_set("salt").alias("salts"),
+        )
+    )
 
 
-def _spread_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """A left join with one row of ``facts`` per key, in which the rows of a frequent key are salted by ``node``."""
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(shuffle_width(rows.sparkSession))))
-    return salted.join(salted.select(key, "salt").distinct().join(facts, key), [key, "salt"], "left").drop("salt")
+def _with_parents(nodes: DataFrame) -> DataFrame:
+    """Add ``parent_conv_id``. A parent is repeated for each salt of its children, so a wide one is spread."""
+    parents = nodes.select("node", "conv_id", F.explode("salts")).toDF("parent", "parent_conv_id", "salt")
+    return nodes.select("*", _salt(nodes)).join(parents, ["parent", "salt"], "left").drop("salt", "salts")
 
 
 def _joined_digest(parts: Iterator[str]) -> str:
