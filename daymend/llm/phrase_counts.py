@@ -10,6 +10,7 @@ A key is a language followed by words, each closed by a blank. A phrase's key is
 of the keys of its continuations, and sorts just before them.
 """
 
+import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -40,9 +41,10 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _ONE_BREAK = bytes.maketrans(
     (string.ascii_uppercase + BREAKS).encode(), (string.ascii_lowercase + "\n" * len(BREAKS)).encode()
 )
-# Ranges are sized for a word, and so a window, at every fourth character.
-_CHARS_PER_WINDOW = 4
-_SAMPLE_CHARS = 120
+# A window takes about the memory of so many numeric keys, and usual prose has one to so many bytes.
+_KEYS_PER_WINDOW, _BYTES_PER_WINDOW = 2, 6
+_SAMPLE_BYTES = 256
+_WINDOW = re.compile(rb"(?<!\S)\S[^\n]*")
 
 
 def count_phrases(
@@ -66,10 +68,10 @@ def count_phrases(
         raise InvalidArgument("a phrase needs at least one word and one occurrence")
     language = F.url_encode(F.coalesce(column(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(language.alias("lang"), text_of(text_col).alias("text"))
-    n_chars = total_of(texts, F.length("text"))
-    shards = sizes.shards(docs, n_chars // _CHARS_PER_WINDOW)
+    n_windows = total_of(texts, F.octet_length("text")) // _BYTES_PER_WINDOW
+    shards = sizes.shards(docs, n_windows * _KEYS_PER_WINDOW)
     with Scratch(docs.sparkSession, "windows") as scratch, scoped_settings(docs.sparkSession, SMALL_BATCHES):
-        sample = _sampled_keys(texts, max(1, n_chars // (SAMPLES_PER_SHARD * shards)))
+        sample = _sampled_keys(texts, min(1, SAMPLES_PER_SHARD * shards / max(n_windows, 1)))
         route = Route.along(choose_cuts(sample, shards, sizes.fan_out, scratch), sizes.fan_out)
         ranges = route.first_ranges
 
@@ -95,14 +97,24 @@ def count_phrases(
         return materialize(phrases.where((F.col("count") >= min_count) | (F.size("words") == 0)), "phrases")
 
 
-def _sampled_keys(texts: DataFrame, step: int) -> DataFrame:
-    """Roughly the key of the window after every ``step``-th character. Such keys only say where ranges are cut."""
-    phased = texts.withColumn("first", F.floor(F.rand(0) * step) + 1).where(F.col("first") <= F.length("text"))
-    places = F.sequence("first", F.length("text"), F.lit(step))
-    passages = F.transform(places, lambda place: F.substring("text", place.cast("int"), _SAMPLE_CHARS))
-    piece = F.regexp_extract(F.lower("passage"), rf"[\s{BREAKS}]+([^{BREAKS}]*)", 1)
-    key = F.regexp_replace(F.concat_ws(" ", "lang", piece, F.lit("")), r"\s+", " ")
-    return phased.select("lang", F.explode(passages).alias("passage")).select(key.cast("binary"))
+def _sampled_keys(texts: DataFrame, rate: float) -> DataFrame:
+    """About the keys of that share of the windows: of those that begin at randomly drawn bytes.
+
+    Each window has the same chance, however long its words or its text. The keys only say where ranges are cut.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            keys, draws = [], rng.binomial(pc.binary_length(batch["text"]).to_numpy(), rate)
+            for row in np.flatnonzero(draws):
+                lang, text = (batch[name][row].as_buffer().to_pybytes() for name in ("lang", "text"))
+                text = text.translate(_ONE_BREAK)
+                found = (_WINDOW.match(text, at, at + _SAMPLE_BYTES) for at in rng.integers(0, len(text), draws[row]))
+                keys += (b" ".join([lang, *window[0].split(), b""]) for window in found if window)
+            yield pa.record_batch({"key": pa.array(keys, pa.binary())})
+
+    return texts.mapInArrow(draw, "key binary")
 
 
 def _sorted_windows(languages: pa.Array, texts: pa.Array, max_words: int) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ WITH pieces AS (
     GROUP BY 1, 2
 ), scored AS (
     SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, rest.f AS r, n,
-        (1000 * whole.f::HUGEINT * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+        (1000 * whole.f::HUGEINT * n // (head.f::HUGEINT * rest.f))::BIGINT AS score, k AS cut
     FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
     JOIN totals USING (lang) LEFT JOIN inner_phrases USING (lang, words)
     JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[1:k]
@@ -23,5 +23,6 @@ WITH pieces AS (
     WHERE coalesce(longer, 0) < whole.f
     QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score, cut
 FROM scored QUALIFY rank <= 2000

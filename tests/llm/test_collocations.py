@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymend.errors import InvalidArgument
-from daymend.llm import collocations
+from daymend.llm import collocations, phrase_counts
 from daymend.llm.blocks import WorkSizes
 from daymend.llm.collocations import find_collocations, top_collocations
 from daymend.llm.phrase_counts import count_phrases
 from tests.llm.corpus import ODD_ROWS, prose, words_of
-from tests.support import bag, frame
+from tests.support import bag, frame, recorder
 
 COLUMNS = "lang string, text string"
 
@@ -88,6 +88,20 @@ def test_a_very_long_text_with_one_very_common_pair_counts_whole(spark):
     assert bag(found) == bag(plain_collocations(plain_counts(rows, 3), 100))
 
 
+def test_ranges_are_even_also_for_hot_pairs_lone_words_and_capitals_beyond_ascii(spark, tmp_path, monkeypatch):
+    rows = [("ru", f"Я{number}") for number in range(6000)]
+    rows.append(("en", "".join(f"Of the w{number}." for number in range(3000))))
+    (record, lengths), merged_runs = recorder(tmp_path / "lengths"), phrase_counts._merged_runs
+
+    def merge_and_measure(messages):
+        record((run := merged_runs(messages)).num_rows)
+        return run
+
+    monkeypatch.setattr(phrase_counts, "_merged_runs", merge_and_measure)
+    count_phrases(frame(spark, COLUMNS, rows), sizes=WorkSizes(shard_keys=1000))
+    assert max(lengths()) < 1000
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", ""), ("en", " .\t,")]])
 def test_no_words_give_no_rows(spark, rows):
     assert top_collocations(find_collocations(frame(spark, COLUMNS, rows))).collect() == []

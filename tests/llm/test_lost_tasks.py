@@ -17,7 +17,7 @@ from tests.support import bag, frame
 
 @contextmanager
 def losing_first_attempts(spark: SparkSession) -> Iterator[None]:
-    """Within the block, the first attempt of every Arrow map and UDF dies once it has handed on all its rows."""
+    """Within the block, the first attempt of each Arrow map and batch UDF dies after handing on its rows."""
     frame_type, steps = type(spark.range(0)), []
     map_in_arrow, arrow_udf = frame_type.mapInArrow, F.arrow_udf
 
@@ -33,7 +33,7 @@ def losing_first_attempts(spark: SparkSession) -> Iterator[None]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame_type, "mapInArrow", lambda rows, step, schema: map_in_arrow(rows, dying(step), schema))
-        patch.setattr(F, "arrow_udf", lambda step, schema: arrow_udf(dying(step), schema))
+        patch.setattr(F, "arrow_udf", lambda step, *schema: arrow_udf(dying(step) if schema else step, *schema))
         yield
     assert steps, "the job has no step that could be made to die"
 

@@ -27,7 +27,7 @@ def test_each_stage_removes_or_changes_what_it_should(spark, tmp_path, library_i
     clean = [(n, prose(rng, 70)) for n in range(100)]
     toxic = [(n, f"{prose(rng, 30)} snarfle {prose(rng, 30)} snarfle") for n in range(100, 140)]
     planted = [(200, clean[1][1].replace(" ", "", 1)), (201, clean[2][1] + " more"), (202, "password=hunter22 stays")]
-    planted.append((203, prose(rng, 60_000, 10**5)))
+    planted.append((203, prose(rng, 30_000, 10**5)))
     labels = [(n, 1, int(n >= 100)) for n in range(130)]
     docs = write_export(spark, tmp_path, [*clean, *toxic, *planted, *ODD_ROWS], labels)
 

@@ -29,7 +29,7 @@ def packed(ids: list[int]) -> bytes:
 
 @pytest.fixture(scope="module")
 def folder(data_root) -> str:
-    return str(data_root / "sf0.001")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +41,11 @@ def texts(folder) -> dict[int, str]:
 @pytest.mark.parametrize(
     "query", [queries.exact_duplicates, queries.phrase_collocations, queries.benchmark_contamination]
 )
-def test_a_query_matches_its_sql(spark, data_root, query):
-    folder, connection = data_root / "sf0.01", duckdb.connect()
+def test_a_query_matches_its_sql(spark, folder, query):
+    connection = duckdb.connect()
     for table in ("documents", "benchmark"):
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    found, expected = query(spark, str(folder)), connection.sql(expected_sql(query))
+    found, expected = query(spark, folder), connection.sql(expected_sql(query))
     assert (found.columns, bag(found)) == (expected.columns, bag(expected.fetchall()))
 
 
