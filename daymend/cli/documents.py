@@ -131,11 +131,11 @@ def _index(spark: SparkSession, args: Namespace) -> KeyedTable:
 
 
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The batch. Without ``seq`` it is loaded in no particular order, which suits unique ids."""
-    batch = read_batch(spark, args.batch)
-    if getattr(args, "versioned", False) and "seq" not in batch.columns:
+    """The batch. A ``seq`` that it lacks is made up, unless that would serve as the documents' version."""
+    batch = read_batch(spark, args.batch, numbered=not getattr(args, "versioned", False))
+    if "seq" not in batch.columns:
         raise InvalidArgument("versions come from seq, which the batch lacks")
-    return batch if "seq" in batch.columns else batch.withColumn("seq", F.monotonically_increasing_id())
+    return batch
 
 
 def _status(*reports: index_load.LoadReport) -> int:

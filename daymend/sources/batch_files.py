@@ -17,17 +17,21 @@ from daymend.sources.scratch import materialize
 from daymend.sources.task_files import resolve
 
 
-def read_batch(spark: SparkSession, location: str) -> DataFrame:
+def read_batch(spark: SparkSession, location: str, numbered: bool = False) -> DataFrame:
     """The rows of a file or folder, with every field and struct member that any file has.
 
     A field that a file lacks reads as null, but the file's rows do not supply it. So if the files
     differ, the rows get the column :data:`SUPPLIED`, by which loads and exports tell the two apart.
     Tasks read the footers, and each row is joined to the short entry of its own file. Files that
-    disagree on a type are refused.
+    disagree on a type are refused. With ``numbered``, rows that lack a ``seq`` get one by their place
+    in the scan, which is no particular order and suits unique ids.
     """
     if (schema := merged_schema(spark, [location])) is None:
         raise MissingTable(f"there is no batch at {location}")
     rows = spark.read.schema(schema).parquet(location)
+    file = rows.metadataColumn("_metadata")["file_path"]
+    if numbered and "seq" not in rows.columns:
+        rows = rows.withColumn("seq", F.monotonically_increasing_id())
     footers = materialize(_fields_of_files(spark, location), "footers")
     holders, n_files = dict(footers.select(F.explode("_fields")).groupBy("col").count().collect()), footers.count()
     if all(count == n_files for count in holders.values()):
@@ -35,15 +39,14 @@ def read_batch(spark: SparkSession, location: str) -> DataFrame:
 
     def supplied(path: Path, field: StructField) -> Column:
         name = ".".join(path)
-        # What no file holds comes from the name of a folder, and every row has it.
+        # What no file holds is a row's number or comes from the name of a folder, and every row has it.
         is_held = F.array_contains("_fields", name.lower()) if name.lower() in holders else F.lit(True)
         if not isinstance(field.dataType, StructType):
             return F.when(is_held, name)
         return F.when(is_held, F.when(F.expr(".".join(map(quoted, path))).isNull(), name).otherwise(f"{name}."))
 
     names = F.array_compact(F.array(*(supplied(*found) for found in walk_fields(schema))))
-    located = rows.withColumn("_file", rows.metadataColumn("_metadata")["file_path"])
-    return located.join(footers, "_file").select(*map(column, rows.columns), names.alias(SUPPLIED))
+    return rows.withColumn("_file", file).join(footers, "_file").select(*map(column, rows.columns), names.alias(SUPPLIED))
 
 
 def _fields_of_files(spark: SparkSession, location: str) -> DataFrame:

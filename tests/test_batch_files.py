@@ -58,6 +58,15 @@ def test_an_action_leaves_out_what_its_file_lacks_and_keeps_its_nulls(spark, fol
     ]
 
 
+def test_files_without_seq_are_numbered_for_an_export_but_give_no_versions(spark, tmp_path):
+    for columns, row in (("id string, note string", ("a", None)), ("id string, channel string", ("b", "web"))):
+        frame(spark, columns, [row]).write.parquet(str(tmp_path / "in"), mode="append")
+    command = ["export-bulk", str(tmp_path / "in"), str(tmp_path / "out")]
+    assert (main([*command, "--versioned"]), main(command)) == (2, 0)
+    bodies = [line for path in (tmp_path / "out").glob("part-*") for line in path.read_text().splitlines()[1::2]]
+    assert sorted(bodies) == ['{"id":"a","note":null}', '{"id":"b","channel":"web"}']
+
+
 def test_equal_files_need_no_marks_and_clashing_or_missing_ones_are_refused(spark, folder, tmp_path):
     assert read_batch(spark, f"{folder}/batch_no=2").columns == ["seq", "id"]
     frame(spark, "seq long, id long", [(9, 9)]).write.parquet(f"{folder}/batch_no=9")
