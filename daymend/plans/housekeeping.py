@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymend.errors import InvalidArgument
 from daymend.functions.columns import column, comparable, sum_if
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import checked_days
@@ -17,6 +18,7 @@ from daymend.operators.partitions import Days, Stage, backup_journal, drop_parti
 from daymend.schemas import COUNTERS, DAY
 from daymend.session import report_frame
 from daymend.sources.partitioned import PartitionedTable, require_separate
+from daymend.sources.raw_folder import RawFolder
 
 # What became of a backup.
 RELEASED, KEPT = "released", "kept"
@@ -36,8 +38,9 @@ def release_backups(
     live rows beyond the backup's copies of them. A day with live rows and neither of these is
     ``released``: it leaves the backup, and can be swapped again. Any other is ``kept``.
     """
+    if isinstance(backup, RawFolder):
+        raise InvalidArgument("rows cannot be compared in a folder that was opened for its files")
     days = _backed_up_days(live, backup, days)
-    backup.require_whole(days)
 
     saved = live.conform(backup.read(days))
     row = F.struct(*(comparable(column(field.name), field.dataType).alias(field.name) for field in live.schema))
@@ -84,7 +87,9 @@ def _backed_up_days(live: PartitionedTable, backup: PartitionedTable, days: Days
     require_same_kind(live, backup)
     live.refresh()
     backup.refresh()
-    return sorted(set(backup.days()).intersection(backup.days() if days is None else checked_days(days)))
+    days = sorted(set(backup.days()).intersection(backup.days() if days is None else checked_days(days)))
+    backup.require_whole(days)
+    return days
 
 
 def _release(backup: PartitionedTable, days: list[str]) -> None:

@@ -6,7 +6,7 @@ import pytest
 
 from daymend.errors import BackupExists, CopyMismatch, InvalidArgument
 from daymend.operators.partitions import backup_partitions, restore_partitions
-from daymend.plans.housekeeping import release_restored_backups
+from daymend.plans.housekeeping import release_backups, release_restored_backups
 from daymend.plans.swap import swap_partitions
 from daymend.sources.raw_folder import RawFolder
 from daymend.sources.storage import TemporaryFolder
@@ -97,3 +97,5 @@ def test_files_and_rows_are_not_mixed(spark, places, tmp_path):
         swap_partitions(live, staged, day_table(spark, "folder", tmp_path / "rows"), ONE)
     with pytest.raises(InvalidArgument):
         live.append(staged.read())
+    with pytest.raises(InvalidArgument):
+        release_backups(live, staged, counters=[])
