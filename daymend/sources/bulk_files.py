@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from daymend.operators.actions import DOCUMENT_JSON, INDEX, UPDATE, VERSION, action_body, action_header
 from daymend.operators.id_groups import MAX_GROUP_BYTES, in_id_groups
 from daymend.operators.ordered import BLOCK, number_rows
+from daymend.session import cached
 
 
 def write_bulk_files(actions: DataFrame, location: str, max_bytes: int = MAX_GROUP_BYTES) -> None:
@@ -18,8 +19,9 @@ def write_bulk_files(actions: DataFrame, location: str, max_bytes: int = MAX_GRO
     """
     header = action_header(VERSION in actions.columns)
     lines = actions.select("id", "seq", F.concat_ws("\n", header, action_body()).alias("lines"))
-    grouped = in_id_groups(lines, F.octet_length("lines") + 1, max_bytes)
-    grouped.select("lines").write.option("maxRecordsPerFile", 0).text(location)
+    with cached(lines):
+        grouped = in_id_groups(lines, F.octet_length("lines") + 1, max_bytes)
+        grouped.select("lines").write.option("maxRecordsPerFile", 0).text(location)
 
 
 def read_bulk_files(spark: SparkSession, location: str, document: StructType, op: str = INDEX) -> DataFrame:

@@ -1,13 +1,18 @@
 """With broadcasts off, the stored rows that are shuffled follow the matches and not the table."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from daymend.operators import screening
 from daymend.operators.documents import update_documents, upsert_documents
 from daymend.operators.screening import matching_rows, may_match, other_rows
+from daymend.queries import expected_sql, streams
+from daymend.queries.workspace import DELIVERIES
 from daymend.session import scoped_settings
 from daymend.sources.keyed import KeyedTable
-from tests.support import bag, final_plan, frame, plan_metric
+from tests.support import assert_same_as_sql, bag, final_plan, frame, plan_metric
 
 STORED = 40_000
 
@@ -83,3 +88,20 @@ def test_small_changes_are_merged_with_each_other_and_only_many_rewrite_the_snap
     table.put(documents(spark, 30, total=9))
     expected |= {str(key): 9 for key in range(30)}
     assert (bag(table.read()), len(list(tmp_path.glob("*snapshot*")))) == (bag(expected.items()), 2)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_dedup_rows,
+        streams.stream_replace_documents,
+        streams.stream_apply_patches,
+        streams.stream_fault_episodes,
+    ],
+)
+def test_streams_look_up_their_stored_rows_through_a_filter(spark, no_broadcasts, odd_export, monkeypatch, query):
+    bloom_test = Mock(wraps=screening._bloom_test)
+    monkeypatch.setattr(screening, "_bloom_test", bloom_test)
+    result = query(spark, odd_export)
+    assert bloom_test.call_count >= DELIVERIES
+    assert_same_as_sql(result.toArrow(), expected_sql(query), odd_export)
