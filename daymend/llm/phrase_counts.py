@@ -14,7 +14,6 @@ import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa

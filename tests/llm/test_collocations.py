@@ -34,10 +34,8 @@ def plain_collocations(counts, min_count, percent=100) -> list[tuple]:
     found = []
     for (lang, words), a in candidates.items():
         spelt, n = f" {' '.join(words)} ", counts[lang, ()]
-        if not any(
-            other == lang and len(longer) > len(words) and 100 * count >= percent * a and spelt in f" {' '.join(longer)} "
-            for (other, longer), count in candidates.items()
-        ):
+        rivals = (longer for (other, longer), f in candidates.items() if other == lang and 100 * f >= percent * a)
+        if not any(len(longer) > len(words) and spelt in f" {' '.join(longer)} " for longer in rivals):
             cuts = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
             score, k, left, right = min((1000 * a * n // (left * right), k, left, right) for k, left, right in cuts)
             found.append((lang, " ".join(words), a, left, right, n, score, k))
@@ -49,7 +47,8 @@ def corpus() -> list[tuple]:
     languages = ["en", "de", None, "und", "", "pt BR+%", "en en"]
     rows = [(rng.choice(languages), prose(rng, rng.randint(1, 120), vocabulary=9)) for _ in range(80)]
     awkward = ["New\tYORK  city hall;new york", "a a a a a a a a", "x\x01 y x y x\x01y. é É é É", "und und, en en"]
-    return rows + [("en", text) for _, text in ODD_ROWS] * 3 + [(lang, text) for lang in languages for text in awkward] * 3
+    rows += [("en", text) for _, text in ODD_ROWS] * 3
+    return rows + [(lang, text) for lang in languages for text in awkward] * 3
 
 
 @pytest.mark.parametrize("sizes", [WorkSizes(2000, 250, fan_out=4), WorkSizes()])
@@ -76,7 +75,8 @@ def test_ties_in_the_ranking_go_by_count_and_then_by_bytes(spark):
 
 
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
-    counts = {("en", ()): 10**15 + 7, ("en", ("a",)): 10**13 + 1, ("en", ("b",)): 10**13 + 3, ("en", ("a", "b")): 10**13}
+    huge = {"": 10**15 + 7, "a": 10**13 + 1, "b": 10**13 + 3, "a b": 10**13}
+    counts = {("en", tuple(phrase.split())): count for phrase, count in huge.items()}
     table = frame(spark, "lang string, words array<string>, count long", [(*key, n) for key, n in counts.items()])
     monkeypatch.setattr(collocations, "count_phrases", lambda *_: table)
     assert bag(find_collocations(table)) == bag(plain_collocations(counts, 100))

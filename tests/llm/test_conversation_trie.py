@@ -67,7 +67,7 @@ def test_every_node_equals_its_definition(spark, sizes):
 def test_a_very_common_and_a_very_long_conversation_are_split(spark):
     long_text = "word " * 400_000
     rows = [(conv_id, turn, "user", "the same") for conv_id in range(3000) for turn in range(2)]
-    rows += [(conv_id, turn, "user", f"turn {turn}") for conv_id, size in ((5000, 150), (5001, 90)) for turn in range(size)]
+    rows += [(n, turn, "user", f"turn {turn}") for n, size in ((5000, 150), (5001, 90)) for turn in range(size)]
     rows += [(6000, 0, "user", long_text), (6001, 0, "user", long_text), (6002, 0, "user", long_text + "!")]
     trie = build_conversation_trie(frame(spark, TURNS, rows), block_turns=16, list_span=100)
     assert bag(trie.with_end_digests().select(*FIGURES)) == bag(plain_trie(rows))

@@ -78,8 +78,8 @@ def test_hits_equal_their_definition_in_shards_and_blocks_of_any_size(spark, wid
     items = [(number, prose(rng, rng.randint(1, 25), 12)) for number in range(8, 24)]
     items += [(1, None), (2, " ?! "), (3, "ZOË naïve"), (4, "Zoë, NAÏVE"), (5, "日本語のテキスト"), (None, "without an ID")]
     items += [items[0], (8, "same row"), (100, items[1][1]), (6, "twice over one")]
-    rows = [(n, prose(rng, 40, 12) + rng.choice(items[:16])[1][rng.randrange(9) :] + prose(rng, n % 5)) for n in range(60)]
-    rows += ODD_ROWS
+    quotes = (rng.choice(items[:16])[1][rng.randrange(9) :] for _ in range(60))
+    rows = [*((n, prose(rng, 40, 12) + quote + prose(rng, n % 5)) for n, quote in enumerate(quotes)), *ODD_ROWS]
     docs = documents(spark, rows, clashing=["row", "spans", "n_words", "item_id"])
     found = find_contamination(docs, frame(spark, ITEMS, items), width, sizes)
     assert bag(found) == bag(plain_search(rows, items, width))
@@ -96,7 +96,8 @@ def test_a_stored_index_serves_several_benchmarks_and_very_long_texts(spark, tmp
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "?!")]])
 def test_documents_without_words_have_no_hits(spark, rows):
     items = [(1, "some words")]
-    assert bag(find_contamination(documents(spark, rows), frame(spark, ITEMS, items))) == bag(plain_search(rows, items, 10))
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items))
+    assert bag(found) == bag(plain_search(rows, items, 10))
 
 
 def test_removal_cuts_merged_spans_and_keeps_every_row(spark):
@@ -104,4 +105,4 @@ def test_removal_cuts_merged_spans_and_keeps_every_row(spark):
     docs = documents(spark, rows, clashing=["spans", "locator"])
     cleaned = remove_contamination(docs, frame(spark, ITEMS, [(1, "one two three four five")]), window_words=3)
     assert cleaned.columns == docs.columns
-    assert bag(cleaned.select("doc_id", "text")) == bag([(1, "Keep é. ! Keep; "), (1, "one two"), (None, ""), (2, None)])
+    assert bag(cleaned.select("doc_id", "text")) == bag([(1, "Keep é. ! Keep; "), rows[1], (None, ""), rows[3]])
