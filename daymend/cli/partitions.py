@@ -237,8 +237,8 @@ def release_restored(spark: SparkSession, args: Namespace) -> int:
 
 @command(*LIVE, OUT, days_argument(ALL_DAYS), switch("--sorted", "write the layout that sort gives by default"))
 def compact(spark: SparkSession, args: Namespace) -> int:
-    """Merge the small files of a folder's days, each verified before it replaces the old ones."""
-    live = ParquetFolder(spark, args.live, day_column=args.day_column)
+    """Merge the small files of days, each verified before it replaces the old ones."""
+    live = live_table(spark, args)
     layout = compaction.ProbeLayout() if args.sorted else None
     report = compaction.compact_partitions(live, chosen_days(args, live), layout=layout)
     return _show_and_judge(report, args, compaction.FAILED)
@@ -252,8 +252,8 @@ def compact(spark: SparkSession, args: Namespace) -> int:
     argument("--filter-on", type=_names, default=compaction.ProbeLayout.filter_on, help="columns with Bloom filters"),
 )
 def sort(spark: SparkSession, args: Namespace) -> int:
-    """Rewrite a folder's days so that a probe for one second or session skips most of their data."""
-    live = ParquetFolder(spark, args.live, day_column=args.day_column)
+    """Rewrite days so that a probe for one second or session skips most of their data."""
+    live = live_table(spark, args)
     report = compaction.sort_partitions(live, chosen_days(args, live), compaction.ProbeLayout(args.by, args.filter_on))
     return _show_and_judge(report, args, compaction.FAILED)
 

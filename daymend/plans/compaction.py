@@ -1,4 +1,4 @@
-"""Rewriting a folder's days into better files, with the same rows.
+"""Rewriting a table's days into better files, with the same rows.
 
 A day is written once, into a draft inside the table, and read back there. Only files that have
 proved equal take the day's place, by a rename. So a rewrite that fails or is stopped at any point
@@ -6,7 +6,8 @@ leaves the old rows, and no staging folder is involved. The old files are retire
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -21,7 +22,7 @@ from daymend.operators.fingerprints import fingerprints
 from daymend.operators.partitions import Days
 from daymend.schemas import DAY
 from daymend.session import report_frame
-from daymend.sources.partitioned import ParquetFolder
+from daymend.sources.partitioned import ParquetFolder, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ class ProbeLayout:
 
 
 def compact_partitions(
-    table: ParquetFolder, days: Days | None = None, file_bytes: int = FILE_BYTES, layout: ProbeLayout | None = None
+    table: PartitionedTable, days: Days | None = None, file_bytes: int = FILE_BYTES, layout: ProbeLayout | None = None
 ) -> DataFrame:
     """Rewrite the listed days, by default all, that have more files than their size needs.
 
@@ -63,25 +64,37 @@ def compact_partitions(
     on. The report has each day's ``status`` and its files and rows before and after; the rows of a
     failed day are unknown. Give the ``layout`` of a sorted table, or the rewritten days lose it.
     """
-    before, needed = _file_counts(table, days, file_bytes)
-    scattered = {day: count for day, count in needed.items() if before[day] > count}
-    untouched = set(before) - set(scattered)
-    done = {day: (COMPACTED, rows) for day, rows in _rewrite(table, scattered, layout).items()}
-    spared = dict.fromkeys(untouched, 0) | table.row_counts(untouched)
-    return _report(table, before, done | {day: (ALREADY_COMPACT, rows) for day, rows in spared.items()})
+    with _files_of(table) as folder:
+        before, needed = _file_counts(folder, days, file_bytes)
+        scattered = {day: count for day, count in needed.items() if before[day] > count}
+        untouched = set(before) - set(scattered)
+        done = {day: (COMPACTED, rows) for day, rows in _rewrite(folder, scattered, layout).items()}
+        spared = dict.fromkeys(untouched, 0) | folder.row_counts(untouched)
+        return _report(folder, before, done | {day: (ALREADY_COMPACT, rows) for day, rows in spared.items()})
 
 
 def sort_partitions(
-    table: ParquetFolder, days: Days | None = None, layout: ProbeLayout = ProbeLayout(), file_bytes: int = FILE_BYTES
+    table: PartitionedTable, days: Days | None = None, layout: ProbeLayout = ProbeLayout(), file_bytes: int = FILE_BYTES
 ) -> DataFrame:
     """Rewrite the listed days, by default all, in a layout for probes. The report is as for a compaction."""
-    before, needed = _file_counts(table, days, file_bytes)
-    return _report(table, before, {day: (SORTED, rows) for day, rows in _rewrite(table, needed, layout).items()})
+    with _files_of(table) as folder:
+        before, needed = _file_counts(folder, days, file_bytes)
+        return _report(folder, before, {day: (SORTED, rows) for day, rows in _rewrite(folder, needed, layout).items()})
+
+
+@contextmanager
+def _files_of(table: PartitionedTable) -> Iterator[ParquetFolder]:
+    """The table's folder, with any stopped exchange settled. Readers are told of the new files afterwards."""
+    folder = table.as_folder()
+    try:
+        folder.refresh()
+        yield folder
+    finally:
+        table.refresh()
 
 
 def _file_counts(table: ParquetFolder, days: Days | None, file_bytes: int) -> tuple[dict[str, int], dict[str, int]]:
     """How many files each listed day has, and how many it needs."""
-    table.refresh()
     days = sorted(set(table.days()).intersection(table.days() if days is None else checked_days(days)))
     table.require_whole(days)
     sizes = {day: [file.size for file in table.data_files(day)] for day in days}

@@ -116,6 +116,10 @@ class PartitionedTable(ABC):
     def refresh(self) -> None:
         """Make what is in storage visible to readers."""
 
+    @abstractmethod
+    def as_folder(self) -> "ParquetFolder":
+        """The table's files as a plain folder. After changing them through it, :meth:`refresh` the table."""
+
     def row_counts(self, days: Iterable[str] | None = None) -> dict[str, int]:
         """The number of rows of each of the days that has any."""
         return rows_per_day(self.read(days), self.day_column)
@@ -236,6 +240,11 @@ class CatalogTable(PartitionedTable):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def as_folder(self) -> "ParquetFolder":
+        if not self._is_parquet or self.folder.exists(RELEASES):
+            raise InvalidArgument(f"the days of {self.name} are not all Parquet files in their usual folders")
+        return ParquetFolder(self.spark, self.folder.location, self.schema, self.day_column)
+
     def location_of(self, day: str) -> str:
         """The folder from which the catalog has readers take a day."""
         described = self._sql(f"DESCRIBE EXTENDED IDENTIFIER(:t) {self._partition(day)}").collect()
@@ -338,6 +347,9 @@ class ParquetFolder(PartitionedTable):
             else:
                 self.folder.move(f"{_DISPLACED}/{name}", name)
 
+    def as_folder(self) -> Self:
+        return self
+
     @contextmanager
     def draft(self, writer_options: Mapping[str, object] | None = None) -> Iterator[Self]:
         """An empty table like this one and hidden inside it, for the length of a block."""

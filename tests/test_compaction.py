@@ -70,6 +70,13 @@ def test_a_waiting_repair_outlives_a_compaction(spark, scattered, tmp_path):
     assert bag(scattered.read()) == bag(SCATTERED[:2])
 
 
+def test_readers_of_a_catalog_table_find_its_compacted_files(spark, scattered, tmp_path):
+    table = day_table(spark, "catalog", tmp_path / "live")
+    assert bag(table.read()) == bag(SCATTERED)
+    assert compact_partitions(table).first()[1:4] == ("compacted", 3, 1)
+    assert (bag(table.read()), len(table.read().inputFiles())) == (bag(SCATTERED), 1)
+
+
 @pytest.fixture
 def busy_days(spark, tmp_path):
     """60,000 readings in no order, a third of them in one second."""
