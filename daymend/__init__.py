@@ -29,7 +29,7 @@ from daymend.operators.sending import DeliveryPolicy
 from daymend.plans.bulk import write_bulk_actions
 from daymend.plans.compaction import ProbeLayout, compact_partitions, sort_partitions
 from daymend.plans.dedup import dedup_partitions
-from daymend.plans.index_load import load_by_replacement, load_by_upsert
+from daymend.plans.index_load import load_by_replacement, load_by_upsert, upsert_files
 from daymend.plans.publish import dedup_and_swap, repair_and_swap
 from daymend.plans.relocation import publish_partitions, roll_back_publication
 from daymend.plans.repair import repair_partitions
@@ -82,6 +82,7 @@ __all__ = [
     "to_bulk_actions",
     "update_documents",
     "upsert_documents",
+    "upsert_files",
     "with_document_id",
     "write_bulk_actions",
     "write_partition_clones",

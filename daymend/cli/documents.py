@@ -5,7 +5,6 @@ from argparse import BooleanOptionalAction, Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daymend.cli.commands import (
     FAILURE,

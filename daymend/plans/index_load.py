@@ -27,6 +27,7 @@ from daymend.operators.documents import (
 )
 from daymend.operators.patches import VALID, judge_patches, patch_values
 from daymend.schemas import PATCH_FIELDS, SUPPLIED
+from daymend.sources.batch_files import read_batch
 from daymend.sources.keyed import KeyedTable, Step
 from daymend.sources.rejects import set_aside
 from daymend.sources.scratch import materialize
@@ -91,6 +92,12 @@ def load_by_upsert(
     return _logged(index, report)
 
 
+def upsert_files(index: KeyedTable, location: str, rejects: str) -> LoadReport:
+    """:func:`load_by_upsert` of a folder of Parquet files as one batch, whichever columns each of them has."""
+    index.require()
+    return load_by_upsert(index, read_batch(index.spark, location, numbered=True), rejects)
+
+
 def load_patches(
     index: KeyedTable,
     patches: DataFrame,

@@ -46,7 +46,8 @@ def read_batch(spark: SparkSession, location: str, numbered: bool = False) -> Da
         return F.when(is_held, F.when(F.expr(".".join(map(quoted, path))).isNull(), name).otherwise(f"{name}."))
 
     names = F.array_compact(F.array(*(supplied(*found) for found in walk_fields(schema))))
-    return rows.withColumn("_file", file).join(footers, "_file").select(*map(column, rows.columns), names.alias(SUPPLIED))
+    described = rows.withColumn("_file", file).join(footers, "_file")
+    return described.select(*map(column, rows.columns), names.alias(SUPPLIED))
 
 
 def _fields_of_files(spark: SparkSession, location: str) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from daymend.cli import main
 from daymend.errors import MissingTable, SchemaMismatch
 from daymend.operators.actions import to_bulk_actions
+from daymend.plans.index_load import upsert_files
 from daymend.sources.batch_files import read_batch
 from daymend.sources.keyed import KeyedTable
-from tests.support import bag, frame
+from tests.support import bag, files_under, frame
 
 FILES = {
     "seq long, id string, note string, billing struct<city: string, tariff: string>": [
@@ -74,3 +75,10 @@ def test_equal_files_need_no_marks_and_clashing_or_missing_ones_are_refused(spar
         read_batch(spark, folder)
     with pytest.raises(MissingTable):
         read_batch(spark, str(tmp_path / "absent"))
+
+
+def test_nothing_is_written_for_an_index_that_does_not_exist(spark, folder, tmp_path):
+    before = files_under(tmp_path)
+    with pytest.raises(MissingTable):
+        upsert_files(KeyedTable(spark, str(tmp_path / "invoices")), folder, str(tmp_path / "rejects"))
+    assert files_under(tmp_path) == before
