@@ -74,7 +74,7 @@ def test_megabytes_of_names_are_masked_in_linear_time(spark):
     assert masked.first().text == "filler " * 300_000 + "token=[SECRET] end"
 
 
-def test_planted_keys_are_recalled_and_planted_names_raise_few_alarms():
+def test_planted_keys_are_recalled_and_names_that_the_code_defines_raise_few_alarms():
     rng = random.Random(1)
     places = ["Authorization: Bearer {}", "private_key => '{}'", "db://admin:{}@host", "set_auth({})", "the pwd is {}"]
     alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_letters + "-_")
