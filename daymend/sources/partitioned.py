@@ -288,6 +288,7 @@ class ParquetFolder(PartitionedTable):
 
     Files that :meth:`adopt` and :meth:`drop` take out are deleted only if this object itself put
     them there. Any others are retired, and :meth:`retired_folders` lists them for a retention policy.
+    An exchange of files that was stopped is settled by :meth:`refresh`, and before a schema is inferred.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, day_column: str = DAY):

@@ -31,6 +31,7 @@ class RawFolder(ParquetFolder):
     def __init__(self, spark: SparkSession, location: str, day_column: str = DAY):
         super().__init__(spark, location, StructType().add(day_column, StringType()), day_column)
         self._refuse_if_fed_by_stream()
+        self.refresh()
 
     def files(self, days: Iterable[str], copy_to: "RawFolder | None" = None) -> DataFrame:
         """The day, ``name``, ``sha256`` and number of ``rows`` of each data file of some days.

@@ -9,7 +9,7 @@ from daymend.operators.partitions import backup_partitions, restore_partitions
 from daymend.plans.housekeeping import release_backups, release_restored_backups
 from daymend.plans.swap import swap_partitions
 from daymend.sources.raw_folder import RawFolder
-from daymend.sources.storage import TemporaryFolder
+from daymend.sources.storage import Folder, TemporaryFolder
 from tests.support import bag, day_table
 
 ONE, TWO, THREE = "20240101", "20240102", "20240103"
@@ -91,6 +91,23 @@ def test_a_day_whose_promotion_fails_gets_its_files_back(places, folders, monkey
     assert contents(folders[0], ONE, TWO) == contents(folders[1], ONE) | old
 
 
+def test_a_swap_killed_between_its_renames_is_resumed(spark, places, folders, monkeypatch):
+    move, old, new = Folder.move, contents(folders[0], ONE, TWO), contents(folders[1], ONE, TWO)
+
+    def move_until_a_live_day_is_out(folder, name, new_name):
+        if not contents(folders[0], TWO):
+            raise KeyboardInterrupt
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", move_until_a_live_day_is_out)
+        swap_partitions(*places, [ONE, TWO])
+    reopened = [RawFolder(spark, str(folder)) for folder in folders]
+    assert reopened[0].days() == [ONE, TWO, THREE]
+    swap_partitions(*reopened, [ONE, TWO], resume=True)
+    assert [contents(folder, ONE, TWO) for folder in folders] == [new, new, old]
+
+
 def test_files_and_rows_are_not_mixed(spark, places, tmp_path):
     live, staged, _ = places
     with pytest.raises(InvalidArgument):
