@@ -101,7 +101,8 @@ def test_documents_without_words_have_no_hits(spark, rows):
 
 
 def test_removal_cuts_merged_spans_and_keeps_every_row(spark):
-    rows = [(1, "Keep é. One, two THREE four! Keep; three four five"), (1, "one two"), (None, "one two three"), (2, None)]
+    quoting = "Keep é. One, two THREE four! Keep; three four five"
+    rows = [(1, quoting), (1, "one two"), (None, "one two three"), (2, None)]
     docs = documents(spark, rows, clashing=["spans", "locator"])
     cleaned = remove_contamination(docs, frame(spark, ITEMS, [(1, "one two three four five")]), window_words=3)
     assert cleaned.columns == docs.columns
