@@ -12,6 +12,7 @@ from daymend.functions.days import checked_days
 from daymend.functions.hashing import readable_id
 from daymend.operators.partitions import Days
 from daymend.operators.screening import matching_rows
+from daymend.operators.time_ranges import cover_times
 from daymend.plans.index_load import READING_ID_PARTS, LoadReport, load_by_upsert, reading_documents
 from daymend.schemas import DAY
 from daymend.sources.keyed import KeyedTable
@@ -28,8 +29,8 @@ def sync_after_swap(index: KeyedTable, live: PartitionedTable, days: Days, limit
 
     Only an id that occurs in those days, or whose document came from them, can change. Its
     document is chosen afresh from all days, and just the differences are stored, in one step. Of
-    the history only the key columns are read, to find the days that hold such ids, and only the
-    matching rows of those days are shuffled.
+    the history only the key columns are read, to find the days that hold such ids, and only where
+    Parquet's statistics allow their times. Only the matching rows of those days are shuffled.
     Returns each changed ``id`` with its ``change_kind``; a second run finds none.
     """
     days, parts = checked_days(days), list(READING_ID_PARTS)
@@ -37,8 +38,9 @@ def sync_after_swap(index: KeyedTable, live: PartitionedTable, days: Days, limit
     from_days = stored.where(column(live.day_column).isin(days)).select(*parts)
     with Scratch(live.spark, "sync") as scratch:
         affected = scratch.keep(live.read(days).where(all_present(parts)).select(*parts).union(from_days).distinct())
-        holding = rows_per_day(matching_rows(live.read(), affected, parts), live.day_column)
-        wanted = reading_documents(matching_rows(live.read(holding), affected, parts), limit)
+        at_their_times = cover_times(affected, "timestamp_s").holds("timestamp_s")
+        holding = rows_per_day(matching_rows(live.read().where(at_their_times), affected, parts), live.day_column)
+        wanted = reading_documents(matching_rows(live.read(holding).where(at_their_times), affected, parts), limit)
         held = index.lookup(affected.select(readable_id(parts).alias("id")))
 
         document = F.struct(*map(column, live.schema.names))

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import SECONDS_PER_DAY, day_number
 from daymend.operators.cleaning import counter_test
 from daymend.operators.dedup import dedup_by_key, rows_that_may_match, unseen_rows
 from daymend.operators.joins import join_on
+from daymend.operators.time_ranges import cover_times
 from daymend.schemas import DAY, READING_KEY
 from daymend.session import cached, empty_frame
 from daymend.sources.partitioned import PartitionedTable, clustered_by_day, rows_per_day
@@ -53,18 +55,28 @@ def repair_counts(progress: Iterable[StreamingQueryProgress]) -> list[tuple[int,
     return counts
 
 
-def dedup_stream(readings: DataFrame, target: PartitionedTable, checkpoint: str) -> DataStreamWriter:
+def dedup_stream(
+    readings: DataFrame, target: PartitionedTable, checkpoint: str, time_column: str = "timestamp_s"
+) -> DataStreamWriter:
     """Append to ``target`` each distinct row the first time that it is seen, however late.
 
     The target is the memory: a copy has the day of its original, so a micro-batch is compared
     only with the days that it touches and no state grows with the history. For the same reason
     a repeated micro-batch adds nothing. Of those days only the rows that may be copies are shuffled.
+
+    A copy has the time of its original too. If the rows have an integer ``time_column``, they are
+    stored in its order, and the stored pages that lie away from a micro-batch's times are not even read.
     """
+    is_timed = any(field.name == time_column and isinstance(field.dataType, IntegralType) for field in readings.schema)
+    order = [target.day_column, time_column] if is_timed else [target.day_column]
 
     def append_new(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            seen = rows_that_may_match(target.read(rows_per_day(batch, target.day_column)), batch)
-            target.append(clustered_by_day(unseen_rows(batch, seen), target.day_column))
+            stored = target.read(rows_per_day(batch, target.day_column))
+            if is_timed:
+                stored = stored.where(cover_times(batch, time_column).holds(time_column))
+            new = unseen_rows(batch, rows_that_may_match(stored, batch))
+            target.append(clustered_by_day(new, target.day_column).sortWithinPartitions(*map(column, order)))
 
     return for_each_batch(readings, checkpoint, append_new)
 
