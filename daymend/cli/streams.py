@@ -14,11 +14,11 @@ from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import ParquetFolder, merged_schema, require_columns
 from daymend.streaming import cleaning, documents, feeds, monitors
 
-# The jobs that keep a keyed table up to date, each with that table's key.
+# The jobs that keep a keyed table up to date, each with that table's key and the columns of its buckets.
 _MONITORS = {
-    "sessions": (documents.session_documents, SESSION_KEY),
-    "fault-windows": (monitors.fault_windows, monitors.WINDOW_KEY),
-    "fault-episodes": (monitors.fault_episodes, monitors.EPISODE_KEY),
+    "sessions": (documents.session_documents, SESSION_KEY, SESSION_KEY),
+    "fault-windows": (monitors.fault_windows, monitors.WINDOW_KEY, monitors.WINDOW_KEY),
+    "fault-episodes": (monitors.fault_episodes, monitors.EPISODE_KEY, monitors.EPISODE_BUCKET_KEY),
 }
 
 
@@ -29,6 +29,7 @@ _MONITORS = {
     argument("checkpoint", help="the folder from which a stopped job goes on"),
     argument("--schema", help="the columns of the files, as DDL; by default those of readings"),
     argument("--limit", type=parse_limit, default=DEFAULT_LIMIT),
+    argument("--buckets", type=int, help="bucket a monitor's table from its next full write on"),
     argument("--pause", type=float, default=60, help="seconds between two rounds"),
     switch("--once", "process what has arrived, then stop"),
 )
@@ -50,8 +51,9 @@ def _writer(spark: SparkSession, schema: StructType, args: Namespace) -> DataStr
         return cleaning.repair_stream(readings, args.out, args.checkpoint, args.limit)
     if args.job == "dedup":
         return cleaning.dedup_stream(readings, ParquetFolder(spark, args.out, schema), args.checkpoint)
-    monitor, key = _MONITORS[args.job]
-    return monitor(readings, KeyedTable(spark, args.out, key), args.checkpoint, limit=args.limit)
+    monitor, key, bucket_keys = _MONITORS[args.job]
+    table = KeyedTable(spark, args.out, key, buckets=args.buckets, bucket_keys=bucket_keys)
+    return monitor(readings, table, args.checkpoint, limit=args.limit)
 
 
 COMMANDS = (stream,)

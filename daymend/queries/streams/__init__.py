@@ -11,6 +11,7 @@ from daymend.sources.keyed import KeyedTable
 from daymend.streaming import cleaning, documents, monitors
 
 _STREAMED_FIELDS = StructType([PATCH_FIELDS[name] for name in ("status", "priority", "total_cents")])
+_MIN_BUCKETS = 4
 
 
 def stream_repair_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def stream_device_fault_windows(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's episodes of over-limit readings, with the days that they call to repair."""
     with Workspace(spark, data_dir) as space:
-        episodes = KeyedTable(spark, space.path("episodes"), monitors.EPISODE_KEY)
+        layout = {"buckets": _bucket_count(space.export("readings")), "bucket_keys": monitors.EPISODE_BUCKET_KEY}
+        episodes = KeyedTable(spark, space.path("episodes"), monitors.EPISODE_KEY, **layout)
         space.replay(
             lambda readings, checkpoint: monitors.fault_episodes(readings, episodes, checkpoint),
             {"readings": in_any_order()},
@@ -80,7 +82,7 @@ def stream_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replace_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the index after the batch's documents have arrived out of order."""
     with Workspace(spark, data_dir) as space:
-        index = space.index(DEFAULT_INDEX, space.export("invoice_index"))
+        index = _stored_index(space)
         space.replay(
             lambda batch, checkpoint: documents.replace_stream(
                 batch.drop("batch_no"), index, space.path("rejects"), checkpoint
@@ -93,7 +95,7 @@ def stream_replace_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, priority and total of each document after the patches have arrived out of order."""
     with Workspace(spark, data_dir) as space:
-        index = space.index(DEFAULT_INDEX, space.export("invoice_index"))
+        index = _stored_index(space)
         space.replay(
             lambda patches, checkpoint: documents.patch_stream(
                 patches, index, _STREAMED_FIELDS, space.path("rejects"), checkpoint
@@ -124,3 +126,13 @@ def stream_match_failures(spark: SparkSession, data_dir: str) -> DataFrame:
             {"invoice_batch": in_any_order(), "bulk_results": in_any_order()},
         )
         return spark.read.parquet(space.path("queue"))
+
+
+def _stored_index(space: Workspace) -> KeyedTable:
+    invoices = space.export("invoice_index")
+    return space.index(DEFAULT_INDEX, invoices, _bucket_count(invoices))
+
+
+def _bucket_count(export: DataFrame) -> int:
+    """A bucket for each split of the export, so that a larger one makes more buckets and not larger ones."""
+    return max(export.rdd.getNumPartitions(), _MIN_BUCKETS)

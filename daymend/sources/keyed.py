@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymend.errors import MissingTable
+from daymend.errors import InvalidArgument, MissingTable
 from daymend.functions.columns import column
 from daymend.functions.fields import widening_union
 from daymend.operators.screening import matching_rows, other_rows
@@ -43,6 +43,7 @@ class _State:
     schema: dict | None = None
     snapshot: str | None = None
     buckets: int | None = None
+    bucket_keys: list[str] | None = None
     changes: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
     digests: dict[str, str | None] = field(default_factory=dict)
@@ -53,6 +54,7 @@ class KeyedTable:
 
     With ``buckets``, this and all later snapshots are bucketed by key. A load then does not shuffle
     them, and a small one reads only the buckets of its keys. Such a table's keys must not be null.
+    One that is looked up by a part of its key names that part as ``bucket_keys``.
     """
 
     def __init__(
@@ -62,12 +64,15 @@ class KeyedTable:
         keys: Sequence[str] = ("id",),
         max_change_sets: int = 8,
         buckets: int | None = None,
+        bucket_keys: Sequence[str] = (),
     ):
+        if not set(bucket_keys) <= set(keys):
+            raise InvalidArgument("a table can be bucketed only by columns of its key")
         self.spark = spark
         self.folder = Folder(spark, location)
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
-        self._new_buckets = buckets
+        self._new_buckets = Buckets(list(bucket_keys or keys), buckets) if buckets else None
         self.journal = Journal(spark, self.folder.path("_journal"))
 
     def exists(self) -> bool:
@@ -109,10 +114,10 @@ class KeyedTable:
         If ``fields`` are named, only the keys and those of them that the table has are read.
         """
         state = self._stored_state()
-        if state.buckets and set(wanted.columns) == set(self.keys):
-            found = self._in_buckets(self._snapshot(state, wanted), wanted, "left_semi")
+        if self._is_bucketed_by(state, wanted.columns):
+            found = _in_buckets(self._snapshot(state, wanted), wanted, "left_semi")
             if state.changes:
-                found = found.union(self._in_buckets(self._versions(state, state.changes), wanted, "left_semi"))
+                found = found.union(_in_buckets(self._versions(state, state.changes), wanted, "left_semi"))
         else:
             stored = self._versions(state, [state.snapshot, *state.changes])
             found = matching_rows(stored, wanted, wanted.columns)
@@ -144,7 +149,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold the change sets into a new snapshot, which makes reading cheaper."""
         state = self._stored_state()
-        if state.changes or self._new_buckets not in (None, state.buckets):
+        if state.changes or self._new_buckets not in (None, self._buckets(state)):
             self._commit(self._with_snapshot(state, self._current(state)), None)
 
     def unused_folders(self) -> list[str]:
@@ -168,8 +173,8 @@ class KeyedTable:
         if not state.changes:
             return snapshot
         changes = self._versions(state, state.changes)
-        if state.buckets:
-            untouched = self._in_buckets(snapshot, changes, "left_anti")
+        if self._is_bucketed_by(state, self.keys):
+            untouched = _in_buckets(snapshot, changes.select(*map(column, self.keys)), "left_anti")
         else:
             untouched = other_rows(snapshot, changes, self.keys)
         return untouched.unionByName(_surviving(self._newest(changes) if len(state.changes) > 1 else changes))
@@ -181,16 +186,17 @@ class KeyedTable:
             return self._with_snapshot(state, self._current(state))
         return replace(state, changes=[self._write("changes", state, self._newest(changes))])
 
-    def _in_buckets(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join on the keys. Only one that does not match nulls can use the buckets."""
-        keys = others.select(*map(column, self.keys))
-        return rows.join(keys.distinct(), self.keys, how).select(*map(column, rows.columns))
+    def _buckets(self, state: _State) -> Buckets | None:
+        return Buckets(state.bucket_keys or self.keys, state.buckets) if state.buckets else None
+
+    def _is_bucketed_by(self, state: _State, names: Collection[str]) -> bool:
+        return bool(state.buckets) and set(names) == set(self._buckets(state).keys)
 
     def _snapshot(self, state: _State, wanted: DataFrame | None = None) -> DataFrame:
         if not state.buckets:
             return self._versions(state, [state.snapshot])
         location = self.folder.path(state.snapshot)
-        return Buckets(self.keys, state.buckets).read(self.spark, location, _stored_schema(state), wanted)
+        return self._buckets(state).read(self.spark, location, _stored_schema(state), wanted)
 
     def _versions(self, state: _State, names: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders. Those of a snapshot have a null version."""
@@ -201,9 +207,10 @@ class KeyedTable:
         return versions.groupBy(*map(column, self.keys)).agg(newest.alias("_row")).select("_row.*")
 
     def _with_snapshot(self, state: _State, rows: DataFrame) -> _State:
-        buckets = self._new_buckets or state.buckets
-        name = self._write("snapshot", state, rows, buckets)
-        return replace(state, schema=rows.schema.jsonValue(), snapshot=name, buckets=buckets, changes=[])
+        if self._new_buckets:
+            state = replace(state, buckets=self._new_buckets.count, bucket_keys=self._new_buckets.keys)
+        name = self._write("snapshot", state, rows, self._buckets(state))
+        return replace(state, schema=rows.schema.jsonValue(), snapshot=name, changes=[])
 
     def _with_changes(self, state: _State, rows: DataFrame, deleted: DataFrame | None) -> _State:
         changes = widened = widening_union(empty_frame(self.spark, StructType.fromJson(state.schema)), rows)
@@ -213,10 +220,10 @@ class KeyedTable:
         name = self._write("changes", state, changes.withColumn(_VERSION, F.lit(state.version).cast("long")))
         return replace(state, schema=widened.schema.jsonValue(), changes=[*state.changes, name])
 
-    def _write(self, kind: str, state: _State, rows: DataFrame, buckets: int | None = None) -> str:
+    def _write(self, kind: str, state: _State, rows: DataFrame, buckets: Buckets | None = None) -> str:
         name = f"{state.version + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         if buckets:
-            Buckets(self.keys, buckets).write(rows, self.folder.path(name))
+            buckets.write(rows, self.folder.path(name))
         else:
             rows.write.parquet(self.folder.path(name))
         return name
@@ -229,6 +236,11 @@ class KeyedTable:
         self.journal.append(asdict(state), position=state.version)
 
 
+def _in_buckets(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``. Only one that does not match nulls can use the buckets."""
+    return rows.join(keys.distinct(), keys.columns, how).select(*map(column, rows.columns))
+
+
 def _stored_schema(state: _State) -> StructType:
     return StructType.fromJson(state.schema).add(_VERSION, "long").add(_DELETED, "boolean")
 

@@ -16,6 +16,8 @@ from daymend.streaming.feeds import for_each_batch, into_table
 
 WINDOW_KEY = ("device_id", "window_start_s")
 EPISODE_KEY = ("device_id", "start_s")
+# Episodes are looked up by device, so their table is best bucketed by it.
+EPISODE_BUCKET_KEY = ("device_id",)
 ERROR_RATE_KEY = ("hour_start", "op")
 
 
@@ -53,6 +55,7 @@ def fault_episodes(
     Spark's session windows need a watermark, which would shut out late rows. Here a micro-batch
     is fused with the stored episodes of its devices, and an episode that a late row has joined
     to an earlier one stays behind marked ``absorbed``. Read with :func:`current_episodes`.
+    Of a snapshot that is bucketed by :data:`EPISODE_BUCKET_KEY`, only those devices' files are read.
     """
     days = F.sort_array(F.array_distinct(F.flatten(F.collect_set("partition_days"))))
     totals = {"failing_rows": F.sum("failing_rows"), "partition_days": days}

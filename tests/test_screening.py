@@ -99,7 +99,8 @@ def test_small_changes_are_merged_with_each_other_and_only_many_rewrite_the_snap
         streams.stream_fault_episodes,
     ],
 )
-def test_streams_look_up_their_stored_rows_through_a_filter(spark, no_broadcasts, odd_export, monkeypatch, query):
+def test_streams_look_up_unbucketed_rows_through_a_filter(spark, no_broadcasts, odd_export, monkeypatch, query):
+    monkeypatch.setattr(streams, "_bucket_count", lambda export: None)
     bloom_test = Mock(wraps=screening._bloom_test)
     monkeypatch.setattr(screening, "_bloom_test", bloom_test)
     result = query(spark, odd_export)

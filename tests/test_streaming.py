@@ -1,7 +1,10 @@
 """What the streaming jobs do across deliveries, and when a micro-batch is repeated after a crash."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymend.errors import InvalidArgument
@@ -45,6 +48,19 @@ def crash_after(deliver, monkeypatch):
     return run
 
 
+@contextmanager
+def other_buckets_damaged(table, folder, condition):
+    """Any read of a snapshot's file fails within the block, unless the file has a row that meets the condition."""
+    own = {path.rpartition("/")[2] for (path,) in table.read().where(condition).select(F.input_file_name()).collect()}
+    others = {path: path.read_bytes() for path in folder.glob("*/*.parquet") if path.name not in own}
+    assert (len(own), len(others)) == (1, 7)
+    for path in others:
+        path.write_bytes(b"made-up damage")
+    yield
+    for path, content in others.items():
+        path.write_bytes(content)
+
+
 def test_a_repair_reports_each_micro_batch_and_its_folder_is_read_by_its_log(spark, tmp_path, deliver):
     def job(stream, checkpoint):
         return cleaning.repair_stream(stream, str(tmp_path / "staged"), checkpoint)
@@ -122,6 +138,42 @@ def test_a_late_row_fuses_two_episodes_and_counts_once(spark, tmp_path, deliver,
     )
 
 
+def test_episodes_are_fused_from_the_bucket_of_their_device_alone(spark, tmp_path, deliver):
+    folder, layout = tmp_path / "episodes", {"buckets": 8, "bucket_keys": monitors.EPISODE_BUCKET_KEY}
+
+    def arrive(table, devices, *times):
+        rows = [{"device_id": device, "timestamp_s": at, "input_counter": 900} for device in devices for at in times]
+        deliver(lambda stream, checkpoint: monitors.fault_episodes(stream, table, checkpoint), readings(spark, rows))
+
+    arrive(KeyedTable(spark, str(folder), monitors.EPISODE_KEY, **layout), range(100), 0, 7200)
+    reopened = KeyedTable(spark, str(folder), monitors.EPISODE_KEY)
+    with other_buckets_damaged(reopened, folder, "device_id = 7"):
+        arrive(reopened, [7], 3600)
+    expected = [(7, 0, 7200), *((device, at, at) for device in range(100) if device != 7 for at in (0, 7200))]
+    for _ in range(2):
+        assert bag(monitors.current_episodes(reopened).select("device_id", "start_s", "end_s")) == bag(expected)
+        assert reopened.lookup(frame(spark, "start_s long, device_id long", [(0, 7)])).first().end_s == 7200
+        reopened.compact()
+    with pytest.raises(InvalidArgument):
+        KeyedTable(spark, str(folder), monitors.EPISODE_KEY, buckets=8, bucket_keys=["end_s"])
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_streamed_document_is_merged_from_its_own_bucket_alone(spark, tmp_path, deliver, whole):
+    index, rejects = KeyedTable(spark, str(tmp_path / "index"), buckets=8), str(tmp_path / "rejects")
+    index.publish(frame(spark, "id string, status string", [(str(number), "stored") for number in range(100)]))
+    fields = StructType([PATCH_FIELDS["status"]])
+    with other_buckets_damaged(index, tmp_path / "index", "id = '7'"):
+        if whole:
+            rows = frame(spark, "seq long, id string, status string", [(1, "7", "new")])
+            deliver(lambda feed, checkpoint: documents.replace_stream(feed, index, rejects, checkpoint), rows)
+        else:
+            rows = frame(spark, INVOICE_PATCHES, [(1, '{"id":7,"status":"new"}')])
+            deliver(lambda feed, checkpoint: documents.patch_stream(feed, index, fields, rejects, checkpoint), rows)
+    expected = ((str(number), "new" if number == 7 else "stored") for number in range(100))
+    assert bag(index.read().select("id", "status")) == bag(expected)
+
+
 def test_window_counts_survive_a_repeated_micro_batch(spark, tmp_path, deliver, crash_after):
     table = KeyedTable(spark, str(tmp_path / "windows"), monitors.WINDOW_KEY)
 
