@@ -13,10 +13,13 @@ Almost all of that product is zero or too small to matter, and sizes say where w
 4. A tile accumulates its overlaps and discards those below the bound that the two sizes give. It
    returns counts and a spanning forest, never pairs. The forests are then joined into components.
 
+Counting links takes every tile of a group of similar texts. Where only the groups are wanted, the
+tiles between rows that are already connected are skipped, so a close group costs time by its size.
+
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -72,12 +75,14 @@ def near_duplicate_groups(
     tiles: TileSizes = TileSizes(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Shingles are runs of words with A to Z in lower case; a text with fewer words is one shingle.
     One row per document: ``doc_id``, ``n_shingles``, ``n_links`` to other documents, and
-    ``component_id``, the least id that it reaches by links, its own included.
+    ``component_id``, the least id that it reaches by links, its own included. Without
+    ``count_links`` the groups are the same, and ``n_links`` is left out.
 
     A null or empty text, or one without words, has no shingles and no links. Long texts count
     whole, and a similarity equal to the threshold links. Every row is a document of its own, so
@@ -99,19 +104,20 @@ def near_duplicate_groups(
             .agg(F.min("node").alias("node"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), payload)
             .select("signature", "node", "least_id", "copies", "set.*")
         )
-        links = scratch.keep(_multiply(_with_home_blocks(distinct, tiles, scratch), least))
-        roots = least_members(links.select("node", "root"), scratch)
-
-        members = (
-            distinct.select("signature", "node", "least_id", "copies")
-            .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(roots, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-        )
+        homed = _with_home_blocks(distinct, tiles, scratch)
+        members = distinct.select("signature", "node", "least_id", (F.col("copies") - 1).alias("n_links"))
+        if count_links:
+            links = scratch.keep(_multiply(homed, _visits(_postings(homed), least), least))
+            roots = least_members(links.select("node", "root"), scratch)
+            counted = members.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            members = counted.withColumn("n_links", F.col("n_links") + F.coalesce("links", F.lit(0)))
+        else:
+            roots = _connect(homed, least, scratch)
+
+        members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         names = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        groups = join_on(members, names, ["root"]).select("signature", "component_id", n_links)
-        columns = ("doc_id", "n_shingles", "component_id", "n_links")
+        groups = join_on(members, names, ["root"]).select("signature", "component_id", "n_links")
+        columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
         linked = join_on(rows.where(may_link), groups, ["signature"]).select(*columns)
         alone = rows.where(~may_link).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
         return materialize(linked.union(alone.select(*columns)), "groups")
@@ -128,7 +134,7 @@ def drop_near_duplicates(
     given, held = column(id_col), spare_name("id")
     rank = F.struct(given.isNull().alias("unnamed"), given.alias("id"), locator(stored).alias("locator"))
     ranked = stored.withColumn(held, rank)
-    groups = near_duplicate_groups(ranked, shingle_words, threshold, id_col=held, text_col=text_col)
+    groups = near_duplicate_groups(ranked, shingle_words, threshold, id_col=held, text_col=text_col, count_links=False)
     return without_rows(stored, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.locator"))
 
 
@@ -215,18 +221,59 @@ def _with_home_blocks(rows: DataFrame, tiles: TileSizes, scratch: Scratch) -> Da
     return scratch.keep(join_on(hashed, parts, ["bucket"]).withColumn("home", home).drop("bucket", "parts"))
 
 
-def _multiply(rows: DataFrame, least: Fraction) -> DataFrame:
-    """For each linked row of each tile: its ``node``, its ``links`` there, and the ``root`` of its tree there."""
-    size = F.col("n_shingles")
-    postings = rows.select("node", "home", "n_shingles", F.explode("rarest").alias("shingle"))
-    holders = postings.groupBy("shingle", F.col("home").alias("other")).agg(
-        F.min(size).alias("smallest"), F.max(size).alias("largest"), F.count("*").alias("holders")
-    )
+def _postings(rows: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Each row once for each rarest ``shingle``, with the ``root`` that it is known to reach, or else itself."""
+    rooted = rows.withColumn("root", F.col("node")) if roots is None else rows.join(roots, "node", "left")
+    root = F.coalesce("root", "node").alias("root")
+    return rooted.select("node", "home", "n_shingles", root, F.explode("rarest").alias("shingle"))
+
+
+def _connect(rows: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """The roots that all links would give, from two passes that leave out most tiles of a close group.
+
+    First the holders of a shingle meet those in one of its blocks. Then they meet those that have
+    not reached its commonest root. Of two rows that are still apart one is such, so no group is split.
+    """
+    postings = _postings(rows)
+    spread = scratch.keep(postings.groupBy("shingle").agg(F.min("home").alias("hub"), F.max("home").alias("last")))
+    with_hubs = join_on(postings, spread, ["shingle"]).withColumn("seeks", F.col("home") == F.col("hub"))
+    links = _multiply(rows, _visits_of_seekers(scratch.keep(with_hubs), least), least)
+    roots = least_members(links.select("node", "root"), scratch)
+
+    # The holders of a shingle that lies in a single block have all met.
+    scattered = spread.where(F.col("hub") != F.col("last")).select("shingle")
+    rooted = scratch.keep(join_on(_postings(rows, roots), scattered, ["shingle"], "left_semi"))
+    votes = rooted.groupBy("shingle", "root").count()
+    commonest = votes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("commonest"))
+    undecided = join_on(rooted, commonest, ["shingle"]).withColumn("seeks", F.col("root") != F.col("commonest"))
+    more = scratch.keep(_multiply(rows, _visits_of_seekers(scratch.keep(undecided), least), least))
+    return roots if more.isEmpty() else least_members(roots.union(more.select("node", "root")), scratch)
+
+
+def _visits_of_seekers(postings: DataFrame, least: Fraction) -> DataFrame:
+    """The :func:`_visits` that bring together the pairs of postings of which at least one ``seeks``."""
+    # A seeker may visit any holder, and the others only seekers.
+    seen_by = F.explode(F.when(F.col("seeks"), F.lit([True, False])).otherwise(F.lit([True])))
+    return _visits(postings, least, postings.withColumn("seeks", seen_by), ("shingle", "seeks"))
+
+
+def _visits(
+    postings: DataFrame, least: Fraction, hosts: DataFrame | None = None, on: Sequence[str] = ("shingle",)
+) -> DataFrame:
+    """Each ``node`` with each ``other`` block in which a host of a fitting size and another root shares a shingle."""
+    size, root = F.col("n_shingles"), F.col("root")
+    by_block = (postings if hosts is None else hosts).groupBy(*on, F.col("home").alias("other"))
+    only_root = F.when(F.min(root) == F.max(root), F.min(root)).alias("only_root")
+    holders = by_block.agg(F.min(size).alias("smallest"), F.max(size).alias("largest"), only_root)
     sizes_fit = (F.col("largest") * least.denominator >= size * least.numerator) & (
         size * least.denominator >= F.col("smallest") * least.numerator
     )
-    has_company = (F.col("other") != F.col("home")) | (F.col("holders") > 1)
-    visits = postings.join(holders, "shingle").where(sizes_fit & has_company).select("node", "other").distinct()
+    has_company = ~root.eqNullSafe(F.col("only_root"))
+    return postings.join(holders, list(on)).where(sizes_fit & has_company).select("node", "other").distinct()
+
+
+def _multiply(rows: DataFrame, visits: DataFrame, least: Fraction) -> DataFrame:
+    """For each linked row of each tile: its ``node``, its ``links`` there, and the ``root`` of its tree there."""
     tiled = join_on(visits, rows.drop("rarest"), ["node"]).withColumns(
         {"upper": F.least("home", "other"), "lower": F.greatest("home", "other")}
     )

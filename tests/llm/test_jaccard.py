@@ -3,10 +3,12 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from daymend.llm import jaccard
 from daymend.llm.blocks import WorkSizes
 from daymend.llm.components import least_members
 from daymend.llm.jaccard import TileSizes, drop_near_duplicates, near_duplicate_groups
@@ -61,6 +63,35 @@ def test_links_and_groups_match_brute_force(spark, width, threshold, sizes, tile
     assert bag(near_duplicate_groups(docs, width, threshold, sizes, tiles)) == bag(expected)
 
 
+def test_groups_without_link_counts_match_brute_force(spark, monkeypatch):
+    linking_passes = Mock(wraps=least_members)
+    monkeypatch.setattr(jaccard, "least_members", linking_passes)
+    # These two pairs share all their rarest shingles, so one block of those cannot connect both.
+    stem = " ".join(f"stem{number}" for number in range(30))
+    tails = [" ".join(f"{name}{number}" for number in range(30)) for name in ("left", "right")]
+    texts = [f"{stem} apart{side}{copy} {tail}" for side, tail in enumerate(tails) for copy in range(2)] + tails * 5
+    rows = [*awkward_corpus(), *enumerate(texts, 1000)]
+    groups = near_duplicate_groups(documents(spark, rows), 5, 0.8, tiles=TileSizes(1, 60), count_links=False)
+    assert bag(groups) == bag(row[:3] for row in every_pair(rows, 5, 0.8))
+    assert linking_passes.call_count == 2
+
+
+def test_the_rows_of_a_close_group_are_multiplied_about_twice_each(spark, monkeypatch):
+    template = prose(random.Random(0), 100, 5000)
+    docs = documents(spark, [(number, f"{template} ending{number}") for number in range(400)])
+    multiply, multiplied = jaccard._multiply, []
+
+    def counting(rows, visits, least):
+        multiplied.append(visits.count())
+        return multiply(rows, visits, least)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    groups = near_duplicate_groups(docs, tiles=TileSizes(rows=8, entries=800), count_links=False)
+    assert bag(groups.select("component_id")) == bag([(0,)] * 400)
+    # Meeting each of the fifty blocks would take 20,000 rows.
+    assert multiplied[0] < 1200 and multiplied[1:] == [0]
+
+
 def test_a_similarity_at_the_threshold_links_and_one_row_of_a_group_stays(spark):
     words = [f"w{number}" for number in range(14)]
     at, below = " ".join(words[:12]), " ".join(["x", *words[3:]])
