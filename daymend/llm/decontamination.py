@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,14 @@ from daymend.llm.fm_index import END, BitVector, FmIndex, WaveletTree
 from daymend.llm.memory import SMALL_BATCHES, release_memory
 from daymend.llm.stored import as_stored, locator
 from daymend.llm.texts import Words, slices, spare_name, split_words, text_of, translated
+from daymend.operators.screening import may_match, other_rows
 from daymend.session import scoped_settings
 from daymend.sources.scratch import Scratch, materialize
 
 WORD = r"[0-9A-Za-z\x80-\U0010FFFF]+"
 WINDOW_WORDS = 10
+# So many passes of a removal cut nothing but hits.
+EXACT_PASSES = 3
 
 _BLANK_OUT = bytes(byte if re.fullmatch(WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
 _SHARDS = (
@@ -151,21 +154,26 @@ def remove_contamination(
     """The same rows and columns, with the spans of :func:`find_contamination` cut out of the texts.
 
     A cut runs from a span's first character to its last. Other texts, null ones too, stay as they
-    are, and a text that is all benchmark stays as a row without words.
-    """
-    stored, place, found = as_stored(docs), spare_name("locator"), spare_name("spans")
-    located = stored.withColumn(place, locator(stored))
-    report = find_contamination(located, benchmark, window_words, id_col=place, text_col=text_col)
-    cuts = report.where("contaminated").select(F.col("doc_id").alias(place), F.col("spans").alias(found))
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), word_spans.to_pylist())
-        return pa.array([text and _without_words(text, unwanted) for text, unwanted in pairs], pa.string())
+    are, and a text that is all benchmark stays as a row without words. Hardly any text without a
+    hit is shuffled.
 
-    text = column(text_col)
-    cleaned = F.coalesce(cut(F.when(F.col(found).isNotNull(), text), found), text)
-    return located.join(cuts, place, "left").withColumn(text_col, cleaned).drop(place, found)
+    A cut brings the words on its two sides together, and they may form a window of their own. So the
+    texts that were cut are searched again until none has a hit. After :data:`EXACT_PASSES`, each pass
+    also takes a doubling margin of words beside a span, so deeply nested passages need few passes.
+    """
+    place, found = spare_name("locator"), spare_name("spans")
+    clean, suspect = [], as_stored(docs)
+    for passes in count():
+        located = suspect.withColumn(place, locator(suspect))
+        report = find_contamination(located, benchmark, window_words, id_col=place, text_col=text_col)
+        cuts = report.where("contaminated").select(F.col("doc_id").alias(place), F.col("spans").alias(found))
+        if cuts.isEmpty():
+            break
+        clean.append(other_rows(located, cuts, [place]).drop(place))
+        hit = located.where(may_match(located, cuts, [place])).join(cuts, place)
+        shortened = _cut_out(column(text_col), F.col(found), margin=2**passes // 2**EXACT_PASSES)
+        suspect = materialize(hit.withColumn(text_col, shortened).drop(place, found), "cut-texts")
+    return reduce(DataFrame.union, clean, suspect)
 
 
 @dataclass(frozen=True)
@@ -198,9 +206,9 @@ def _as_one_list(values: pa.Array) -> pa.Array:
 def _blocks(benchmark: DataFrame, sizes: SearchSizes, scratch: Scratch) -> Iterator[pa.Table]:
     """The distinct items, measured first and then fetched in even blocks of about ``block_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
-    count = total_of(items, F.octet_length(F.concat_ws("", "item_id", "text"))) // sizes.block_bytes + 1
-    dealt = scratch.keep(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))), "block")
-    return (dealt.where(F.col("block") == block).toArrow() for block in range(count))
+    n_blocks = total_of(items, F.octet_length(F.concat_ws("", "item_id", "text"))) // sizes.block_bytes + 1
+    dealt = scratch.keep(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))), "block")
+    return (dealt.where(F.col("block") == block).toArrow() for block in range(n_blocks))
 
 
 def _search_block(index: DataFrame, block: pa.Table, width: int, scratch: Scratch) -> DataFrame:
@@ -264,7 +272,17 @@ def _merged(sorted_spans: Column) -> Column:
     return merge(sorted_spans)
 
 
-def _without_words(text: str, word_spans: list[dict[str, int]]) -> str:
+def _cut_out(text: Column, word_spans: Column, margin: int) -> Column:
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), lists.to_pylist())
+        return pa.array([_without_words(*pair, margin) for pair in pairs], pa.string())
+
+    return cut(text, word_spans)
+
+
+def _without_words(text: str, word_spans: list[dict[str, int]], margin: int) -> str:
     words = [word.span() for word in re.finditer(WORD, text)]
-    edges = [0, *(at for span in word_spans for at in (words[span["start"]][0], words[span["end"] - 1][1])), len(text)]
+    widened = ((max(span["start"] - margin, 0), min(span["end"] + margin, len(words))) for span in word_spans)
+    edges = [0, *(at for first, stop in widened for at in (words[first][0], words[stop - 1][1])), len(text)]
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -107,3 +107,12 @@ def test_removal_cuts_merged_spans_and_keeps_every_row(spark):
     cleaned = remove_contamination(docs, frame(spark, ITEMS, [(1, "one two three four five")]), window_words=3)
     assert cleaned.columns == docs.columns
     assert bag(cleaned.select("doc_id", "text")) == bag([(1, "Keep é. ! Keep; "), rows[1], (None, ""), rows[3]])
+
+
+def test_a_passage_that_a_cut_puts_together_is_removed_too(spark):
+    items = [(1, "one two three"), (2, "red green blue"), (3, "open close")]
+    nested = "keep " * 9 + "open " * 5 + "close " * 5 + "keep"
+    rows = [(1, "Keep: one two RED GREEN BLUE three. Keep"), (2, nested), (3, "one two keep three"), (4, None)]
+    cleaned = remove_contamination(documents(spark, rows), frame(spark, ITEMS, items)).collect()
+    assert not any(contaminated for _, _, _, contaminated, *_ in plain_search(cleaned, items, 10))
+    assert bag(cleaned) == bag([(1, "Keep: . Keep"), (2, "keep " * 9 + " keep"), *rows[2:]])
