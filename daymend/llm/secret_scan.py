@@ -37,6 +37,7 @@ _NAMED_VALUE = (
     r"[\"'`]?(?=([A-Za-z0-9+/_.=~!@#$%^&*-]+))"
 )
 _URL_PASSWORD = r"://[^\s/:@]{1,64}:([^\s/@]+)@"
+_PLAIN_WORD = r"(?<![a-z0-9])[a-z]{3,15}(?![a-z0-9])"
 _WORTH_A_LOOK = rf"(?i:{_SENSITIVE})|AKIA|[0-9a-f]{{24}}|://"
 
 # Words of which identifiers, settings and placeholders are commonly made.
@@ -56,6 +57,9 @@ COMMON_IDENTIFIERS = tuple(
 
 _PART_BYTES = 32
 _LONGEST_NAME = 64
+# Zstandard begins no match in a frame's last eight bytes, where a name's last word would lie.
+# So a string is measured with and without bytes after it, and the smaller figure counts.
+_TRAILER = bytes(range(8))
 
 Span = tuple[int, int, str, float | None]
 
@@ -105,8 +109,12 @@ class SecretScanner:
         # A lead that the dictionary holds pays for the frame's tables, which a short string could not.
         lead, folded = words[:64], _folded(candidate)
         parts = Counter(folded[at : at + _PART_BYTES] for at in range(0, len(folded), _PART_BYTES))
-        alone = len(compressor.compress(lead))
-        return sum(n * (len(compressor.compress(lead + part)) - alone) for part, n in parts.items()) / len(candidate)
+
+        def added(trailer: bytes) -> int:
+            alone = len(compressor.compress(lead + trailer))
+            return sum(n * (len(compressor.compress(lead + part + trailer)) - alone) for part, n in parts.items())
+
+        return min(added(b""), added(_TRAILER)) / len(candidate)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for pattern in (_NAMED_VALUE, _URL_PASSWORD):
@@ -121,6 +129,26 @@ class SecretScanner:
                 position = max(match.end(), reached - _LONGEST_NAME)
 
 
+def learn_identifiers(
+    docs: DataFrame, n_words: int = 2000, min_documents: int = 3, text_col: str = "text"
+) -> tuple[str, ...]:
+    """A dictionary for a :class:`SecretScanner`: the words that most documents have, and the common identifiers.
+
+    A name is taken for a secret if neither the dictionary nor the code around it has its words, so
+    a corpus should be scanned with its own vocabulary. A word is 3 to 15 letters between other
+    characters than letters and digits, which keeps a key that many documents leak out of the dictionary.
+
+    Null and empty texts add nothing, long ones count whole and repeated rows each time. Of equally
+    frequent words the first in the alphabet are taken, and other columns are never read.
+    """
+    words = F.regexp_extract_all(F.lower(text_of(text_col)), F.lit(_PLAIN_WORD), 0)
+    counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
+    commonest = counts.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "word").limit(n_words)
+    # What stands last in a dictionary is cheapest to refer to.
+    learnt = [word for word, _ in reversed(commonest.collect()) if word not in COMMON_IDENTIFIERS]
+    return (*learnt, *COMMON_IDENTIFIERS)
+
+
 def with_secret_spans(docs: DataFrame, scanner: SecretScanner = SecretScanner(), text_col: str = "text") -> DataFrame:
     """Add ``secrets`` to every row, without a shuffle: a list of ``kind``, ``start``, ``end``, ``novelty``.
 

@@ -9,7 +9,14 @@ import time
 
 import pytest
 
-from daymend.llm.secret_scan import SecretScanner, mask_secrets, spans_as_text, with_secret_spans
+from daymend.llm.secret_scan import (
+    COMMON_IDENTIFIERS,
+    SecretScanner,
+    learn_identifiers,
+    mask_secrets,
+    spans_as_text,
+    with_secret_spans,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
 
@@ -87,3 +94,20 @@ def test_planted_keys_are_recalled_and_names_that_the_code_defines_raise_few_ala
     names = [rng.choice([str.upper, str.lower])("_".join(rng.sample(nouns, 3))) for _ in range(300)]
     assert sum(map(is_reported, keys)) >= 297
     assert sum(is_reported(name, f"def {name}(): ...") for name in names) <= 3
+
+
+def test_the_vocabulary_of_a_corpus_spares_its_names_and_hides_no_key(spark):
+    rng = random.Random(2)
+    nouns = "invoice gateway billing router archive payment tenant cluster profile account client default".split()
+    code = [(number, f"{prose(rng, 60)} def get_{rng.choice(nouns)}(): auth({RANDOM})") for number in range(200)]
+    learnt = SecretScanner(learn_identifiers(documents(spark, [*code, *ODD_ROWS], clashing=["word", "count"])))
+    alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_letters + "-_")
+    keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(20, 64))) for _ in range(300)]
+    names = [rng.choice([str.upper, str.lower])("_".join(rng.sample(nouns, 3))) for _ in range(300)]
+
+    def reported(scanner, values):
+        return sum(bool(scanner.scan(f"{prose(rng, 60)} set_auth({value})")) for value in values)
+
+    assert reported(learnt, names) <= 3 < reported(SecretScanner(), names)
+    assert reported(learnt, keys) >= 297 and reported(learnt, [RANDOM]) == 1
+    assert learn_identifiers(documents(spark, [])) == COMMON_IDENTIFIERS
