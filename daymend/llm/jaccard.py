@@ -14,7 +14,7 @@ Almost all of that product is zero or too small to matter, and sizes say where w
    returns counts and a spanning forest, never pairs. The forests are then joined into components.
 
 Counting links takes every tile of a group of similar texts. Where only the groups are wanted, the
-tiles between rows that are already connected are skipped, so a close group costs time by its size.
+tiles between the connected rows of a large group are skipped, so a close one costs time by its size.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -56,6 +56,8 @@ from daymend.sources.scratch import Scratch, materialize
 
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _ROW_BITS = 22
+# While no group fills more blocks than this, all its tiles cost less than a second pass over the rows.
+_SINGLE_PASS_BLOCKS = 16
 _ROWS = "node long, n_shingles long, signature binary, anchor long, rarest array<long>, shared binary"
 
 
@@ -106,7 +108,7 @@ def near_duplicate_groups(
         )
         homed = _with_home_blocks(distinct, tiles, scratch)
         members = distinct.select("signature", "node", "least_id", (F.col("copies") - 1).alias("n_links"))
-        if count_links:
+        if count_links or homed.where(F.col("parts") > _SINGLE_PASS_BLOCKS).isEmpty():
             links = scratch.keep(_multiply(homed, _visits(_postings(homed), least), least))
             roots = least_members(links.select("node", "root"), scratch)
             counted = members.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -211,14 +213,14 @@ def _matrix_row(hashes: np.ndarray, frequencies: np.ndarray, least: Fraction) ->
 
 
 def _with_home_blocks(rows: DataFrame, tiles: TileSizes, scratch: Scratch) -> DataFrame:
-    """Add a ``home`` block. Rows with one anchor share it, unless they are so many that they must be split."""
+    """Add a ``home`` block. Rows with one anchor share it, unless they are so many that they need several ``parts``."""
     weight = F.greatest(F.col("n_shingles"), F.lit(-(-tiles.entries // tiles.rows)))
     buckets = 2 * total_of(rows, weight) // tiles.entries + 1
     bucket = F.pmod("anchor", F.lit(buckets)).alias("bucket")
     hashed = rows.select("node", "copies", "n_shingles", "rarest", "shared", bucket)
     parts = hashed.groupBy("bucket").agg(F.ceil(F.sum(weight) / tiles.entries).alias("parts"))
     home = F.col("bucket") + buckets * F.pmod(F.xxhash64("node"), "parts")
-    return scratch.keep(join_on(hashed, parts, ["bucket"]).withColumn("home", home).drop("bucket", "parts"))
+    return scratch.keep(join_on(hashed, parts, ["bucket"]).withColumn("home", home).drop("bucket"))
 
 
 def _postings(rows: DataFrame, roots: DataFrame | None = None) -> DataFrame:
@@ -274,7 +276,7 @@ def _visits(
 
 def _multiply(rows: DataFrame, visits: DataFrame, least: Fraction) -> DataFrame:
     """For each linked row of each tile: its ``node``, its ``links`` there, and the ``root`` of its tree there."""
-    tiled = join_on(visits, rows.drop("rarest"), ["node"]).withColumns(
+    tiled = join_on(visits, rows.drop("rarest", "parts"), ["node"]).withColumns(
         {"upper": F.least("home", "other"), "lower": F.greatest("home", "other")}
     )
     by_tile = tiled.groupBy("upper", "lower")
