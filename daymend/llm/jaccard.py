@@ -47,11 +47,13 @@ from daymend.llm.blocks import (
     word_blocks,
 )
 from daymend.llm.components import least_members
+from daymend.llm.memory import SMALL_BATCHES, release_memory
 from daymend.llm.routing import Route, split_requests
 from daymend.llm.sparse_product import Incidence, least_linked, overlaps
 from daymend.llm.stored import as_stored, locator, without_rows
 from daymend.llm.texts import as_bytes, spare_name, text_of
 from daymend.operators.joins import join_on
+from daymend.session import scoped_settings
 from daymend.sources.scratch import Scratch, materialize
 
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
@@ -165,7 +167,8 @@ def _matrix_rows(words: DataFrame, width: int, least: Fraction, sizes: WorkSizes
     the least of those as their ``anchor``, and those of them that are among their ``rarest``.
     """
     with Scratch(words.sparkSession, "shingles") as scratch:
-        blocks = scratch.keep(words)
+        with scoped_settings(words.sparkSession, SMALL_BATCHES):
+            blocks = scratch.keep(words)
         n_words = total_of(blocks, "n_words")
         # Frequencies are counted by a hash's first bits. The odd collision only makes a shingle seem commoner.
         key_bits, shards = min(62, n_words.bit_length() + 7), sizes.shards(words, n_words)
@@ -279,8 +282,13 @@ def _multiply(rows: DataFrame, visits: DataFrame, least: Fraction) -> DataFrame:
     tiled = join_on(visits, rows.drop("rarest", "parts"), ["node"]).withColumns(
         {"upper": F.least("home", "other"), "lower": F.greatest("home", "other")}
     )
-    by_tile = tiled.groupBy("upper", "lower")
-    return by_tile.applyInArrow(lambda tile: _link_tile(tile, least), "node long, links long, root long")
+
+    def link(tile: pa.Table) -> pa.Table:
+        links = _link_tile(tile, least)
+        release_memory()
+        return links
+
+    return tiled.groupBy("upper", "lower").applyInArrow(link, "node long, links long, root long")
 
 
 def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
