@@ -15,7 +15,7 @@ from daymend.operators.sending import Courier, DeliveryPolicy, Sender
 from daymend.sources.outcome_log import OUTCOMES, OutcomeLog
 from daymend.sources.scratch import Scratch
 
-_CHUNK = "_chunk"
+_CHUNK, _TRIED, _SETTLED = "_chunk", "_tried", "_settled"
 # Within so little text no id can hold up the others, and their sizes need not be measured.
 _SMALL_CHUNK_BYTES = 2**20
 
@@ -41,7 +41,8 @@ def deliver_actions(
     stored document may be stale, and its outcome says ``overwrote_newer``.
 
     Versioned actions cannot do that harm, so their retries hold up nothing: all first attempts are
-    made and recorded, then all second ones, and so on.
+    made and recorded, then all second ones, and so on. A resumed delivery goes on with the attempt
+    that each action is due, so a stop gives none of them extra retries.
     """
     if not 1 <= policy.min_actions <= policy.max_actions or policy.max_retries < 0 or policy.chunk_actions < 1:
         raise InvalidArgument(f"cannot deliver with {policy}")
@@ -51,20 +52,30 @@ def deliver_actions(
     lines = actions.withColumns({"header": action_header(versioned), "body": action_body(), _CHUNK: chunk})
     with Scratch(actions.sparkSession, "delivery") as scratch:
         pending = scratch.keep(lines.drop("document"), _CHUNK)
-        log.claim(_identity(pending))
+        log.claim(*_identity(pending))
         for attempts in [[attempt] for attempt in every_attempt] if versioned else [every_attempt]:
+            due = pending
             if log.steps():
-                pending = scratch.keep(pending.join(log.read(), "seq", "left_anti"), _CHUNK)
-            if not (sizes := pending.groupBy(_CHUNK).agg(F.sum(_size())).orderBy(_CHUNK).collect()):
+                pending = scratch.keep(_unsettled(pending, log), _CHUNK)
+                # The last attempt takes all that are left, also those that a run with more retries has tried further.
+                due = pending.where((F.col(_TRIED) < attempts[0]) | (attempts[-1] > policy.max_retries))
+            sizes = due.groupBy(_CHUNK).agg(F.sum(_size())).orderBy(_CHUNK).collect()
+            if not sizes and pending.isEmpty():
                 break
-            if attempts[0] > 1:
+            if sizes and attempts[0] > 1:
                 policy.pause(attempts[0] - 1)
             for name, n_bytes in sizes:
-                rows = pending.where(F.col(_CHUNK).eqNullSafe(name)).drop(_CHUNK)
+                rows = due.where(F.col(_CHUNK).eqNullSafe(name)).drop(_CHUNK, _TRIED)
                 log.record(_sent(rows, n_bytes, sender, policy, attempts), name)
     return log.read()
 
 
+def _unsettled(lines: DataFrame, log: OutcomeLog) -> DataFrame:
+    """The lines that have no outcome, each with the number of its attempts on record."""
+    known = lines.drop(_TRIED).join(log.attempts().toDF("seq", _TRIED, _SETTLED), "seq", "left")
+    return known.fillna({_TRIED: 0, _SETTLED: False}).where(~F.col(_SETTLED)).drop(_SETTLED)
+
+
 def _seq_range(actions: DataFrame, chunk_actions: int) -> Column:
     """The number of each action's range of ``seq``. The ranges are cut at quantiles, so gaps do not matter."""
     chunks = -(-actions.count() // chunk_actions)
@@ -74,13 +85,13 @@ def _seq_range(actions: DataFrame, chunk_actions: int) -> Column:
     return F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("seq")))
 
 
-def _identity(lines: DataFrame) -> str:
-    """A digest of all that is to be sent. Outcomes are matched to actions by ``seq``, which must tell them apart."""
+def _identity(lines: DataFrame) -> tuple[int, object]:
+    """The count and a digest of all that is to be sent. Outcomes name an action by ``seq``, so that must be unique."""
     content = F.sum(F.xxhash64("seq", "header", "body").cast("decimal(19,0)"))
     count, distinct, digest = lines.agg(F.count("*"), F.count_distinct("seq"), content).first()
     if distinct < count:
         raise InvalidArgument("every action needs a seq of its own")
-    return f"{count}:{digest}"
+    return count, digest
 
 
 def _size() -> Column:
@@ -88,7 +99,7 @@ def _size() -> Column:
 
 
 def _sent(lines: DataFrame, n_bytes: int, sender: Sender, policy: DeliveryPolicy, attempts: Sequence[int]) -> DataFrame:
-    """The outcomes that the given attempts settle. Computing them sends the actions."""
+    """What the given attempts make of each action. Computing that sends the actions."""
     schema = StructType.fromDDL(OUTCOMES)
     arrow_schema = to_arrow_schema(schema)
 

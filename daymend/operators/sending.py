@@ -73,17 +73,18 @@ class Courier:
         self._size, self._setbacks = policy.max_actions, 0
 
     def deliver(self, actions: Iterable[Action], attempts: Sequence[int]) -> Iterator[list[dict]]:
-        """The outcomes that these attempts settle, a request at a time. Other actions are left to later attempts."""
+        """Each action's last reply in these attempts, a request at a time. One that may try again is ``deferred``."""
         for waiting in self._requests(actions, attempts[0]):
             outcomes, newest_applied = [], {}
             for attempt in attempts:
                 answered = [pair for part in self._requests(waiting, attempt) for pair in self._exchange(part, attempt)]
                 waiting = []
                 for action, reply in answered:
-                    if _is_throttled(reply) and attempt <= self._policy.max_retries:
+                    again = _is_throttled(reply) and attempt <= self._policy.max_retries
+                    if again and attempt < attempts[-1]:
                         waiting.append(action)
                     else:
-                        outcomes.append(_outcome(action, attempt, reply, newest_applied))
+                        outcomes.append(_outcome(action, attempt, reply, newest_applied) | {"deferred": again})
             yield outcomes
 
     def _requests(self, actions: Iterable[Action], attempt: int) -> Iterator[list[Action]]:

@@ -1,30 +1,46 @@
 """The lasting record of a delivery: which actions it is of, and the outcomes so far."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymend.errors import InvalidArgument
+from daymend.errors import ConcurrentWrite, InvalidArgument
 from daymend.session import empty_frame
 from daymend.sources.storage import Folder, write_new_table
 
 OUTCOMES = (
     "seq long, op string, id string, attempts int, ok boolean, http_status int, error_type string, "
-    "error_reason string, echoed_id string, overwrote_newer boolean"
+    "error_reason string, echoed_id string, overwrote_newer boolean, deferred boolean"
 )
 
 _IDENTITY = "_actions"
 _STEP = "step="
 
 
+class Progress(NamedTuple):
+    """How far a delivery has come. The actions that are ``waiting`` have no outcome yet."""
+
+    actions: int
+    succeeded: int
+    failed: int
+    waiting: int
+
+
 class OutcomeLog:
-    """A folder with one Parquet subfolder for each recorded chunk, which appears whole or not at all."""
+    """A folder with one Parquet subfolder for each recorded chunk, which appears whole or not at all.
+
+    A row that is ``deferred`` is no outcome. It notes a throttled attempt whose retry was left to a later chunk.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.folder = spark, Folder(spark, location)
+        self._position = len(self.steps())
 
-    def claim(self, identity: str) -> None:
-        """Make this the log of the actions with that identity, unless it is. Any other content is refused."""
+    def claim(self, n_actions: int, digest: object) -> None:
+        """Make this the log of the actions with that count and digest, unless it is. Any other content is refused."""
+        identity = f"{n_actions}:{digest}"
         if all(name.startswith(".") for name in self.folder.names()):
             self.folder.write_new_text(_IDENTITY, identity)
         elif not self.folder.exists(_IDENTITY) or self.folder.read_text(_IDENTITY) != identity:
@@ -36,10 +52,33 @@ class OutcomeLog:
 
     def read(self) -> DataFrame:
         """The outcomes recorded so far. Later records do not change the returned DataFrame."""
-        schema, steps = StructType.fromDDL(OUTCOMES), self.steps()
-        return self.spark.read.schema(schema).parquet(*steps) if steps else empty_frame(self.spark, schema)
+        return self._rows().where(~F.col("deferred")).drop("deferred")
+
+    def attempts(self) -> DataFrame:
+        """For each ``seq`` on record, how often it was ``tried`` and whether it is ``settled`` by an outcome."""
+        settled = F.bool_or(~F.col("deferred")).alias("settled")
+        return self._rows().groupBy("seq").agg(F.max("attempts").alias("tried"), settled)
+
+    def progress(self) -> Progress | None:
+        """The counts so far, which may be asked for while the delivery runs. None if it has not begun."""
+        if not self.folder.exists(_IDENTITY):
+            return None
+        actions = int(self.folder.read_text(_IDENTITY).partition(":")[0])
+        succeeded, failed = self.read().agg(F.count_if("ok"), F.count_if(~F.col("ok"))).first()
+        return Progress(actions, succeeded, failed, actions - succeeded - failed)
 
     def record(self, outcomes: DataFrame, chunk: object) -> None:
-        """Compute a chunk's outcomes, which is what sends its actions, and add them to the log."""
-        labelled = outcomes.withColumn("chunk", F.lit(chunk).cast("string"))
-        write_new_table(labelled, self.folder, f"{_STEP}{len(self.steps()):08d}")
+        """Compute a chunk's outcomes, which is what sends its actions, and add them to the log.
+
+        If another run has added a chunk since this log was opened, :class:`ConcurrentWrite` is raised instead.
+        """
+        step = f"{_STEP}{self._position:08d}"
+        if self.folder.exists(step):
+            raise ConcurrentWrite(f"another run is delivering the actions of {self.folder.location}")
+        write_new_table(outcomes.withColumn("chunk", F.lit(chunk).cast("string")), self.folder, step)
+        self._position += 1
+
+    def _rows(self) -> DataFrame:
+        schema, steps = StructType.fromDDL(OUTCOMES), self.steps()
+        rows = self.spark.read.schema(schema).parquet(*steps) if steps else empty_frame(self.spark, schema)
+        return rows.fillna({"deferred": False})

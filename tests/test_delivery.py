@@ -8,13 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from daymend.errors import InvalidArgument
+from daymend.errors import ConcurrentWrite, InvalidArgument
 from daymend.operators import sending
 from daymend.operators.actions import to_bulk_actions
 from daymend.operators.delivery import deliver_actions
 from daymend.operators.sending import Courier, DeliveryPolicy
 from daymend.plans.bulk import write_bulk_actions
 from daymend.plans.cluster_load import ClusterReport, replace_in_cluster, upsert_in_cluster
+from daymend.sources.outcome_log import OutcomeLog, Progress
 from tests.support import bag, frame, recorder
 
 BATCH = "seq long, id string, status string"
@@ -127,6 +128,40 @@ def test_a_throttled_older_version_ends_as_superseded(spark, tmp_path):
         to_bulk_actions(batch, "update", versioned=True)
 
 
+@pytest.mark.parametrize(
+    ("retries", "resumed"), [(3, [[3, 3], [1, 4], [3, 4]]), (1, [[1, 2], [3, 2]])], ids=["same", "fewer_retries"]
+)
+def test_a_resumed_versioned_delivery_goes_on_with_the_attempts_that_are_due(spark, tmp_path, retries, resumed):
+    record, sent = recorder(tmp_path / "sent")
+    batch = frame(spark, f"{BATCH}, batch_no int", [(1, "a", "x", 1), (2, "b", "x", 1), (3, "c", "x", 2)])
+    actions, path = to_bulk_actions(batch, versioned=True, carry=["batch_no"]), str(tmp_path / "outcomes")
+
+    def breaking(request):
+        if (request[0]["seq"], request[0]["attempt"]) == (3, 3):
+            raise OSError("made-up outage")
+        return [OK if action["seq"] == 2 else BUSY for action in request]
+
+    def busy(request):
+        return [record([action["seq"], action["attempt"]]) or BUSY for action in request]
+
+    assert OutcomeLog(spark, path).progress() is None
+    with pytest.raises(Exception, match="made-up outage"):
+        deliver_actions(actions, breaking, path, BRITTLE, "batch_no")
+    assert OutcomeLog(spark, path).progress() == Progress(actions=3, succeeded=1, failed=0, waiting=2)
+    outcomes = deliver_actions(actions, busy, path, replace(BRITTLE, max_retries=retries), "batch_no")
+    assert sent() == resumed
+    assert bag(outcomes.select("seq", "attempts")) == bag([(1, retries + 1), (2, 1), (3, retries + 1)])
+
+
+def test_of_two_runs_on_one_folder_the_overtaken_one_sends_nothing(spark, tmp_path):
+    actions, path = to_bulk_actions(frame(spark, BATCH, [(1, "a", "x")])), str(tmp_path / "outcomes")
+    overtaken = OutcomeLog(spark, path)
+    outcomes = deliver_actions(actions, lambda request: [OK], path)
+    with pytest.raises(ConcurrentWrite):
+        overtaken.record(outcomes.where("raise_error('sent again') IS NULL"), 0)
+    assert overtaken.read().count() == 1
+
+
 def courier_run(policy, admitted, count=6000):
     """Deliver to a destination that takes ``admitted(request number, size)`` actions of each request."""
     sizes = []
