@@ -21,7 +21,7 @@ from daymend.cli.commands import (
 )
 from daymend.errors import InvalidArgument
 from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
-from daymend.plans import bulk, cluster_load, index_load, index_sync
+from daymend.plans import bulk, cluster_load, index_load, index_sync, redelivery
 from daymend.sources.batch_files import read_batch
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.search_cluster import cluster_from_environment
@@ -31,6 +31,7 @@ _LOADS = {
     "upsert": index_load.load_by_upsert,
     "patch": index_load.load_patches,
 }
+_RESENDS = {"replace": redelivery.replacements_to_resend, "upsert": redelivery.upserts_to_resend}
 
 _BATCH = argument("batch", help="Parquet with id, or with doc for patches; seq gives the order of an id's rows")
 _INDEX = argument("--index", default=DEFAULT_INDEX)
@@ -92,6 +93,7 @@ def export_bulk(spark: SparkSession, args: Namespace) -> int:
     switch("--by-batch", "send and record one batch_no at a time"),
     switch("--retry-as-update", "send the failures of a replacement once more, as updates"),
     switch("--collapse", "send only the last row of each id"),
+    argument("--after", help="the outcomes of a finished load of this batch: send only what an outage kept from it"),
     argument("--doc-type", help="the document type of an upsert, for clusters that still have types"),
 )
 def load_cluster(spark: SparkSession, args: Namespace) -> int:
@@ -104,11 +106,19 @@ def load_cluster(spark: SparkSession, args: Namespace) -> int:
         load = partial(cluster_load.upsert_in_cluster, doc_type=args.doc_type)
     else:
         load = partial(cluster_load.replace_in_cluster, retry_as_update=args.retry_as_update, versioned=args.versioned)
+    if args.after:
+        batch = _RESENDS[args.mode](batch, cluster_load.final_outcomes(spark, args.after))
     chunk_by = "batch_no" if args.by_batch else None
     _, report = load(cluster, batch, args.outcomes, collapse=args.collapse, chunk_by=chunk_by)
     return _status(report)
 
 
+@command(argument("outcomes", help="the folder that load-cluster was given"), OUT)
+def load_status(spark: SparkSession, args: Namespace) -> int:
+    """Show how many actions of a load into a cluster have been answered, and how many are waiting."""
+    return show(cluster_load.load_progress(spark, args.outcomes), args)
+
+
 @command(*LIVE, _ROOT, argument("--index", default="readings"), days_argument(), OUT)
 def sync_index(spark: SparkSession, args: Namespace) -> int:
     """Bring a stored index of readings up to date after the given days were swapped."""
@@ -141,4 +151,4 @@ def _status(*reports: index_load.LoadReport) -> int:
     return FAILURE if any(report.error_occurred for report in reports) else SUCCESS
 
 
-COMMANDS = (load_index, load_series, compact_index, export_bulk, load_cluster, sync_index, load_attributes)
+COMMANDS = (load_index, load_series, compact_index, export_bulk, load_cluster, load_status, sync_index, load_attributes)

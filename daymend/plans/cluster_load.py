@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymend.errors import InvalidArgument, MissingTable
@@ -27,6 +27,8 @@ from daymend.operators.outcomes import APPLIED, CONFLICT, FAILED, INSERT, ORPHAN
 from daymend.operators.sending import DeliveryPolicy, Sender
 from daymend.plans.index_load import LoadReport, reject_missing_ids
 from daymend.schemas import SUPPLIED
+from daymend.session import report_frame
+from daymend.sources.outcome_log import OutcomeLog
 from daymend.sources.storage import Folder, write_new_table
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,8 @@ log = logging.getLogger(__name__)
 INSERTED, SUPERSEDED = "inserted", "superseded"
 
 _OUTCOME = ("seq", "op", "id", "source_seq", "attempts", "outcome", "http_status", "error_type", "error_reason")
+# A finished load may be run again to retry its failures as updates, and then has other final outcomes.
+_FINAL, _FINAL_AFTER_RETRIES = "outcomes", "outcomes_after_retries"
 
 
 class Cluster(Protocol):
@@ -100,8 +104,7 @@ def replace_in_cluster(
     fenced = F.lit(versioned) & (F.col("http_status") == CONFLICT)
     outcome = F.when(F.col("ok"), APPLIED).when(fenced, SUPERSEDED).otherwise(FAILED)
     outcomes = replies.withColumns({"source_seq": F.col("seq"), "outcome": outcome})
-    # A finished load may be run again to retry its failures, and then has other final outcomes.
-    name = "outcomes_after_retries" if retry_as_update else "outcomes"
+    name = _FINAL_AFTER_RETRIES if retry_as_update else _FINAL
     return _finish(outcomes, batch, outcomes_dir, INDEX if collapse else None, name)
 
 
@@ -150,8 +153,25 @@ def upsert_in_cluster(
     return _finish(outcomes, batch, outcomes_dir, UPDATE if collapse else None)
 
 
+def load_progress(spark: SparkSession, outcomes_dir: str) -> DataFrame:
+    """The actions and replies of each phase that a load has begun, whether it is running, stopped or finished."""
+    phases = {op: OutcomeLog(spark, f"{outcomes_dir}/{op}").progress() for op in (INDEX, UPDATE)}
+    if not any(phases.values()):
+        raise MissingTable(f"no load has begun in {outcomes_dir}")
+    columns = "op string, actions long, succeeded long, failed long, waiting long"
+    return report_frame(spark, ((op, *counts) for op, counts in phases.items() if counts), columns)
+
+
+def final_outcomes(spark: SparkSession, outcomes_dir: str) -> DataFrame:
+    """The outcomes that a finished load returned."""
+    folder = Folder(spark, outcomes_dir)
+    if not (name := next(filter(folder.exists, (_FINAL_AFTER_RETRIES, _FINAL)), None)):
+        raise MissingTable(f"{outcomes_dir} holds no finished load; resume a stopped one first")
+    return spark.read.parquet(folder.path(name))
+
+
 def _finish(
-    outcomes: DataFrame, batch: DataFrame, outcomes_dir: str, unsent_op: str | None, name: str = "outcomes"
+    outcomes: DataFrame, batch: DataFrame, outcomes_dir: str, unsent_op: str | None, name: str = _FINAL
 ) -> tuple[DataFrame, ClusterReport]:
     """Store the outcomes, with one for each row that was not sent if there are such, and count them."""
     outcomes = outcomes.select(*_OUTCOME, "overwrote_newer")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daymend.audits import batches, loads
 from daymend.operators import actions, outcomes
 from daymend.operators.actions import DEFAULT_INDEX, INDEX, UPDATE
-from daymend.plans import bulk
+from daymend.plans import bulk, redelivery
 from daymend.queries.workspace import Workspace
 from daymend.sources.bulk_files import read_bulk_files
 from daymend.sources.exports import read_export, read_json_export, whole_batch
@@ -27,6 +27,18 @@ def bulk_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(spark, data_dir, INDEX)
 
 
+def replacements_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch rows that outages kept from the logged replacement, and that no newer applied row has outdated."""
+    batch, results = whole_batch(spark, data_dir), read_export(spark, data_dir, "bulk_results")
+    return redelivery.replacements_to_resend(batch, redelivery.outcomes_from_log(batch, results, INDEX))
+
+
+def upserts_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch rows that complete the logged updates: those to replay in order, and missing documents' first rows."""
+    batch, results = whole_batch(spark, data_dir), read_export(spark, data_dir, "bulk_results")
+    return redelivery.upserts_to_resend(batch, redelivery.outcomes_from_log(batch, results, UPDATE))
+
+
 def plan_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load run cut into requests of 500 actions, with the ids that would race between them."""
     return batches.plan_requests(read_export(spark, data_dir, "invoice_batch"))
