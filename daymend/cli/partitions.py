@@ -45,6 +45,7 @@ _CATALOG_LIVE = argument("--live", required=True, help="a catalog table")
 _LIMIT = argument("limit", nargs="?", type=parse_limit, default=DEFAULT_LIMIT, help="the least impossible counter")
 _COUNTERS = argument("--counters", type=_names, default=COUNTERS, help="comma-separated columns to test")
 _KEYS = argument("--keys", type=_names, help="comma-separated columns that identify a row; by default all")
+_SORTED = switch("--sorted", "write the layout that sort gives by default")
 
 _AFTER_PUBLISHING = {
     "finish": (relocation.finish_publication, "published"),
@@ -169,6 +170,14 @@ def publish_days(spark: SparkSession, args: Namespace) -> int:
     return _show_and_judge(report, args, relocation.REFUSED_COPY)
 
 
+@command(_CATALOG_LIVE, OUT, _BACKUP, days_argument(), _SORTED)
+def republish_days(spark: SparkSession, args: Namespace) -> int:
+    """Merge or sort the files of live days and publish the result, so that readers never see a gap."""
+    live, layout = CatalogTable(spark, args.live), compaction.ProbeLayout() if args.sorted else None
+    report = compaction.republish_partitions(live, table_like(live, args.backup), chosen_days(args, live), layout)
+    return _show_and_judge(report, args, relocation.REFUSED_COPY)
+
+
 @command(argument("step", choices=list(_AFTER_PUBLISHING)), _CATALOG_LIVE, _BACKUP, days_argument())
 def publication(spark: SparkSession, args: Namespace) -> int:
     """Finish a stopped publish-days, roll its days back, or accept them and list their old folders."""
@@ -235,7 +244,7 @@ def release_restored(spark: SparkSession, args: Namespace) -> int:
     return _list_days("released", housekeeping.release_restored_backups(live, saved, chosen_days(args, saved)))
 
 
-@command(*LIVE, OUT, days_argument(ALL_DAYS), switch("--sorted", "write the layout that sort gives by default"))
+@command(*LIVE, OUT, days_argument(ALL_DAYS), _SORTED)
 def compact(spark: SparkSession, args: Namespace) -> int:
     """Merge the small files of days, each verified before it replaces the old ones."""
     live = live_table(spark, args)
@@ -298,6 +307,7 @@ COMMANDS = (
     repair_and_swap,
     dedup_and_swap,
     publish_days,
+    republish_days,
     publication,
     publish_new_days,
     refile,

@@ -3,10 +3,13 @@
 A day is written once, into a draft inside the table, and read back there. Only files that have
 proved equal take the day's place, by a rename. So a rewrite that fails or is stopped at any point
 leaves the old rows, and no staging folder is involved. The old files are retired, not deleted.
+
+A reader can miss a day between the renames. :func:`republish_partitions` avoids that for a catalog
+table, by publishing the verified files where they were written.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
@@ -20,9 +23,11 @@ from daymend.functions.days import checked_days
 from daymend.functions.hashing import row_hash
 from daymend.operators.fingerprints import fingerprints
 from daymend.operators.partitions import Days
+from daymend.plans.relocation import Publication
 from daymend.schemas import DAY
 from daymend.session import report_frame
-from daymend.sources.partitioned import ParquetFolder, PartitionedTable
+from daymend.sources.partitioned import CatalogTable, ParquetFolder, PartitionedTable
+from daymend.sources.storage import DataFile, Folder
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +87,37 @@ def sort_partitions(
         return _report(folder, before, {day: (SORTED, rows) for day, rows in _rewrite(folder, needed, layout).items()})
 
 
+def republish_partitions(
+    live: CatalogTable,
+    backup: PartitionedTable,
+    days: Days,
+    layout: ProbeLayout | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Rewrite the listed days into as few files as they need, sorted if a ``layout`` is given, without a gap.
+
+    This is a :class:`Publication` of a table's own rows. It has the same report and refusals, is
+    finished, rolled back or accepted in the same way, and finds a day wherever an earlier one left it.
+    """
+    _require_layout_columns(live, layout)
+    publication = _Republication(live, backup, days, layout, file_bytes)
+    publication.prepare()
+    return publication.publish()
+
+
+class _Republication(Publication):
+    def __init__(
+        self, live: CatalogTable, backup: PartitionedTable, days: Days, layout: ProbeLayout | None, file_bytes: int
+    ):
+        super().__init__(live, live, backup, days)
+        self._layout, self._file_bytes = layout, file_bytes
+
+    def _copy(self, days: Collection[str]) -> None:
+        folders = {day: Folder(self.live.spark, self.live.location_of(day)) for day in sorted(days)}
+        files = {day: _files_needed(folder.data_files(), self._file_bytes) for day, folder in folders.items()}
+        self.copies.with_writer_options(_writer_options(self._layout)).append(_dealt(self.live, files, self._layout))
+
+
 @contextmanager
 def _files_of(table: PartitionedTable) -> Iterator[ParquetFolder]:
     """The table's folder, with any stopped exchange settled. Readers are told of the new files afterwards."""
@@ -97,17 +133,29 @@ def _file_counts(table: ParquetFolder, days: Days | None, file_bytes: int) -> tu
     """How many files each listed day has, and how many it needs."""
     days = sorted(set(table.days()).intersection(table.days() if days is None else checked_days(days)))
     table.require_whole(days)
-    sizes = {day: [file.size for file in table.data_files(day)] for day in days}
-    return {day: len(sizes[day]) for day in days}, {day: max(1, -(-sum(sizes[day]) // file_bytes)) for day in days}
+    files = {day: table.data_files(day) for day in days}
+    return {day: len(files[day]) for day in days}, {day: _files_needed(files[day], file_bytes) for day in days}
 
 
-def _rewrite(table: ParquetFolder, files: Mapping[str, int], layout: ProbeLayout | None) -> dict[str, int]:
-    """Rewrite days together, halving the set after an error. Returns the rows of each day that came out equal."""
+def _files_needed(files: Sequence[DataFile], file_bytes: int) -> int:
+    return max(1, -(-sum(file.size for file in files) // file_bytes))
+
+
+def _writer_options(layout: ProbeLayout | None) -> dict[str, object]:
+    return {"maxRecordsPerFile": 0} | (layout.writer_options() if layout else {})
+
+
+def _require_layout_columns(table: PartitionedTable, layout: ProbeLayout | None) -> None:
     if layout and (unknown := {*layout.sort_by, *layout.filter_on} - set(table.schema.names)):
         raise InvalidArgument(f"{table.folder.location} has no column {', '.join(sorted(unknown))}")
+
+
+def _rewrite(table: ParquetFolder, files: Mapping[str, int], layout: ProbeLayout | None) -> dict[str, int]:
+    """Rewrite days together, halving the set after an error. Returns the rows of each day that came out equal."""
+    _require_layout_columns(table, layout)
     if not files:
         return {}
-    with table.draft({"maxRecordsPerFile": 0} | (layout.writer_options() if layout else {})) as draft:
+    with table.draft(_writer_options(layout)) as draft:
         try:
             draft.append(_dealt(table, files, layout))
             originals, copies = fingerprints((table, files), (draft, files))
@@ -121,7 +169,7 @@ def _rewrite(table: ParquetFolder, files: Mapping[str, int], layout: ProbeLayout
     return {day: rows for half in halves for day, rows in _rewrite(table, half, layout).items()}
 
 
-def _dealt(table: ParquetFolder, files: Mapping[str, int], layout: ProbeLayout | None) -> DataFrame:
+def _dealt(table: PartitionedTable, files: Mapping[str, int], layout: ProbeLayout | None) -> DataFrame:
     """The days' rows in a task per file. A row's hash ends the sort key, so a crowded second is split too."""
     rows, day = table.read(files), column(table.day_column)
 

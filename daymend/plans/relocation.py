@@ -11,7 +11,7 @@ Readers must go through the catalog. One that lists the table's folder goes on s
 import hashlib
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +45,14 @@ class Publication:
     The copies lie under ``_releases`` in the live table's folder. ``backup`` gets no rows, only the
     record of where each day's old files are, so that swaps and publications that share it refuse
     each other's days: :class:`BackupExists` is raised at once if any listed day has a backup.
+
+    The live table must be plain Parquet. It may stand for ``staged`` too, to get new files with the same rows.
     """
 
     def __init__(self, live: CatalogTable, staged: PartitionedTable, backup: PartitionedTable, days: Days):
         self.live, self.staged, self.backup, self.days = live, staged, backup, checked_days(days)
-        require_separate(live, staged, backup)
+        require_separate(*dict.fromkeys([live, staged]), backup)
+        live.require_plain_parquet()
         live.conform(staged.read([]))
         require_no_backup(backup, self.days)
         release = live.folder.path(f"{RELEASES}/{uuid.uuid4().hex}")
@@ -65,7 +68,7 @@ class Publication:
         self._prepared = self.staged.days_with_rows(self._occupied)
         self.staged.require_whole(self._prepared)
         if self._prepared:
-            self.copies.replace(self.staged.read(self._prepared))
+            self._copy(self._prepared)
 
     def publish(self) -> DataFrame:
         """Compare the copies with staging, switch to the equal ones, and report on every listed day.
@@ -86,6 +89,9 @@ class Publication:
         columns = f"{DAY} string, status string, rows_missing long, rows_surplus long, differences string"
         return report_frame(self.live.spark, ((day, *described(day)) for day in self.days), columns)
 
+    def _copy(self, days: Collection[str]) -> None:
+        self.copies.replace(self.staged.read(days))
+
     def _verify(self) -> tuple[dict[str, list[int]], str]:
         differences, location = report_differences(self.staged, self.copies, self._prepared, self.backup.folder)
         lack = F.col("source_copies") - F.col("copy_copies")

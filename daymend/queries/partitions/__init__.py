@@ -7,7 +7,7 @@ from daymend.audits import partitions as audits
 from daymend.errors import BackupExists
 from daymend.operators import partitions
 from daymend.operators.hash_tree import locate_differences
-from daymend.plans import maintenance, publish, relocation, swap
+from daymend.plans import compaction, maintenance, publish, relocation, swap
 from daymend.queries.incident import DUPLICATED_DAYS
 from daymend.queries.workspace import Workspace
 from daymend.schemas import DAY
@@ -116,6 +116,14 @@ def publish_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         return report.select(DAY, "status").join(counts, DAY, "left").fillna(0)
 
 
+def republish_sorted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table after every day was sorted for probes and published again, without a gap for its readers."""
+    with Workspace(spark, data_dir) as space:
+        live = space.table("live", space.export("readings"))
+        compaction.republish_partitions(live, space.folder("backup"), live.days(), compaction.ProbeLayout())
+        return live.read()
+
+
 def locate_backup_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows by which the backup differs from live after every day was repaired and swapped, found by a hash tree."""
     with Workspace(spark, data_dir) as space:

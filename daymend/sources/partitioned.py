@@ -179,6 +179,7 @@ class CatalogTable(PartitionedTable):
         details = _section(described, "# Detailed Table Information")
         self._owns_files = details["Type"] == "MANAGED"
         self._is_parquet = "parquet" in f"{details.get('Provider')} {details.get('InputFormat')}".lower()
+        self._is_bucketed = "Num Buckets" in details
         super().__init__(spark, details["Location"], schema, next(iter(partitioning)))
 
     @classmethod
@@ -241,10 +242,16 @@ class CatalogTable(PartitionedTable):
         self.spark.catalog.refreshTable(self.name)
 
     def as_folder(self) -> "ParquetFolder":
-        if not self._is_parquet or self.folder.exists(RELEASES):
-            raise InvalidArgument(f"the days of {self.name} are not all Parquet files in their usual folders")
+        self.require_plain_parquet()
+        if self.folder.exists(RELEASES):
+            raise InvalidArgument(f"days of {self.name} may have left their usual folders, so republish them instead")
         return ParquetFolder(self.spark, self.folder.location, self.schema, self.day_column)
 
+    def require_plain_parquet(self) -> None:
+        """Refuse a table whose readers could not use Parquet files that were written past the catalog."""
+        if not self._is_parquet or self._is_bucketed:
+            raise InvalidArgument(f"{self.name} is not a Parquet table without buckets")
+
     def location_of(self, day: str) -> str:
         """The folder from which the catalog has readers take a day."""
         described = self._sql(f"DESCRIBE EXTENDED IDENTIFIER(:t) {self._partition(day)}").collect()
@@ -351,13 +358,19 @@ class ParquetFolder(PartitionedTable):
     def as_folder(self) -> Self:
         return self
 
+    def with_writer_options(self, writer_options: Mapping[str, object]) -> Self:
+        """The same table, written with other settings of the Parquet writer."""
+        table = copy.copy(self)
+        table._options = writer_options
+        return table
+
     @contextmanager
     def draft(self, writer_options: Mapping[str, object] | None = None) -> Iterator[Self]:
         """An empty table like this one and hidden inside it, for the length of a block."""
         self._refuse_if_fed_by_stream()
         with TemporaryFolder(self.spark, self.folder, "_draft") as folder:
-            draft = copy.copy(self)
-            draft.folder, draft._options, draft._adopted = folder, writer_options or {}, {}
+            draft = self.with_writer_options(writer_options or {})
+            draft.folder, draft._adopted = folder, {}
             yield draft
 
     def adopt(self, draft: "ParquetFolder", days: Iterable[str]) -> None:

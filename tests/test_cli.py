@@ -7,7 +7,7 @@ from daymend.cli.commands import FAILURE, MALFORMED, SUCCESS
 from daymend.cli.reports import AUDITS
 from daymend.schemas import READINGS
 from daymend.sources.keyed import KeyedTable
-from daymend.sources.partitioned import ParquetFolder
+from daymend.sources.partitioned import CatalogTable, ParquetFolder
 from tests.support import bag, day_table, files_under, frame, readings
 
 DEFAULT_DAY, OTHER_DAY = "20250128", "20250129"
@@ -155,6 +155,13 @@ def test_days_are_published_compared_and_rolled_back(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "found"))) == bag([(*ROWS[1], 1, 0)])
 
 
+def test_days_are_republished_in_time_order(spark, tmp_path):
+    live = CatalogTable.create(spark, "republished_readings", str(tmp_path / "live"), READINGS)
+    live.append(readings(spark, [{"timestamp_s": second} for second in (3, 1, 4, 2)]))
+    assert run("republish-days", "--live", live.name, "--backup", tmp_path / "backup", "--sorted", "all") == SUCCESS
+    assert ([row.timestamp_s for row in live.read().collect()], len(live.read().inputFiles())) == ([1, 2, 3, 4], 1)
+
+
 def test_a_folder_is_swapped_as_files_restored_released_and_sorted(spark, tmp_path, capsys):
     live = day_table(spark, "folder", tmp_path / "live", ROWS)
     day_table(spark, "folder", tmp_path / "staged", ROWS[:1])

@@ -1,9 +1,12 @@
 """Publishing by pointing the catalog at verified copies, and going back."""
 
+import uuid
+
 import pytest
 
-from daymend.errors import BackupExists, CopyMismatch, SchemaMismatch
+from daymend.errors import BackupExists, CopyMismatch, InvalidArgument, SchemaMismatch
 from daymend.operators.partitions import backup_partitions, drop_partitions, recover_partitions
+from daymend.plans.compaction import compact_partitions, republish_partitions
 from daymend.plans.relocation import (
     Publication,
     accept_publication,
@@ -12,6 +15,7 @@ from daymend.plans.relocation import (
     roll_back_publication,
 )
 from daymend.plans.swap import swap_partitions
+from daymend.sources.partitioned import CatalogTable, ParquetFolder
 from tests.support import DAY_ROWS, bag, day_table, files_under, frame
 
 ONE, TWO, THREE, FOUR = (f"2024010{day}" for day in range(1, 5))
@@ -129,3 +133,43 @@ def test_the_other_jobs_follow_a_day_to_its_new_folder(spark, places, tmp_path):
     day_table(spark, "folder", tmp_path / "live 100%", rows_of("late", FOUR))
     assert recover_partitions(live) == [FOUR]
     assert bag(live.read()) == bag(rows_of("newer", ONE) + rows_of("old", THREE) + rows_of("late", FOUR))
+
+
+@pytest.mark.parametrize("layout", ["orc", "buckets"])
+def test_a_table_that_could_not_read_plain_parquet_is_never_given_any(spark, places, tmp_path, layout):
+    name, writer = f"t_{uuid.uuid4().hex}", frame(spark, DAY_ROWS, rows_of("old", ONE)).write
+    writer = writer.format("orc") if layout == "orc" else writer.bucketBy(2, "name")
+    writer.saveAsTable(name, partitionBy="partition_day", path=str(tmp_path / "other"))
+    live = CatalogTable(spark, name)
+    with pytest.raises(InvalidArgument, match=name):
+        publish_partitions(live, *places[1:], ONE)
+    with pytest.raises(InvalidArgument, match=name):
+        compact_partitions(live)
+    assert bag(live.read()) == bag(rows_of("old", ONE))
+
+
+def test_a_published_day_is_compacted_under_a_reader_and_can_go_back(spark, places):
+    live, _, backup = places
+    publish_partitions(*places, ONE)
+    with pytest.raises(BackupExists, match=ONE):
+        republish_partitions(live, backup, ONE)
+    accept_publication(live, backup, ONE)
+    live.append(frame(spark, DAY_ROWS, rows_of("late", ONE)))
+    rows, scattered, under_way = bag(live.read()), set(live.read([ONE]).inputFiles()), live.read().rdd
+    under_way.getNumPartitions()
+
+    report = republish_partitions(live, backup, [ONE, THREE, FOUR])
+    assert [row.status for row in report.collect()] == ["published", "published", "missing_live"]
+    assert bag(live.read()) == bag(under_way.collect()) == rows
+    assert len(live.read([ONE]).inputFiles()) == 1 < len(scattered)
+    roll_back_publication(live, backup, ONE)
+    assert set(live.read([ONE]).inputFiles()) == scattered
+
+
+def test_a_rewrite_that_loses_rows_is_not_published(places, monkeypatch):
+    (live, _, backup), append = places, ParquetFolder.append
+    intact = f"partition_day = '{ONE}' OR input_counter = 1"
+    monkeypatch.setattr(ParquetFolder, "append", lambda folder, rows: append(folder, rows.where(intact)))
+    report = republish_partitions(live, backup, [ONE, TWO])
+    assert [row[1:4] for row in report.collect()] == [("published", 0, 0), ("refused_copy", 1, 0)]
+    assert bag(live.read()) == bag(rows_of("old", ONE, TWO, THREE))
