@@ -41,6 +41,10 @@ WINDOW_WORDS = 10
 EXACT_PASSES = 3
 
 _BLANK_OUT = bytes(byte if re.fullmatch(WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
+# :data:`WORD` in the dialect of Spark's regular expressions.
+_JVM_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# A block of the benchmark is put together from about so many cells, and a piece has a word for so many of its bytes.
+_CELLS_PER_BLOCK, _BLOCK_BYTES_PER_PIECE_WORD = 16, 256
 _SHARDS = (
     "first_row long, n_words array<long>, vocabulary binary, levels array<binary>, sampled binary, samples binary"
 )
@@ -112,7 +116,8 @@ def search_index(
         raise InvalidArgument("a window needs at least one word")
     spark = index.sparkSession
     with Scratch(spark, "hits") as scratch, scoped_settings(spark, _FEW_SHARDS_AT_A_TIME):
-        found = [_search_block(index, block, window_words, scratch) for block in _blocks(benchmark, sizes, scratch)]
+        blocks = _blocks(benchmark, window_words, sizes.block_bytes, scratch)
+        found = [_search_block(index, block, window_words, scratch) for block in blocks]
         hits = (
             reduce(DataFrame.union, found)
             .groupBy("row")
@@ -203,12 +208,32 @@ def _as_one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _blocks(benchmark: DataFrame, sizes: SearchSizes, scratch: Scratch) -> Iterator[pa.Table]:
-    """The distinct items, measured first and then fetched in even blocks of about ``block_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
-    n_blocks = total_of(items, F.octet_length(F.concat_ws("", "item_id", "text"))) // sizes.block_bytes + 1
-    dealt = scratch.keep(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))), "block")
-    return (dealt.where(F.col("block") == block).toArrow() for block in range(n_blocks))
+def _blocks(benchmark: DataFrame, width: int, block_bytes: int, scratch: Scratch) -> Iterator[pa.Table]:
+    """The items' distinct pieces, in at least one block.
+
+    Pieces are hashed into small cells. The cells are measured before any text is fetched, and a
+    block takes as many as fit into ``block_bytes``. Only a cell that is larger by itself exceeds that.
+    """
+    pieces = _pieces(benchmark, width, max(block_bytes // _BLOCK_BYTES_PER_PIECE_WORD, width))
+    pieces, size = scratch.keep(pieces.distinct()), F.octet_length(F.concat_ws("", "item_id", "text"))
+    n_cells = _CELLS_PER_BLOCK * total_of(pieces, size) // block_bytes + 1
+    cell = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_cells)).cast("int")
+    block_of_cell, block, filled = [0] * n_cells, 0, 0
+    for number, n_bytes in sorted(pieces.groupBy(cell).agg(F.sum(size)).collect()):
+        if filled and filled + n_bytes > block_bytes:
+            block, filled = block + 1, 0
+        block_of_cell[number], filled = block, filled + n_bytes
+    dealt = scratch.keep(pieces.withColumn("block", F.lit(block_of_cell)[cell]), "block")
+    return (dealt.where(F.col("block") == number).toArrow() for number in range(block + 1))
+
+
+def _pieces(benchmark: DataFrame, width: int, n_windows: int) -> DataFrame:
+    """The items, with a long one cut into overlapping pieces of ``n_windows`` windows, so that it can span blocks."""
+    words = F.regexp_extract_all(text_of("text"), F.lit(_JVM_WORD), 0)
+    items = benchmark.select(F.col("item_id").cast("string"), words.alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)), F.lit(n_windows))
+    texts = F.transform(starts, lambda start: F.array_join(F.slice("words", start + 1, n_windows + width - 1), " "))
+    return items.select("item_id", F.explode(texts).alias("text"))
 
 
 def _search_block(index: DataFrame, block: pa.Table, width: int, scratch: Scratch) -> DataFrame:

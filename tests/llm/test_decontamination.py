@@ -3,12 +3,14 @@
 import random
 import re
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daymend.llm import decontamination
 from daymend.llm.decontamination import (
     SearchSizes,
     find_contamination,
@@ -93,6 +95,17 @@ def test_a_stored_index_serves_several_benchmarks_and_very_long_texts(spark, tmp
         assert bag(search_index(index, frame(spark, ITEMS, items))) == bag(plain_search(rows, items, 10))
 
 
+def test_an_item_longer_than_a_block_is_spread_over_several_and_loses_no_window(spark, monkeypatch):
+    words = [f"Wörd\U0001f600{number}" for number in range(1000)]
+    rows = [(start, " ".join(words[start : start + 10])) for start in range(len(words))]
+    items, search = [(1, ", ".join(words))], Mock(wraps=decontamination._search_block)
+    monkeypatch.setattr(decontamination, "_search_block", search)
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), sizes=SearchSizes(block_bytes=6000))
+    assert bag(found) == bag(plain_search(rows, items, 10))
+    sent = [len("".join(call.args[1]["text"].to_pylist()).encode()) for call in search.call_args_list]
+    assert len(sent) > 2 and max(sent) <= 6000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "?!")]])
 def test_documents_without_words_have_no_hits(spark, rows):
     items = [(1, "some words")]
