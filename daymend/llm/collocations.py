@@ -71,19 +71,24 @@ def find_collocations(
         return materialize(scored, "collocations")
 
 
-def top_collocations(collocations: DataFrame, per_language: int = 2000) -> DataFrame:
+def top_collocations(collocations: DataFrame, per_language: int = 2000, fan_in: int = 256) -> DataFrame:
     """Each language's best rows of :func:`find_collocations`, with their ``rank`` from 1.
 
     Equal scores go by ``a``, descending, then by the phrase's UTF-8 bytes. A language is first
-    ranked in many parts, so that only their leaders meet in one task.
+    ranked in many parts. Their leaders then meet in a tree, those of ``fan_in`` parts in one
+    group, so no group grows with the cluster.
     """
+    if fan_in < 2:
+        raise InvalidArgument("at least two parts must meet in a group")
 
     def rank_within(*groups: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase"))
 
-    part = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_width(collocations.sparkSession)))
-    leads = F.col("rank") <= per_language
-    leaders = collocations.withColumn("rank", rank_within("lang", part)).where(leads)
+    n_parts, leads = shuffle_width(collocations.sparkSession), F.col("rank") <= per_language
+    leaders, part, merged = collocations, F.pmod(F.xxhash64("phrase"), F.lit(n_parts)), 1
+    while merged < n_parts:
+        leaders = leaders.withColumn("rank", rank_within("lang", F.floor(part / merged))).where(leads)
+        merged *= fan_in
     ranked = leaders.withColumn("rank", rank_within("lang").cast("long")).where(leads)
     return ranked.select("lang", "rank", *collocations.drop("lang", "rank").columns)
 

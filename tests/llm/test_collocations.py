@@ -13,7 +13,7 @@ from daymend.llm.blocks import WorkSizes
 from daymend.llm.collocations import find_collocations, top_collocations
 from daymend.llm.phrase_counts import count_phrases
 from tests.llm.corpus import ODD_ROWS, prose, words_of
-from tests.support import bag, frame, recorder
+from tests.support import bag, frame, plan_metric, recorder
 
 COLUMNS = "lang string, text string"
 
@@ -74,6 +74,14 @@ def test_ties_in_the_ranking_go_by_count_and_then_by_bytes(spark):
     assert bag(best.select("lang", "rank", "phrase")) == bag(expected)
 
 
+def test_leaders_meet_in_a_tree_whose_root_sees_few(spark):
+    rows = [("en", f"phrase {number}", number % 7, number % 101) for number in range(20_000)]
+    best = top_collocations(frame(spark, "lang string, phrase string, a long, score long", rows), fan_in=2)
+    expected = sorted(rows, key=lambda row: (-row[3], -row[2], row[1]))[:2000]
+    assert bag(best) == bag(("en", rank, *row[1:]) for rank, row in enumerate(expected, 1))
+    assert plan_metric(best, "Exchange", "shuffleRecordsWritten") == [4000, 8000, 16_000, 20_000]
+
+
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     huge = {"": 10**15 + 7, "a": 10**13 + 1, "b": 10**13 + 3, "a b": 10**13}
     counts = {("en", tuple(phrase.split())): count for phrase, count in huge.items()}
