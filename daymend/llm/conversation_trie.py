@@ -7,7 +7,7 @@ figure of a node is an aggregate of the weighted prefixes, so no step walks the
 
 A prefix is named by 128 bits: the exclusive or of a hash of each of its turns with its depth. That
 can be summed up in any grouping, so a very long conversation is split into blocks. Texts are
-reduced to a SHA-256 digest where they are read, and are never shuffled.
+reduced to a SHA-256 digest where they are read, so building the trie never shuffles them.
 """
 
 import hashlib
@@ -30,6 +30,7 @@ from daymend.sources.scratch import Scratch, materialize
 BLOCK_TURNS = 4096
 LIST_SPAN = 2**16
 
+_TURN_ORDER = ("turn", "role", "turn_digest")
 _HALVES = ("high", "low")
 _XOR = Fold(F.bit_xor, lambda a, b: F.coalesce(a.bitwiseXOR(b), a, b))
 
@@ -43,6 +44,7 @@ class ConversationTrie:
     * ``conv_id``, the least of its ``n_convs`` members, and ``parent`` and ``parent_conv_id``;
     * ``turn_digest`` and ``n_words`` of its last turn, which the root lacks;
     * ``n_children``, and ``n_leaves``, the childless nodes from it downwards;
+    * ``leaf_conv_id``, the least conversation that ends at one of those;
     * ``saved_tokens``: from it downwards, each node's words times its members but one.
 
     ``ends`` lists the ``conv_ids`` that end at each node, sorted, in rows of bounded length that are numbered
@@ -73,6 +75,33 @@ class ConversationTrie:
         said = turns.select(_turn_digest(), text_of("role").alias("role"), text_of("text").alias("text")).distinct()
         return join_on(self.nodes, said, ["turn_digest"], "left")
 
+    def fates(self) -> DataFrame:
+        """For every ``conv_id``, its ``fate`` and the ``leaf_conv_id`` of a conversation that begins with all of it.
+
+        The least conversation that ends at a leaf is a ``leaf`` and any other there is a ``copy``.
+        One that another goes on from is a ``prefix``.
+        """
+        ending = join_on(self.ends, self.nodes.select("node", "n_children", "leaf_conv_id"), ["node"])
+        fate = F.when(F.col("n_children") > 0, "prefix").when(F.col("conv_id") == F.col("leaf_conv_id"), "leaf")
+        each = ending.withColumn("conv_id", F.explode("conv_ids"))
+        return each.select("conv_id", fate.otherwise("copy").alias("fate"), "leaf_conv_id")
+
+    def training_turns(self, turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+        """The ``conv_id``, ``depth``, ``role``, ``text`` and ``loss_weight`` of the turns of one conversation per leaf.
+
+        ``turns`` are those that the trie was built of, and odd ones fare as they did then. A shared turn
+        weighs as many as its node has members in one of the conversations, and 0 in the others, where
+        it is only context. The weighted loss therefore equals that over all turns of all conversations.
+        """
+        leaves = self.nodes.where(F.col("n_children") == 0).select("conv_id")
+        said = turns.select(F.col("conv_id").cast("long"), "turn", *(text_of(c).alias(c) for c in ("role", "text")))
+        blocks = TurnBlocks.of(turns, block_turns)
+        kept = join_on(said, leaves, ["conv_id"], "left_semi").select("*", _turn_digest(), blocks.block)
+        numbered = blocks.fold(kept.withColumn("step", F.lit(1)), _TURN_ORDER, {"step": TOTAL})
+        weights = self.nodes.select("leaf_conv_id", "depth", "n_convs").toDF("conv_id", "depth", "loss_weight")
+        paths = numbered.select("conv_id", F.col("step_so_far").alias("depth"), "role", "text")
+        return paths.join(weights, ["conv_id", "depth"], "left").fillna({"loss_weight": 0})
+
 
 @dataclass(frozen=True)
 class TurnBlocks:
@@ -171,7 +200,7 @@ def _prefixes(turns: DataFrame, conv_ids: DataFrame | None, blocks: TurnBlocks)
         standing = conv_ids.select(F.col("conv_id").cast("long"), F.lit(0).alias("step"), F.lit(0).alias("n_words"))
         steps = steps.unionByName(standing, allowMissingColumns=True)
     steps = steps.where(F.col("conv_id").isNotNull()).select("*", blocks.block)
-    counted = blocks.fold(steps, ["step", "turn", "role", "turn_digest"], {"step": TOTAL, "n_words": TOTAL})
+    counted = blocks.fold(steps, ["step", *_TURN_ORDER], {"step": TOTAL, "n_words": TOTAL})
     terms = {half: F.xxhash64(F.lit(half), "step_so_far", "turn_digest") * F.col("step") for half in _HALVES}
     hashed = blocks.fold(counted.withColumns(terms), ["step_so_far"], dict.fromkeys(_HALVES, _XOR))
     return hashed.select(
@@ -211,7 +240,8 @@ def _with_subtrees(nodes: DataFrame, weighted: DataFrame) -> DataFrame:
         .agg(F.sum("charged").alias("charged"), F.sum("leaf").alias("leaf"))
     )
     saved = F.col("weight") * F.col("words_ahead") - F.least(F.coalesce("charged", F.lit(0)), "words_ahead")
-    passing = join_on(weighted, facts, ["sequence"], "left").select("node", "leaf", saved.alias("saved"))
+    leaf_id = F.when(F.col("leaf") > 0, F.col("conv_id")).alias("leaf_id")
+    passing = join_on(weighted, facts, ["sequence"], "left").select("node", leaf_id, saved.alias("saved"))
     children = nodes.where(F.col("depth") > 0).select(F.col("parent").alias("node"), _salt(nodes))
     own = nodes.drop("sequence")
     return (
@@ -221,7 +251,8 @@ def _with_subtrees(nodes: DataFrame, weighted: DataFrame) -> DataFrame:
         .agg(
             *(F.max(name).alias(name) for name in own.drop("node").columns),
             F.count("salt").alias("n_children"),
-            F.sum("leaf").alias("n_leaves"),
+            F.count("leaf_id").alias("n_leaves"),
+            F.min("leaf_id").alias("leaf_conv_id"),
             F.sum("saved").alias("saved_tokens"),
             F.collect_set("salt").alias("salts"),
         )

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,5 +80,34 @@ def test_nodes_can_be_given_their_texts(spark):
     assert bag(spelt) == bag([(0, 2, None, None), (1, 2, "user", "hi"), (2, 1, "", "yes"), (3, 1, "user", "hi")])
 
 
+def test_the_weighted_leaves_stand_for_every_turn_of_every_conversation(spark):
+    rng, choices = random.Random(2), [("user", "hi"), ("user", ""), ("", "yes")]
+    said = {conv_id: tuple(rng.choices(choices, k=rng.randrange(5))) for conv_id in range(120)}
+    rows = [
+        (conv_id, 3 * turn or None, role or None, text or None)
+        for conv_id, path in said.items()
+        for turn, (role, text) in enumerate(path)
+    ]
+    turns = frame(spark, TURNS, [*rows, (None, 0, "user", "lost")]).withColumn("loss_weight", F.lit("extra"))
+    trie = build_conversation_trie(turns, frame(spark, "conv_id long", zip(said)))
+
+    members = Counter(path[: depth + 1] for path in said.values() for depth in range(len(path)))
+    continued = {path[:-1] for path in members}
+    expected = []
+    for conv_id, path in said.items():
+        leaf = min(n for n, other in said.items() if other not in continued and other[: len(path)] == path)
+        expected.append((conv_id, "prefix" if path in continued else "leaf" if leaf == conv_id else "copy", leaf))
+    assert bag(trie.fates()) == bag(expected) and len({fate for _, fate, _ in expected}) == 3
+
+    for block_turns in (4, 4096):
+        kept, weights = defaultdict(tuple), Counter()
+        for conv_id, _, role, text, weight in sorted(trie.training_turns(turns, block_turns).collect()):
+            kept[conv_id] += ((role, text),)
+            weights[kept[conv_id]] += weight
+        assert (kept, weights) == ({leaf: said[leaf] for _, _, leaf in expected}, members)
+
+
 def test_no_conversations_give_no_nodes(spark):
-    assert build_conversation_trie(frame(spark, TURNS, [])).with_end_digests().collect() == []
+    turns = frame(spark, TURNS, [])
+    trie = build_conversation_trie(turns)
+    assert trie.with_end_digests().collect() == trie.fates().collect() == trie.training_turns(turns).collect() == []

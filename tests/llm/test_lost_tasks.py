@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from daymend.llm import queries
+from daymend.llm.conversation_trie import build_conversation_trie
 from daymend.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, some_rows
 from tests.support import bag, frame
@@ -60,6 +61,15 @@ def test_a_query_whose_tasks_die_gives_the_same_rows(spark, tmp_path, query):
         assert bag(query(spark, str(tmp_path))) == undisturbed
 
 
+def test_a_tries_digests_do_not_change_when_their_tasks_die(spark):
+    # The turns are made up for the test.
+    rows = [(conv_id, turn, "user", f"turn {turn}") for conv_id in range(30) for turn in range(conv_id % 4)]
+    trie = build_conversation_trie(frame(spark, "conv_id long, turn int, role string, text string", rows), list_span=7)
+    undisturbed = bag(trie.with_end_digests())
+    with losing_first_attempts(spark):
+        assert bag(trie.with_end_digests()) == undisturbed
+
+
 def test_token_files_of_lost_attempts_are_never_read(spark, tmp_path, tokenizer, library_ids):
     rows = some_rows(40)
     with losing_first_attempts(spark):
