@@ -66,7 +66,8 @@ def upserts_to_resend(batch: DataFrame, outcomes: DataFrame) -> DataFrame:
 def outcomes_from_log(batch: DataFrame, results: DataFrame, op: str) -> DataFrame:
     """Such outcomes for a load by another client, from its reply log. An action without a reply has failed."""
     sent = with_document_id(batch, "id").where(F.col("id").isNotNull()).select("seq", "id")
-    answered = classify_outcomes(final_results(results, op), batch).select("seq", "outcome", "http_status", "error_type")
+    classified = classify_outcomes(final_results(results, op), batch)
+    answered = classified.select("seq", "outcome", "http_status", "error_type")
     outcomes = sent.join(answered, "seq", "left").fillna({"outcome": FAILED})
     return outcomes.withColumns({"op": F.lit(op), "overwrote_newer": F.lit(False)})
 
