@@ -18,7 +18,7 @@ from daymend.llm.language_model import score_documents
 from daymend.llm.packing import cut_documents, pack_pieces
 from daymend.llm.quality_classifier import fit_rule_ensemble, with_quality_score
 from daymend.llm.repetition import with_repetition_verdict
-from daymend.llm.secret_scan import PATTERN_KINDS, spans_as_text, with_secret_spans
+from daymend.llm.secret_scan import PATTERN_KINDS, SecretScanner, spans_as_text, with_secret_spans
 from daymend.llm.token_files import read_token_files, write_token_files
 from daymend.llm.tokenizing import ID_BYTES, DocumentTokenizer, tokenizer_file
 from daymend.llm.toxicity import ToxicityModel, fit_toxicity_model, with_toxicity_score
@@ -96,12 +96,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and a digest of the well-known shapes of secrets, and the spans of all findings."""
+    """Each document's counts and a digest of the well-known shapes of secrets, and the spans of all findings.
+
+    The span of a well-known shape is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    return with_secret_spans(_texts(spark, data_dir)).select(
+    return with_secret_spans(_texts(spark, data_dir), SecretScanner(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(spans_as_text(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

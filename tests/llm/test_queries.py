@@ -16,7 +16,7 @@ from daymend.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from daymend.llm.tokenizing import tokenizer_file
 from daymend.queries import expected_sql
 from tests.llm.test_repetition import plain_counts
-from tests.support import bag
+from tests.support import bag, frame
 
 
 def sha256(data: bytes) -> str:
@@ -72,7 +72,7 @@ def test_secret_counts_and_digests(spark, folder, texts):
 
     def plain(text):
         found = {
-            kind: [match.span(1) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least]
+            kind: [match.span() for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least]
             for kind, (pattern, least) in shapes.items()
         }
         spans = sorted(((kind, *span) for kind in shapes for span in found[kind]), key=lambda span: span[1])
@@ -83,6 +83,22 @@ def test_secret_counts_and_digests(spark, folder, texts):
     assert bag(queries.secret_findings(spark, folder).drop("spans")) == bag(expected)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # Every key, token and password here is made up for the test.
+    cases = [
+        ("🙂 Token\" = '0f1e2d3c4b5a69788796a5b4'", (1, 0, 1), "assign:2:36,hex:12:36", ""),
+        ("api_key=AKIA" + "C" * 16, (1, 1, 0), "assign:0:28,access:8:28", ""),
+        ("password=short db_passwd: q7Vx2LmZ9pRt4KwB8nYc", (1, 0, 0), "assign:18:46", ""),
+        ("secret=abcdef Bearer q7Vx2LmZ9pRt4KwB8nYc", (1, 0, 0), "assign:0:13", ",novel:21:41"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    rows = [(number, text) for number, (text, *_) in enumerate(cases)]
+    frame(spark, "doc_id long, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.secret_findings(spark, str(tmp_path))) == bag(
+        (number, *counts, sha256(base.encode()), base + added) for number, (_, counts, base, added) in enumerate(cases)
+    )
+
+
 def test_repetition_counts(spark, folder, texts):
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
