@@ -1,6 +1,7 @@
 """Delivering bulk actions from the executors, in chunks whose outcomes are recorded as the job goes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ def deliver_actions(
     outcomes_path: str,
     policy: DeliveryPolicy = DeliveryPolicy(),
     chunk_by: str | None = None,
+    annotate_retries: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Send the actions that have no outcome at ``outcomes_path`` yet, and return one stored outcome for each of all.
 
@@ -42,7 +44,9 @@ def deliver_actions(
 
     Versioned actions cannot do that harm, so their retries hold up nothing: all first attempts are
     made and recorded, then all second ones, and so on. A resumed delivery goes on with the attempt
-    that each action is due, so a stop gives none of them extra retries.
+    that each action is due, so a stop gives none of them extra retries. Before each round of such
+    retries, ``annotate_retries`` may add columns to the actions that are due. A sender that needs to
+    know what happened to an id in earlier rounds gets it by a join there, and no task has to load it all.
     """
     if not 1 <= policy.min_actions <= policy.max_actions or policy.max_retries < 0 or policy.chunk_actions < 1:
         raise InvalidArgument(f"cannot deliver with {policy}")
@@ -64,6 +68,8 @@ def deliver_actions(
                 break
             if sizes and attempts[0] > 1:
                 policy.pause(attempts[0] - 1)
+                if annotate_retries:
+                    due = scratch.keep(annotate_retries(due), _CHUNK)
             for name, n_bytes in sizes:
                 rows = due.where(F.col(_CHUNK).eqNullSafe(name)).drop(_CHUNK, _TRIED)
                 log.record(_sent(rows, n_bytes, sender, policy, attempts), name)
@@ -105,8 +111,9 @@ def _sent(lines: DataFrame, n_bytes: int, sender: Sender, policy: DeliveryPolicy
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (action for batch in batches for action in batch.to_pylist())
-        for outcomes in Courier(sender, policy).deliver(waiting, attempts):
-            yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+        with sender if isinstance(sender, AbstractContextManager) else nullcontext():
+            for outcomes in Courier(sender, policy).deliver(waiting, attempts):
+                yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
 
     if n_bytes <= _SMALL_CHUNK_BYTES:
         by_id = lines.repartition("id").sortWithinPartitions("seq")

@@ -32,6 +32,7 @@ class Reply(NamedTuple):
 
 # A sender takes one request and returns a reply for each of its actions, in order. An action
 # has its row's columns, with ``header`` and ``body`` lines for ``document``, and ``attempt``.
+# A sender that is a context manager is entered and left once by each task, even one that fails.
 Action = Mapping[str, Any]
 Sender = Callable[[Sequence[Action]], Sequence[Reply]]
 

@@ -77,6 +77,7 @@ def replace_in_cluster(
     versioned: bool = False,
     chunk_by: str | None = None,
     annotate: Callable[[DataFrame], DataFrame] = lambda actions: actions,
+    annotate_retries: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, ClusterReport]:
     """Index each row as its id's whole document, and return each row's final outcome.
 
@@ -85,15 +86,17 @@ def replace_in_cluster(
     ``seq`` must not be negative, and must keep rising from one load to the next.
 
     With ``retry_as_update``, actions that failed are sent once more, as updates, which have no
-    versions. ``annotate`` is as in :func:`upsert_in_cluster`. Outcomes and the rows without an id
-    are kept under ``outcomes_dir``.
+    versions. ``annotate`` is as in :func:`upsert_in_cluster`, and ``annotate_retries`` as in
+    :func:`deliver_actions`. Outcomes and the rows without an id are kept under ``outcomes_dir``.
     """
     if versioned and retry_as_update:
         raise InvalidArgument("an update has no version, so a retry as one could overwrite a newer document")
     batch, carry = with_document_id(batch, "id"), [chunk_by] if chunk_by else []
     sent = latest_documents(batch) if collapse else batch
     actions = to_bulk_actions(sent, INDEX, cluster.index, versioned=versioned, carry=carry)
-    replies = deliver_actions(annotate(actions), cluster.send, f"{outcomes_dir}/index", policy, chunk_by)
+    replies = deliver_actions(
+        annotate(actions), cluster.send, f"{outcomes_dir}/index", policy, chunk_by, annotate_retries
+    )
     if retry_as_update:
         retries = retry_failed_as_updates(actions, replies).select(*actions.columns)
         second = deliver_actions(annotate(retries), cluster.send, f"{outcomes_dir}/update", policy, chunk_by)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from itertools import pairwise
 from types import SimpleNamespace
@@ -128,6 +129,45 @@ def test_a_throttled_older_version_ends_as_superseded(spark, tmp_path):
         to_bulk_actions(batch, "update", versioned=True)
 
 
+def test_each_round_of_versioned_retries_is_annotated_with_what_is_known_by_then(spark, tmp_path):
+    record, seen = recorder(tmp_path / "seen")
+
+    def send(request):
+        for action in request:
+            record([action["seq"], action["attempt"], action.get("newest")])
+        return [OK if action["seq"] + action["attempt"] > 3 else BUSY for action in request]
+
+    def with_newest(due):
+        applied = OutcomeLog(spark, str(tmp_path / "out" / "index")).read().where("ok")
+        return due.join(applied.groupBy("id").max("seq").toDF("id", "newest"), "id", "left")
+
+    batch, out = frame(spark, BATCH, [(1, "a", "x"), (2, "a", "y"), (3, "b", "z")]), str(tmp_path / "out")
+    replace_in_cluster(cluster_of(send), batch, out, policy=BRITTLE, versioned=True, annotate_retries=with_newest)
+    assert bag(map(tuple, seen())) == bag(
+        [(1, 1, None), (2, 1, None), (3, 1, None), (1, 2, None), (2, 2, None), (1, 3, 2)]
+    )
+
+
+def test_a_sender_that_is_a_context_manager_is_left_even_by_a_task_that_fails(spark, tmp_path):
+    record, events = recorder(tmp_path / "events")
+
+    class Connection(AbstractContextManager):
+        def __enter__(self):
+            record("opened")
+
+        def __call__(self, request):
+            record("sent")
+            raise OSError("made-up outage")
+
+        def __exit__(self, *_):
+            record("closed")
+
+    actions = to_bulk_actions(frame(spark, BATCH, [(1, "a", "x")]))
+    with pytest.raises(Exception, match="made-up outage"):
+        deliver_actions(actions, Connection(), str(tmp_path / "out"), replace(BRITTLE, parallelism=1))
+    assert events() == ["opened", "sent", "closed"] * 2
+
+
 @pytest.mark.parametrize(
     ("retries", "resumed"), [(3, [[3, 3], [1, 4], [3, 4]]), (1, [[1, 2], [3, 2]])], ids=["same", "fewer_retries"]
 )
