@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from daymend.sources.scratch import Scratch
 _CHUNK, _TRIED, _SETTLED = "_chunk", "_tried", "_settled"
 # Within so little text no id can hold up the others, and their sizes need not be measured.
 _SMALL_CHUNK_BYTES = 2**20
+# Throttling shrinks requests to a few actions, too few to be worth an Arrow batch of their own.
+_OUTCOMES_PER_BATCH = 1000
 
 
 def deliver_actions(
@@ -57,6 +60,8 @@ def deliver_actions(
     with Scratch(actions.sparkSession, "delivery") as scratch:
         pending = scratch.keep(lines.drop("document"), _CHUNK)
         log.claim(*_identity(pending))
+        if log.steps() and not log.progress().waiting:
+            return log.read()
         for attempts in [[attempt] for attempt in every_attempt] if versioned else [every_attempt]:
             due = pending
             if log.steps():
@@ -112,8 +117,9 @@ def _sent(lines: DataFrame, n_bytes: int, sender: Sender, policy: DeliveryPolicy
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (action for batch in batches for action in batch.to_pylist())
         with sender if isinstance(sender, AbstractContextManager) else nullcontext():
-            for outcomes in Courier(sender, policy).deliver(waiting, attempts):
-                yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+            outcomes = chain.from_iterable(Courier(sender, policy).deliver(waiting, attempts))
+            for some in batched(outcomes, _OUTCOMES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     if n_bytes <= _SMALL_CHUNK_BYTES:
         by_id = lines.repartition("id").sortWithinPartitions("seq")

@@ -88,6 +88,13 @@ def test_an_upsert_is_resumed_in_either_phase(spark, tmp_path):
     assert (outcomes.count(), spark.read.parquet(str(tmp_path / "out" / "rejected")).count()) == (7, 1)
 
 
+def test_a_finished_delivery_is_not_joined_to_its_log_again(spark, tmp_path, monkeypatch):
+    actions, path = to_bulk_actions(frame(spark, BATCH, [(1, "a", "x"), (2, "b", "y")])), str(tmp_path / "out")
+    first = deliver_actions(actions, lambda request: [OK if sent["seq"] == 1 else MISSING for sent in request], path)
+    monkeypatch.delattr(OutcomeLog, "attempts")
+    assert bag(deliver_actions(actions, lambda request: [BUSY] * len(request), path)) == bag(first)
+
+
 def test_a_folder_is_never_resumed_with_other_actions(spark, tmp_path):
     def deliver(rows, folder):
         actions = to_bulk_actions(frame(spark, BATCH, rows))
