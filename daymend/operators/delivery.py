Stop deliveries from reading again what they already know

Symptom: upsert_delivery_restart read 10.9 million rows in 301 stages to deliver a batch of 180,000 rows.
Evidence: Each large chunk's id sizes were read twice more (90 stages), every call read its stored lines back for their digest, finished phases were stored again, the misses were classified twice, and the whole log was read after each run.
Fix: Take the digest and the count of frequent ids during writes that happen anyway, test seqs only until a log has records, compare a finished phase without storing it, keep the misses once, and read each log step once when listing runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 1215 s, shuffle 3.38 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.68 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 3589 -> 3412 s, shuffle 22.64 -> 20.40 GB, spill 0.00 -> 0.00 GB, read 22.60 -> 15.60 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1223 -> 1118 s, shuffle 3.18 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.55 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from daymend.errors import InvalidArgument
 from daymend.operators.actions import VERSION, action_body, action_header
 from daymend.operators.id_groups import in_id_groups
+from daymend.operators.observed import ObservedSums
 from daymend.operators.sending import Courier, DeliveryPolicy, Sender
 from daymend.sources.outcome_log import OUTCOMES, OutcomeLog
 from daymend.sources.scratch import Scratch
@@ -57,11 +58,18 @@ def deliver_actions(
     every_attempt = range(1, policy.max_retries + 2)
     chunk = F.col(chunk_by) if chunk_by else _seq_range(actions, policy.chunk_actions)
     lines = actions.withColumns({"header": action_header(versioned), "body": action_body(), _CHUNK: chunk})
+    if log.steps() and (progress := log.progress()) and not progress.waiting:
+        # Nothing will be sent, so the lines are only compared with the log's and not stored.
+        log.claim(*_identity(*lines.agg(*map(F.sum, _identity_terms())).first()))
+        return log.read()
     with Scratch(actions.sparkSession, "delivery") as scratch:
-        pending = scratch.keep(lines.drop("document"), _CHUNK)
-        log.claim(*_identity(pending))
-        if log.steps() and not log.progress().waiting:
-            return log.read()
+        summed = ObservedSums(lines.drop("document"), _identity_terms())
+        pending = scratch.keep(summed.rows, _CHUNK)
+        count, digest = _identity(*summed.result())
+        # A log with records takes only the very actions that passed this test when it was begun.
+        if not log.steps():
+            _require_own_seqs(pending, count)
+        log.claim(count, digest)
         for attempts in [[attempt] for attempt in every_attempt] if versioned else [every_attempt]:
             due = pending
             if log.steps():
@@ -96,13 +104,20 @@ def _seq_range(actions: DataFrame, chunk_actions: int) -> Column:
     return F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("seq")))
 
 
-def _identity(lines: DataFrame) -> tuple[int, object]:
-    """The count and a digest of all that is to be sent. Outcomes name an action by ``seq``, so that must be unique."""
-    content = F.sum(F.xxhash64("seq", "header", "body").cast("decimal(19,0)"))
-    count, distinct, digest = lines.agg(F.count("*"), F.count_distinct("seq"), content).first()
-    if distinct < count:
+def _identity_terms() -> list[Column]:
+    """What each line adds to the count and to the digest of a delivery."""
+    return [F.lit(1), F.xxhash64("seq", "header", "body").cast("decimal(19,0)")]
+
+
+def _identity(count: int | None, digest: object) -> tuple[int, object]:
+    """The count and the digest of all that is to be sent, as a log records them. No lines have no digest."""
+    return (count, digest) if count else (0, None)
+
+
+def _require_own_seqs(lines: DataFrame, count: int) -> None:
+    """Outcomes name an action by ``seq``, so that must be unique."""
+    if lines.agg(F.count_distinct("seq")).first()[0] < count:
         raise InvalidArgument("every action needs a seq of its own")
-    return count, digest
 
 
 def _size() -> Column:
@@ -124,6 +139,6 @@ def _sent(lines: DataFrame, n_bytes: int, sender: Sender, policy: DeliveryPolicy
     if n_bytes <= _SMALL_CHUNK_BYTES:
         by_id = lines.repartition("id").sortWithinPartitions("seq")
     else:
-        by_id = in_id_groups(lines, _size())
+        by_id = in_id_groups(lines, _size(), total=n_bytes)
     tasks = by_id.coalesce(policy.parallelism) if policy.parallelism else by_id
     return tasks.mapInArrow(send_partition, schema)

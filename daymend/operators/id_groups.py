@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daymend.functions.columns import sum_if
 from daymend.operators.joins import broadcast_if_few
+from daymend.operators.observed import ObservedSums
 from daymend.sources.scratch import materialize
 
 MAX_GROUP_BYTES = 64 * 2**20
@@ -12,26 +13,52 @@ MAX_GROUP_BYTES = 64 * 2**20
 _HEAVY_SHARE = 8
 
 
-def in_id_groups(rows: DataFrame, size: Column, max_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
+def in_id_groups(
+    rows: DataFrame, size: Column, max_bytes: int = MAX_GROUP_BYTES, total: int | None = None
+) -> DataFrame:
     """Partition rows by ``id`` and sort each partition by ``seq``.
 
     The ids' sizes are measured first. An id that would fill much of a partition gets one of its
     own, of whatever size it has. The others are hashed over so many that none exceeds ``max_bytes``.
+    If the caller knows the ``total`` size, the heavy ids are counted while the sizes are measured.
     """
-    sizes = materialize(rows.groupBy("id").agg(F.sum(size).alias("bytes")), "sizes")
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    groups = max(rows.sparkSession.sparkContext.defaultParallelism, -(-2 * total // max_bytes))
-    is_heavy = F.col("bytes") > min(max_bytes // _HEAVY_SHARE, total // (2 * groups))
-    while True:
-        hashed = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
-        loads = sizes.groupBy(hashed).agg(sum_if(~is_heavy, "bytes").alias("load"), F.count_if(is_heavy).alias("heavy"))
-        fullest, heavy = loads.agg(F.max("load"), F.sum("heavy")).first()
-        if (fullest or 0) <= max_bytes:
-            break
-        groups *= 2
+    sizes = rows.groupBy("id").agg(F.sum(size).alias("bytes"))
+    if total is None:
+        sizes = materialize(sizes, "sizes")
+        groups, is_heavy = _layout(rows, sizes.agg(F.sum("bytes")).first()[0] or 0, max_bytes)
+        groups, heavy = _fitted(sizes, groups, is_heavy, max_bytes)
+    else:
+        groups, is_heavy = _layout(rows, total, max_bytes)
+        counted = ObservedSums(sizes, [is_heavy.cast("int")])
+        sizes = materialize(counted.rows, "sizes")
+        (heavy,) = counted.result()
+        # No partition can be too large unless the whole is.
+        if total > max_bytes:
+            groups, heavy = _fitted(sizes, groups, is_heavy, max_bytes)
+    hashed = _hashed(groups)
     if not heavy:
         return rows.repartitionById(groups, hashed).sortWithinPartitions("seq")
     # The window sees only the heavy ids, which are at most a few for each partition.
     own = sizes.where(is_heavy).select("id", (groups - 1 + F.row_number().over(Window.orderBy("id"))).alias("_own"))
-    placed = rows.join(broadcast_if_few(own), "id", "left")
+    placed = rows.join(broadcast_if_few(own, n_rows=heavy), "id", "left")
     return placed.repartitionById(groups + heavy, F.coalesce("_own", hashed)).drop("_own").sortWithinPartitions("seq")
+
+
+def _layout(rows: DataFrame, total: int, max_bytes: int) -> tuple[int, Column]:
+    """The number of shared partitions to begin with, and whether an id's ``bytes`` call for one of its own."""
+    groups = max(rows.sparkSession.sparkContext.defaultParallelism, -(-2 * total // max_bytes))
+    return groups, F.col("bytes") > min(max_bytes // _HEAVY_SHARE, total // (2 * groups))
+
+
+def _fitted(sizes: DataFrame, groups: int, is_heavy: Column, max_bytes: int) -> tuple[int, int]:
+    """The number of shared partitions, doubled until none is too large, and the number of heavy ids."""
+    totals = sum_if(~is_heavy, "bytes").alias("load"), F.count_if(is_heavy).alias("heavy")
+    while True:
+        fullest, heavy = sizes.groupBy(_hashed(groups)).agg(*totals).agg(F.max("load"), F.sum("heavy")).first()
+        if (fullest or 0) <= max_bytes:
+            return groups, heavy or 0
+        groups *= 2
+
+
+def _hashed(groups: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")

@@ -23,10 +23,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS, n_rows: int | None = None) -> DataFrame:
     """Stored or cached rows of a few short columns, marked for a broadcast if a count shows that they are few.
 
     A join with them then leaves its wide side in place. Beyond ``max_rows`` it is an ordinary
-    shuffle join with the same result.
+    shuffle join with the same result. A caller that knows ``n_rows`` saves the count.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    n_rows = keys.count() if n_rows is None else n_rows
+    return F.broadcast(keys) if n_rows <= max_rows else keys

@@ -29,6 +29,7 @@ from daymend.plans.index_load import LoadReport, reject_missing_ids
 from daymend.schemas import SUPPLIED
 from daymend.session import report_frame
 from daymend.sources.outcome_log import OutcomeLog
+from daymend.sources.scratch import Scratch
 from daymend.sources.storage import Folder, write_new_table
 
 log = logging.getLogger(__name__)
@@ -144,16 +145,19 @@ def upsert_in_cluster(
 
     misses = updated.where(F.col("outcome") == INSERT).select("seq", F.col("insert_seq").alias("source_seq"))
     documents = to_bulk_actions(batch, carry=carry).select(F.col("seq").alias("source_seq"), "id", "document")
-    chunked = misses.join(batch.select("seq", *carry), "seq") if carry else misses
-    inserts = chunked.join(documents, "source_seq").select("*", *action_columns(INDEX, cluster.index, doc_type))
-    inserted = (
-        deliver_actions(annotate(inserts), cluster.send, f"{outcomes_dir}/index", policy, chunk_by)
-        .join(misses, "seq")
-        # All inserts of an id carry the same row, so their order cannot matter.
-        .withColumns({"outcome": F.when(F.col("ok"), INSERTED).otherwise(FAILED), "overwrote_newer": F.lit(False)})
-    )
-    outcomes = updated.unionByName(inserted, allowMissingColumns=True)
-    return _finish(outcomes, batch, outcomes_dir, UPDATE if collapse else None)
+    with Scratch(batch.sparkSession, "misses") as scratch:
+        # The misses are looked up in the batch once, for the inserts and for their outcomes.
+        misses = scratch.keep(misses)
+        chunked = misses.join(batch.select("seq", *carry), "seq") if carry else misses
+        inserts = chunked.join(documents, "source_seq").select("*", *action_columns(INDEX, cluster.index, doc_type))
+        inserted = (
+            deliver_actions(annotate(inserts), cluster.send, f"{outcomes_dir}/index", policy, chunk_by)
+            .join(misses, "seq")
+            # All inserts of an id carry the same row, so their order cannot matter.
+            .withColumns({"outcome": F.when(F.col("ok"), INSERTED).otherwise(FAILED), "overwrote_newer": F.lit(False)})
+        )
+        outcomes = updated.unionByName(inserted, allowMissingColumns=True)
+        return _finish(outcomes, batch, outcomes_dir, UPDATE if collapse else None)
 
 
 def load_progress(spark: SparkSession, outcomes_dir: str) -> DataFrame:

@@ -50,9 +50,12 @@ class OutcomeLog:
         """The folders of the recorded chunks, oldest first."""
         return [self.folder.path(name) for name in self.folder.names() if name.startswith(_STEP)]
 
-    def read(self) -> DataFrame:
-        """The outcomes recorded so far. Later records do not change the returned DataFrame."""
-        return self._rows().where(~F.col("deferred")).drop("deferred")
+    def read(self, first_step: int = 0) -> DataFrame:
+        """The outcomes recorded so far. Later records do not change the returned DataFrame.
+
+        A reader that has seen some of the :meth:`steps` gives their number as ``first_step``, and gets only the rest.
+        """
+        return self._rows(first_step).where(~F.col("deferred")).drop("deferred")
 
     def attempts(self) -> DataFrame:
         """For each ``seq`` on record, how often it was ``tried`` and whether it is ``settled`` by an outcome."""
@@ -78,7 +81,7 @@ class OutcomeLog:
         write_new_table(outcomes.withColumn("chunk", F.lit(chunk).cast("string")), self.folder, step)
         self._position += 1
 
-    def _rows(self) -> DataFrame:
-        schema, steps = StructType.fromDDL(OUTCOMES), self.steps()
+    def _rows(self, first_step: int = 0) -> DataFrame:
+        schema, steps = StructType.fromDDL(OUTCOMES), self.steps()[first_step:]
         rows = self.spark.read.schema(schema).parquet(*steps) if steps else empty_frame(self.spark, schema)
         return rows.fillna({"deferred": False})

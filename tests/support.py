@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -108,6 +108,18 @@ def plan_metric(rows: DataFrame, node_name: str, metric: str) -> list[int]:
     return [node.metrics().apply(metric).value() for node in nodes(plan) if node.nodeName().startswith(node_name)]
 
 
+def jobs_run_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that a call starts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 def recorder(folder):
     """A function that tasks can call to leave a value behind, and one that gathers the values."""
     folder.mkdir()

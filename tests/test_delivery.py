@@ -8,16 +8,19 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from daymend.errors import ConcurrentWrite, InvalidArgument
 from daymend.operators import sending
-from daymend.operators.actions import to_bulk_actions
+from daymend.operators.actions import action_body, action_header, to_bulk_actions
 from daymend.operators.delivery import deliver_actions
+from daymend.operators.id_groups import in_id_groups
 from daymend.operators.sending import Courier, DeliveryPolicy
 from daymend.plans.bulk import write_bulk_actions
 from daymend.plans.cluster_load import ClusterReport, replace_in_cluster, upsert_in_cluster
 from daymend.sources.outcome_log import OutcomeLog, Progress
-from tests.support import bag, frame, recorder
+from daymend.sources.scratch import Scratch
+from tests.support import bag, frame, jobs_run_by, recorder
 
 BATCH = "seq long, id string, status string"
 # One broken request ends the job.
@@ -95,6 +98,54 @@ def test_a_finished_delivery_is_not_joined_to_its_log_again(spark, tmp_path, mon
     assert bag(deliver_actions(actions, lambda request: [BUSY] * len(request), path)) == bag(first)
 
 
+def test_a_finished_delivery_knows_its_actions_without_storing_them_again(spark, tmp_path, monkeypatch):
+    def deliver(actions, folder="out"):
+        return deliver_actions(actions, lambda request: [OK] * len(request), str(tmp_path / folder))
+
+    actions = to_bulk_actions(frame(spark, BATCH, [(1, "a", None), (2, "a", ""), (3, None, "x")]))
+    first = deliver(actions)
+    deliver(actions.limit(0), "nothing")
+    digest = sum(row[0] for row in actions.select(F.xxhash64("seq", action_header(), action_body())).collect())
+    assert [(tmp_path / name / "_actions").read_text() for name in ("out", "nothing")] == [f"2:{digest}", "0:None"]
+    with pytest.raises(InvalidArgument, match="a seq of its own"):
+        deliver(actions.withColumn("seq", F.nullif("seq", F.lit(1))), "null")
+
+    monkeypatch.delattr(Scratch, "keep")
+    assert bag(deliver(actions)) == bag(first)
+    for others in (actions.limit(0), actions.union(actions)):
+        with pytest.raises(InvalidArgument):
+            deliver(others)
+
+
+def test_a_log_can_be_read_from_where_its_reader_left_off(spark, tmp_path):
+    batch = frame(spark, f"{BATCH}, batch_no int", [(1, "a", "x", 5), (2, "a", "y", None)])
+    actions, path = to_bulk_actions(batch, carry=["batch_no"]), str(tmp_path / "out")
+    deliver_actions(actions, lambda request: [OK], path, chunk_by="batch_no")
+    assert [sorted(row.seq for row in OutcomeLog(spark, path).read(step).collect()) for step in range(3)] == [
+        [1, 2],
+        [1],
+        [],
+    ]
+
+
+def test_rows_of_a_known_size_are_measured_in_one_aggregation(spark):
+    rows = spark.range(10_000).select(F.col("id").cast("string"), F.col("id").alias("seq"))
+    assert jobs_run_by(spark, lambda: in_id_groups(rows, F.lit(1), total=10_000)) == 2
+
+
+@pytest.mark.parametrize("max_bytes", [400, 4000])
+def test_a_known_size_deals_frequent_and_null_ids_to_the_same_tasks(spark, max_bytes):
+    ids = ["frequent"] * 300 + [None, None, ""] + [str(number // 2) for number in range(697)]
+    rows = frame(spark, "seq long, id string", enumerate(ids))
+    measured, told = (
+        in_id_groups(rows, F.lit(1), max_bytes, total).withColumn("task", F.spark_partition_id()).collect()
+        for total in (None, 1000)
+    )
+    assert bag(told) == bag(measured)
+    (task,) = {row.task for row in told if row.id == "frequent"}
+    assert [row.seq for row in told if row.task == task] == list(range(300))
+
+
 def test_a_folder_is_never_resumed_with_other_actions(spark, tmp_path):
     def deliver(rows, folder):
         actions = to_bulk_actions(frame(spark, BATCH, rows))
