@@ -3,6 +3,7 @@
 import logging
 import threading
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -37,3 +38,22 @@ class ObservedSums:
         """The same sums from a pass of their own."""
         log.info("a write reported no totals, so its rows are read again")
         return self._unobserved.agg(*self._sums).first()
+
+
+class ObservedEstimates:
+    """Named aggregates that only steer a plan, taken during the first pass over the ``rows`` offered here.
+
+    That pass may shuffle, so a retried task may count twice, and no result must depend on them.
+    """
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self._names, self._observation = list(aggregates), Observation()
+        self.rows = rows.observe(self._observation, *(value.alias(name) for name, value in aggregates.items()))
+
+    def result(self) -> dict[str, Any]:
+        """The values by name. Should Spark never report them, they are all None."""
+        found = dict.fromkeys(self._names)
+        listener = threading.Thread(target=lambda: found.update(self._observation.get), daemon=True)
+        listener.start()
+        listener.join(_PATIENCE_S)
+        return found

@@ -38,15 +38,22 @@ class TimeCover(NamedTuple):
         return any_of([time.isNull(), *tests] if self.has_null else tests)
 
 
-def cover_times(rows: DataFrame, name: str, max_ranges: int = MAX_RANGES) -> TimeCover:
+def median_time(name: str) -> Column:
+    """An aggregate for the rough middle of a column's times, around which :func:`cover_times` is finest."""
+    return F.percentile_approx(column(name).cast("long").cast("double"), 0.5, 100)
+
+
+def cover_times(rows: DataFrame, name: str, max_ranges: int = MAX_RANGES, median: float | None = None) -> TimeCover:
     """At most ``max_ranges`` ranges that hold every value of an integer column, parted at its widest gaps.
 
-    The column is read twice, so the rows should be cached or stored. No rows give a cover that holds nothing.
+    The column is read once if its :func:`median_time` is given and twice if not, so the rows should
+    be cached or stored. No rows give a cover that holds nothing.
     """
     if max_ranges < 1:
         raise InvalidArgument("times cannot be covered by less than one range")
     time = column(name).cast("long")
-    (median,) = rows.agg(F.percentile_approx(time.cast("double"), 0.5, 100)).first()
+    if median is None:
+        (median,) = rows.agg(median_time(name)).first()
     distance = (time.cast("double") - (median or 0.0)) / _NEAR_S
     cell = F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * _CELLS_PER_LOG)
     found = rows.groupBy(cell).agg(F.min(time), F.max(time)).collect()

@@ -10,9 +10,10 @@ from daymend.functions.columns import all_present, column, differs
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import checked_days
 from daymend.functions.hashing import readable_id
+from daymend.operators.observed import ObservedEstimates, ObservedSums
 from daymend.operators.partitions import Days
 from daymend.operators.screening import matching_rows
-from daymend.operators.time_ranges import cover_times
+from daymend.operators.time_ranges import cover_times, median_time
 from daymend.plans.index_load import READING_ID_PARTS, LoadReport, load_by_upsert, reading_documents
 from daymend.schemas import DAY
 from daymend.sources.keyed import KeyedTable
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 CREATED, REPLACED, DELETED = "created", "replaced", "deleted"
 
+_ID = "_document_id"
+
 
 def sync_after_swap(index: KeyedTable, live: PartitionedTable, days: Days, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Make an index of :func:`reading_documents` match the live table again after some days were replaced.
@@ -34,25 +37,36 @@ def sync_after_swap(index: KeyedTable, live: PartitionedTable, days: Days, limit
     Returns each changed ``id`` with its ``change_kind``; a second run finds none.
     """
     days, parts = checked_days(days), list(READING_ID_PARTS)
-    stored = index.read()
-    from_days = stored.where(column(live.day_column).isin(days)).select(*parts)
+    is_swapped = column(live.day_column).isin(days)
+    from_days = index.read().where(is_swapped).select(*parts)
     with Scratch(live.spark, "sync") as scratch:
-        affected = scratch.keep(live.read(days).where(all_present(parts)).select(*parts).union(from_days).distinct())
-        at_their_times = cover_times(affected, "timestamp_s").holds("timestamp_s")
-        holding = rows_per_day(matching_rows(live.read().where(at_their_times), affected, parts), live.day_column)
-        wanted = reading_documents(matching_rows(live.read(holding).where(at_their_times), affected, parts), limit)
-        held = index.lookup(affected.select(readable_id(parts).alias("id")))
+        keys = live.read(days).where(all_present(parts)).select(*parts).union(from_days).distinct()
+        timed = ObservedEstimates(keys, median=median_time("timestamp_s"))
+        affected = scratch.keep(timed.rows)
+        at_their_times = cover_times(affected, "timestamp_s", median=timed.result()["median"]).holds("timestamp_s")
+        # The swapped days are needed in any case, so the filter leaves them out of the search's scan.
+        elsewhere = matching_rows(live.read().where(at_their_times), affected, parts).where(~is_swapped)
+        holding = [*days, *rows_per_day(elsewhere, live.day_column)]
+
+        # As readings and documents are both matched by id, Spark builds their filter and shuffles the ids only once.
+        ids = affected.select(readable_id(parts).alias("id"))
+        named = live.read(holding).where(at_their_times).withColumn(_ID, readable_id(parts))
+        wanted = reading_documents(matching_rows(named, ids.toDF(_ID), [_ID]).drop(_ID), limit)
+        held = index.lookup(ids)
 
         document = F.struct(*map(column, live.schema.names))
         old, new = F.col("old"), F.col("new")
         kind = F.when(old.isNull(), CREATED).when(new.isNull(), DELETED).otherwise(REPLACED)
         both = held.select("id", document.alias("old")).join(wanted.select("id", document.alias("new")), "id", "full")
-        changes = materialize(both.where(differs(old, new)).select("id", kind.alias("change_kind"), new), "changes")
+        counted = ObservedSums(
+            both.where(differs(old, new)).select("id", kind.alias("change_kind"), new),
+            [(F.col("change_kind") == name).cast("int") for name in (CREATED, REPLACED, DELETED)],
+        )
+        changes = materialize(counted.rows, "changes")
 
-    counts = dict.fromkeys((CREATED, REPLACED, DELETED), 0) | dict(changes.groupBy("change_kind").count().collect())
-    if any(counts.values()):
+    if any(counts := counted.result()):
         index.put(changes.where(new.isNotNull()).select("id", "new.*"), deleted=changes.where(new.isNull()))
-    log.info("%s: %d documents created, %d replaced, %d deleted", index.folder.location, *counts.values())
+    log.info("%s: %d documents created, %d replaced, %d deleted", index.folder.location, *counts)
     return changes.select("id", "change_kind")
 
 

@@ -1,9 +1,12 @@
 """Backups are released and an index brought up to date only as far as is proved safe."""
 
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
 from daymend.errors import BackupExists
+from daymend.plans import index_sync
 from daymend.plans.housekeeping import release_backups
 from daymend.plans.index_load import reading_documents
 from daymend.plans.index_sync import sync_after_swap
@@ -12,7 +15,8 @@ from daymend.schemas import READINGS
 from daymend.session import scoped_settings
 from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import ParquetFolder
-from tests.support import bag, day_table, readings
+from daymend.sources.scratch import materialize
+from tests.support import bag, day_table, plan_metric, readings
 
 A, B, C = "20250101", "20250102", "20250103"
 
@@ -55,6 +59,33 @@ def test_a_sync_changes_only_what_the_swap_changed(spark, tmp_path):
     assert bag(index.read()) == expected
 
 
+def test_a_sync_of_null_and_repeated_keys_reads_them_once_for_both_sides(spark, tmp_path, monkeypatch, caplog):
+    def rows(*described):
+        names = ("device_id", "timestamp_s", "session_key", "partition_day")
+        return readings(spark, [dict(zip(names, values)) for values in described * 2])
+
+    def watched(changes, purpose):
+        stored = materialize(changes, purpose)
+        scans.extend(plan_metric(changes, "Scan", "numOutputRows"))
+        return stored
+
+    keyless, scans = [(None, 2, "k", A), (1, None, "k", A), (1, 2, None, A)], []
+    live, index = ParquetFolder(spark, str(tmp_path / "live"), READINGS), KeyedTable(spark, str(tmp_path / "index"))
+    live.append(rows(*keyless, (1, 2, "", A), (1, 2, None, B), (1, 2, "3:k", B), (1, 23, "k", B)))
+    index.publish(reading_documents(live.read()))
+    live.replace(rows(*keyless, (1, 2, "3:k", A), (12, 3, "k", A), (-1, -2, ":", A)))
+
+    monkeypatch.setattr(index_sync, "materialize", watched)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), caplog.at_level(logging.INFO):
+        changes = sync_after_swap(index, live, [A, C])
+    assert bag(changes) == bag([("1:2:", "deleted"), ("12:3:k", "created"), ("-1:-2::", "created")])
+    assert "2 documents created, 0 replaced, 1 deleted" in caplog.text
+    assert bag(index.read()) == bag(reading_documents(live.read()))
+    # The index, the readings and the affected keys.
+    assert len(scans) == 3
+    assert sync_after_swap(index, live, C).isEmpty()
+
+
 def test_a_sync_decodes_only_the_days_that_hold_its_keys(spark, tmp_path):
     live, index = ParquetFolder(spark, str(tmp_path / "live"), READINGS), KeyedTable(spark, str(tmp_path / "index"))
     live.append(readings(spark, [{"timestamp_s": at, "partition_day": day} for at, day in ((1, A), (1, B), (2, C))]))
