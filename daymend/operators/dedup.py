@@ -50,10 +50,13 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
     return count_copies(rows, "_copies").drop("_copies")
 
 
-def rows_that_may_match(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """All stored rows that equal a row of the batch, and few others, picked out by a Bloom filter without a shuffle."""
+def rows_that_may_match(stored: DataFrame, batch: DataFrame, n_distinct: int | None = None) -> DataFrame:
+    """All stored rows that equal a row of the batch, and few others, picked out by a Bloom filter without a shuffle.
+
+    An estimate ``n_distinct`` of the batch's distinct rows saves a pass over it.
+    """
     hashed, wanted = (rows.withColumn("_hash", row_hash(batch.schema)) for rows in (stored, batch))
-    return hashed.where(may_match(hashed, wanted, ["_hash"])).drop("_hash")
+    return hashed.where(may_match(hashed, wanted, ["_hash"], n_keys=n_distinct)).drop("_hash")
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:

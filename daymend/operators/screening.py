@@ -28,14 +28,21 @@ _PAGE_WORDS = 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
-def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int = MAX_FILTER_BYTES) -> Column:
+def may_match(
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    max_bytes: int = MAX_FILTER_BYTES,
+    n_keys: int | None = None,
+) -> Column:
     """A condition on ``rows`` that holds wherever the keys equal those of a ``wanted`` row, null matching null.
 
     It is never null, and the same for all rows with equal keys. The filter behind it travels with
     the tasks and is no larger than ``max_bytes``, by default enough for 33 million keys. With up to
     five times as many it lets more strangers through, and beyond that the condition is simply true.
+    An estimate ``n_keys`` of the distinct wanted keys, which only sizes the filter, saves a pass over them.
     """
-    return _bloom_test(rows, wanted, keys, _measure(wanted, keys)[0], max_bytes)
+    return _bloom_test(rows, wanted, keys, _measure(wanted, keys)[0] if n_keys is None else n_keys, max_bytes)
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

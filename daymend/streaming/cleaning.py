@@ -12,10 +12,12 @@ from pyspark.sql.types import IntegralType, StructType
 from daymend.functions.columns import column
 from daymend.functions.counters import DEFAULT_LIMIT
 from daymend.functions.days import SECONDS_PER_DAY, day_number
+from daymend.functions.hashing import row_hash
 from daymend.operators.cleaning import counter_test
 from daymend.operators.dedup import dedup_by_key, rows_that_may_match, unseen_rows
 from daymend.operators.joins import join_on
-from daymend.operators.time_ranges import cover_times
+from daymend.operators.observed import ObservedEstimates
+from daymend.operators.time_ranges import cover_times, median_time
 from daymend.schemas import DAY, READING_KEY
 from daymend.session import cached, empty_frame
 from daymend.sources.partitioned import PartitionedTable, clustered_by_day, rows_per_day
@@ -70,12 +72,25 @@ def dedup_stream(
     is_timed = any(field.name == time_column and isinstance(field.dataType, IntegralType) for field in readings.schema)
     order = [target.day_column, time_column] if is_timed else [target.day_column]
 
+    def outline(batch: DataFrame) -> tuple[set[str], int | None, float | None]:
+        """The batch's days and, from the same pass, its rough number of distinct rows and its median time."""
+        observed = ObservedEstimates(
+            batch.select(*map(column, order), row_hash(batch.schema).alias("_hash")),
+            n_distinct=F.approx_count_distinct("_hash"),
+            **({"median": median_time(time_column)} if is_timed else {}),
+        )
+        days = set(rows_per_day(observed.rows, target.day_column))
+        # Without rows, Spark may drop the part of the plan that observes them.
+        estimates = observed.result() if days else {}
+        return days, estimates.get("n_distinct"), estimates.get("median")
+
     def append_new(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            stored = target.read(rows_per_day(batch, target.day_column))
-            if is_timed:
-                stored = stored.where(cover_times(batch, time_column).holds(time_column))
-            new = unseen_rows(batch, rows_that_may_match(stored, batch))
+            days, n_distinct, median = outline(batch)
+            stored = target.read(days)
+            if is_timed and not days.isdisjoint(target.days()):
+                stored = stored.where(cover_times(batch, time_column, median=median).holds(time_column))
+            new = unseen_rows(batch, rows_that_may_match(stored, batch, n_distinct))
             target.append(clustered_by_day(new, target.day_column).sortWithinPartitions(*map(column, order)))
 
     return for_each_batch(readings, checkpoint, append_new)

@@ -13,7 +13,7 @@ from daymend.sources.keyed import KeyedTable
 from daymend.sources.partitioned import ParquetFolder
 from daymend.streaming import cleaning, documents, monitors
 from daymend.streaming.feeds import drain, read_feed
-from tests.support import DAY_ROWS, bag, day_table, frame, readings
+from tests.support import DAY_ROWS, bag, day_table, frame, jobs_run_by, readings
 
 NOON = 1731067200
 DAY = 86_400
@@ -61,6 +61,22 @@ def other_buckets_damaged(table, folder, condition):
         path.write_bytes(content)
 
 
+def test_a_duplicate_removal_outlines_a_micro_batch_of_odd_rows_in_one_pass(spark, tmp_path, deliver):
+    def job(stream, checkpoint):
+        return cleaning.dedup_stream(stream, target, checkpoint)
+
+    target = ParquetFolder(spark, str(tmp_path / "distinct"), READINGS)
+    untimed = [{}, {"session_key": ""}, {"session_key": None, "device_id": None}]
+    timed = [{"timestamp_s": at} for at in (NOON, -(2**63))] + [{"timestamp_s": NOON, "partition_day": "20241109"}]
+    deliver(job, readings(spark, untimed).limit(0))
+    new_day = jobs_run_by(spark, lambda: deliver(job, readings(spark, untimed * 2)))
+    stored_day = jobs_run_by(spark, lambda: deliver(job, readings(spark, (untimed + timed) * 2)))
+
+    assert bag(target.read()) == bag(readings(spark, untimed + timed))
+    # Delivering takes one job, caching one, the outline two and appending three; time ranges add two, the filter four.
+    assert 1 < new_day <= 7 and stored_day <= 13
+
+
 def test_a_repair_reports_each_micro_batch_and_its_folder_is_read_by_its_log(spark, tmp_path, deliver):
     def job(stream, checkpoint):
         return cleaning.repair_stream(stream, str(tmp_path / "staged"), checkpoint)
